@@ -185,3 +185,38 @@ def contains_point(a: pd.Series, x: pd.Series, y: pd.Series) -> pd.Series:
 
 def info(col: str | Column) -> Column:
     return shape_info(F.col(col) if isinstance(col, str) else col)
+
+
+@F.pandas_udf(T.ArrayType(T.BinaryType()))
+def polygon_parts(wkb: pd.Series) -> pd.Series:
+    """Each polygon of an areal shape as its own WKB polygon (open rings closed)."""
+    out = []
+    for b in wkb:
+        sh = g.decode(b)
+        if sh is None or not g.is_areal(sh):
+            out.append(None)
+            continue
+        parts = []
+        for rings in sh.parts:
+            closed = []
+            for r in rings:
+                v = g.open_ring(r)
+                if len(v):
+                    closed.append(np.vstack([v, v[:1]]))
+            if closed:
+                parts.append(g.encode_wkb(g.Shape("Polygon", [closed])))
+        out.append(parts)
+    return pd.Series(out, dtype=object)
+
+
+@F.pandas_udf(T.BooleanType())
+def parts_connected(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Two polygons meet in more than isolated points (shared edge or overlap)."""
+    out = []
+    for x, y in zip(a, b):
+        sa, sb = g.decode(x), g.decode(y)
+        if sa is None or sb is None:
+            out.append(None)
+            continue
+        out.append(g.parts_connected(sa.parts[0], sb.parts[0]))
+    return pd.Series(out, dtype=object)
