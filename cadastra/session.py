@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -51,3 +52,24 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd"))
     return os.path.join(base.rstrip("/"), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED_FLAG = "cadastra.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in the Python workers of the session.
+
+    Pandas UDFs defined here are unpickled on the executors, which must be
+    able to import ``cadastra``.  The package is zipped once per session into
+    the scratch folder and added with ``addPyFile``; a cluster whose
+    executors already have it installed pays only the small upload."""
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = scratch_dir(spark, "pyfiles")
+    os.makedirs(out, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(out, "cadastra"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="cadastra")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_FLAG, "true")

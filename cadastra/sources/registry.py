@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadastra.session import ship_package
+
 REGISTER_TABLES = (
     "application_log", "service_log", "registry_txn", "ba_unit", "rrr", "party",
     "parcel", "source_doc", "parcel_staging", "map_feature", "code_list", "appuser_log",
@@ -121,6 +123,7 @@ def open_registry(spark: SparkSession, base) -> Registry:
     """A registry for a folder path, or the registry itself when one is given."""
     if isinstance(base, Registry):
         return base
+    ship_package(spark)
     return Registry(spark, str(base))
 
 
