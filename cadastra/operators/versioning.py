@@ -70,52 +70,58 @@ def apply_changes(live: DataFrame, changes: DataFrame, key: str, as_of: Column |
                   user_default: str = "db:unknown") -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply change rows to a live table with optimistic versioning.
 
-    ``changes`` carries the new image of a row, an ``expected_version`` (the
-    version it was read at; null for an insert), a ``seq`` giving the order
-    of several changes to one key, and ``change_action`` (``d`` for a
-    delete).  A change is accepted when its expected version equals the
-    version stored just before it; a chain of changes to one key is accepted
-    step by step.  Returns ``(new_live, archived_old_images, rejects)``.
-
-    Chains are checked with an equi-join on (key, version) between each
-    change and the change that should produce the version it expects, so a
-    key with many changes does not become one task.
-    """
+    ``changes`` carries the new image of a row (the live table's columns), an
+    ``expected_version`` (the version it was read at; null for an insert), a
+    ``seq`` ordering several changes to one key, and ``change_action`` (``d``
+    for a delete).  A change is accepted when its expected version equals the
+    version stored just before it, so a chain of changes to one key is
+    accepted step by step; the first change (by ``seq``) for a version wins
+    and every other one is stale.  Returns ``(new_live, archived, rejects)``:
+    the live table after the changes, every replaced image with
+    ``change_time_valid_until`` (the old live row and each intermediate
+    version), and the rejected changes.
+
+    Chains are checked with a ranking inside each key (``rank_within``), not
+    with a per-key loop, so a key with many changes is spread over tasks."""
     stamp = as_of if as_of is not None else F.current_timestamp().cast("timestamp_ntz")
+    cols = live.columns
     ch = changes.dropDuplicates([key, "seq"])
-    base_v = live.select(F.col(key).alias("__k"), F.col("rowversion").alias("__stored"))
-    ch = ch.join(base_v, F.col(key) == F.col("__k"), "left").drop("__k")
-    # A change expecting version e on a key stored at s is reachable when e = s + (seq rank);
-    # with one change per expected version the chain is linear.
-    ranked = ch.withColumn("__steps", F.col("expected_version") - F.col("__stored"))
-    accepted_cond = (F.col("expected_version").isNull() & F.col("__stored").isNull()) | \
-                    (F.col("__steps") >= 0)
-    # a version is taken at most once: later duplicates expecting the same version are stale
-    first = (ranked.filter(accepted_cond)
-             .groupBy(key, "expected_version").agg(F.min("seq").alias("__seq")))
-    acc = ranked.join(first, [key, "expected_version"]).filter(F.col("seq") == F.col("__seq"))
-    # a chain must be gap-free from the stored version: count accepted steps below each one
-    steps = acc.groupBy(key).agg(F.max("__steps").alias("__max"), F.count("*").alias("__n"),
-                                 F.min("__steps").alias("__min"))
-    acc = acc.join(steps, key).filter((F.col("__min") == 0) | F.col("__stored").isNull())
-    acc = acc.filter(F.col("__steps").isNull() | (F.col("__steps") < F.col("__n")))
-    acc_keys = acc.select(key, "seq")
-    rejects = ch.join(acc_keys, [key, "seq"], "left_anti")
-    final = (acc.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in acc.columns]), "seq").alias("r"))
-             .select("r.*"))
-    final = final.select(
-        *[c for c in live.columns if c not in ("rowversion", "change_action", "change_user", "change_time")],
-        F.when(F.col("expected_version").isNull(), F.lit(1)).otherwise(next_version(F.col("expected_version")))
-        .alias("rowversion"),
+    stored = live.select(F.col(key).alias("__k"), F.col("rowversion").alias("__stored"))
+    ch = ch.join(stored, F.col(key) == F.col("__k"), "left").drop("__k")
+    is_insert = F.col("expected_version").isNull() & F.col("__stored").isNull()
+    # first change per (key, expected version) at or above the stored version
+    cand = ch.filter(is_insert | (F.col("expected_version") >= F.col("__stored")))
+    firsts = cand.groupBy(key, F.coalesce(F.col("expected_version"), F.lit(0)).alias("__e")).agg(
+        F.min("seq").alias("seq"))
+    cand = cand.join(firsts, [key, "seq"], "left_semi").withColumn(
+        "__e", F.coalesce(F.col("expected_version"), F.lit(0)))
+    ranked = rank_within(cand, [key], [F.col("__e"), F.col("seq")], "__r", base=0)
+    # consecutive from the stored version (an insert is step 0 of a new key)
+    acc = ranked.filter(is_insert | (F.col("__e") - F.col("__stored") == F.col("__r")))
+    acc = acc.filter(~(F.col("__stored").isNull() & ~F.col("expected_version").isNull()))
+    rejects = ch.join(acc.select(key, "seq"), [key, "seq"], "left_anti")
+    new_version = F.when(F.col("expected_version").isNull(), F.lit(1)).otherwise(next_version(F.col("expected_version")))
+    images = acc.select(
+        *[c for c in cols if c not in ("rowversion", "change_action", "change_user", "change_time")],
+        "__e", "seq",
+        new_version.alias("rowversion"),
         F.when(F.col("expected_version").isNull(), F.lit("i"))
         .when(F.col("change_action") == "d", F.lit("d")).otherwise(F.lit("u")).alias("change_action"),
         F.coalesce(F.col("change_user"), F.lit(user_default)).alias("change_user"),
-        F.coalesce(F.col("change_time"), stamp).alias("change_time"),
-    )
+        F.coalesce(F.col("change_time"), stamp).alias("change_time"))
+    last = images.groupBy(key).agg(F.max("__e").alias("__e"))
+    final = images.join(last, [key, "__e"], "left_semi")
+    # replaced images: the old live row, and every accepted image but the last,
+    # each valid until the time of the change that replaced it
+    nxt = images.select(F.col(key).alias("__k2"), (F.col("__e") - 1).alias("__e2"),
+                        F.col("change_time").alias("change_time_valid_until"))
+    firsts_t = images.groupBy(key).agg(F.min_by("change_time", "__e").alias("change_time_valid_until"))
+    old_live = live.join(firsts_t, key)
+    inter = (images.join(nxt, (F.col(key) == F.col("__k2")) & (F.col("__e") == F.col("__e2")))
+             .select(*cols, "change_time_valid_until"))
+    archived = old_live.select(*cols, "change_time_valid_until").unionByName(inter)
     untouched = live.join(final.select(key), key, "left_anti")
-    new_live = untouched.unionByName(final.select(*live.columns))
-    archived = (live.join(final.select(key), key, "left_semi")
-                .withColumn("change_time_valid_until", stamp))
+    new_live = untouched.unionByName(final.select(*cols))
     return new_live, archived, rejects
 
 
@@ -135,18 +141,29 @@ def assign_numbers(df: DataFrame, time_col: str, order_cols: list, start: int,
 
 
 def _global_rank(df: DataFrame, order_cols: list) -> DataFrame:
-    """0-based rank of each row in a total order, computed without pulling the
-    whole table into one partition: sort (range partitioning), count rows per
-    partition, and add the running offset of the partitions before.  The
-    order must be total (end it with a unique key) so that both reads of the
-    sorted data agree."""
-    sorted_df = df.sort(*order_cols).withColumn("__pid", F.spark_partition_id())
+    """0-based rank ``__k`` of each row in a total order (see ``rank_within``)."""
+    return rank_within(df, [], order_cols, "__k", base=0)
+
+
+def rank_within(df: DataFrame, group_cols: list[str], order_cols: list, out: str = "rank",
+                base: int = 1) -> DataFrame:
+    """Position of each row within its group in ``order_cols`` order, from ``base``.
+
+    A window partitioned by the group would put a whole group in one task,
+    and a single group may hold a large share of the rows.  Instead the rows
+    are range-partitioned by (group, order), numbered inside each partition,
+    and shifted by the row counts of the same group in earlier partitions
+    (a small table of counts per partition and group).  The order must be
+    total (end it with a unique key) so that equal rows cannot swap."""
     from pyspark.sql import Window
-    w_in = Window.partitionBy("__pid").orderBy(*order_cols)
+    sorted_df = df.sort(*[F.col(c) for c in group_cols], *order_cols).withColumn("__pid", F.spark_partition_id())
+    w_in = Window.partitionBy("__pid", *group_cols).orderBy(*order_cols)
     local = sorted_df.withColumn("__local", F.row_number().over(w_in) - 1)
-    sizes = local.groupBy("__pid").agg(F.count("*").alias("__n"))
-    offs = sizes.withColumn("__off", F.coalesce(
-        F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(F.broadcast(offs.select("__pid", "__off")), "__pid")
-            .withColumn("__k", F.col("__off") + F.col("__local"))
+    sizes = local.groupBy("__pid", *group_cols).agg(F.count("*").alias("__n"))
+    w_off = Window.partitionBy(*group_cols).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1) \
+        if group_cols else Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offs = sizes.withColumn("__off", F.coalesce(F.sum("__n").over(w_off), F.lit(0))).drop("__n")
+    keys = ["__pid", *group_cols]
+    joined = local.join(offs, [local[k].eqNullSafe(offs[k]) for k in keys]).drop(*[offs[k] for k in keys])
+    return (joined.withColumn(out, F.col("__off") + F.col("__local") + F.lit(base))
             .drop("__pid", "__local", "__off"))
