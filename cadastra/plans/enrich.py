@@ -15,7 +15,7 @@ from cadastra.functions.text import (LABEL_SEPARATOR, LANGUAGES, joined_sorted,
                                      valid_parcel_name, valid_title_name)
 from cadastra.operators.matching import token_match_join
 from cadastra.operators.versioning import value_changes
-from cadastra.sources.registry import open_registry
+from cadastra.sources.registry import current_sql, open_registry
 
 # Right types whose holders own the title.
 OWNERSHIP_TYPES = ("ownership", "apartment", "commonOwnership", "stateOwnership")
@@ -228,3 +228,158 @@ def service_parcel_labels(spark: SparkSession, base) -> DataFrame:
     texts = (svc.join(props, "application_id").join(titles, ["name_firstpart", "name_lastpart"])
              .groupBy("service_id").agg(joined_sorted(F.collect_set("t"), ", ").alias("labels")))
     return svc.select("service_id").join(texts, "service_id", "left")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the registry tables as views), stated as
+# correlated subqueries per row so that it shares no structure with the plans
+# above; the tests compare each job with its statement.
+
+CUR_SERVICE = current_sql("service_log")
+CUR_APPLICATION = current_sql("application_log")
+CUR_USER = current_sql("appuser_log")
+
+LOCALIZE_LABELS_SQL = """
+WITH c AS (SELECT DISTINCT list_name, code, display_value FROM code_list),
+langs AS (SELECT * FROM (VALUES ('en-US', 1), ('it-IT', 2), ('ru-RU', 3)) t(language, pos))
+SELECT c.list_name, c.code, l.language,
+       CASE WHEN c.display_value IS NULL THEN NULL
+            ELSE coalesce(nullif(string_split(c.display_value, '::::')[l.pos], ''),
+                          nullif(string_split(c.display_value, '::::')[1], ''), c.display_value) END AS label
+FROM c, langs l
+"""
+
+MATCH_OWNER_NAMES_SQL = """
+WITH tok AS (SELECT term, list_filter(regexp_split_to_array(lower(term), '[^a-z0-9]'), lambda x: x <> '') AS toks
+             FROM (SELECT DISTINCT last_name AS term FROM party WHERE last_name IS NOT NULL))
+SELECT DISTINCT t.term, s.id AS source_id
+FROM tok t JOIN source_doc s ON s.owner_name IS NOT NULL AND len(t.toks) > 0
+ AND list_aggregate(list_transform(t.toks, lambda x: contains(lower(s.owner_name), x)), 'bool_and')
+"""
+
+AUDIT_TITLE_NAMES_SQL = """
+SELECT id, name_firstpart, name_lastpart,
+       coalesce(starts_with(name_firstpart, 'N') AND regexp_full_match(name_lastpart, '[0-9]+'), false) AS valid
+FROM ba_unit
+"""
+
+AUDIT_PARCEL_NAMES_SQL = """
+SELECT id, coalesce(regexp_full_match(name_firstpart, '(Lot )?[0-9]+')
+                    AND regexp_full_match(name_lastpart, '(DP|SP) [0-9 ]*[0-9][0-9 ]*'), false) AS valid
+FROM parcel
+"""
+
+TITLE_PENDING_ACTION_SQL = f"""
+WITH t AS (SELECT from_service_id, unnest(target_ba_unit_ids) AS ba_unit_id FROM registry_txn WHERE status_code = 'pending')
+SELECT t.ba_unit_id,
+       min((SELECT any_value(c.type_action_code) FROM code_list c WHERE c.list_name = 'request_type'
+            AND c.code = (SELECT any_value(s.request_type_code) FROM {CUR_SERVICE} s
+                          WHERE s.id = t.from_service_id))) AS action
+FROM t GROUP BY t.ba_unit_id
+"""
+
+TITLE_PARCEL_AREA_SQL = """
+SELECT b.id AS ba_unit_id,
+       CAST(coalesce((SELECT sum(list_filter(p.areas, lambda a: a.type_code = 'officialArea')[1].size)
+                      FROM parcel p WHERE list_contains(b.parcel_ids, p.id)), 0) AS DECIMAL(38,2)) AS official_area
+FROM ba_unit b
+"""
+
+TITLE_PARCEL_LABELS_SQL = """
+SELECT b.id AS ba_unit_id,
+       (SELECT string_agg(DISTINCT lbl, ', ' ORDER BY lbl)
+        FROM (SELECT p.name_firstpart || '/' || p.name_lastpart || ' ' || p.type_code AS lbl
+              FROM parcel p WHERE list_contains(b.parcel_ids, p.id)) WHERE lbl IS NOT NULL) AS labels
+FROM ba_unit b
+"""
+
+TITLE_OWNER_NAMES_SQL = """
+WITH h AS (SELECT ba_unit_id, unnest(holders) AS pid FROM rrr
+           WHERE type_code IN ('ownership', 'apartment', 'commonOwnership', 'stateOwnership')),
+n AS (SELECT DISTINCT h.ba_unit_id,
+             CASE WHEN p.last_name IS NULL THEN trim(p.name) ELSE trim(p.name) || ' ' || trim(p.last_name) END AS nm
+      FROM h JOIN party p ON p.id = h.pid)
+SELECT b.id AS ba_unit_id,
+       coalesce((SELECT string_agg(nm, ', ' ORDER BY nm) FROM n WHERE n.ba_unit_id = b.id AND nm IS NOT NULL),
+                'No claimant identified') AS owners
+FROM ba_unit b
+"""
+
+PARTY_IS_RIGHTHOLDER_SQL = """
+WITH ids AS (SELECT unnest(holders) AS pid FROM rrr
+             UNION SELECT unnest(s.party_ids) FROM (SELECT unnest(shares) AS s FROM rrr))
+SELECT p.id AS party_id, p.id IN (SELECT pid FROM ids WHERE pid IS NOT NULL) AS is_rightholder FROM party p
+"""
+
+SHARE_DENOMINATOR_PRODUCT_SQL = """
+SELECT r.id AS rrr_id,
+       CASE WHEN len(r.shares) > 0 AND len(list_filter(r.shares, lambda s: s.denominator IS NOT NULL)) > 0
+            THEN CAST(list_reduce(list_transform(list_filter(r.shares, lambda s: s.denominator IS NOT NULL),
+                                                 lambda s: CAST(s.denominator AS HUGEINT)), lambda a, b: a * b)
+                      AS DECIMAL(38,0)) END AS product
+FROM rrr r
+"""
+
+OBJECTION_DATES_SQL = f"""
+WITH obj AS (SELECT DISTINCT id, application_id, strftime(lodging_datetime, '%Y/%m/%d') AS d FROM {CUR_SERVICE}
+             WHERE request_type_code = 'lodgeObjection'
+               AND status_code <> 'cancelled'),
+props AS (SELECT application_id, p.ba_unit_id AS pb, p.name_firstpart AS pf, p.name_lastpart AS pl
+          FROM (SELECT id AS application_id, unnest(properties) AS p FROM {CUR_APPLICATION})),
+elig AS (SELECT b.id, b.name_firstpart, b.name_lastpart FROM ba_unit b
+         WHERE len(list_filter(b.areas, lambda x: x.type_code = 'officialArea')) > 0
+           AND EXISTS (SELECT 1 FROM rrr r WHERE r.ba_unit_id = b.id AND len(r.holders) > 0)),
+reached AS (SELECT DISTINCT pr.application_id, e.id AS ba_unit_id FROM props pr JOIN elig e
+            ON pr.pb = e.id OR (pr.pf = e.name_firstpart AND pr.pl = e.name_lastpart)),
+dates AS (SELECT b.name_lastpart, string_agg(DISTINCT o.d, ', ' ORDER BY o.d) AS dates
+          FROM reached r JOIN obj o ON o.application_id = r.application_id JOIN ba_unit b ON b.id = r.ba_unit_id
+          GROUP BY b.name_lastpart)
+SELECT l.name_lastpart, coalesce(d.dates, 'No objections') AS dates
+FROM (SELECT DISTINCT name_lastpart FROM ba_unit) l LEFT JOIN dates d ON d.name_lastpart IS NOT DISTINCT FROM l.name_lastpart
+"""
+
+USER_ROLES_SQL = f"""
+SELECT DISTINCT id AS user_id, username, role_code
+FROM (SELECT id, username, active, unnest(role_codes) AS role_code FROM {CUR_USER})
+WHERE active AND role_code IS NOT NULL
+"""
+
+PASSWORD_EXPIRY_SQL = f"""
+WITH v AS (SELECT DISTINCT id, rowversion, passwd, change_user, change_time FROM appuser_log),
+ch AS (SELECT v.* FROM v WHERE NOT EXISTS (SELECT 1 FROM v w WHERE w.id = v.id AND w.rowversion = v.rowversion - 1
+                                           AND w.passwd IS NOT DISTINCT FROM v.passwd)),
+last AS (SELECT ch.* FROM ch WHERE ch.rowversion = (SELECT max(c2.rowversion) FROM ch c2 WHERE c2.id = ch.id)),
+cur AS (SELECT * FROM {CUR_USER})
+SELECT c.id AS user_id, l.rowversion AS changed_version, l.change_user AS changed_by, l.change_time AS changed_at,
+       CAST(c.password_life_days - date_diff('day', CAST(l.change_time AS DATE), DATE '2026-06-30') AS INTEGER)
+         AS days_left,
+       coalesce(list_has_any(c.role_codes, ['ManageSecurity', 'NoPasswordExpiry']), false) AS exempt
+FROM cur c LEFT JOIN last l ON l.id = c.id
+"""
+
+ACTIVE_USERS_SQL = f"""
+SELECT c.id AS user_id, c.username, c.first_name, c.last_name
+FROM {CUR_USER} c
+JOIN ({PASSWORD_EXPIRY_SQL}) e ON e.user_id = c.id
+WHERE c.active AND (e.days_left > 0 OR e.days_left IS NULL OR e.exempt)
+"""
+
+SERVICE_PARCEL_LABELS_SQL = f"""
+WITH svc AS (SELECT DISTINCT id, application_id FROM {CUR_SERVICE}
+             WHERE status_code <> 'lodged'
+               AND request_type_code IN ('cadastreChange', 'redefineCadastre', 'newApartment', 'newDigitalProperty',
+                                         'newDigitalTitle', 'newFreehold', 'newOwnership', 'newState')),
+props AS (SELECT DISTINCT application_id, p.name_firstpart AS pf, p.name_lastpart AS pl
+          FROM (SELECT id AS application_id, unnest(properties) AS p FROM {CUR_APPLICATION})),
+titles AS (SELECT b.name_firstpart, b.name_lastpart,
+                  b.name_firstpart || '/' || b.name_lastpart || ' ( ' ||
+                  (SELECT string_agg(p.name_firstpart || '/' || p.name_lastpart, ', '
+                                     ORDER BY p.name_firstpart || '/' || p.name_lastpart)
+                   FROM parcel p WHERE list_contains(b.parcel_ids, p.id)) || ' )' AS t
+           FROM ba_unit b)
+SELECT s.id AS service_id,
+       (SELECT string_agg(DISTINCT t.t, ', ' ORDER BY t.t) FROM props pr
+        JOIN titles t ON t.name_firstpart = pr.pf AND t.name_lastpart = pr.pl
+        WHERE pr.application_id = s.application_id AND t.t IS NOT NULL) AS labels
+FROM svc s
+"""

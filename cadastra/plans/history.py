@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cadastra.operators.versioning import assign_numbers, snapshot_as_of, value_changes
 from cadastra.session import scratch_dir
-from cadastra.sources.registry import open_registry
+from cadastra.sources.registry import current_sql, open_registry
 
 SNAPSHOT_INSTANTS = (dt.datetime(2021, 1, 1), dt.datetime(2023, 1, 1), dt.datetime(2025, 1, 1))
 
@@ -25,8 +25,9 @@ def split_application_history(spark: SparkSession, base, out_dir: str | None = N
     reg = open_registry(spark, base)
     out_dir = out_dir or scratch_dir(spark, "application-history")
     rows = reg.versions("application_log")
-    rows.filter(F.col("change_time_valid_until").isNull()).write.mode("overwrite").parquet(f"{out_dir}/live")
-    rows.filter(F.col("change_time_valid_until").isNotNull()).write.mode("append").parquet(f"{out_dir}/history")
+    live_keys = reg.applications.select("id", "rowversion")
+    rows.join(live_keys, ["id", "rowversion"], "left_semi").write.mode("overwrite").parquet(f"{out_dir}/live")
+    rows.join(live_keys, ["id", "rowversion"], "left_anti").write.mode("append").parquet(f"{out_dir}/history")
     live = spark.read.parquet(f"{out_dir}/live").withColumn("is_live", F.lit(True))
     hist = spark.read.parquet(f"{out_dir}/history").withColumn("is_live", F.lit(False))
     return live.unionByName(hist).select(
@@ -56,3 +57,37 @@ def assign_application_numbers(spark: SparkSession, base, start: int = 9990) ->
     apps = reg.applications.select("id", "lodging_datetime")
     out = assign_numbers(apps, "lodging_datetime", [F.col("lodging_datetime"), F.col("id")], start)
     return out.select("id", "new_nr", "repeated")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the registry tables as views).
+
+SPLIT_APPLICATION_HISTORY_SQL = f"""
+SELECT DISTINCT a.id, a.rowversion, a.status_code, a.change_time, a.change_time_valid_until AS valid_until,
+       EXISTS (SELECT 1 FROM {current_sql("application_log")} c WHERE c.id = a.id AND c.rowversion = a.rowversion)
+         AS is_live
+FROM application_log a
+"""
+
+SNAPSHOT_APPLICATIONS_AS_OF_SQL = """
+WITH v AS (SELECT DISTINCT id, rowversion, status_code, change_time FROM application_log),
+t AS (SELECT * FROM (VALUES (TIMESTAMP '2021-01-01'), (TIMESTAMP '2023-01-01'), (TIMESTAMP '2025-01-01')) x(as_of))
+SELECT t.as_of, v.id, v.rowversion, v.status_code FROM t, v
+WHERE v.id IN (SELECT id FROM application_log WHERE change_time_valid_until IS NULL)
+  AND v.rowversion = (SELECT max(w.rowversion) FROM v w WHERE w.id = v.id AND w.change_time <= t.as_of)
+"""
+
+APPLICATION_STATUS_TRANSITIONS_SQL = """
+WITH v AS (SELECT DISTINCT id, rowversion, change_time, status_code, action_code FROM application_log)
+SELECT v.id, v.rowversion, v.change_time, v.status_code, p.status_code AS prev_status, v.action_code
+FROM v LEFT JOIN v p ON p.id = v.id AND p.rowversion = v.rowversion - 1
+WHERE p.id IS NULL OR p.status_code IS DISTINCT FROM v.status_code
+"""
+
+ASSIGN_APPLICATION_NUMBERS_SQL = f"""
+WITH cur AS (SELECT id, lodging_datetime FROM {current_sql("application_log")}),
+k AS (SELECT id, lodging_datetime, row_number() OVER (ORDER BY lodging_datetime, id) - 1 AS k FROM cur),
+n AS (SELECT id, strftime(lodging_datetime, '%y%m') || lpad(CAST(((9990 - 1 + k) % 9999) + 1 AS VARCHAR), 4, '0')
+             AS new_nr FROM k)
+SELECT id, new_nr, count(*) OVER (PARTITION BY new_nr) > 1 AS repeated FROM n
+"""

@@ -216,7 +216,9 @@ def rule_title_area_matches_parcels(spark: SparkSession, base, tolerance: float
     ta = F.coalesce(F.col("ta"), missing)
     pa = F.coalesce(F.col("pa").cast("decimal(38,3)"), missing)
     tol = F.lit(str(tolerance)).cast("decimal(10,6)")
-    vl = F.when(ta == 0, F.lit(None).cast("boolean")).otherwise(F.abs(ta - pa) < ta * tol)
+    # |ta - pa| / ta < tol, without dividing: a negative title area always passes
+    vl = (F.when(ta == 0, F.lit(None).cast("boolean"))
+          .when(ta > 0, F.abs(ta - pa) < ta * tol).otherwise(F.lit(True)))
     return j.select("target_id", vl.alias("vl"))
 
 
@@ -279,9 +281,12 @@ def rule_right_no_other_pending(spark: SparkSession, base) -> DataFrame:
     reg = open_registry(spark, base)
     r = reg.rrr.select(F.col("id").alias("target_id"), "ba_unit_id", "nr",
                        (F.col("status_code") == "pending").alias("pending"))
-    counts = r.filter("pending").groupBy("ba_unit_id", "nr").agg(F.count("*").alias("n"))
+    # distinct pending ids per (title, number): counted, never paired, so a
+    # number with many versions stays one group row
+    counts = r.filter("pending").groupBy("ba_unit_id", "nr").agg(F.countDistinct("target_id").alias("n"))
     j = r.join(counts, ["ba_unit_id", "nr"], "left")
-    others = F.coalesce(F.col("n"), F.lit(0)) - F.when(F.col("pending"), 1).otherwise(0)
+    others = F.when(F.col("n").isNull(), F.lit(0)).otherwise(
+        F.col("n") - F.when(F.col("pending"), 1).otherwise(0))
     return j.select("target_id", (others == 0).alias("vl"))
 
 

@@ -55,11 +55,16 @@ class Registry:
                          lambda: self.table(name).dropDuplicates(["id", "rowversion"]))
 
     def current(self, name: str) -> DataFrame:
-        """The live row of each id of a log table (null valid-until)."""
-        return self.view(
-            f"current:{name}",
-            lambda: self.table(name).filter(F.col("change_time_valid_until").isNull())
-            .dropDuplicates(["id"]))
+        """The live row of each id of a log table: among its rows with no end
+        of validity, the one of highest version (a log may leave an older
+        version open by mistake).  One aggregation per id, partial before the
+        shuffle."""
+        def build():
+            t = self.table(name)
+            return (t.filter(F.col("change_time_valid_until").isNull())
+                    .groupBy("id").agg(F.max_by(F.struct(*t.columns), "rowversion").alias("__r"))
+                    .select("__r.*"))
+        return self.view(f"current:{name}", build)
 
     @property
     def applications(self) -> DataFrame:
@@ -136,3 +141,9 @@ def area_of(areas_col: str, type_code: str) -> Column:
 
 def official_area_of(areas_col: str) -> Column:
     return area_of(areas_col, "officialArea")
+
+
+def current_sql(table: str) -> str:
+    """SQL text (DuckDB) of the live rows of a log table, as ``current`` defines them."""
+    return (f"(SELECT * FROM {table} WHERE change_time_valid_until IS NULL "
+            f"QUALIFY row_number() OVER (PARTITION BY id ORDER BY rowversion DESC) = 1)")
