@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.session import scratch_dir
-from cadastra.sources.registry import open_registry
+from cadastra.sources.registry import current_sql, open_registry
 
 # Tables whose ``id`` column is a primary key.
 KEYED_TABLES = ("ba_unit", "parcel", "party", "rrr", "source_doc", "registry_txn")
@@ -257,3 +257,57 @@ def cascade_registry_deletes(spark: SparkSession, base, roots: DataFrame | None
     if roots is None:
         roots = reg.registry_txn.filter(F.col("status_code") == "cancelled").select("id")
     return cascade_deletes(reg, roots)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the registry tables as views).
+
+
+def _constraints_sql() -> str:
+    parts = [f"SELECT '{t}' AS table_name, 'pk' AS constraint_name, id AS row_id, count(*) AS n FROM {t} "
+             f"WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1" for t in KEYED_TABLES]
+    for t, cols in NOT_NULL.items():
+        parts += [f"SELECT '{t}', 'not_null:{c}', id, count(*) FROM {t} WHERE {c} IS NULL GROUP BY id" for c in cols]
+    parts += [f"SELECT '{t}', 'length:{c}', id, count(*) FROM {t} WHERE length({c}) > {n} GROUP BY id"
+              for (t, c), n in MAX_LENGTH.items()]
+    return "\nUNION ALL ".join(parts)
+
+
+AUDIT_CONSTRAINTS_SQL = _constraints_sql()
+
+AUDIT_FOREIGN_KEYS_SQL = f"""
+SELECT DISTINCT 'rrr.ba_unit_id' AS reference, id AS child_id, ba_unit_id AS missing_value FROM rrr
+  WHERE ba_unit_id IS NOT NULL AND ba_unit_id NOT IN (SELECT id FROM ba_unit WHERE id IS NOT NULL)
+UNION ALL SELECT DISTINCT 'rrr.holders', id, v FROM (SELECT id, unnest(holders) AS v FROM rrr)
+  WHERE v IS NOT NULL AND v NOT IN (SELECT id FROM party WHERE id IS NOT NULL)
+UNION ALL SELECT DISTINCT 'ba_unit.parcel_ids', id, v FROM (SELECT id, unnest(parcel_ids) AS v FROM ba_unit)
+  WHERE v IS NOT NULL AND v NOT IN (SELECT id FROM parcel WHERE id IS NOT NULL)
+UNION ALL SELECT DISTINCT 'rrr.source_ids', id, v FROM (SELECT id, unnest(source_ids) AS v FROM rrr)
+  WHERE v IS NOT NULL AND v NOT IN (SELECT id FROM source_doc WHERE id IS NOT NULL)
+UNION ALL SELECT DISTINCT 'parcel.transaction_id', id, transaction_id FROM parcel
+  WHERE transaction_id IS NOT NULL AND transaction_id NOT IN (SELECT id FROM registry_txn WHERE id IS NOT NULL)
+UNION ALL SELECT DISTINCT 'ba_unit.transaction_id', id, transaction_id FROM ba_unit
+  WHERE transaction_id IS NOT NULL AND transaction_id NOT IN (SELECT id FROM registry_txn WHERE id IS NOT NULL)
+UNION ALL SELECT DISTINCT 'rrr.transaction_id', id, transaction_id FROM rrr
+  WHERE transaction_id IS NOT NULL AND transaction_id NOT IN (SELECT id FROM registry_txn WHERE id IS NOT NULL)
+UNION ALL SELECT DISTINCT 'service_log.application_id', id, application_id FROM {current_sql("service_log")}
+  WHERE application_id IS NOT NULL AND application_id NOT IN (SELECT id FROM application_log WHERE id IS NOT NULL)
+UNION ALL SELECT DISTINCT 'registry_txn.from_service_id', id, from_service_id FROM registry_txn
+  WHERE from_service_id IS NOT NULL AND from_service_id NOT IN (SELECT id FROM service_log WHERE id IS NOT NULL)
+"""
+
+SUPERSEDE_RIGHTS_SQL = """
+SELECT id, ba_unit_id, nr, status_code AS old_status, 'current' AS new_status FROM rrr WHERE status_code = 'pending'
+UNION ALL
+SELECT r.id, r.ba_unit_id, r.nr, r.status_code, 'previous' FROM rrr r
+WHERE r.status_code = 'current' AND EXISTS (SELECT 1 FROM rrr p WHERE p.status_code = 'pending'
+                                            AND p.ba_unit_id = r.ba_unit_id AND p.nr = r.nr)
+"""
+
+SUPERSEDE_DOCUMENTS_SQL = """
+SELECT id, la_nr, status_code AS old_status, 'current' AS new_status FROM source_doc WHERE status_code = 'pending'
+UNION ALL
+SELECT d.id, d.la_nr, d.status_code, 'previous' FROM source_doc d
+WHERE d.status_code = 'current' AND EXISTS (SELECT 1 FROM source_doc p WHERE p.status_code = 'pending'
+                                            AND p.la_nr = d.la_nr)
+"""

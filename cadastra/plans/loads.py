@@ -267,3 +267,25 @@ def bulk_load_parcels(spark: SparkSession, base, overlap_tol: float = 0.01) -> D
         F.col("new_first").alias("name_firstpart"), F.col("block").alias("name_lastpart"),
         "status_code", F.coalesce(F.col("official_area"), calc).alias("official_area"),
         calc.alias("calculated_area"), "clash", "overlaps", "transaction_status")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the registry tables as views).
+
+APPEND_PARTIES_IF_ABSENT_SQL = """
+WITH p AS (SELECT id, type_code, name, row_number() OVER (ORDER BY id) - 1 AS k, count(*) OVER () AS n FROM party)
+SELECT id, type_code, name, k >= n / 2.0 AS added FROM p
+"""
+
+APPLY_APPLICATION_CHANGES_SQL = """
+WITH v AS (SELECT DISTINCT id, rowversion, change_action, change_user FROM application_log),
+ok AS (SELECT v.* FROM v WHERE EXISTS (SELECT 1 FROM v o WHERE o.id = v.id AND o.rowversion = 1)
+       AND (SELECT count(*) FROM v o WHERE o.id = v.id AND o.rowversion BETWEEN 1 AND v.rowversion) = v.rowversion),
+fin AS (SELECT id, max(rowversion) AS rv FROM ok GROUP BY id)
+SELECT f.id, f.rv AS rowversion,
+       CASE WHEN f.rv = 1 THEN o.change_action WHEN o.change_action = 'd' THEN 'd' ELSE 'u' END AS change_action,
+       CASE WHEN f.rv = 1 THEN o.change_user ELSE coalesce(o.change_user, 'db:unknown') END AS change_user,
+       (SELECT count(*) FROM v r WHERE r.id = f.id AND r.rowversion > 1
+        AND NOT EXISTS (SELECT 1 FROM ok WHERE ok.id = r.id AND ok.rowversion = r.rowversion)) AS rejected_changes
+FROM fin f JOIN ok o ON o.id = f.id AND o.rowversion = f.rv
+"""

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from cadastra.functions.spatial import shape_problems
 from cadastra.plans import catalog
-from cadastra.sources.registry import area_of, open_registry
+from cadastra.sources.registry import area_of, current_sql, open_registry
 
 AS_OF = dt.date(2026, 6, 30)
 
@@ -218,7 +218,8 @@ def rule_title_area_matches_parcels(spark: SparkSession, base, tolerance: float
     tol = F.lit(str(tolerance)).cast("decimal(10,6)")
     # |ta - pa| / ta < tol, without dividing: a negative title area always passes
     vl = (F.when(ta == 0, F.lit(None).cast("boolean"))
-          .when(ta > 0, F.abs(ta - pa) < ta * tol).otherwise(F.lit(True)))
+          .when(ta > 0, F.abs(ta - pa).cast("decimal(38,9)") < (ta * tol).cast("decimal(38,9)"))
+          .otherwise(F.lit(True)))
     return j.select("target_id", vl.alias("vl"))
 
 
@@ -385,3 +386,152 @@ def validate_registry(spark: SparkSession, base, as_of: dt.date = AS_OF) -> Data
     failed = F.bool_or((F.col("severity_code") == "critical") & (F.col("vl") == F.lit(False))).over(w)
     return out.select("target_code", "target_id", "rule_id", "moment_code", "severity_code",
                       "order_of_execution", "vl", F.coalesce(failed, F.lit(False)).alias("critical_failed"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the registry tables as views): one correlated
+# subquery per target row.
+
+_APPS = f"""a AS (SELECT id, source_ids FROM {current_sql("application_log")}),
+s AS (SELECT * FROM {current_sql("service_log")}),
+d AS (SELECT x.target_id, sd.* FROM (SELECT id AS target_id, unnest(list_distinct(source_ids)) AS sid FROM a) x
+      JOIN source_doc sd ON sd.id = x.sid)"""
+
+RULE_APPLICATION_HAS_SERVICES_SQL = f"""
+WITH {_APPS}
+SELECT a.id AS target_id,
+       EXISTS (SELECT 1 FROM s WHERE s.application_id = a.id AND s.status_code <> 'cancelled') AS vl FROM a
+"""
+
+RULE_APPLICATION_DOCUMENTS_SCANNED_SQL = f"""
+WITH {_APPS}
+SELECT a.id AS target_id, (SELECT bool_and(d.ext_archive_id IS NOT NULL) FROM d WHERE d.target_id = a.id) AS vl FROM a
+"""
+
+RULE_APPLICATION_REQUIRED_DOCUMENTS_SQL = f"""
+WITH {_APPS},
+c AS (SELECT DISTINCT code, required_source_types FROM code_list WHERE list_name = 'request_type'),
+req AS (SELECT DISTINCT target_id, unnest(rst) AS type_code
+        FROM (SELECT s.application_id AS target_id, c.required_source_types AS rst
+              FROM s JOIN c ON c.code = s.request_type_code WHERE s.status_code <> 'cancelled'))
+SELECT a.id AS target_id,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM req WHERE req.target_id = a.id) THEN NULL
+            ELSE NOT EXISTS (SELECT 1 FROM req WHERE req.target_id = a.id AND NOT EXISTS (
+                 SELECT 1 FROM d WHERE d.target_id = a.id AND d.type_code = req.type_code)) END AS vl
+FROM a
+"""
+
+RULE_APPLICATION_DOCUMENTS_NOT_FUTURE_SQL = f"""
+WITH {_APPS}
+SELECT a.id AS target_id,
+       (SELECT bool_and(d.recordation < DATE '2026-06-30') FROM d
+        WHERE d.target_id = a.id AND d.recordation IS NOT NULL) AS vl FROM a
+"""
+
+RULE_APPLICATION_VERIFIES_IDENTIFICATION_SQL = f"""
+WITH {_APPS}
+SELECT a.id AS target_id,
+       EXISTS (SELECT 1 FROM d WHERE d.target_id = a.id AND d.type_code = 'idVerification') AS vl FROM a
+"""
+
+RULE_APPLICATION_SERVICES_FINISHED_SQL = f"""
+WITH {_APPS}
+SELECT a.id AS target_id, NOT EXISTS (SELECT 1 FROM s WHERE s.application_id = a.id
+                                      AND s.status_code NOT IN ('completed', 'cancelled')) AS vl FROM a
+"""
+
+RULE_APPLICATION_NO_OBJECTION_ON_SYSTEMATIC_SQL = f"""
+WITH {_APPS}
+SELECT a.id AS target_id,
+       NOT (EXISTS (SELECT 1 FROM s WHERE s.application_id = a.id AND s.request_type_code = 'systematicRegn')
+            AND EXISTS (SELECT 1 FROM s WHERE s.application_id = a.id AND s.request_type_code = 'lodgeObjection'
+                        AND s.status_code <> 'cancelled')) AS vl FROM a
+"""
+
+_CADASTRE_CHANGES = f"""t AS (SELECT * FROM registry_txn WHERE from_service_id IN (
+    SELECT id FROM {current_sql("service_log")} WHERE request_type_code = 'cadastreChange'))"""
+
+RULE_TRANSACTION_SURVEY_POINTS_SQL = f"""
+WITH {_CADASTRE_CHANGES}
+SELECT t.id AS target_id, len(t.survey_points) >= 3 AS vl FROM t
+"""
+
+RULE_TRANSACTION_CREATES_PARCELS_SQL = f"""
+WITH {_CADASTRE_CHANGES}
+SELECT t.id AS target_id, EXISTS (SELECT 1 FROM parcel p WHERE p.transaction_id = t.id) AS vl FROM t
+"""
+
+RULE_TRANSACTION_TARGETS_NOT_PENDING_ELSEWHERE_SQL = """
+WITH tt AS (SELECT id, status_code, u.cadastre_object_id AS co
+            FROM (SELECT id, status_code, unnest(target_parcels) AS u FROM registry_txn))
+SELECT r.id AS target_id,
+       NOT EXISTS (SELECT 1 FROM tt a JOIN tt b ON a.co = b.co
+                   WHERE a.id = r.id AND b.id <> r.id AND b.status_code NOT IN ('approved', 'completed')) AS vl
+FROM registry_txn r WHERE len(r.target_parcels) > 0
+"""
+
+RULE_PARCEL_AREA_WITHIN_ONE_PERCENT_SQL = """
+WITH p AS (SELECT transaction_id,
+                  coalesce(list_filter(areas, lambda a: a.type_code = 'officialArea')[1].size, 0) AS off,
+                  coalesce(list_filter(areas, lambda a: a.type_code = 'calculatedArea')[1].size, 0) AS calc
+           FROM parcel WHERE transaction_id IN (SELECT id FROM registry_txn))
+SELECT transaction_id AS target_id,
+       bool_and(abs(calc - off) <= 0.01 * CASE WHEN off = 0 THEN 1 ELSE off END) AS vl
+FROM p GROUP BY transaction_id
+"""
+
+RULE_TITLE_AREA_MATCHES_PARCELS_SQL = """
+WITH tp AS (SELECT DISTINCT id AS ba_unit_id, unnest(parcel_ids) AS parcel_id FROM ba_unit),
+v AS (SELECT b.id,
+             coalesce(CAST(list_filter(b.areas, lambda a: a.type_code = 'officialArea')[1].size AS DECIMAL(38,3)),
+                      0.001) AS ta,
+             coalesce(CAST((SELECT sum(list_filter(p.areas, lambda a: a.type_code = 'officialArea')[1].size)
+                            FROM tp JOIN parcel p ON p.id = tp.parcel_id WHERE tp.ba_unit_id = b.id)
+                           AS DECIMAL(38,3)), 0.001) AS pa
+      FROM ba_unit b WHERE b.status_code = 'current')
+SELECT id AS target_id,
+       CASE WHEN ta = 0 THEN NULL WHEN ta > 0 THEN abs(ta - pa) < 0.001 * ta ELSE true END AS vl FROM v
+"""
+
+RULE_TITLE_HAS_PARCEL_SQL = """
+SELECT b.id AS target_id, EXISTS (SELECT 1 FROM parcel p WHERE list_contains(b.parcel_ids, p.id)) AS vl
+FROM ba_unit b WHERE b.status_code = 'current'
+"""
+
+RULE_RIGHT_HAS_PARTIES_SQL = """
+SELECT r.id AS target_id,
+       len(r.holders) > 0 OR NOT coalesce((SELECT any_value(c.party_required) FROM code_list c
+                                           WHERE c.list_name = 'rrr_type' AND c.code = r.type_code), true) AS vl
+FROM rrr r
+"""
+
+RULE_RIGHT_SHARES_TOTAL_ONE_SQL = """
+WITH x AS (SELECT id, (SELECT sum(CAST(u.s.nominator AS DOUBLE) / u.s.denominator)
+                       FROM (SELECT unnest(r.shares) AS s) u
+                       WHERE u.s.denominator IS NOT NULL AND u.s.denominator <> 0
+                         AND u.s.nominator IS NOT NULL) AS total
+           FROM rrr r)
+SELECT id AS target_id,
+       CASE WHEN total IS NULL THEN NULL ELSE total * 10000 >= 9999.5 AND total * 10000 < 10000.5 END AS vl FROM x
+"""
+
+RULE_RIGHT_NO_OTHER_PENDING_SQL = """
+SELECT r.id AS target_id,
+       NOT EXISTS (SELECT 1 FROM rrr o WHERE o.id <> r.id AND o.ba_unit_id = r.ba_unit_id AND o.nr = r.nr
+                   AND o.status_code = 'pending') AS vl
+FROM rrr r
+"""
+
+RULE_STAGED_NAMES_UNIQUE_SQL = """
+SELECT s.transaction_id AS target_id,
+       NOT bool_or(s.name_firstpart IS NOT NULL AND s.name_lastpart IS NOT NULL
+                   AND EXISTS (SELECT 1 FROM parcel p WHERE p.name_firstpart = s.name_firstpart
+                               AND p.name_lastpart = s.name_lastpart)) AS vl
+FROM parcel_staging s WHERE s.type_code = 'cadastre_object' GROUP BY s.transaction_id
+"""
+
+RULE_GROUP_NAMES_UNIQUE_SQL = """
+SELECT g.id AS target_id,
+       (SELECT count(*) FROM map_feature h WHERE h.kind = 'group' AND h.name IS NOT DISTINCT FROM g.name) = 1 AS vl
+FROM map_feature g WHERE g.kind = 'group'
+"""

@@ -112,3 +112,62 @@ def successor_parcels(spark: SparkSession, base) -> DataFrame:
                 .join(links.select(F.col("parcel_id").alias("id")).distinct(), "id", "left_anti")
                 .select(F.col("id").alias("parcel_id"), "transaction_id", _parcel_label().alias("label")))
     return title_txn.join(untitled, "transaction_id").select("ba_unit_id", "parcel_id", "label").distinct()
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the registry tables as views): the matcher as a
+# list predicate over every (term, text) pair.
+
+_TOKENS = "list_filter(regexp_split_to_array(lower(term), '[^a-z0-9]'), lambda x: x <> '')"
+_MATCH = "len(t.toks) > 0 AND list_aggregate(list_transform(t.toks, lambda k: contains(x.text, k)), 'bool_and')"
+
+SEARCH_PARCELS_BY_NUMBER_SQL = f"""
+WITH t AS (SELECT term, {_TOKENS} AS toks FROM (
+             SELECT DISTINCT term FROM (SELECT trim(name_lastpart) AS term FROM parcel
+                                        UNION ALL SELECT name_firstpart FROM parcel) WHERE length(term) >= 3)),
+x AS (SELECT id, name_firstpart || '/ ' || name_lastpart AS label, lower(name_firstpart || ' ' || name_lastpart) AS text
+      FROM parcel WHERE status_code = 'current'),
+m AS (SELECT t.term, x.id AS parcel_id, x.label FROM t JOIN x ON x.text IS NOT NULL AND {_MATCH})
+SELECT term, parcel_id, label FROM m QUALIFY row_number() OVER (PARTITION BY term ORDER BY parcel_id) <= 30
+"""
+
+SEARCH_PARCELS_BY_TITLE_SQL = f"""
+WITH t AS (SELECT term, {_TOKENS} AS toks FROM (SELECT DISTINCT trim(name_firstpart) AS term FROM ba_unit
+                                                WHERE name_firstpart IS NOT NULL)),
+x AS (SELECT id, status_code, name_firstpart, name_lastpart, lower(name_firstpart || ' ' || name_lastpart) AS text
+      FROM ba_unit),
+tp AS (SELECT DISTINCT id AS ba_unit_id, unnest(parcel_ids) AS parcel_id FROM ba_unit),
+m AS (SELECT t.term, p.id AS parcel_id,
+             min(x.name_firstpart || '/ ' || x.name_lastpart || ' > ' || p.name_firstpart || '/ ' || p.name_lastpart)
+               AS label
+      FROM t JOIN x ON x.text IS NOT NULL AND {_MATCH}
+      JOIN tp ON tp.ba_unit_id = x.id JOIN parcel p ON p.id = tp.parcel_id
+      WHERE p.status_code = 'current' OR x.status_code = 'current'
+      GROUP BY t.term, p.id)
+SELECT term, parcel_id, label FROM m QUALIFY row_number() OVER (PARTITION BY term ORDER BY parcel_id) <= 30
+"""
+
+SEARCH_PARCELS_BY_OWNER_SQL = f"""
+WITH t AS (SELECT term, {_TOKENS} AS toks FROM (SELECT DISTINCT trim(last_name) AS term FROM party
+                                                WHERE last_name IS NOT NULL)),
+h AS (SELECT DISTINCT ba_unit_id, pid FROM (SELECT ba_unit_id, unnest(holders) AS pid FROM rrr
+                                            WHERE type_code = 'ownership' AND status_code = 'current')),
+x AS (SELECT h.ba_unit_id, coalesce(p.name, '') || ' ' || coalesce(p.last_name, '') AS holder,
+             lower(coalesce(p.name, '') || ' ' || coalesce(p.last_name, '')) AS text
+      FROM h JOIN party p ON p.id = h.pid),
+tp AS (SELECT DISTINCT id AS ba_unit_id, unnest(parcel_ids) AS parcel_id FROM ba_unit),
+m AS (SELECT t.term, p.id AS parcel_id, min(x.holder || ' > ' || p.name_firstpart || '/ ' || p.name_lastpart) AS label
+      FROM t JOIN x ON {_MATCH} JOIN tp ON tp.ba_unit_id = x.ba_unit_id JOIN parcel p ON p.id = tp.parcel_id
+      GROUP BY t.term, p.id)
+SELECT term, parcel_id, label FROM m QUALIFY row_number() OVER (PARTITION BY term ORDER BY parcel_id) <= 30
+"""
+
+SUCCESSOR_PARCELS_SQL = """
+WITH tp AS (SELECT DISTINCT id AS ba_unit_id, unnest(parcel_ids) AS parcel_id FROM ba_unit),
+tt AS (SELECT DISTINCT id AS transaction_id, u.cadastre_object_id AS co
+       FROM (SELECT id, unnest(target_parcels) AS u FROM registry_txn)),
+bt AS (SELECT DISTINCT tp.ba_unit_id, tt.transaction_id FROM tp JOIN tt ON tt.co = tp.parcel_id)
+SELECT DISTINCT bt.ba_unit_id, p.id AS parcel_id, p.name_firstpart || '/ ' || p.name_lastpart AS label
+FROM bt JOIN parcel p ON p.transaction_id = bt.transaction_id
+WHERE p.status_code = 'current' AND p.id NOT IN (SELECT parcel_id FROM tp WHERE parcel_id IS NOT NULL)
+"""

@@ -341,3 +341,12 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         labels = new.select("node", "label")
         if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
             return labels
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the registry tables as views).
+
+FEATURE_LAYERS_SQL = """
+SELECT id, layer, label, CASE WHEN layer = 'Hierarchy' THEN CAST(hierarchy_level AS VARCHAR) END AS filter_category
+FROM map_feature WHERE layer IN ('Roads', 'Place Names', 'Survey Control', 'Hierarchy')
+"""

@@ -112,3 +112,12 @@ def stream_service_changes(spark: SparkSession, base, state_dir: str | None = No
                        landing, slices)
     run_service_stream(spark, landing, state_dir)
     return live_services(spark, state_dir)
+
+
+# The batch result the stream must reach, in DuckDB SQL over the registry
+# tables: per service id its newest row, kept when that row is open.
+STREAM_SERVICE_CHANGES_SQL = """
+SELECT id, application_id, request_type_code, status_code, rowversion, change_time
+FROM (SELECT * FROM service_log QUALIFY row_number() OVER (PARTITION BY id ORDER BY rowversion DESC) = 1)
+WHERE change_time_valid_until IS NULL
+"""
