@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadastra.sources.registry import open_registry
+
 # Rule bindings of the registry, as (rule id, target kind, moment, request type,
 # severity, order of execution).  None means "any".
 BINDINGS = [
@@ -132,16 +134,42 @@ def definitions(spark: SparkSession, active_from: dt.date = DEFAULT_ACTIVE_FROM)
                                  "rule_id string, active_from date, active_until date, technical_type_code string")
 
 
-def rules_in_force(spark: SparkSession, base=None, as_of: dt.date = dt.date(2026, 6, 30),
+def _request_types_in_use(reg) -> DataFrame:
+    """Request types the registry offers (status ``c`` in its code list), with
+    their default-language display name."""
+    from cadastra.functions.text import localized
+    return (reg.code_list.filter((F.col("list_name") == "request_type") & (F.col("status") == "c"))
+            .select(F.col("code").alias("request_type_code"),
+                    localized("display_value", 1).alias("request_type_display"))
+            .dropDuplicates(["request_type_code"]))
+
+
+def _live_bindings(spark: SparkSession, reg) -> DataFrame:
+    """Bindings that can fire in this registry: those for any request type, and
+    those whose request type is in use."""
+    b = bindings(spark)
+    types = _request_types_in_use(reg)
+    return b.join(F.broadcast(types), "request_type_code", "left").filter(
+        F.col("request_type_code").isNull() | F.col("request_type_display").isNotNull())
+
+
+def rules_in_force(spark: SparkSession, base, as_of: dt.date = dt.date(2026, 6, 30),
                    active_from: dt.date = DEFAULT_ACTIVE_FROM) -> DataFrame:
-    """Rule definitions whose validity interval holds ``as_of`` (both ends included)."""
+    """Rule definitions whose validity interval holds ``as_of`` (both ends
+    included) and that have a binding that can fire in the registry (its
+    request type, if any, is one the code list offers)."""
+    reg = open_registry(spark, base)
     d = definitions(spark, active_from)
-    return d.filter((F.lit(as_of) >= F.col("active_from")) & (F.lit(as_of) <= F.col("active_until")))
+    live = _live_bindings(spark, reg).select("rule_id").distinct()
+    return (d.filter((F.lit(as_of) >= F.col("active_from")) & (F.lit(as_of) <= F.col("active_until")))
+            .join(live, "rule_id", "left_semi"))
 
 
-def rule_catalog_report(spark: SparkSession, base=None, as_of: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
-    """Rules in force with their bindings, severities and moments, sorted by rule id."""
-    return (rules_in_force(spark, base, as_of).join(bindings(spark), "rule_id", "left")
+def rule_catalog_report(spark: SparkSession, base, as_of: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    """Rules in force with their bindings, severities and moments and the
+    display name of the request type a binding is limited to, sorted by rule id."""
+    reg = open_registry(spark, base)
+    return (rules_in_force(spark, reg, as_of).join(_live_bindings(spark, reg), "rule_id", "left")
             .select("rule_id", "active_from", "active_until", "target_code", "moment_code",
-                    "request_type_code", "severity_code", "order_of_execution")
+                    "request_type_code", "request_type_display", "severity_code", "order_of_execution")
             .orderBy("rule_id", "target_code", "moment_code", "order_of_execution"))

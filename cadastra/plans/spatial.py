@@ -326,7 +326,7 @@ COMPONENT_LABEL = T.StructType([T.StructField("node", T.StringType()), T.StructF
                                 T.StructField("block", T.StringType())])
 
 
-def _label_block(key, pdf: pd.DataFrame) -> pd.DataFrame:
+def _label_block(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     """Union-find over one block's nodes and edges (rows with ``v`` null are nodes)."""
     parent: dict[str, str] = {}
 
