@@ -328,6 +328,120 @@ def rule_group_names_unique(spark: SparkSession, base) -> DataFrame:
     return g.join(counts, g["name"].eqNullSafe(counts["name"])).select("target_id", (F.col("n") == 1).alias("vl"))
 
 
+# ---------------------------------------------------------------------------
+# more application, service, transaction and title rules
+
+
+def _named_titles(reg) -> DataFrame:
+    """(target_id, ba_unit_id, status_code) of titles an application names by
+    first and last part of its properties."""
+    def build():
+        props = reg.application_properties().select(F.col("application_id").alias("target_id"),
+                                                     "name_firstpart", "name_lastpart").distinct()
+        titles = reg.ba_unit.select(F.col("id").alias("ba_unit_id"), "name_firstpart", "name_lastpart",
+                                    "status_code")
+        return props.join(titles, ["name_firstpart", "name_lastpart"]).drop("name_firstpart", "name_lastpart")
+    return reg.view("rule:named_titles", build)
+
+
+def _has_service(reg, request_type: str, name: str) -> DataFrame:
+    return (application_services(reg).filter(F.col("request_type_code") == request_type)
+            .select("target_id").distinct().withColumn(name, F.lit(True)))
+
+
+def rule_application_title_documents_recent(spark: SparkSession, base, as_of: dt.date = AS_OF) -> DataFrame:
+    """True when every attached title document was recorded less than a week
+    before ``as_of``; null without title documents."""
+    reg = open_registry(spark, base)
+    docs = application_documents(reg).filter(F.col("type_code") == "title")
+    return _verdict(application_targets(reg), docs,
+                    F.bool_and(F.col("recordation") > F.date_sub(F.lit(as_of), 7)))
+
+
+def rule_application_properties_not_historic(spark: SparkSession, base) -> DataFrame:
+    """True when no title the application names is historic; null when it names none."""
+    reg = open_registry(spark, base)
+    return _verdict(application_targets(reg), _named_titles(reg),
+                    F.bool_and(F.col("status_code") != "historic"))
+
+
+def rule_application_new_title_service_needed(spark: SparkSession, base) -> DataFrame:
+    """True when every property matches a title, or the application has a
+    newFreehold service that will create one."""
+    reg = open_registry(spark, base)
+    props = reg.application_properties().select(F.col("application_id").alias("target_id"),
+                                                 "name_firstpart", "name_lastpart").distinct()
+    titled = reg.ba_unit.select("name_firstpart", "name_lastpart").distinct().withColumn("t", F.lit(True))
+    per = props.join(titled, ["name_firstpart", "name_lastpart"], "left").groupBy("target_id").agg(
+        F.bool_and(F.col("t").isNotNull()).alias("all_titled"))
+    nf = _has_service(reg, "newFreehold", "nf")
+    return (application_targets(reg).select("target_id").join(per, "target_id", "left").join(nf, "target_id", "left")
+            .select("target_id", (F.coalesce("all_titled", F.lit(True)) | F.coalesce("nf", F.lit(False))).alias("vl")))
+
+
+def rule_application_transaction_services_finished(spark: SparkSession, base) -> DataFrame:
+    """True when every service that started a transaction is completed or cancelled."""
+    reg = open_registry(spark, base)
+    with_txn = reg.registry_txn.select(F.col("from_service_id").alias("service_id")).distinct()
+    s = application_services(reg).join(with_txn, "service_id", "left_semi")
+    agg = s.groupBy("target_id").agg(F.bool_and(F.col("status_code").isin("completed", "cancelled")).alias("ok"))
+    return (application_targets(reg).select("target_id").join(agg, "target_id", "left")
+            .select("target_id", F.coalesce("ok", F.lit(True)).alias("vl")))
+
+
+def rule_application_new_title_cancels_property(spark: SparkSession, base) -> DataFrame:
+    """For applications with a newFreehold service: true when they also have a
+    cancelProperty service; null for the others."""
+    reg = open_registry(spark, base)
+    nf = _has_service(reg, "newFreehold", "nf")
+    cp = _has_service(reg, "cancelProperty", "cp")
+    return (application_targets(reg).select("target_id").join(nf, "target_id", "left").join(cp, "target_id", "left")
+            .select("target_id", F.when(F.col("nf"), F.coalesce("cp", F.lit(False))).alias("vl")))
+
+
+def rule_application_title_references_valid(spark: SparkSession, base) -> DataFrame:
+    """For applications with a newDigitalTitle service: true when every property
+    name is a valid title number; null for the others."""
+    from cadastra.functions.text import valid_title_name
+    reg = open_registry(spark, base)
+    props = reg.application_properties().select(
+        F.col("application_id").alias("target_id"), valid_title_name("name_firstpart", "name_lastpart").alias("ok"))
+    per = props.groupBy("target_id").agg(F.bool_and("ok").alias("ok"))
+    ndt = _has_service(reg, "newDigitalTitle", "ndt")
+    return (application_targets(reg).select("target_id").join(ndt, "target_id", "left").join(per, "target_id", "left")
+            .select("target_id", F.when(F.col("ndt"), F.coalesce("ok", F.lit(True))).alias("vl")))
+
+
+def rule_service_has_transaction(spark: SparkSession, base) -> DataFrame:
+    """For services of registration request types: true when a transaction
+    came from the service; null for other services."""
+    reg = open_registry(spark, base)
+    cats = reg.codes("request_type").select(F.col("code").alias("request_type_code"), "parent_code")
+    with_txn = reg.registry_txn.select(F.col("from_service_id").alias("target_id")).distinct() \
+        .withColumn("t", F.lit(True))
+    s = reg.services.select(F.col("id").alias("target_id"), "request_type_code")
+    return (s.join(F.broadcast(cats), "request_type_code", "left").join(with_txn, "target_id", "left")
+            .select("target_id", F.when(F.col("parent_code") == "registrationServices",
+                                        F.coalesce("t", F.lit(False))).alias("vl")))
+
+
+def rule_transaction_has_targets(spark: SparkSession, base) -> DataFrame:
+    """True when the cadastre change transaction targets at least one parcel."""
+    reg = open_registry(spark, base)
+    return cadastre_change_transactions(reg).select(
+        "target_id", (F.coalesce(F.size("target_parcels"), F.lit(0)) > 0).alias("vl"))
+
+
+def rule_transaction_new_parcel_names_valid(spark: SparkSession, base) -> DataFrame:
+    """True when every new parcel of type ``parcel`` created by the cadastre
+    change transaction has a valid lot-and-plan name; null when it creates none."""
+    from cadastra.functions.text import valid_parcel_name
+    reg = open_registry(spark, base)
+    p = reg.parcel.filter(F.col("type_code") == "parcel").select(
+        F.col("transaction_id").alias("target_id"), valid_parcel_name("name_firstpart", "name_lastpart").alias("ok"))
+    return _verdict(cadastre_change_transactions(reg), p, F.bool_and("ok"))
+
+
 # ---------------------------------------------------------------------------
 # the catalogue run
 
@@ -351,6 +465,18 @@ def _implemented():
             ("cadastre_object", rule_parcel_area_within_one_percent),
         "ba_unit-spatial_unit-area-comparison": ("ba_unit", rule_title_area_matches_parcels),
         "ba_unit-has-cadastre-object": ("ba_unit", rule_title_has_parcel),
+        "application-br2-check-title-documents-not-old": ("application", rule_application_title_documents_recent),
+        "application-br3-check-properties-are-not-historic": ("application", rule_application_properties_not_historic),
+        "application-br6-check-new-title-service-is-needed":
+            ("application", rule_application_new_title_service_needed),
+        "application-on-approve-check-services-without-transaction":
+            ("application", rule_application_transaction_services_finished),
+        "application-for-new-title-has-cancel-property-service":
+            ("application", rule_application_new_title_cancels_property),
+        "app-check-title-ref": ("application", rule_application_title_references_valid),
+        "service-on-complete-without-transaction": ("service", rule_service_has_transaction),
+        "target-parcels-present": ("cadastre_object", rule_transaction_has_targets),
+        "cadastre-object-check-name": ("cadastre_object", rule_transaction_new_parcel_names_valid),
         "rrr-must-have-parties": ("rrr", rule_right_has_parties),
         "rrr-shares-total-check": ("rrr", rule_right_shares_total_one),
         "rrr-has-pending": ("rrr", rule_right_no_other_pending),
