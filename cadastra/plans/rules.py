@@ -661,3 +661,79 @@ SELECT g.id AS target_id,
        (SELECT count(*) FROM map_feature h WHERE h.kind = 'group' AND h.name IS NOT DISTINCT FROM g.name) = 1 AS vl
 FROM map_feature g WHERE g.kind = 'group'
 """
+
+_NAMED = f"""p AS (SELECT DISTINCT application_id AS target_id, u.name_firstpart AS pf, u.name_lastpart AS pl
+       FROM (SELECT id AS application_id, unnest(properties) AS u FROM {current_sql("application_log")}))"""
+
+RULE_APPLICATION_TITLE_DOCUMENTS_RECENT_SQL = f"""
+WITH {_APPS}
+SELECT a.id AS target_id, (SELECT bool_and(d.recordation > DATE '2026-06-30' - INTERVAL 7 DAY) FROM d
+                           WHERE d.target_id = a.id AND d.type_code = 'title') AS vl FROM a
+"""
+
+RULE_APPLICATION_PROPERTIES_NOT_HISTORIC_SQL = f"""
+WITH {_APPS}, {_NAMED}
+SELECT a.id AS target_id,
+       (SELECT bool_and(b.status_code <> 'historic') FROM p JOIN ba_unit b
+          ON b.name_firstpart = p.pf AND b.name_lastpart = p.pl WHERE p.target_id = a.id) AS vl FROM a
+"""
+
+RULE_APPLICATION_NEW_TITLE_SERVICE_NEEDED_SQL = f"""
+WITH {_APPS}, {_NAMED}
+SELECT a.id AS target_id,
+       NOT EXISTS (SELECT 1 FROM p WHERE p.target_id = a.id AND NOT EXISTS (
+                   SELECT 1 FROM ba_unit b WHERE b.name_firstpart = p.pf AND b.name_lastpart = p.pl))
+       OR EXISTS (SELECT 1 FROM s WHERE s.application_id = a.id AND s.request_type_code = 'newFreehold') AS vl
+FROM a
+"""
+
+RULE_APPLICATION_TRANSACTION_SERVICES_FINISHED_SQL = f"""
+WITH {_APPS}
+SELECT a.id AS target_id,
+       NOT EXISTS (SELECT 1 FROM s WHERE s.application_id = a.id AND s.status_code NOT IN ('completed', 'cancelled')
+                   AND s.id IN (SELECT from_service_id FROM registry_txn WHERE from_service_id IS NOT NULL)) AS vl
+FROM a
+"""
+
+RULE_APPLICATION_NEW_TITLE_CANCELS_PROPERTY_SQL = f"""
+WITH {_APPS}
+SELECT a.id AS target_id,
+       CASE WHEN EXISTS (SELECT 1 FROM s WHERE s.application_id = a.id AND s.request_type_code = 'newFreehold')
+            THEN EXISTS (SELECT 1 FROM s WHERE s.application_id = a.id AND s.request_type_code = 'cancelProperty')
+       END AS vl
+FROM a
+"""
+
+RULE_APPLICATION_TITLE_REFERENCES_VALID_SQL = f"""
+WITH {_APPS}
+SELECT a.id AS target_id,
+       CASE WHEN EXISTS (SELECT 1 FROM s WHERE s.application_id = a.id AND s.request_type_code = 'newDigitalTitle')
+            THEN coalesce((SELECT bool_and(coalesce(starts_with(u.p.name_firstpart, 'N')
+                                                    AND regexp_full_match(u.p.name_lastpart, '[0-9]+'), false))
+                           FROM (SELECT unnest(x.properties) AS p FROM {current_sql("application_log")} x
+                                 WHERE x.id = a.id) u), true)
+       END AS vl
+FROM a
+"""
+
+RULE_SERVICE_HAS_TRANSACTION_SQL = f"""
+SELECT s.id AS target_id,
+       CASE WHEN (SELECT any_value(c.parent_code) FROM code_list c WHERE c.list_name = 'request_type'
+                  AND c.code = s.request_type_code) = 'registrationServices'
+            THEN EXISTS (SELECT 1 FROM registry_txn r WHERE r.from_service_id = s.id) END AS vl
+FROM {current_sql("service_log")} s
+"""
+
+RULE_TRANSACTION_HAS_TARGETS_SQL = f"""
+WITH {_CADASTRE_CHANGES}
+SELECT t.id AS target_id, len(t.target_parcels) > 0 AS vl FROM t
+"""
+
+RULE_TRANSACTION_NEW_PARCEL_NAMES_VALID_SQL = f"""
+WITH {_CADASTRE_CHANGES}
+SELECT t.id AS target_id,
+       (SELECT bool_and(coalesce(regexp_full_match(p.name_firstpart, '(Lot )?[0-9]+')
+                                 AND regexp_full_match(p.name_lastpart, '(DP|SP) [0-9 ]*[0-9][0-9 ]*'), false))
+        FROM parcel p WHERE p.transaction_id = t.id AND p.type_code = 'parcel') AS vl
+FROM t
+"""

@@ -57,13 +57,16 @@ class Registry:
     def current(self, name: str) -> DataFrame:
         """The live row of each id of a log table: among its rows with no end
         of validity, the one of highest version (a log may leave an older
-        version open by mistake).  One aggregation per id, partial before the
-        shuffle."""
+        version open by mistake).  The highest open version per id is a
+        two-column aggregate (partial before the shuffle, so a busy id costs
+        one row per task); a semi-join on (id, version) then keeps that row
+        and every column stays prunable, and redelivered copies are dropped
+        on the join's own partitioning."""
         def build():
-            t = self.table(name)
-            return (t.filter(F.col("change_time_valid_until").isNull())
-                    .groupBy("id").agg(F.max_by(F.struct(*t.columns), "rowversion").alias("__r"))
-                    .select("__r.*"))
+            open_rows = self.table(name).filter(F.col("change_time_valid_until").isNull())
+            top = open_rows.groupBy("id").agg(F.max("rowversion").alias("rowversion"))
+            return (open_rows.join(top, ["id", "rowversion"], "left_semi")
+                    .dropDuplicates(["id", "rowversion"]))
         return self.view(f"current:{name}", build)
 
     @property

@@ -20,6 +20,19 @@ def _rows(spark, data_dir, table):
     return spark.read.parquet(f"{data_dir}/{table}.parquet").toPandas()
 
 
+def _near(shapes, pad=0.0):
+    """All index pairs (i, j) whose boxes, grown by ``pad``, overlap: every pair
+    of shapes that can meet or lie within ``pad`` (the box test is necessary)."""
+    import numpy as np
+    boxes = np.array([g.bbox(s) or (np.inf, np.inf, -np.inf, -np.inf) for s in shapes])
+    out = []
+    for i, (x0, y0, x1, y1) in enumerate(boxes):
+        hit = ((boxes[:, 0] <= x1 + pad) & (x0 - pad <= boxes[:, 2])
+               & (boxes[:, 1] <= y1 + pad) & (y0 - pad <= boxes[:, 3]))
+        out.extend((i, int(j)) for j in np.nonzero(hit)[0])
+    return out
+
+
 def _current_parcels(spark, data_dir):
     p = _rows(spark, data_dir, "parcel")
     p = p[p.status_code == "current"]
@@ -41,7 +54,10 @@ def test_parcels_meeting_roads_brute_force(spark, ddir):
     mf = _rows(spark, ddir, "map_feature")
     roads = [(r.id, g.decode(r.geom_wkb)) for r in mf.itertuples() if r.layer == "Roads"]
     roads = [(i, s) for i, s in roads if s is not None]
-    want = {(a, b) for a, sa in parcels for b, sb in roads if g.intersects(sa, sb)}
+    idx = _near([s for _, s in parcels] + [s for _, s in roads])
+    n = len(parcels)
+    want = {(parcels[i][0], roads[j - n][0]) for i, j in idx
+            if i < n <= j and g.intersects(parcels[i][1], roads[j - n][1])}
     got = {tuple(r) for r in spatial.parcels_meeting_roads(spark, ddir).collect()}
     assert got == want
 
@@ -50,17 +66,18 @@ def test_parcels_meeting_roads_brute_force(spark, ddir):
 def test_within_distance_any_cell_size(spark, ddir, cell):
     ps = _current_parcels(spark, ddir)
     want = set()
-    for i, (a, ba, sa) in enumerate(ps):
-        for b, bb, sb in ps:
-            if a < b and (ba or "").strip() != (bb or "").strip() and g.distance(sa, sb) <= 5.0:
-                want.add((a, b))
+    for i, j in _near([s for _, _, s in ps], pad=5.0):
+        (a, ba, sa), (b, bb, sb) = ps[i], ps[j]
+        if a < b and (ba or "").strip() != (bb or "").strip() and g.distance(sa, sb) <= 5.0:
+            want.add((a, b))
     got = {(r.a_id, r.b_id) for r in spatial.parcels_within_distance(spark, ddir, cell=cell).collect()}
     assert got == want
 
 
 def test_parcel_overlaps_brute_force(spark, ddir):
     ps = [(i, sh) for i, _, sh in _current_parcels(spark, ddir) if g.is_areal(sh)]
-    want = {(a, b) for a, sa in ps for b, sb in ps if a != b and g.meets_shrunk(sa, sb, 0.01)}
+    want = {(ps[i][0], ps[j][0]) for i, j in _near([s for _, s in ps])
+            if ps[i][0] != ps[j][0] and g.meets_shrunk(ps[i][1], ps[j][1], 0.01)}
     got = {tuple(r) for r in spatial.parcel_overlaps(spark, ddir).collect()}
     assert got == want
 
@@ -133,10 +150,9 @@ def test_block_pieces_brute_force(spark, ddir):
             while parent[x] != x:
                 x = parent[x]
             return x
-        for x, (n1, r1) in enumerate(parts):
-            for n2, r2 in parts[x + 1:]:
-                if g.parts_connected(r1, r2):
-                    parent[find(n2)] = find(n1)
+        for x, y in _near([g.Shape("Polygon", [r]) for _, r in parts]):
+            if x < y and g.parts_connected(parts[x][1], parts[y][1]):
+                parent[find(parts[y][0])] = find(parts[x][0])
         assert got[b].n_pieces == len({find(n) for n in parent}), b
         whole = g.union_area([g.Shape("Polygon", [rings]) for _, rings in parts])
         assert math.isclose(got[b].union_area, whole, rel_tol=1e-6, abs_tol=1e-3), b
