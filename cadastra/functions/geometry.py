@@ -664,3 +664,91 @@ def parts_connected(a_rings: list[np.ndarray], b_rings: list[np.ndarray]) -> boo
             if hi - lo > 1e-12:
                 return True
     return False
+
+
+# ---------------------------------------------------------------------------
+# Noding and snapping
+
+
+def _project(px: float, py: float, e: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every edge (rows of x1, y1, x2, y2): distance from the point, the
+    position along the edge (0..1) and the projected point."""
+    ax, ay, bx, by = e[:, 0], e[:, 1], e[:, 2], e[:, 3]
+    dx, dy = bx - ax, by - ay
+    ll = dx * dx + dy * dy
+    with np.errstate(invalid="ignore", divide="ignore"):
+        t = np.where(ll > 0, ((px - ax) * dx + (py - ay) * dy) / np.where(ll > 0, ll, 1.0), 0.0)
+    t = np.clip(t, 0.0, 1.0)
+    qx, qy = ax + t * dx, ay + t * dy
+    return np.hypot(px - qx, py - qy), t, qx, qy
+
+
+def insert_vertices(rings: list[np.ndarray], points: np.ndarray, tol: float) -> tuple[list[np.ndarray], int]:
+    """Inserts into each ring's edges the points that lie within ``tol`` of an
+    edge but not within ``tol`` of any vertex of the shape, each at its
+    projection on the nearest such edge.  Returns the new rings (closed as
+    stored) and the number of vertices inserted."""
+    all_v = np.concatenate([open_ring(r) for r in rings if len(r)]) if rings else np.zeros((0, 2))
+    plan: dict[tuple[int, int], list[tuple[float, float, float]]] = {}
+    for px, py in points:
+        if len(all_v) and (np.hypot(all_v[:, 0] - px, all_v[:, 1] - py) <= tol).any():
+            continue
+        best = None
+        for ri, ring in enumerate(rings):
+            e = _edges_of_ring(ring)
+            if len(e) == 0:
+                continue
+            d, t, qx, qy = _project(px, py, e)
+            k = int(np.argmin(d))
+            if d[k] <= tol and (best is None or d[k] < best[0]):
+                best = (d[k], ri, k, t[k], qx[k], qy[k])
+        if best is not None:
+            _, ri, k, t, qx, qy = best
+            plan.setdefault((ri, k), []).append((t, qx, qy))
+    if not plan:
+        return rings, 0
+    out, n = [], 0
+    for ri, ring in enumerate(rings):
+        v = open_ring(ring)
+        closed = len(ring) >= 2 and len(v) < len(ring)
+        new = []
+        for k in range(len(v)):
+            new.append(v[k])
+            for t, qx, qy in sorted(plan.get((ri, k), [])):
+                new.append(np.array([qx, qy]))
+                n += 1
+        arr = np.array(new) if new else np.zeros((0, 2))
+        if closed and len(arr):
+            arr = np.vstack([arr, arr[:1]])
+        out.append(arr)
+    return out, n
+
+
+def snap_rings(rings: list[np.ndarray], target_vertices: np.ndarray, target_edges: np.ndarray,
+               dist: float) -> tuple[list[np.ndarray], int, np.ndarray]:
+    """Moves each vertex to the nearest target vertex within ``dist``, or else
+    onto the nearest target edge within ``dist``.  Returns the moved rings, the
+    number of vertices moved, and the points placed on target edges (which a
+    caller may insert into the targets)."""
+    moved, on_edges, out = 0, [], []
+    for ring in rings:
+        v = ring.copy()
+        for i in range(len(v)):
+            px, py = v[i]
+            if len(target_vertices):
+                d = np.hypot(target_vertices[:, 0] - px, target_vertices[:, 1] - py)
+                k = int(np.argmin(d))
+                if d[k] <= dist:
+                    if d[k] > 0:
+                        v[i] = target_vertices[k]
+                        moved += 1
+                    continue
+            if len(target_edges):
+                d, _, qx, qy = _project(px, py, target_edges)
+                k = int(np.argmin(d))
+                if 0 < d[k] <= dist:
+                    v[i] = (qx[k], qy[k])
+                    on_edges.append((qx[k], qy[k]))
+                    moved += 1
+        out.append(v)
+    return out, moved, np.array(on_edges) if on_edges else np.zeros((0, 2))

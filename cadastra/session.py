@@ -35,6 +35,7 @@ def build_session(master: str | None = None, app: str = "cadastra",
         b = b.config(k, v)
     spark = b.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ship_package(spark)
     return spark
 
 
