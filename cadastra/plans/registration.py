@@ -151,15 +151,22 @@ def registration_status(spark: SparkSession, base, frm: dt.date = PERIOD[0], to:
             "applications_without_documents", "notice_expired", "expired_without_title_document",
             "expired_with_title_document", "private_land", "state_land", "parcels", "applications_without_parcel"]
     out = out.select("block", *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k) for k in cols])
-    none = spark.range(1).select(F.lit("none").alias("block"), *[F.lit(0).cast("bigint").alias(k) for k in cols])
-    # the 'none' row only when no block matched
-    n_blocks = out.agg(F.count("*").alias("__n")).filter(F.col("__n") == 0)
-    return out.unionByName(_with_single_row(none, n_blocks).drop("__n"))
+    # the 'none' row, made from the block count only when no block matched
+    none = (out.agg(F.count("*").alias("__n")).filter(F.col("__n") == 0)
+            .select(F.lit("none").alias("block"), *[F.lit(0).cast("bigint").alias(k) for k in cols]))
+    return out.unionByName(none)
 
 
-def _with_single_row(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Joins two tables of at most one row each (global aggregates) on a constant key."""
-    return a.withColumn("__one", F.lit(1)).join(b.withColumn("__one", F.lit(1)), "__one").drop("__one")
+def _combine_rows(*frames: DataFrame) -> DataFrame:
+    """One row holding the columns of several one-row global aggregates:
+    stacked, then folded with a last aggregate (no join)."""
+    stacked = frames[0]
+    for f in frames[1:]:
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    cols = []
+    for f in frames:
+        cols += [c for c in f.columns if c not in cols]
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
 
 
 # ---------------------------------------------------------------------------
@@ -205,7 +212,7 @@ def registration_progress(spark: SparkSession, base, frm: dt.date = PERIOD[0], t
         if keys:
             j = m.join(o, keys, "left").join(cp, keys, "left")
         else:
-            j = _with_single_row(_with_single_row(m, o), cp)
+            j = _combine_rows(m, o, cp)
         return j
 
     blocks_chain, blocks_obj, blocks_copies = c, obj, copies.join(c.select("block").distinct(), "block", "left_semi")
@@ -263,7 +270,8 @@ def registration_management(spark: SparkSession, base, frm: dt.date = PERIOD[0],
               .select("ba_unit_id", "party_id", "gender_code"))
     owned = parcels.select("ba_unit_id", "block").distinct().join(owners, "ba_unit_id")
 
-    def parcel_counters(df, od, keys, offset):
+    def parcel_counters(df, offset):
+        """Counters 8-19 overall and per block in one pass (rollup over block)."""
         approved = F.col("app_status").isin("approved", "completed")
         pid = F.col("parcel_id")
         aggs = [F.countDistinct(F.when(F.col("notice_until") >= F.lit(as_of), pid)).alias(f"c{offset}"),
@@ -273,9 +281,8 @@ def registration_management(spark: SparkSession, base, frm: dt.date = PERIOD[0],
         for i, lu in enumerate(LAND_USES):
             aggs.append(F.countDistinct(F.when(F.col("land_use") == lu, pid)).alias(f"c{offset + 4 + 2 * i}"))
             aggs.append(F.sum(F.when(F.col("land_use") == lu, F.col("official_area"))).alias(f"a{offset + 5 + 2 * i}"))
-        p = df.dropDuplicates(["parcel_id", *keys]).groupBy(*keys).agg(*aggs)
-        g = od.groupBy(*keys, "gender_code").agg(F.countDistinct("party_id").alias("n"))
-        return p, g
+        return df.dropDuplicates(["parcel_id", "block"]).rollup("block").agg(
+            *aggs, F.grouping("block").alias("__overall"))
 
     descr = {1: "applications", 2: "applications with a parcel", 3: "applications with the service completed",
              4: "applications approved", 5: "applications archived", 6: "objections received",
@@ -286,27 +293,28 @@ def registration_management(spark: SparkSession, base, frm: dt.date = PERIOD[0],
         descr[13 + 2 * i] = f"{lu} area"
     descr[20] = "private owners by gender"
 
-    rows = []
-    head = _with_single_row(overall_apps, overall_obj)
-    for k in range(1, 8):
-        rows.append(head.select(F.lit(k).alias("counter"), F.lit(None).cast("string").alias("block"),
-                                F.lit(descr[k]).alias("descr"), F.col(f"c{k}").cast("decimal(29,2)").alias("value"),
-                                F.lit(None).cast("decimal(38,2)").alias("area")))
-    for keys, shift in (([], 0), (["block"], 13)):
-        p, g = parcel_counters(parcels, owned, keys, 8)
-        blk = F.col("block") if keys else F.lit(None).cast("string")
-        for k in range(8, 20):
-            if k in (11, 13, 15, 17, 19):
-                continue
-            area_col = F.col(f"a{k + 1}") if k >= 10 else F.lit(None)
-            rows.append(p.select(F.lit(k + shift).alias("counter"), blk.alias("block"),
-                                 F.lit(descr[k]).alias("descr"), F.col(f"c{k}").cast("decimal(29,2)").alias("value"),
-                                 area_col.cast("decimal(38,2)").alias("area")))
-        rows.append(g.filter(F.col("gender_code").isNotNull()).select(
-            F.lit(20 + shift).alias("counter"), blk.alias("block"),
-            F.concat(F.lit(descr[20] + ": "), F.col("gender_code")).alias("descr"),
-            F.col("n").cast("decimal(29,2)").alias("value"), F.lit(None).cast("decimal(38,2)").alias("area")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    def long_rows(df, spec, blk, shift=F.lit(0)):
+        """Unpivots one aggregate row per key into (counter, block, descr, value, area) rows."""
+        items = F.array(*[F.struct(F.lit(k).alias("counter"), F.lit(descr[k]).alias("descr"),
+                                   F.col(v).cast("decimal(29,2)").alias("value"),
+                                   (F.col(a) if a else F.lit(None)).cast("decimal(38,2)").alias("area"))
+                          for k, v, a in spec])
+        return df.select(blk.alias("block"), shift.alias("__shift"), F.explode(items).alias("r")).select(
+            (F.col("r.counter") + F.col("__shift")).alias("counter"), "block", "r.descr", "r.value", "r.area")
+
+    # counters 21-33 repeat 8-20 per block: the per-block rows of the rollups
+    per_block = F.col("__overall") == 0
+    blk = F.when(per_block, F.col("block"))
+    shift = F.when(per_block, F.lit(13)).otherwise(F.lit(0))
+    head = _combine_rows(overall_apps, overall_obj)
+    out = long_rows(head, [(k, f"c{k}", None) for k in range(1, 8)], F.lit(None).cast("string"))
+    spec = [(k, f"c{k}", f"a{k + 1}" if k >= 10 else None) for k in range(8, 20) if k not in (11, 13, 15, 17, 19)]
+    out = out.unionByName(long_rows(parcel_counters(parcels, 8), spec, blk, shift))
+    g = (owned.cube("block", "gender_code").agg(F.countDistinct("party_id").alias("n"),
+                                                 F.grouping("block").alias("__overall"),
+                                                 F.grouping("gender_code").alias("__g"))
+         .filter((F.col("__g") == 0) & F.col("gender_code").isNotNull()))
+    genders = g.select((F.lit(20) + shift).alias("counter"), blk.alias("block"),
+                       F.concat(F.lit(descr[20] + ": "), F.col("gender_code")).alias("descr"),
+                       F.col("n").cast("decimal(29,2)").alias("value"), F.lit(None).cast("decimal(38,2)").alias("area"))
+    return out.unionByName(genders)

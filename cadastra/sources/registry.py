@@ -57,16 +57,16 @@ class Registry:
     def current(self, name: str) -> DataFrame:
         """The live row of each id of a log table: among its rows with no end
         of validity, the one of highest version (a log may leave an older
-        version open by mistake).  The highest open version per id is a
-        two-column aggregate (partial before the shuffle, so a busy id costs
-        one row per task); a semi-join on (id, version) then keeps that row
-        and every column stays prunable, and redelivered copies are dropped
-        on the join's own partitioning."""
+        version open by mistake); redelivered copies count once.
+
+        A rank-1 filter over a window per id: Spark applies the group limit
+        before the shuffle, the window only ever holds one id's open rows
+        (one or two), and every column stays prunable."""
         def build():
-            open_rows = self.table(name).filter(F.col("change_time_valid_until").isNull())
-            top = open_rows.groupBy("id").agg(F.max("rowversion").alias("rowversion"))
-            return (open_rows.join(top, ["id", "rowversion"], "left_semi")
-                    .dropDuplicates(["id", "rowversion"]))
+            from pyspark.sql import Window
+            w = Window.partitionBy("id").orderBy(F.col("rowversion").desc())
+            return (self.table(name).filter(F.col("change_time_valid_until").isNull())
+                    .withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn"))
         return self.view(f"current:{name}", build)
 
     @property
