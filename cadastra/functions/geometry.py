@@ -561,43 +561,45 @@ def _x_events(edge_sets: list[np.ndarray]) -> np.ndarray:
 
 
 def union_area(shapes: list[Shape]) -> float:
-    """Area of the union of areal shapes (each read with even-odd fill per polygon)."""
+    """Area of the union of areal shapes (each read with even-odd fill per polygon).
+
+    A slab sweep: between consecutive event x (vertices and edge crossings)
+    every polygon covers a set of y intervals at the slab's middle; the
+    union's length there times the slab width adds up to the area.  Each
+    slab is one vectorised pass over all edges."""
     polys = [rings for s in shapes for rings in s.parts if rings]
     if not polys:
         return 0.0
     poly_edges = [np.concatenate([_edges_of_ring(r) for r in rings]) for rings in polys]
-    ox = min(float(e[:, [0, 2]].min()) for e in poly_edges)
-    oy = min(float(e[:, [1, 3]].min()) for e in poly_edges)
-    poly_edges = [e - np.array([ox, oy, ox, oy]) for e in poly_edges]
-    xs = _x_events(poly_edges)
+    pidx = np.concatenate([np.full(len(e), i) for i, e in enumerate(poly_edges)])
+    e = np.concatenate(poly_edges)
+    ox, oy = float(e[:, [0, 2]].min()), float(e[:, [1, 3]].min())
+    e = e - np.array([ox, oy, ox, oy])
+    xs = _x_events([e])
+    x0, x1 = xs[:-1], xs[1:]
+    keep = x1 > x0
+    x0, x1 = x0[keep], x1[keep]
+    if len(x0) == 0:
+        return 0.0
+    xm = 0.5 * (x0 + x1)
+    ax, ay, bx, by = e[:, 0], e[:, 1], e[:, 2], e[:, 3]
+    lo, hi = np.minimum(ax, bx), np.maximum(ax, bx)
+    cross = (lo[None, :] < xm[:, None]) & (xm[:, None] < hi[None, :])
+    with np.errstate(invalid="ignore", divide="ignore"):
+        ys = ay[None, :] + (xm[:, None] - ax[None, :]) * (by - ay)[None, :] / (bx - ax)[None, :]
     total = 0.0
-    for x0, x1 in zip(xs[:-1], xs[1:]):
-        if x1 <= x0:
-            continue
-        xm = 0.5 * (x0 + x1)
-        intervals = []
-        for e in poly_edges:
-            ax, ay, bx, by = e[:, 0], e[:, 1], e[:, 2], e[:, 3]
-            cross = (np.minimum(ax, bx) < xm) & (xm < np.maximum(ax, bx))
-            if not cross.any():
-                continue
-            ys = ay[cross] + (xm - ax[cross]) * (by[cross] - ay[cross]) / (bx[cross] - ax[cross])
-            ys.sort()
-            for k in range(0, len(ys) - 1, 2):
-                intervals.append((ys[k], ys[k + 1]))
-        if not intervals:
-            continue
-        intervals.sort()
-        length = 0.0
-        cs, ce = intervals[0]
-        for s, t in intervals[1:]:
-            if s > ce:
-                length += ce - cs
-                cs, ce = s, t
-            else:
-                ce = max(ce, t)
-        length += ce - cs
-        total += length * (x1 - x0)
+    for k in np.nonzero(cross.any(axis=1))[0]:
+        idx = np.nonzero(cross[k])[0]
+        y, pid = ys[k, idx], pidx[idx]
+        order = np.lexsort((y, pid))
+        y = y[order]
+        # a vertical line meets each closed polygon an even number of times,
+        # so consecutive crossings of one polygon pair up into intervals
+        starts, ends = y[0::2], y[1::2]
+        o = np.argsort(starts, kind="stable")
+        st, en = starts[o], ends[o]
+        prev = np.concatenate([[-np.inf], np.maximum.accumulate(en)[:-1]])
+        total += float(np.maximum(0.0, en - np.maximum(st, prev)).sum()) * float(x1[k] - x0[k])
     return total
 
 

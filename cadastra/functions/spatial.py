@@ -220,3 +220,25 @@ def parts_connected(a: pd.Series, b: pd.Series) -> pd.Series:
             continue
         out.append(g.parts_connected(sa.parts[0], sb.parts[0]))
     return pd.Series(out, dtype=object)
+
+
+EDGE = T.ArrayType(T.StructType([T.StructField(n, T.DoubleType()) for n in ("x1", "y1", "x2", "y2")]))
+
+
+@F.pandas_udf(EDGE)
+def shape_edges(wkb: pd.Series) -> pd.Series:
+    """Boundary edges of an areal shape (rings read as closed), each written
+    with its lexicographically smaller end first, so two shapes that share an
+    edge produce the same four numbers."""
+    out = []
+    for b in wkb:
+        sh = g.decode(b)
+        if sh is None or not g.is_areal(sh):
+            out.append(None)
+            continue
+        e = g.edges(sh)
+        swap = (e[:, 0] > e[:, 2]) | ((e[:, 0] == e[:, 2]) & (e[:, 1] > e[:, 3]))
+        e = np.where(swap[:, None], e[:, [2, 3, 0, 1]], e)
+        keep = (e[:, 0] != e[:, 2]) | (e[:, 1] != e[:, 3])
+        out.append([tuple(r) for r in e[keep].tolist()])
+    return pd.Series(out, dtype=object)

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from cadastra.functions import geometry as g
 from cadastra.functions.spatial import (contains_point, meets_shrunk, parts_connected, polygon_parts,
-                                        shape_info, shape_problems, shape_vertices, shape_wkt,
+                                        shape_edges, shape_info, shape_problems, shape_vertices, shape_wkt,
                                         shapes_distance, shapes_intersect, shrunk_within)
 from cadastra.operators.spatial_join import DEFAULT_CELL, grid_join, with_shape
 from cadastra.session import scratch_dir
@@ -306,10 +306,23 @@ def block_dissolve_metrics(spark: SparkSession, base, cell: float = DEFAULT_CELL
                           ("part_id", "block", "geom", "s_xmin", "s_ymin", "s_xmax", "s_ymax")])
     b = measured.select(*[F.col(c).alias("b_" + c.replace("s_", "")) for c in
                           ("part_id", "block", "geom", "s_xmin", "s_ymin", "s_xmax", "s_ymax")])
-    edges = (grid_join(a, b, BOX_A, BOX_B, cell,
-                       extra=(F.col("a_block") == F.col("b_block")) & (F.col("a_part_id") < F.col("b_part_id")))
-             .filter(parts_connected(F.col("a_geom"), F.col("b_geom")))
-             .select(F.col("a_part_id").alias("u"), F.col("b_part_id").alias("v")))
+    # parts sharing an identical edge are connected: an equi-join on the edge,
+    # no shape test
+    seg = (measured.select("part_id", "block", F.explode(shape_edges(F.col("geom"))).alias("e"))
+           .select("part_id", "block", "e.x1", "e.y1", "e.x2", "e.y2"))
+    shared = (seg.alias("p").join(seg.alias("q"), ["block", "x1", "y1", "x2", "y2"])
+              .filter(F.col("p.part_id") < F.col("q.part_id"))
+              .select(F.col("p.part_id").alias("u"), F.col("q.part_id").alias("v")).distinct())
+    # other pairs whose boxes meet in more than a corner get the exact test
+    candidates = grid_join(a, b, BOX_A, BOX_B, cell,
+                           extra=(F.col("a_block") == F.col("b_block")) & (F.col("a_part_id") < F.col("b_part_id")))
+    more_than_corner = ((F.least("a_xmax", "b_xmax") > F.greatest("a_xmin", "b_xmin"))
+                        | (F.least("a_ymax", "b_ymax") > F.greatest("a_ymin", "b_ymin")))
+    tested = (candidates.filter(more_than_corner)
+              .join(shared, (F.col("a_part_id") == F.col("u")) & (F.col("b_part_id") == F.col("v")), "left_anti")
+              .filter(parts_connected(F.col("a_geom"), F.col("b_geom")))
+              .select(F.col("a_part_id").alias("u"), F.col("b_part_id").alias("v")))
+    edges = shared.unionByName(tested)
     nodes = measured.select(F.col("part_id").alias("node"), "block")
     labels = block_components(spark, nodes, edges.join(nodes.select(F.col("node").alias("u"), "block"), "u"),
                               max_rounds=max_rounds)
