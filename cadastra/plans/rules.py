@@ -442,6 +442,83 @@ def rule_transaction_new_parcel_names_valid(spark: SparkSession, base) -> DataFr
     return _verdict(cadastre_change_transactions(reg), p, F.bool_and("ok"))
 
 
+def rule_application_cancel_after_new_title(spark: SparkSession, base) -> DataFrame:
+    """True when the application's cancelProperty service comes after its
+    newFreehold service in service order (lowest order of each type); null
+    when either is missing."""
+    reg = open_registry(spark, base)
+    agg = application_services(reg).groupBy("target_id").agg(
+        F.min(F.when(F.col("request_type_code") == "cancelProperty", F.col("service_order"))).alias("cp"),
+        F.min(F.when(F.col("request_type_code") == "newFreehold", F.col("service_order"))).alias("nf"))
+    return (application_targets(reg).select("target_id").join(agg, "target_id", "left")
+            .select("target_id", (F.col("cp") > F.col("nf")).alias("vl")))
+
+
+def rule_service_title_has_no_mortgage(spark: SparkSession, base) -> DataFrame:
+    """Per mortgage service: true when no title its application names (by first
+    and last part) already carries a current mortgage."""
+    reg = open_registry(spark, base)
+    svc = reg.services.filter(F.col("request_type_code") == "mortgage").select(
+        F.col("id").alias("target_id"), F.col("application_id").alias("app_id"))
+    mortgaged = (reg.rrr.filter((F.col("type_code") == "mortgage") & (F.col("status_code") == "current"))
+                 .select("ba_unit_id").distinct())
+    hit = (_named_titles(reg).join(mortgaged, "ba_unit_id", "left_semi")
+           .select(F.col("target_id").alias("app_id")).distinct().withColumn("hit", F.lit(True)))
+    return svc.join(hit, "app_id", "left").select("target_id", F.col("hit").isNull().alias("vl"))
+
+
+def rule_service_has_person_verification(spark: SparkSession, base) -> DataFrame:
+    """Per service: true when its application has an identity verification
+    document attached; null when the service has no live application."""
+    reg = open_registry(spark, base)
+    ver = rule_application_verifies_identification(spark, reg).withColumnRenamed("target_id", "app_id")
+    return (reg.services.select(F.col("id").alias("target_id"), F.col("application_id").alias("app_id"))
+            .join(ver, "app_id", "left").select("target_id", "vl"))
+
+
+def rule_title_has_compatible_parcel(spark: SparkSession, base) -> DataFrame:
+    """Per current basic property unit with linked objects: true when any linked
+    object is of type parcel; null for other titles."""
+    reg = open_registry(spark, base)
+    linked = (reg.title_parcels().join(reg.parcel.select(F.col("id").alias("parcel_id"), "type_code"), "parcel_id")
+              .groupBy(F.col("ba_unit_id").alias("target_id"))
+              .agg(F.bool_or(F.col("type_code") == "parcel").alias("ok")))
+    t = current_titles(reg).select("target_id", F.col("type_code").alias("t_type"))
+    return t.join(linked, "target_id", "left").select(
+        "target_id", F.when(F.col("t_type") == "basicPropertyUnit", F.col("ok")).alias("vl"))
+
+
+def rule_title_has_one_primary_right(spark: SparkSession, base) -> DataFrame:
+    """Per current title: true when exactly one primary ownership, apartment,
+    state ownership or lease right on it was made by a service other than
+    cancelProperty (a right made by no service counts)."""
+    reg = open_registry(spark, base)
+    kinds = ("ownership", "apartment", "stateOwnership", "lease")
+    made_by = (reg.registry_txn.select(F.col("id").alias("transaction_id"), F.col("from_service_id").alias("sid"))
+               .join(reg.services.select(F.col("id").alias("sid"), "request_type_code"), "sid", "left"))
+    r = (reg.rrr.filter(F.col("is_primary") & F.col("type_code").isin(*kinds))
+         .select("ba_unit_id", "transaction_id").join(made_by, "transaction_id", "left")
+         .filter(~F.coalesce(F.col("request_type_code") == "cancelProperty", F.lit(False))))
+    n = r.groupBy(F.col("ba_unit_id").alias("target_id")).agg(F.count("*").alias("n"))
+    return current_titles(reg).select("target_id").join(n, "target_id", "left").select(
+        "target_id", (F.coalesce("n", F.lit(0)) == 1).alias("vl"))
+
+
+def rule_block_registrations_completed(spark: SparkSession, base, share: float = 0.9) -> DataFrame:
+    """Per block (trimmed plan name of the parcels): true when at least ``share``
+    of the systematic registration rows reaching the block are completed; a
+    block with none is false."""
+    from cadastra.plans.registration import chain
+    reg = open_registry(spark, base)
+    blocks = reg.parcel.select(F.trim("name_lastpart").alias("target_id")).filter(F.col("target_id").isNotNull()) \
+        .distinct()
+    rows = chain(reg).select(F.col("block").alias("target_id"), "service_id", "service_status").distinct()
+    agg = rows.groupBy("target_id").agg(F.count_if(F.col("service_status") == "completed").alias("done"),
+                                        F.count("*").alias("all"))
+    return blocks.join(agg, "target_id", "left").select(
+        "target_id", F.coalesce(F.col("done") >= F.col("all") * F.lit(share), F.lit(False)).alias("vl"))
+
+
 # ---------------------------------------------------------------------------
 # the catalogue run
 
@@ -477,6 +554,13 @@ def _implemented():
         "service-on-complete-without-transaction": ("service", rule_service_has_transaction),
         "target-parcels-present": ("cadastre_object", rule_transaction_has_targets),
         "cadastre-object-check-name": ("cadastre_object", rule_transaction_new_parcel_names_valid),
+        "application-cancel-property-service-before-new-title":
+            ("application", rule_application_cancel_after_new_title),
+        "baunit-has-multiple-mortgages": ("service", rule_service_title_has_no_mortgage),
+        "service-has-person-verification": ("service", rule_service_has_person_verification),
+        "ba_unit-has-compatible-cadastre-object": ("ba_unit", rule_title_has_compatible_parcel),
+        "ba_unit-has-a-valid-primary-right": ("ba_unit", rule_title_has_one_primary_right),
+        "public-display-check-complete-status": ("public_display", rule_block_registrations_completed),
         "rrr-must-have-parties": ("rrr", rule_right_has_parties),
         "rrr-shares-total-check": ("rrr", rule_right_shares_total_one),
         "rrr-has-pending": ("rrr", rule_right_no_other_pending),
@@ -737,3 +821,48 @@ SELECT t.id AS target_id,
         FROM parcel p WHERE p.transaction_id = t.id AND p.type_code = 'parcel') AS vl
 FROM t
 """
+
+RULE_APPLICATION_CANCEL_AFTER_NEW_TITLE_SQL = f"""
+WITH {_APPS}
+SELECT a.id AS target_id,
+       (SELECT min(service_order) FROM s WHERE s.application_id = a.id AND s.request_type_code = 'cancelProperty')
+       > (SELECT min(service_order) FROM s WHERE s.application_id = a.id AND s.request_type_code = 'newFreehold')
+       AS vl
+FROM a
+"""
+
+RULE_SERVICE_TITLE_HAS_NO_MORTGAGE_SQL = f"""
+WITH {_NAMED}
+SELECT s.id AS target_id,
+       NOT EXISTS (SELECT 1 FROM p JOIN ba_unit b ON b.name_firstpart = p.pf AND b.name_lastpart = p.pl
+                   JOIN rrr r ON r.ba_unit_id = b.id AND r.type_code = 'mortgage' AND r.status_code = 'current'
+                   WHERE p.target_id = s.application_id) AS vl
+FROM {current_sql("service_log")} s WHERE s.request_type_code = 'mortgage'
+"""
+
+RULE_SERVICE_HAS_PERSON_VERIFICATION_SQL = f"""
+WITH {_APPS}
+SELECT sv.id AS target_id,
+       CASE WHEN sv.application_id IN (SELECT id FROM a)
+            THEN EXISTS (SELECT 1 FROM d WHERE d.target_id = sv.application_id AND d.type_code = 'idVerification')
+       END AS vl
+FROM s sv
+"""
+
+RULE_TITLE_HAS_COMPATIBLE_PARCEL_SQL = """
+SELECT b.id AS target_id,
+       CASE WHEN b.type_code = 'basicPropertyUnit'
+            THEN (SELECT bool_or(p.type_code = 'parcel') FROM parcel p WHERE list_contains(b.parcel_ids, p.id)) END AS vl
+FROM ba_unit b WHERE b.status_code = 'current'
+"""
+
+RULE_TITLE_HAS_ONE_PRIMARY_RIGHT_SQL = f"""
+SELECT b.id AS target_id,
+       (SELECT count(*) FROM rrr r
+        WHERE r.ba_unit_id = b.id AND r.is_primary
+          AND r.type_code IN ('ownership', 'apartment', 'stateOwnership', 'lease')
+          AND coalesce((SELECT any_value(s.request_type_code) FROM registry_txn t
+                        JOIN {current_sql("service_log")} s ON s.id = t.from_service_id
+                        WHERE t.id = r.transaction_id), '') <> 'cancelProperty') = 1 AS vl
+FROM ba_unit b WHERE b.status_code = 'current'
+"""
