@@ -519,6 +519,96 @@ def rule_block_registrations_completed(spark: SparkSession, base, share: float =
         "target_id", F.coalesce(F.col("done") >= F.col("all") * F.lit(share), F.lit(False)).alias("vl"))
 
 
+def rule_transaction_areas_kept(spark: SparkSession, base, tolerance: str = "0.001") -> DataFrame:
+    """Per cadastre change transaction: true when the official areas of the
+    parcels it creates and of the parcels it targets differ by under
+    ``tolerance`` of the targeted total (exact decimals); null when it targets
+    no parcel with an area."""
+    reg = open_registry(spark, base)
+    areas = reg.parcel_official_area().select(F.col("id").alias("parcel_id"), "official_area")
+    t = cadastre_change_transactions(reg)
+    new = (reg.parcel.select(F.col("transaction_id").alias("target_id"), F.col("id").alias("parcel_id"))
+           .join(areas, "parcel_id").groupBy("target_id").agg(F.sum("official_area").alias("new_area")))
+    old = (t.select("target_id", F.explode(F.array_distinct("target_parcels.cadastre_object_id")).alias("parcel_id"))
+           .join(areas, "parcel_id").groupBy("target_id").agg(F.sum("official_area").alias("old_area")))
+    j = t.select("target_id").join(new, "target_id", "left").join(old, "target_id", "left")
+    diff = F.abs(F.coalesce("new_area", F.lit(0)) - F.col("old_area")).cast("decimal(38,6)")
+    bound = (F.col("old_area") * F.lit(tolerance).cast("decimal(10,6)")).cast("decimal(38,6)")
+    return j.select("target_id", F.when(F.col("old_area") > 0, diff < bound).alias("vl"))
+
+
+def rule_service_cancels_a_title(spark: SparkSession, base) -> DataFrame:
+    """Per cancelProperty service: true when a transaction from it targets a title."""
+    reg = open_registry(spark, base)
+    svc = reg.services.filter(F.col("request_type_code") == "cancelProperty").select(F.col("id").alias("target_id"))
+    hit = (reg.registry_txn.filter(F.size("target_ba_unit_ids") > 0)
+           .select(F.col("from_service_id").alias("target_id")).distinct().withColumn("hit", F.lit(True)))
+    return svc.join(hit, "target_id", "left").select("target_id", F.coalesce("hit", F.lit(False)).alias("vl"))
+
+
+def rule_service_power_of_attorney_document(spark: SparkSession, base) -> DataFrame:
+    """Per regnPowerOfAttorney service: true when its transaction holds exactly
+    one powerOfAttorney document (none attached is false)."""
+    reg = open_registry(spark, base)
+    svc = reg.services.filter(F.col("request_type_code") == "regnPowerOfAttorney").select(F.col("id").alias("target_id"))
+    txn = reg.registry_txn.select(F.col("id").alias("transaction_id"), F.col("from_service_id").alias("target_id"))
+    docs = (reg.source_doc.filter(F.col("type_code") == "powerOfAttorney").groupBy("transaction_id")
+            .agg(F.count("*").alias("n")))
+    per = txn.join(docs, "transaction_id", "left").groupBy("target_id").agg(
+        F.sum(F.coalesce("n", F.lit(0))).alias("n"))
+    return svc.join(per, "target_id", "left").select("target_id", (F.coalesce("n", F.lit(0)) == 1).alias("vl"))
+
+
+def rule_document_not_pending(spark: SparkSession, base) -> DataFrame:
+    """Per document registered by a regnPowerOfAttorney or regnStandardDocument
+    service: true when it is not pending; null for other documents."""
+    reg = open_registry(spark, base)
+    kinds = (reg.registry_txn.select(F.col("id").alias("transaction_id"), F.col("from_service_id").alias("sid"))
+             .join(reg.services.select(F.col("id").alias("sid"), "request_type_code"), "sid")
+             .filter(F.col("request_type_code").isin("regnPowerOfAttorney", "regnStandardDocument"))
+             .select("transaction_id").distinct().withColumn("applies", F.lit(True)))
+    return (reg.source_doc.select(F.col("id").alias("target_id"), "transaction_id", "status_code")
+            .join(kinds, "transaction_id", "left")
+            .select("target_id", F.when(F.col("applies"),
+                                        F.coalesce(F.col("status_code") != "pending", F.lit(True))).alias("vl")))
+
+
+def _staged_overlaps(reg, tol: float):
+    from cadastra.functions.spatial import meets_shrunk
+    from cadastra.operators.spatial_join import grid_join
+    from cadastra.plans.spatial import _areal_side
+    a = _areal_side(staged_parcels(reg).select("staging_id", "target_id", "geom_wkb"), "a_", ["staging_id", "target_id"])
+    return a, grid_join, meets_shrunk, _areal_side
+
+
+def rule_staged_shapes_clear_of_register(spark: SparkSession, base, tol: float = 0.01) -> DataFrame:
+    """Per bulk transaction: true when none of its staged parcel shapes overlaps
+    a current registered parcel beyond ``tol`` (shared borders are fine)."""
+    reg = open_registry(spark, base)
+    a, grid_join, meets_shrunk, _areal_side = _staged_overlaps(reg, tol)
+    b = _areal_side(reg.parcel.filter(F.col("status_code") == "current"), "b_", ["id"])
+    hit = (grid_join(a, b, ("a_xmin", "a_ymin", "a_xmax", "a_ymax"), ("b_xmin", "b_ymin", "b_xmax", "b_ymax"))
+           .filter(meets_shrunk(F.col("a_geom"), F.col("b_geom"), F.lit(tol)))
+           .select(F.col("a_target_id").alias("target_id")).distinct().withColumn("hit", F.lit(True)))
+    return (staged_parcels(reg).select("target_id").distinct().join(hit, "target_id", "left")
+            .select("target_id", F.col("hit").isNull().alias("vl")))
+
+
+def rule_staged_shapes_do_not_overlap(spark: SparkSession, base, tol: float = 0.01) -> DataFrame:
+    """Per bulk transaction: true when no two of its staged parcel shapes overlap
+    beyond ``tol``."""
+    reg = open_registry(spark, base)
+    a, grid_join, meets_shrunk, _areal_side = _staged_overlaps(reg, tol)
+    b = a.select(*[F.col(c).alias("b_" + c[2:]) for c in a.columns])
+    hit = (grid_join(a, b, ("a_xmin", "a_ymin", "a_xmax", "a_ymax"), ("b_xmin", "b_ymin", "b_xmax", "b_ymax"),
+                     extra=(F.col("a_target_id") == F.col("b_target_id"))
+                     & (F.col("a_staging_id") != F.col("b_staging_id")))
+           .filter(meets_shrunk(F.col("a_geom"), F.col("b_geom"), F.lit(tol)))
+           .select(F.col("a_target_id").alias("target_id")).distinct().withColumn("hit", F.lit(True)))
+    return (staged_parcels(reg).select("target_id").distinct().join(hit, "target_id", "left")
+            .select("target_id", F.col("hit").isNull().alias("vl")))
+
+
 # ---------------------------------------------------------------------------
 # the catalogue run
 
@@ -561,6 +651,12 @@ def _implemented():
         "ba_unit-has-compatible-cadastre-object": ("ba_unit", rule_title_has_compatible_parcel),
         "ba_unit-has-a-valid-primary-right": ("ba_unit", rule_title_has_one_primary_right),
         "public-display-check-complete-status": ("public_display", rule_block_registrations_completed),
+        "area-check-percentage-newareas-oldareas": ("cadastre_object", rule_transaction_areas_kept),
+        "service-title-terminated": ("service", rule_service_cancels_a_title),
+        "power-of-attorney-service-has-document": ("service", rule_service_power_of_attorney_document),
+        "source-attach-in-transaction-no-pendings": ("source", rule_document_not_pending),
+        "bulk-spatial-geom-overlaps-with-existing": ("bulkOperationSpatial", rule_staged_shapes_clear_of_register),
+        "bulk-spatial-geom-overlaps-with-loading-geom": ("bulkOperationSpatial", rule_staged_shapes_do_not_overlap),
         "rrr-must-have-parties": ("rrr", rule_right_has_parties),
         "rrr-shares-total-check": ("rrr", rule_right_shares_total_one),
         "rrr-has-pending": ("rrr", rule_right_no_other_pending),
@@ -866,3 +962,37 @@ SELECT b.id AS target_id,
                         WHERE t.id = r.transaction_id), '') <> 'cancelProperty') = 1 AS vl
 FROM ba_unit b WHERE b.status_code = 'current'
 """
+
+RULE_TRANSACTION_AREAS_KEPT_SQL = f"""
+WITH {_CADASTRE_CHANGES},
+pa AS (SELECT id, list_filter(areas, lambda a: a.type_code = 'officialArea')[1].size AS off FROM parcel),
+v AS (SELECT t.id,
+             (SELECT sum(pa.off) FROM parcel p JOIN pa ON pa.id = p.id WHERE p.transaction_id = t.id) AS new_area,
+             (SELECT sum(pa.off) FROM pa WHERE pa.id IN (SELECT DISTINCT u.cadastre_object_id
+                                                        FROM (SELECT unnest(t.target_parcels) AS u))) AS old_area
+      FROM t)
+SELECT id AS target_id,
+       CASE WHEN old_area > 0 THEN abs(coalesce(new_area, 0) - old_area) < old_area * 0.001 END AS vl FROM v
+"""
+
+RULE_SERVICE_CANCELS_A_TITLE_SQL = f"""
+SELECT s.id AS target_id,
+       EXISTS (SELECT 1 FROM registry_txn r WHERE r.from_service_id = s.id AND len(r.target_ba_unit_ids) > 0) AS vl
+FROM {current_sql("service_log")} s WHERE s.request_type_code = 'cancelProperty'
+"""
+
+RULE_SERVICE_POWER_OF_ATTORNEY_DOCUMENT_SQL = f"""
+SELECT s.id AS target_id,
+       (SELECT count(*) FROM source_doc d JOIN registry_txn r ON r.id = d.transaction_id
+        WHERE r.from_service_id = s.id AND d.type_code = 'powerOfAttorney') = 1 AS vl
+FROM {current_sql("service_log")} s WHERE s.request_type_code = 'regnPowerOfAttorney'
+"""
+
+RULE_DOCUMENT_NOT_PENDING_SQL = f"""
+SELECT d.id AS target_id,
+       CASE WHEN d.transaction_id IN (SELECT r.id FROM registry_txn r JOIN {current_sql("service_log")} s
+                                      ON s.id = r.from_service_id
+                                      WHERE s.request_type_code IN ('regnPowerOfAttorney', 'regnStandardDocument'))
+            THEN coalesce(d.status_code <> 'pending', true) END AS vl
+FROM source_doc d
+"""

@@ -172,3 +172,26 @@ def test_wkt_round_trip():
     sh = g.Shape("Polygon", [[np.array(ring)]])
     back = g.decode(g.encode_wkb(sh))
     assert g.to_wkt(back) == "POLYGON((0.0 0.0,1.5 0.0,1.5 2.25,0.0 0.0))"
+
+
+def test_staged_overlap_rules_brute_force(spark, ddir):
+    from cadastra.plans import rules
+    st = _rows(spark, ddir, "parcel_staging")
+    st = st[st.type_code == "cadastre_object"].drop_duplicates("staging_id")
+    staged = [(r.transaction_id, r.staging_id, g.decode(r.geom_wkb)) for r in st.itertuples()]
+    areal = [(t, i, s) for t, i, s in staged if s is not None and g.is_areal(s)]
+    reg = [s for _, _, s in _current_parcels(spark, ddir) if g.is_areal(s)]
+    idx = _near([s for _, _, s in areal] + reg)
+    n = len(areal)
+    clash_register, clash_staged = set(), set()
+    for i, j in idx:
+        if i < n <= j and g.meets_shrunk(areal[i][2], reg[j - n], 0.01):
+            clash_register.add(areal[i][0])
+        if i < n and j < n and areal[i][0] == areal[j][0] and areal[i][1] != areal[j][1] \
+                and g.meets_shrunk(areal[i][2], areal[j][2], 0.01):
+            clash_staged.add(areal[i][0])
+    txns = {t for t, _, _ in staged}
+    got1 = {r.target_id: r.vl for r in rules.rule_staged_shapes_clear_of_register(spark, ddir).collect()}
+    got2 = {r.target_id: r.vl for r in rules.rule_staged_shapes_do_not_overlap(spark, ddir).collect()}
+    assert got1 == {t: t not in clash_register for t in txns}
+    assert got2 == {t: t not in clash_staged for t in txns}
