@@ -609,6 +609,22 @@ def rule_staged_shapes_do_not_overlap(spark: SparkSession, base, tol: float = 0.
             .select("target_id", F.col("hit").isNull().alias("vl")))
 
 
+def rule_transaction_new_parcels_do_not_overlap(spark: SparkSession, base, tol: float = 0.01) -> DataFrame:
+    """Per cadastre change transaction: true when the union area of the parcels
+    it creates equals their summed area, both rounded to abs(log10(tol^2))
+    places (4 for the default tolerance); true when it creates none."""
+    import math
+    from cadastra.plans.spatial import dissolve_metrics
+    reg = open_registry(spark, base)
+    places = int(abs(math.log10(tol * tol)))
+    t = cadastre_change_transactions(reg).select("target_id")
+    shapes = (reg.parcel.join(t.withColumnRenamed("target_id", "transaction_id"), "transaction_id", "left_semi")
+              .select(F.col("transaction_id").alias("block"), "id", "geom_wkb"))
+    m = dissolve_metrics(spark, shapes, pieces=False).withColumnRenamed("block", "target_id")
+    ok = F.round("union_area", places) == F.round("sum_area", places)
+    return t.join(m, "target_id", "left").select("target_id", F.coalesce(ok, F.lit(True)).alias("vl"))
+
+
 # ---------------------------------------------------------------------------
 # the catalogue run
 
@@ -657,6 +673,7 @@ def _implemented():
         "source-attach-in-transaction-no-pendings": ("source", rule_document_not_pending),
         "bulk-spatial-geom-overlaps-with-existing": ("bulkOperationSpatial", rule_staged_shapes_clear_of_register),
         "bulk-spatial-geom-overlaps-with-loading-geom": ("bulkOperationSpatial", rule_staged_shapes_do_not_overlap),
+        "new-cadastre-objects-do-not-overlap": ("cadastre_object", rule_transaction_new_parcels_do_not_overlap),
         "rrr-must-have-parties": ("rrr", rule_right_has_parties),
         "rrr-shares-total-check": ("rrr", rule_right_shares_total_one),
         "rrr-has-pending": ("rrr", rule_right_no_other_pending),

@@ -276,16 +276,24 @@ def _cell_union(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def block_dissolve_metrics(spark: SparkSession, base, cell: float = DEFAULT_CELL,
                            max_rounds: int | None = None) -> DataFrame:
-    """Per block: union area, summed area and connected pieces of its current parcels.
-
-    The union area is summed over grid cells: each (block, cell) group clips
-    its polygons to the cell and sweeps them, so a block of any size is split
-    over many tasks.  Pieces are connected components of the graph whose
-    nodes are polygon parts and whose edges join parts that share an edge
-    or overlap (found with the grid join), labelled by iterated minimum-label
-    propagation until no label changes."""
+    """Per block: union area, summed area and connected pieces of its current parcels."""
     reg = open_registry(spark, base)
     p = current_parcels(reg).select("id", F.trim("name_lastpart").alias("block"), "geom_wkb")
+    return dissolve_metrics(spark, p, cell=cell, max_rounds=max_rounds)
+
+
+def dissolve_metrics(spark: SparkSession, p: DataFrame, cell: float = DEFAULT_CELL, pieces: bool = True,
+                     max_rounds: int | None = None) -> DataFrame:
+    """Per group of ``p(block, id, geom_wkb)`` (``block`` is the group key):
+    union area, summed area, number of shapes and, with ``pieces``, the
+    number of connected pieces of the union.
+
+    The union area is summed over grid cells: each (group, cell) clips its
+    polygons to the cell and sweeps them, so a group of any size is split
+    over many tasks.  Pieces are connected components of the graph whose
+    nodes are polygon parts and whose edges join parts that share an edge or
+    overlap: identical shared edges are found with an equi-join, other
+    candidates with the grid join and the exact test."""
     parts = (p.select("id", "block", F.posexplode(polygon_parts(F.col("geom_wkb"))).alias("k", "geom"))
              .withColumn("part_id", F.concat_ws("#", "id", F.col("k").cast("string"))))
     measured = with_shape(parts, "geom", "s_")
@@ -301,6 +309,9 @@ def block_dissolve_metrics(spark: SparkSession, base, cell: float = DEFAULT_CELL
     unions = (cells.select("block", "gx", "gy", "cell", "geom")
               .groupBy("block", "gx", "gy").applyInPandas(_cell_union, UNION_CELL)
               .groupBy("block").agg(F.sum("union_area").alias("union_area")))
+    if not pieces:
+        return (sums.join(unions, "block", "left")
+                .select("block", F.coalesce("union_area", F.lit(0.0)).alias("union_area"), "sum_area", "n_parcels"))
     # connected pieces
     a = measured.select(*[F.col(c).alias("a_" + c.replace("s_", "")) for c in
                           ("part_id", "block", "geom", "s_xmin", "s_ymin", "s_xmax", "s_ymax")])

@@ -195,3 +195,19 @@ def test_staged_overlap_rules_brute_force(spark, ddir):
     got2 = {r.target_id: r.vl for r in rules.rule_staged_shapes_do_not_overlap(spark, ddir).collect()}
     assert got1 == {t: t not in clash_register for t in txns}
     assert got2 == {t: t not in clash_staged for t in txns}
+
+
+def test_new_parcels_overlap_rule_brute_force(spark, ddir):
+    from cadastra.plans import rules
+    got = {r.target_id: r.vl for r in rules.rule_transaction_new_parcels_do_not_overlap(spark, ddir).collect()}
+    p = _rows(spark, ddir, "parcel")
+    for tid, vl in got.items():
+        shapes = [g.decode(b) for b in p[p.transaction_id == tid].geom_wkb]
+        shapes = [s for s in shapes if s is not None and g.is_areal(s)]
+        if not shapes:
+            assert vl is True
+            continue
+        polys = [g.Shape("Polygon", [r]) for s in shapes for r in s.parts]
+        union = g.union_area(polys)
+        total = sum(g.area(x) for x in shapes)
+        assert vl == (round(union, 4) == round(total, 4)), tid
