@@ -625,6 +625,56 @@ def rule_transaction_new_parcels_do_not_overlap(spark: SparkSession, base, tol:
     return t.join(m, "target_id", "left").select("target_id", F.coalesce(ok, F.lit(True)).alias("vl"))
 
 
+def _service_named_titles(reg, request_types: tuple) -> tuple[DataFrame, DataFrame]:
+    """(services of the types as target_id with app_id, (target_id, ba_unit_id,
+    total_value) of the titles their application names by first and last part)."""
+    svc = reg.services.filter(F.col("request_type_code").isin(*request_types)).select(
+        F.col("id").alias("target_id"), F.col("application_id").alias("app_id"))
+    props = reg.application_properties().select(F.col("application_id").alias("app_id"), "name_firstpart",
+                                                 "name_lastpart", "total_value")
+    titles = reg.ba_unit.select(F.col("id").alias("ba_unit_id"), "name_firstpart", "name_lastpart")
+    named = (svc.join(props, "app_id").join(titles, ["name_firstpart", "name_lastpart"])
+             .select("target_id", "ba_unit_id", "total_value"))
+    return svc, named
+
+
+def rule_service_titles_have_current_parcels(spark: SparkSession, base) -> DataFrame:
+    """Per cadastreChange or redefineCadastre service: true when every title its
+    application names lists a current parcel with a shape; null when it names none."""
+    reg = open_registry(spark, base)
+    svc, named = _service_named_titles(reg, ("cadastreChange", "redefineCadastre"))
+    shaped = (reg.title_parcels().join(reg.parcel.filter((F.col("status_code") == "current")
+                                                         & F.col("geom_wkb").isNotNull())
+                                       .select(F.col("id").alias("parcel_id")), "parcel_id", "left_semi")
+              .select("ba_unit_id").distinct().withColumn("ok", F.lit(True)))
+    per = named.select("target_id", "ba_unit_id").distinct().join(shaped, "ba_unit_id", "left") \
+        .groupBy("target_id").agg(F.bool_and(F.col("ok").isNotNull()).alias("vl"))
+    return svc.select("target_id").join(per, "target_id", "left")
+
+
+def rule_service_titles_without_primary_right(spark: SparkSession, base) -> DataFrame:
+    """Per newDigitalTitle service: true when no title its application names
+    has a primary right yet."""
+    reg = open_registry(spark, base)
+    svc, named = _service_named_titles(reg, ("newDigitalTitle",))
+    primary = reg.rrr.filter(F.col("is_primary")).select("ba_unit_id").distinct()
+    hit = named.join(primary, "ba_unit_id", "left_semi").select("target_id").distinct().withColumn("hit", F.lit(True))
+    return svc.select("target_id").join(hit, "target_id", "left").select("target_id", F.col("hit").isNull().alias("vl"))
+
+
+def rule_service_mortgage_below_value(spark: SparkSession, base) -> DataFrame:
+    """Per mortgage or varyMortgage service: true when every pending mortgage on
+    a title its application names is below that property's total value; null
+    when there is no such mortgage."""
+    reg = open_registry(spark, base)
+    svc, named = _service_named_titles(reg, ("mortgage", "varyMortgage"))
+    pending = reg.rrr.filter((F.col("type_code") == "mortgage") & (F.col("status_code") == "pending")).select(
+        "ba_unit_id", "amount")
+    per = named.join(pending, "ba_unit_id").groupBy("target_id").agg(
+        F.bool_and(F.col("amount") < F.col("total_value")).alias("vl"))
+    return svc.select("target_id").join(per, "target_id", "left")
+
+
 # ---------------------------------------------------------------------------
 # the catalogue run
 
@@ -674,6 +724,9 @@ def _implemented():
         "bulk-spatial-geom-overlaps-with-existing": ("bulkOperationSpatial", rule_staged_shapes_clear_of_register),
         "bulk-spatial-geom-overlaps-with-loading-geom": ("bulkOperationSpatial", rule_staged_shapes_do_not_overlap),
         "new-cadastre-objects-do-not-overlap": ("cadastre_object", rule_transaction_new_parcels_do_not_overlap),
+        "application-baunit-has-parcels": ("service", rule_service_titles_have_current_parcels),
+        "service-check-no-previous-digital-title-service": ("service", rule_service_titles_without_primary_right),
+        "mortgage-value-check": ("service", rule_service_mortgage_below_value),
         "rrr-must-have-parties": ("rrr", rule_right_has_parties),
         "rrr-shares-total-check": ("rrr", rule_right_shares_total_one),
         "rrr-has-pending": ("rrr", rule_right_no_other_pending),
@@ -1013,3 +1066,33 @@ SELECT d.id AS target_id,
             THEN coalesce(d.status_code <> 'pending', true) END AS vl
 FROM source_doc d
 """
+
+_SERVICE_TITLES = f"""sv AS (SELECT * FROM {current_sql("service_log")}),
+pr AS (SELECT DISTINCT application_id, u.name_firstpart AS pf, u.name_lastpart AS pl, u.total_value AS tv
+       FROM (SELECT id AS application_id, unnest(properties) AS u FROM {current_sql("application_log")})),
+nt AS (SELECT DISTINCT sv.id AS sid, b.id AS bid, pr.tv FROM sv JOIN pr ON pr.application_id = sv.application_id
+       JOIN ba_unit b ON b.name_firstpart = pr.pf AND b.name_lastpart = pr.pl)"""
+
+RULE_SERVICE_TITLES_HAVE_CURRENT_PARCELS_SQL = f"""
+WITH {_SERVICE_TITLES}
+SELECT sv.id AS target_id,
+       (SELECT bool_and(EXISTS (SELECT 1 FROM ba_unit b JOIN parcel p ON list_contains(b.parcel_ids, p.id)
+                                WHERE b.id = x.bid AND p.status_code = 'current' AND p.geom_wkb IS NOT NULL))
+        FROM (SELECT DISTINCT bid FROM nt WHERE nt.sid = sv.id) x) AS vl
+FROM sv WHERE sv.request_type_code IN ('cadastreChange', 'redefineCadastre')
+"""
+
+RULE_SERVICE_TITLES_WITHOUT_PRIMARY_RIGHT_SQL = f"""
+WITH {_SERVICE_TITLES}
+SELECT sv.id AS target_id,
+       NOT EXISTS (SELECT 1 FROM nt JOIN rrr r ON r.ba_unit_id = nt.bid AND r.is_primary WHERE nt.sid = sv.id) AS vl
+FROM sv WHERE sv.request_type_code = 'newDigitalTitle'
+"""
+
+RULE_SERVICE_MORTGAGE_BELOW_VALUE_SQL = f"""
+WITH {_SERVICE_TITLES}
+SELECT sv.id AS target_id,
+       (SELECT bool_and(r.amount < nt.tv) FROM nt JOIN rrr r ON r.ba_unit_id = nt.bid
+        WHERE nt.sid = sv.id AND r.type_code = 'mortgage' AND r.status_code = 'pending') AS vl
+FROM sv WHERE sv.request_type_code IN ('mortgage', 'varyMortgage')
+"""
