@@ -675,6 +675,37 @@ def rule_service_mortgage_below_value(spark: SparkSession, base) -> DataFrame:
     return svc.select("target_id").join(per, "target_id", "left")
 
 
+def rule_transaction_document_types_allowed(spark: SparkSession, base) -> DataFrame:
+    """Per transaction of a regnPowerOfAttorney or regnStandardDocument service:
+    true when every document it holds has a type that is in use and allowed
+    for registration (the source type's flag); true when it holds none."""
+    reg = open_registry(spark, base)
+    txn = (reg.registry_txn.select(F.col("id").alias("target_id"), F.col("from_service_id").alias("sid"))
+           .join(reg.services.filter(F.col("request_type_code").isin("regnPowerOfAttorney", "regnStandardDocument"))
+                 .select(F.col("id").alias("sid")), "sid", "left_semi").select("target_id"))
+    ok_types = (reg.codes("source_type").filter((F.col("status") == "c") & F.coalesce("flag", F.lit(False)))
+                .select(F.col("code").alias("type_code")).withColumn("ok", F.lit(True)))
+    docs = (reg.source_doc.select(F.col("transaction_id").alias("target_id"), "type_code")
+            .join(F.broadcast(ok_types), "type_code", "left")
+            .groupBy("target_id").agg(F.bool_and(F.col("ok").isNotNull()).alias("all_ok")))
+    return txn.join(docs, "target_id", "left").select("target_id", F.coalesce("all_ok", F.lit(True)).alias("vl"))
+
+
+def rule_application_public_display_over(spark: SparkSession, base, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per application at approval: true when no document expiring on or after
+    ``as_of`` refers to the block of a parcel in its completed systematic
+    registration."""
+    from cadastra.plans.registration import chain
+    reg = open_registry(spark, base)
+    blocks = (chain(reg).filter(F.col("service_status") == "completed")
+              .select(F.col("application_id").alias("target_id"), "block").distinct())
+    running = (reg.source_doc.filter(F.col("expiration_date") >= F.lit(as_of))
+               .select(F.trim("reference_nr").alias("block")).distinct())
+    hit = blocks.join(running, "block", "left_semi").select("target_id").distinct().withColumn("hit", F.lit(True))
+    return (application_targets(reg).select("target_id").join(hit, "target_id", "left")
+            .select("target_id", F.col("hit").isNull().alias("vl")))
+
+
 # ---------------------------------------------------------------------------
 # the catalogue run
 
@@ -727,6 +758,8 @@ def _implemented():
         "application-baunit-has-parcels": ("service", rule_service_titles_have_current_parcels),
         "service-check-no-previous-digital-title-service": ("service", rule_service_titles_without_primary_right),
         "mortgage-value-check": ("service", rule_service_mortgage_below_value),
+        "source-attach-in-transaction-allowed-type": ("source", rule_transaction_document_types_allowed),
+        "application-on-approve-check-public-display": ("application", rule_application_public_display_over),
         "rrr-must-have-parties": ("rrr", rule_right_has_parties),
         "rrr-shares-total-check": ("rrr", rule_right_shares_total_one),
         "rrr-has-pending": ("rrr", rule_right_no_other_pending),
@@ -1096,3 +1129,26 @@ SELECT sv.id AS target_id,
         WHERE nt.sid = sv.id AND r.type_code = 'mortgage' AND r.status_code = 'pending') AS vl
 FROM sv WHERE sv.request_type_code IN ('mortgage', 'varyMortgage')
 """
+
+RULE_TRANSACTION_DOCUMENT_TYPES_ALLOWED_SQL = f"""
+SELECT r.id AS target_id,
+       NOT EXISTS (SELECT 1 FROM source_doc d WHERE d.transaction_id = r.id AND NOT EXISTS (
+                   SELECT 1 FROM code_list c WHERE c.list_name = 'source_type' AND c.code = d.type_code
+                   AND c.status = 'c' AND coalesce(c.flag, false))) AS vl
+FROM registry_txn r
+WHERE r.from_service_id IN (SELECT id FROM {current_sql("service_log")}
+                            WHERE request_type_code IN ('regnPowerOfAttorney', 'regnStandardDocument'))
+"""
+
+RULE_APPLICATION_PUBLIC_DISPLAY_OVER_SQL = f"""
+WITH a AS (SELECT id FROM {current_sql("application_log")}),
+s AS (SELECT * FROM {current_sql("service_log")}),
+blk AS (SELECT DISTINCT s.application_id, trim(p.name_lastpart) AS block
+        FROM s JOIN registry_txn r ON r.from_service_id = s.id JOIN ba_unit b ON b.transaction_id = r.id
+        JOIN parcel p ON list_contains(b.parcel_ids, p.id)
+        WHERE s.request_type_code = 'systematicRegn' AND s.status_code = 'completed')
+SELECT a.id AS target_id,
+       NOT EXISTS (SELECT 1 FROM blk JOIN source_doc d ON trim(d.reference_nr) = blk.block
+                   WHERE blk.application_id = a.id AND d.expiration_date >= DATE '2026-06-30') AS vl
+FROM a
+"""
