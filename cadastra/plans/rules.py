@@ -1152,3 +1152,13 @@ SELECT a.id AS target_id,
                    WHERE blk.application_id = a.id AND d.expiration_date >= DATE '2026-06-30') AS vl
 FROM a
 """
+
+RULE_APPLICATION_FRONT_DESK_SERVICES_SQL = f"""
+WITH {_APPS}
+SELECT a.id AS target_id,
+       CASE WHEN EXISTS (SELECT 1 FROM s WHERE s.application_id = a.id AND s.action_code <> 'cancel'
+                         AND s.request_type_code IN ('serviceEnquiry', 'documentCopy', 'cadastrePrint',
+                                                     'surveyPlanCopy', 'titleSearch'))
+            THEN false END AS vl
+FROM a
+"""
