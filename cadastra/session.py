@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 import uuid
@@ -43,16 +44,20 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for intermediate tables and stream checkpoints.
 
     It lives under the cluster's shared checkpoint folder
-    (``spark.checkpoint.dir``).  Only when the session names none (a local
-    run or a test) is a private folder made under the system temp folder and
-    set as the checkpoint folder.
+    (``spark.checkpoint.dir``).  A local session may name none; then a private
+    folder under the system temp folder is made and set as the checkpoint
+    folder.  On a cluster a machine-local folder would lose data, so a missing
+    setting is an error there.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        master = spark.sparkContext.master
+        if not re.match(r"local(\[|$)", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder shared by the cluster (master {master})")
         base = tempfile.mkdtemp(prefix="cadastra-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd"))
-    return os.path.join(base.rstrip("/"), f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED_FLAG = "cadastra.package.shipped"
@@ -63,14 +68,12 @@ def ship_package(spark: SparkSession) -> None:
 
     Pandas UDFs defined here are unpickled on the executors, which must be
     able to import ``cadastra``.  The package is zipped once per session into
-    the scratch folder and added with ``addPyFile``; a cluster whose
-    executors already have it installed pays only the small upload."""
+    a temporary folder of the driver and handed to ``addPyFile``, which
+    uploads it to the executors."""
     if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out = scratch_dir(spark, "pyfiles")
-    os.makedirs(out, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(out, "cadastra"), "zip",
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="cadastra-py-"), "cadastra"), "zip",
                                   root_dir=os.path.dirname(pkg_dir), base_dir="cadastra")
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_FLAG, "true")
