@@ -18,9 +18,11 @@ many tasks instead of landing in one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadastra.session import scratch_dir
+
 # Versions wrap to 1 above this number.
 MAX_ROWVERSION = 200_000_000
 
@@ -153,10 +155,13 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list, out: str
     and a single group may hold a large share of the rows.  Instead the rows
     are range-partitioned by (group, order), numbered inside each partition,
     and shifted by the row counts of the same group in earlier partitions
-    (a small table of counts per partition and group).  The order must be
+    (a small table of counts per partition and group).  The sorted rows are
+    written to the checkpoint folder.  The order must be
     total (end it with a unique key) so that equal rows cannot swap."""
-    from pyspark.sql import Window
-    sorted_df = df.sort(*[F.col(c) for c in group_cols], *order_cols).withColumn("__pid", F.spark_partition_id())
+    scratch_dir(df.sparkSession, "ranks")  # names the checkpoint folder where a local session has none
+    # Partition numbers are written down once: counts and rows that were sorted separately could be cut differently.
+    sorted_df = df.sort(*[F.col(c) for c in group_cols], *order_cols).withColumn(
+        "__pid", F.spark_partition_id()).checkpoint()
     w_in = Window.partitionBy("__pid", *group_cols).orderBy(*order_cols)
     local = sorted_df.withColumn("__local", F.row_number().over(w_in) - 1)
     sizes = local.groupBy("__pid", *group_cols).agg(F.count("*").alias("__n"))

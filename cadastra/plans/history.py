@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,14 @@ def split_application_history(spark: SparkSession, base, out_dir: str | None = N
     rows = reg.versions("application_log")
     live_keys = reg.applications.select("id", "rowversion")
     rows.join(live_keys, ["id", "rowversion"], "left_semi").write.mode("overwrite").parquet(f"{out_dir}/live")
-    rows.join(live_keys, ["id", "rowversion"], "left_anti").write.mode("append").parquet(f"{out_dir}/history")
+    replaced = rows.join(live_keys, ["id", "rowversion"], "left_anti")
+    try:  # a rerun adds only the versions that are not there yet
+        known = spark.read.parquet(f"{out_dir}/history").select("id", "rowversion")
+        replaced = replaced.join(known, ["id", "rowversion"], "left_anti")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    replaced.write.mode("append").parquet(f"{out_dir}/history")
     live = spark.read.parquet(f"{out_dir}/live").withColumn("is_live", F.lit(True))
     hist = spark.read.parquet(f"{out_dir}/history").withColumn("is_live", F.lit(False))
     return live.unionByName(hist).select(

@@ -207,7 +207,7 @@ DELETE_RULES = (
     ("ba_unit", "transaction_id", "registry_txn", "cascade"),
     ("rrr", "transaction_id", "registry_txn", "cascade"),
     ("rrr", "ba_unit_id", "ba_unit", "cascade"),
-    ("source_doc", "transaction_id", "registry_txn", "restrict"),
+    ("source_doc", "transaction_id", "registry_txn", "cascade"),
 )
 
 

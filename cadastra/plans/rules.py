@@ -783,7 +783,7 @@ def validate_registry(spark: SparkSession, base, as_of: dt.date = AS_OF) -> Data
     in_force = catalog.rules_in_force(spark, reg, as_of).select("rule_id")
     binds = (catalog.bindings(spark).join(in_force, "rule_id", "left_semi")
              .filter(~F.col("rule_id").isin(*catalog.RUN_ONLY_WHEN_ASKED))
-             .dropDuplicates(["rule_id", "target_code", "moment_code"]))
+             .distinct())
     verdicts = None
     for rule_id, (target, fn) in _implemented().items():
         v = fn(spark, reg).select(F.lit(rule_id).alias("rule_id"), F.lit(target).alias("target_code"),

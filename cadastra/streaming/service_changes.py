@@ -64,12 +64,18 @@ def merge_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id:
         merged = both.groupBy("id").agg(F.max_by(F.struct(*prev.columns), "rowversion").alias("r")).select("r.*")
         replaced = (both.unionByName(batch.dropDuplicates(["id", "rowversion"]))
                     .dropDuplicates(["id", "rowversion"])
-                    .join(merged.select("id", "rowversion"), ["id", "rowversion"], "left_anti")
-                    .join(prev.select("id", "rowversion"), ["id", "rowversion"], "left_anti"))
+                    .join(merged.select("id", "rowversion"), ["id", "rowversion"], "left_anti"))
     replaced.write.mode("overwrite").parquet(f"{state_dir}/history/batch={batch_id}")
     merged.write.mode("overwrite").parquet(f"{state_dir}/live/batch={batch_id}")
 
 
+def replaced_services(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every version that a newer one replaced; one delivered again later counts once."""
+    batches = committed_batches(spark, f"{state_dir}/history")
+    paths = [f"{state_dir}/history/batch={b}" for b in batches]
+    return spark.read.schema(schemas.DDL["service_log"]).parquet(*paths).dropDuplicates(["id", "rowversion"])
+
+
 def stage_arrivals(log: DataFrame, landing_dir: str, slices: int = 8) -> None:
     """Writes the change log as ``slices`` files cut by arrival time, the form in
     which an extract lands batch after batch."""

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cadastra.operators.versioning import apply_changes, rank_within
-from cadastra.plans import integrity, loads
+from cadastra.plans import history, integrity, loads
 from cadastra.streaming import service_changes
 from tests.compare import assert_same
 
@@ -95,11 +95,43 @@ def test_rank_within_groups(spark):
         assert [v[2] for v in vals] == list(range(1, len(vals) + 1)), g_
 
 
-def test_cascade_blocks_restricted_roots(spark, small_dir):
-    out = integrity.cascade_registry_deletes(spark, small_dir).collect()
-    blocked = {r.row_id for r in out if r.table_name == "registry_txn" and r.action == "blocked"}
-    deleted = {r.row_id for r in out if r.table_name == "registry_txn" and r.action == "deleted"}
-    assert not (blocked & deleted)
-    docs = spark.read.parquet(f"{small_dir}/source_doc.parquet").select("transaction_id").distinct().collect()
-    with_docs = {r.transaction_id for r in docs}
-    assert not (deleted & with_docs)
+def test_rank_within_over_many_partitions(spark, tmp_path):
+    rows = spark.range(200_000).select(F.xxhash64("id").alias("x"), F.repeat(F.lit("wide"), 20).alias("text"),
+                                       (F.col("id") % 3).alias("g"))
+    rows.repartition(9).write.parquet(f"{tmp_path}/rows")
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        ranked = rank_within(spark.read.parquet(f"{tmp_path}/rows"), ["g"], [F.col("x")], "n")
+        got = ranked.select("g", "x", "n").toPandas().sort_values(["g", "x"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+    assert len(got) == 200_000
+    assert (got["n"] == got.groupby("g").cumcount() + 1).all()
+
+
+def test_stream_keeps_every_version(spark, small_dir):
+    state = _fresh("stream-history")
+    service_changes.stream_service_changes(spark, small_dir, state_dir=state)
+    key = ["id", "rowversion"]
+    kept = (service_changes.latest_live(spark, state).select(key)
+            .union(service_changes.replaced_services(spark, state).select(key)))
+    log = spark.read.parquet(f"{small_dir}/service_log.parquet").select(key).distinct()
+    assert kept.count() == log.count()
+    assert log.exceptAll(kept).isEmpty()
+
+
+def test_history_rerun_adds_nothing(spark, small_dir):
+    out = _fresh("history")
+    first = history.split_application_history(spark, small_dir, out).count()
+    assert history.split_application_history(spark, small_dir, out).count() == first
+
+
+def test_cascade_deletes_documents_of_a_transaction(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/source_doc.parquet").filter("transaction_id is not null")
+    root = docs.select(F.col("transaction_id").alias("id")).limit(1).checkpoint()
+    out = integrity.cascade_registry_deletes(spark, small_dir, root).collect()
+    deleted = {r.row_id for r in out if r.table_name == "source_doc" and r.action == "deleted"}
+    assert deleted == {r.id for r in docs.join(root.withColumnRenamed("id", "transaction_id"), "transaction_id",
+                                               "left_semi").collect()}
+    assert root.first().id in {r.row_id for r in out if r.table_name == "registry_txn" and r.action == "deleted"}
