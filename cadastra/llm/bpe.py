@@ -82,12 +82,9 @@ def _encoder(definition: str):
 def _decoder(definition: str):
     def decode(ids: pa.Array) -> pa.Array:
         table = token_bytes(definition)
-        flat = ids.flatten().to_numpy(zero_copy_only=False)
-        ends = np.cumsum([0, *np.diff(ids.offsets.to_numpy()) * ids.is_valid().to_numpy(zero_copy_only=False)])
-        sizes = np.concatenate([[0], np.cumsum(np.fromiter(map(len, table), np.int64, len(table))[flat])])
-        data = b"".join(map(table.__getitem__, flat.tolist()))
-        places = sizes[ends].tolist()
-        return pa.array([data[a:b].decode("utf-8", "replace") for a, b in zip(places, places[1:])], pa.string())
+        flat, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_pylist()
+        return pa.array([b"".join(map(table.__getitem__, flat[a:b].tolist())).decode("utf-8", "replace")
+                         for a, b in zip(ends, ends[1:])], pa.string())
     return decode
 
 

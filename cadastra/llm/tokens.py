@@ -12,8 +12,8 @@ import re
 
 import numpy as np
 
-# Words kept per Python worker, and the longest word kept: about 200 MB at most.
-KEPT_WORDS = 1_000_000
+# Words kept per Python worker, and the longest word kept: about 100 MB at most.
+KEPT_WORDS = 500_000
 KEPT_LENGTH = 48
 
 # A single blank between two characters that no tokenizer takes for white space.
