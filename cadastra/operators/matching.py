@@ -32,11 +32,13 @@ def _text_grams(col):
     return F.array_distinct(F.filter(F.flatten(F.array(*grams)), lambda s: F.length(s) > 0))
 
 
-def token_match_join(terms: DataFrame, term_col: str, texts: DataFrame, text_col: str) -> DataFrame:
-    """All (term row, text row) pairs where the term matches the text.
+def token_match_join(terms: DataFrame, term_col: str, texts: DataFrame, text_col: str,
+                     on: list[str] | None = None) -> DataFrame:
+    """All (term row, text row) pairs where the term matches the text, and the
+    columns ``on`` are equal.
 
     Terms with no token and null texts never match.  Output: every column of
-    both inputs (names must not clash)."""
+    both inputs (names must not clash, but for ``on``)."""
     t = (terms
          .withColumn("__tokens", name_tokens(F.col(term_col)))
          .filter(F.size("__tokens") > 0)
@@ -47,7 +49,7 @@ def token_match_join(terms: DataFrame, term_col: str, texts: DataFrame, text_col
          .drop("__longest"))
     x = (texts.filter(F.col(text_col).isNotNull())
          .withColumn("__gram", F.explode(_text_grams(F.col(text_col)))))
-    return (t.join(x, "__gram")
+    return (t.join(x, [*(on or []), "__gram"])
             .filter(tokens_match(F.col("__tokens"), F.col(text_col)))
             .drop("__gram", "__tokens"))
 

@@ -711,7 +711,7 @@ def rule_application_public_display_over(spark: SparkSession, base, as_of: dt.da
 
 
 def _implemented():
-    from cadastra.plans import spatial
+    from cadastra.plans import change_rules, spatial
     return {
         "application-br8-check-has-services": ("application", rule_application_has_services),
         "application-br7-check-sources-have-documents": ("application", rule_application_documents_scanned),
@@ -769,6 +769,29 @@ def _implemented():
         "spatial-unit-group-not-overlap": ("spatial_unit_group", spatial.rule_groups_do_not_overlap),
         "spatial-unit-group-inside-other-spatial-unit-group":
             ("spatial_unit_group", spatial.rule_groups_inside_parent),
+        "applicant-name-to-owner-name-check": ("application", change_rules.rule_application_contact_is_owner),
+        "app-current-caveat-and-no-remove-or-vary":
+            ("application", change_rules.rule_application_varies_current_caveat),
+        "app-other-app-with-caveat": ("application", change_rules.rule_application_varies_caveat_of_others),
+        "app-title-has-primary-right": ("application", change_rules.rule_application_parents_have_one_primary_right),
+        "app-allowable-primary-right-for-new-title":
+            ("application", change_rules.rule_application_new_title_rights_allowed),
+        "newtitle-br24-check-rrr-accounted": ("application", change_rules.rule_application_parent_rights_carried_over),
+        "application-approve-cancel-old-titles":
+            ("application", change_rules.rule_application_new_title_replaces_parent),
+        "cancel-title-check-rrr-cancelled":
+            ("application", change_rules.rule_application_cancelled_title_rights_settled),
+        "newtitle-br22-check-different-owners": ("ba_unit", change_rules.rule_title_keeps_an_owner),
+        "target-ba_unit-check-if-pending": ("ba_unit", change_rules.rule_title_no_other_pending_change),
+        "ba_unit-has-several-mortgages-with-same-rank": ("rrr", change_rules.rule_right_mortgage_rank_free),
+        "ba_unit-has-caveat": ("rrr", change_rules.rule_right_not_blocked_by_caveat),
+        "current-rrr-for-variation-or-cancellation-check": ("service", change_rules.rule_service_has_right_to_change),
+        "document-supporting-rrr-is-current": ("service", change_rules.rule_service_right_documents_current),
+        "documents-present": ("service", change_rules.rule_service_documents_scanned),
+        "power-of-attorney-owner-check": ("service", change_rules.rule_service_attorney_grantor_is_owner),
+        "required-sources-are-present": ("service", change_rules.rule_service_required_documents),
+        "application-baunit-check-area": ("service", change_rules.rule_service_title_area_equals_parcels),
+        "public-display-check-baunit-has-co": ("public_display", change_rules.rule_block_titles_have_parcels),
     }
 
 
@@ -778,8 +801,9 @@ def validate_registry(spark: SparkSession, base, as_of: dt.date = AS_OF) -> Data
     Output: target_code, target_id, rule_id, moment_code, severity_code,
     order_of_execution, vl, and critical_failed (some critical rule of the
     entity failed at that moment).  Rules run once each; their verdicts are
-    joined to the (small, broadcast) bindings."""
-    reg = open_registry(spark, base)
+    joined to the (small, broadcast) bindings.  The live rows of the logs are
+    found once and written, however many rules read them."""
+    reg = open_registry(spark, base).with_written_logs()
     in_force = catalog.rules_in_force(spark, reg, as_of).select("rule_id")
     binds = (catalog.bindings(spark).join(in_force, "rule_id", "left_semi")
              .filter(~F.col("rule_id").isin(*catalog.RUN_ONLY_WHEN_ASKED))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.session import ship_package
+from cadastra.session import scratch_dir, ship_package
 
 REGISTER_TABLES = (
     "application_log", "service_log", "registry_txn", "ba_unit", "rrr", "party",
@@ -69,6 +69,16 @@ class Registry:
                     .withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn"))
         return self.view(f"current:{name}", build)
 
+    def with_written_logs(self) -> Registry:
+        """This registry with the live applications and services written to the
+        checkpoint folder, for runs that read them many times."""
+        out = Registry(self.spark, self.base, self._frames)
+        for name in ("application_log", "service_log"):
+            path = scratch_dir(self.spark, name)
+            self.current(name).write.parquet(path)
+            out._views[f"current:{name}"] = self.spark.read.parquet(path)
+        return out
+
     @property
     def applications(self) -> DataFrame:
         return self.current("application_log")
