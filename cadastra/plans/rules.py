@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from cadastra.functions.spatial import shape_problems
 from cadastra.plans import catalog
+from cadastra.session import scratch_dir
 from cadastra.sources.registry import area_of, current_sql, open_registry
 
 AS_OF = dt.date(2026, 6, 30)
@@ -801,18 +802,25 @@ def validate_registry(spark: SparkSession, base, as_of: dt.date = AS_OF) -> Data
     Output: target_code, target_id, rule_id, moment_code, severity_code,
     order_of_execution, vl, and critical_failed (some critical rule of the
     entity failed at that moment).  Rules run once each; their verdicts are
-    joined to the (small, broadcast) bindings.  The live rows of the logs are
-    found once and written, however many rules read them."""
-    reg = open_registry(spark, base).with_written_logs()
+    joined to the (small, broadcast) bindings.  Facts that several rules
+    share are computed once and written, however many rules read them."""
+    reg = open_registry(spark, base).with_written_views()
     in_force = catalog.rules_in_force(spark, reg, as_of).select("rule_id")
     binds = (catalog.bindings(spark).join(in_force, "rule_id", "left_semi")
              .filter(~F.col("rule_id").isin(*catalog.RUN_ONLY_WHEN_ASKED))
              .distinct())
-    verdicts = None
+    path = scratch_dir(spark, "verdicts")
+    kinds: dict[str, list[DataFrame]] = {}
     for rule_id, (target, fn) in _implemented().items():
-        v = fn(spark, reg).select(F.lit(rule_id).alias("rule_id"), F.lit(target).alias("target_code"),
-                                  F.col("target_id").cast("string"), "vl")
-        verdicts = v if verdicts is None else verdicts.unionByName(v)
+        kinds.setdefault(target, []).append(
+            fn(spark, reg).select(F.lit(rule_id).alias("rule_id"), F.lit(target).alias("target_code"),
+                                  F.col("target_id").cast("string"), "vl"))
+    # one job per target kind: planning time grows faster than the number of rules in a plan
+    for found in kinds.values():
+        while len(found) > 1:
+            found = [a.unionByName(b) for a, b in zip(found[::2], found[1::2])] + found[len(found) & ~1:]
+        found[0].write.mode("append").parquet(path)
+    verdicts = spark.read.parquet(path)
     out = verdicts.join(F.broadcast(binds), ["rule_id", "target_code"])
     from pyspark.sql import Window
     w = Window.partitionBy("target_code", "target_id", "moment_code")

@@ -24,11 +24,13 @@ VERSIONED_LOGS = ("application_log", "service_log", "appuser_log")
 
 
 class Registry:
-    def __init__(self, spark: SparkSession, base: str | None = None, frames: dict | None = None):
+    def __init__(self, spark: SparkSession, base: str | None = None, frames: dict | None = None,
+                 write_views: bool = False):
         self.spark = spark
         self.base = base
         self._frames = dict(frames or {})
         self._views: dict[str, DataFrame] = {}
+        self._write_views = write_views
 
     # -- raw tables ---------------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -45,7 +47,12 @@ class Registry:
 
     def view(self, name: str, build) -> DataFrame:
         if name not in self._views:
-            self._views[name] = build()
+            view = build()
+            if self._write_views:
+                path = scratch_dir(self.spark, "view")
+                view.write.parquet(path)
+                view = self.spark.read.schema(view.schema).parquet(path)
+            self._views[name] = view
         return self._views[name]
 
     # -- shared views -------------------------------------------------------
@@ -69,15 +76,10 @@ class Registry:
                     .withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn"))
         return self.view(f"current:{name}", build)
 
-    def with_written_logs(self) -> Registry:
-        """This registry with the live applications and services written to the
-        checkpoint folder, for runs that read them many times."""
-        out = Registry(self.spark, self.base, self._frames)
-        for name in ("application_log", "service_log"):
-            path = scratch_dir(self.spark, name)
-            self.current(name).write.parquet(path)
-            out._views[f"current:{name}"] = self.spark.read.parquet(path)
-        return out
+    def with_written_views(self) -> Registry:
+        """This registry with every shared view written to the checkpoint folder
+        when first used, for runs of many jobs that read the same views."""
+        return Registry(self.spark, self.base, self._frames, write_views=True)
 
     @property
     def applications(self) -> DataFrame:
