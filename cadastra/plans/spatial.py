@@ -8,7 +8,6 @@ every other.
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 import pandas as pd
@@ -274,16 +273,14 @@ def _cell_union(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"block": [block], "union_area": [g.union_area(shapes)]})
 
 
-def block_dissolve_metrics(spark: SparkSession, base, cell: float = DEFAULT_CELL,
-                           max_rounds: int | None = None) -> DataFrame:
+def block_dissolve_metrics(spark: SparkSession, base, cell: float = DEFAULT_CELL) -> DataFrame:
     """Per block: union area, summed area and connected pieces of its current parcels."""
     reg = open_registry(spark, base)
     p = current_parcels(reg).select("id", F.trim("name_lastpart").alias("block"), "geom_wkb")
-    return dissolve_metrics(spark, p, cell=cell, max_rounds=max_rounds)
+    return dissolve_metrics(spark, p, cell=cell)
 
 
-def dissolve_metrics(spark: SparkSession, p: DataFrame, cell: float = DEFAULT_CELL, pieces: bool = True,
-                     max_rounds: int | None = None) -> DataFrame:
+def dissolve_metrics(spark: SparkSession, p: DataFrame, cell: float = DEFAULT_CELL, pieces: bool = True) -> DataFrame:
     """Per group of ``p(block, id, geom_wkb)`` (``block`` is the group key):
     union area, summed area, number of shapes and, with ``pieces``, the
     number of connected pieces of the union.
@@ -335,80 +332,25 @@ def dissolve_metrics(spark: SparkSession, p: DataFrame, cell: float = DEFAULT_CE
               .select(F.col("a_part_id").alias("u"), F.col("b_part_id").alias("v")))
     edges = shared.unionByName(tested)
     nodes = measured.select(F.col("part_id").alias("node"), "block")
-    labels = block_components(spark, nodes, edges.join(nodes.select(F.col("node").alias("u"), "block"), "u"),
-                              max_rounds=max_rounds)
+    labels = connected_components(spark, nodes.select("node"), edges).join(nodes, "node")
     pieces = (labels.groupBy("block").agg(F.countDistinct("label").cast("int").alias("n_pieces")))
     return (sums.join(unions, "block", "left").join(pieces, "block", "left")
             .select("block", F.coalesce("union_area", F.lit(0.0)).alias("union_area"), "sum_area",
                     F.coalesce("n_pieces", F.lit(0)).alias("n_pieces"), "n_parcels"))
 
 
-# Blocks with at most this many polygon parts are labelled in one task each.
-LOCAL_COMPONENT_LIMIT = 200_000
-
-COMPONENT_LABEL = T.StructType([T.StructField("node", T.StringType()), T.StructField("label", T.StringType()),
-                                T.StructField("block", T.StringType())])
-
-
-def _label_block(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    """Union-find over one block's nodes and edges (rows with ``v`` null are nodes)."""
-    parent: dict[str, str] = {}
-
-    def find(x):
-        root = x
-        while parent[root] != root:
-            root = parent[root]
-        while parent[x] != root:
-            parent[x], x = root, parent[x]
-        return root
-
-    for n in pdf["u"]:
-        parent.setdefault(n, n)
-    for u, v in zip(pdf["u"], pdf["v"]):
-        if v is None or (isinstance(v, float) and math.isnan(v)):
-            continue
-        parent.setdefault(v, v)
-        ru, rv = find(u), find(v)
-        if ru != rv:
-            if rv < ru:
-                ru, rv = rv, ru
-            parent[rv] = ru
-    nodes = list(parent)
-    return pd.DataFrame({"node": nodes, "label": [find(n) for n in nodes], "block": [key[0]] * len(nodes)})
-
-
-def block_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                     limit: int = LOCAL_COMPONENT_LIMIT, max_rounds: int | None = None) -> DataFrame:
-    """Component label of every node of ``nodes(node, block)`` over ``edges(u, v, block)``.
-
-    Blocks whose node count is within ``limit`` (counted first) are labelled
-    with union-find in one grouped task each; larger blocks go to the
-    distributed ``connected_components``, so no task ever holds more than
-    ``limit`` nodes of a block."""
-    sizes = nodes.groupBy("block").agg(F.count("*").alias("__n"))
-    small = sizes.filter(F.col("__n") <= limit).select("block")
-    big = sizes.filter(F.col("__n") > limit).select("block")
-    rows = (nodes.join(small, "block", "left_semi").select("block", F.col("node").alias("u"),
-                                                           F.lit(None).cast("string").alias("v"))
-            .unionByName(edges.join(small, "block", "left_semi").select("block", "u", "v")))
-    local = rows.groupBy("block").applyInPandas(_label_block, COMPONENT_LABEL)
-    if big.limit(1).count() == 0:
-        return local
-    big_nodes = nodes.join(big, "block", "left_semi")
-    far = connected_components(spark, big_nodes.select("node"), edges.join(big, "block", "left_semi"), max_rounds)
-    return local.unionByName(far.join(big_nodes, "node").select("node", "label", "block"))
-
-
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int | None = None) -> DataFrame:
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component label (the smallest node id) of every node over undirected
     ``edges(u, v)``: each round takes the smallest label among neighbours and
     then jumps to the label's own label, so the number of rounds grows with
-    the logarithm of the component diameter.  Lineage is cut by writing each
-    round's labels under the checkpoint folder."""
+    the logarithm of the component diameter.  The edges are written once and
+    each round's labels anew under the checkpoint folder, so a round reads two
+    tables whatever the edges were computed from."""
     und = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct()
     work = scratch_dir(spark, "components")
+    und.write.parquet(f"{work}/edges")
+    und = spark.read.parquet(f"{work}/edges")
+    labels = nodes.select("node", F.col("node").alias("label")).distinct()
     rounds = 0
     while True:
         rounds += 1
@@ -426,7 +368,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         new = spark.read.parquet(path)
         changed = new.filter(F.col("changed")).limit(1).count()
         labels = new.select("node", "label")
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if changed == 0:
             return labels
 
 

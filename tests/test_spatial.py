@@ -211,3 +211,13 @@ def test_new_parcels_overlap_rule_brute_force(spark, ddir):
         union = g.union_area(polys)
         total = sum(g.area(x) for x in shapes)
         assert vl == (round(union, 4) == round(total, 4)), tid
+
+
+def test_connected_components_of_a_long_chain(spark):
+    """Labels travel the whole chain however many rounds it takes; lone nodes keep their own."""
+    order = [(i * 37) % 101 for i in range(101)]
+    name = "n{:03d}".format
+    edges = spark.createDataFrame([(name(a), name(b)) for a, b in zip(order, order[1:])] * 2, "u string, v string")
+    nodes = spark.createDataFrame([(name(i),) for i in range(103)], "node string")
+    got = {r["node"]: r["label"] for r in spatial.connected_components(spark, nodes, edges).collect()}
+    assert got == {name(i): name(0) if i < 101 else name(i) for i in range(103)}
