@@ -51,12 +51,15 @@ def learn_profiles(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS
     parameters: the documents of each language whose ids hash lowest."""
     known = labelled.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
     often = known.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(most_languages)
+    counted = often.collect()
+    # only a share of a large language is ranked: about four times the documents wanted, however many there are
+    drawn = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5 <= 4.0 * sample_documents / F.col("n")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "start")
-    rows = (known.join(often, "lang", "left_semi")
+    rows = (known.join(F.broadcast(labelled.sparkSession.createDataFrame(counted, often.schema)), "lang").filter(drawn)
             .select("lang", "doc_id", F.substring("text", 1, SAMPLE_BYTES).alias("start"))
             .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= sample_documents)
             .orderBy("n").collect())
-    samples: dict[str, list[bytes]] = {row["lang"]: [] for row in often.collect()}
+    samples: dict[str, list[bytes]] = {row["lang"]: [] for row in counted}
     for row in rows:
         samples[row["lang"]] += words(row["start"])
     return [Profile(lang, b" ".join(sample)[:DICTIONARY_BYTES]) for lang, sample in samples.items()]

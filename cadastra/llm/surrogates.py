@@ -16,7 +16,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Titles before a name, and the gender that the given name after it has (u: unknown).
@@ -129,19 +129,19 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     def drawn(kind: pd.Series, normal: pd.Series, attempt: pd.Series) -> pd.Series:
         return pd.Series([draw(key, *x) for x in zip(kind, normal, attempt)], dtype=object)
 
-    real = entities.select("kind", F.col("normal").alias("surrogate"), F.lit(True).alias("real"))
-    state = entities.select("kind", "normal", F.lit(0).alias("attempt"), F.lit(False).alias("settled"),
-                            F.lit(None).cast("string").alias("surrogate"))
-    # those that have a surrogate keep it
-    order = Window.partitionBy("kind", "surrogate").orderBy(F.desc("settled"), "normal")
+    taken = entities.select("kind", F.col("normal").alias("surrogate"))
+    waiting, settled, attempt = entities.select("kind", "normal"), None, 0
     while True:
-        state = state.withColumn("surrogate", F.when(F.col("settled"), F.col("surrogate")).otherwise(
-            drawn("kind", "normal", "attempt")))
-        free = (F.row_number().over(order) == 1) & F.col("real").isNull()
-        state = (state.join(real, ["kind", "surrogate"], "left").withColumn("settled", free).drop("real")
-                 .withColumn("attempt", F.col("attempt") + F.when(F.col("settled"), 0).otherwise(1)).checkpoint())
-        if state.filter("not settled").isEmpty():
-            return state.select("kind", "normal", "surrogate")
+        candidates = waiting.withColumn("surrogate", drawn("kind", "normal", F.lit(attempt))).checkpoint()
+        # one aggregate finds who gets a surrogate, however many have drawn it
+        won = (candidates.groupBy("kind", "surrogate").agg(F.min("normal").alias("normal"))
+               .join(taken, ["kind", "surrogate"], "left_anti").select("kind", "normal", "surrogate").checkpoint())
+        settled = settled.unionByName(won) if attempt else won
+        taken = taken.unionByName(won.select("kind", "surrogate"))
+        waiting = candidates.select("kind", "normal").join(won, ["kind", "normal"], "left_anti")
+        if waiting.isEmpty():
+            return settled
+        attempt += 1
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
