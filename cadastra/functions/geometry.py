@@ -395,104 +395,108 @@ def distance(a: Shape, b: Shape) -> float:
     return float(segment_distances(ea, eb).min())
 
 
-def covered_by(inner: Shape, outer: Shape) -> bool:
-    """Every point of the areal ``inner`` lies in the areal ``outer`` (boundary counts)."""
-    vin = all_vertices(inner)
-    if len(vin) == 0:
-        return False
-    if not points_in_areal(vin, outer).all():
-        return False
-    ei, eo = edges(inner), edges(outer)
-    # a proper crossing of the two boundaries means part of inner leaves outer
-    ax, ay, bx, by = (ei[:, i][:, None] for i in range(4))
-    cx, cy, dx, dy = (eo[:, i][None, :] for i in range(4))
-    o1 = _orient(ax, ay, bx, by, cx, cy)
-    o2 = _orient(ax, ay, bx, by, dx, dy)
-    o3 = _orient(cx, cy, dx, dy, ax, ay)
-    o4 = _orient(cx, cy, dx, dy, bx, by)
-    if ((o1 * o2 < 0) & (o3 * o4 < 0)).any():
-        return False
-    # a vertex of outer strictly inside inner (a hole or a notch of outer)
-    if points_in_areal(all_vertices(outer), inner, boundary=False).any():
-        return False
-    # midpoints of inner edges must stay in outer (edges along a notch)
-    mids = np.column_stack([(ei[:, 0] + ei[:, 2]) / 2, (ei[:, 1] + ei[:, 3]) / 2])
-    return bool(points_in_areal(mids, outer).all())
+# Line and edge pairs held at once when a shape is tested inward of its boundary.
+PAIRS_AT_ONCE = 1_000_000
 
 
-def _offset_ring(ring: np.ndarray, d: float, inward_sign: float) -> np.ndarray | None:
-    """Mitred offset of a ring by ``d`` towards the side given by ``inward_sign``
-    (+1 left of the direction of travel, -1 right)."""
-    v = open_ring(ring)
-    # drop repeated consecutive vertices
-    keep = np.ones(len(v), dtype=bool)
-    keep[1:] = np.any(v[1:] != v[:-1], axis=1)
-    v = v[keep]
-    if len(v) >= 2 and np.all(v[0] == v[-1]):
-        v = v[:-1]
-    n = len(v)
-    if n < 3:
-        return None
-    w = np.roll(v, -1, axis=0)
-    t = w - v
-    ln = np.hypot(t[:, 0], t[:, 1])
-    t = t / ln[:, None]
-    nrm = np.column_stack([-t[:, 1], t[:, 0]]) * inward_sign  # left normal times sign
-    out = np.empty_like(v)
-    for i in range(n):
-        j = (i - 1) % n  # previous edge
-        p1 = v[j] + nrm[j] * d
-        p2 = v[i] + nrm[i] * d
-        cross = t[j, 0] * t[i, 1] - t[j, 1] * t[i, 0]
-        if abs(cross) < 1e-12:
-            out[i] = v[i] + nrm[i] * d
-            continue
-        s = ((p2[0] - p1[0]) * t[i, 1] - (p2[1] - p1[1]) * t[i, 0]) / cross
-        out[i] = p1 + s * t[j]
-    return np.vstack([out, out[:1]])
+def deep_points(lines: np.ndarray, shape: Shape, tol: float) -> np.ndarray:
+    """A point of every stretch of ``lines`` (x1, y1, x2, y2) that lies in the
+    areal ``shape`` at least ``tol`` from its boundary.
 
+    The points of a line nearer than ``tol`` to one edge are an interval.
+    What the intervals of all edges leave free is far enough from the whole
+    boundary, so each free stretch is wholly inside or wholly outside."""
+    bounds = edges(shape)
+    bounds = bounds[(bounds[:, :2] != bounds[:, 2:]).any(1)]
+    if not len(bounds) or not len(lines):
+        return np.zeros((0, 2))
+    origin = bounds[0, :2]
+    a, e = bounds[:, :2] - origin, bounds[:, 2:] - bounds[:, :2]
+    length = np.hypot(*e.T)
+    along = e / length[:, None]
+    across = np.column_stack([-along[:, 1], along[:, 0]])
+    near = max(tol - 1e-9, 0.0)  # a point at just this distance counts, whatever the rounding
+    found = []
+    step = max(1, PAIRS_AT_ONCE // len(bounds))
+    for part in (lines[i:i + step] for i in range(0, len(lines), step)):
+        start, way = part[:, :2] - origin, part[:, 2:] - part[:, :2]
+        from_a = start[:, None] - a
+
+        def between(offset, slope, low, high):
+            """Where low < offset + t * slope < high, as an interval of t."""
+            with np.errstate(divide="ignore", invalid="ignore"):
+                t = np.sort([(low - offset) / slope, (high - offset) / slope], axis=0)
+            always = (low < offset) & (offset < high)
+            return (np.where(slope == 0, np.where(always, -np.inf, np.inf), t[0]),
+                    np.where(slope == 0, np.where(always, np.inf, -np.inf), t[1]))
+
+        def around(offset):
+            """Where the line is nearer than ``near`` to a point."""
+            square = (way ** 2).sum(1)[:, None]
+            half = (offset * way[:, None]).sum(2)
+            rest = (offset ** 2).sum(2) - near ** 2
+            with np.errstate(divide="ignore", invalid="ignore"):
+                root = np.sqrt(half ** 2 - square * rest)
+                low, high = (-half - root) / square, (-half + root) / square
+            hit = np.where(square == 0, rest < 0, root > 0)
+            return (np.where(hit, np.where(square == 0, -np.inf, low), np.inf),
+                    np.where(hit, np.where(square == 0, np.inf, high), -np.inf))
+
+        side = between((from_a * across).sum(2), way @ across.T, -near, near)
+        span = between((from_a * along).sum(2), way @ along.T, 0.0, length)
+        beside = np.maximum(side[0], span[0]), np.minimum(side[1], span[1])
+        beside = tuple(np.where(beside[0] < beside[1], x, none) for x, none in zip(beside, (np.inf, -np.inf)))
+        ends = around(from_a), around(from_a - e)
+        first = np.minimum(np.minimum(ends[0][0], ends[1][0]), beside[0]).clip(0, 1)
+        last = np.maximum(np.maximum(ends[0][1], ends[1][1]), beside[1]).clip(0, 1)
+        order = np.argsort(first, axis=1)
+        first, last = np.take_along_axis(first, order, 1), np.take_along_axis(last, order, 1)
+        free_from = np.hstack([np.zeros((len(part), 1)), np.maximum.accumulate(last, axis=1)])
+        free_to = np.hstack([first, np.ones((len(part), 1))])
+        row, gap = np.nonzero(free_to > free_from)
+        middle = (free_from[row, gap] + free_to[row, gap]) / 2
+        found.append(part[row, :2] + middle[:, None] * way[row])
+    found = np.concatenate(found)
+    return found[points_in_areal(found, shape)] if len(found) else found
+
+
+def deep_outline(shape: Shape, tol: float) -> np.ndarray:
+    """Points on the outline of what is left of an areal shape without its rim
+    of width ``tol``: some on every piece that runs along an edge.  (A piece
+    bounded by nothing but arcs around corners has none.)"""
+    bounds = edges(shape)
+    way = bounds[:, 2:] - bounds[:, :2]
+    length = np.hypot(*way.T)
+    bounds, way = bounds[length > 0], way[length > 0] / length[length > 0, None]
+    shift = tol * np.column_stack([-way[:, 1], way[:, 0]])
+    shift = np.hstack([shift, shift])
+    return deep_points(np.concatenate([bounds + shift, bounds - shift]), shape, tol)
 
-def shrink(shape: Shape, tol: float) -> Shape | None:
-    """Inward mitred offset of an areal shape by ``tol`` (holes grow).
 
-    Exact for convex outlines; near reflex corners the mitred offset keeps a
-    little more than the true erosion (by at most about ``tol``).  Parts that
-    vanish (thinner than ``2 * tol``) are dropped."""
-    parts = []
-    for rings in shape.parts:
-        if not rings:
-            continue
-        a_outer = ring_signed_area(rings[0])
-        if a_outer == 0:
-            continue
-        sign = 1.0 if a_outer > 0 else -1.0
-        outer = _offset_ring(rings[0], tol, sign)
-        if outer is None:
-            continue
-        a_new = ring_signed_area(outer)
-        if a_new == 0 or np.sign(a_new) != np.sign(a_outer) or abs(a_new) > abs(a_outer):
-            continue
-        new_rings = [outer]
-        for hole in rings[1:]:
-            ah = ring_signed_area(hole)
-            if ah == 0:
-                continue
-            hs = -1.0 if ah > 0 else 1.0  # move away from the hole's inside
-            h = _offset_ring(hole, tol, hs)
-            if h is not None:
-                new_rings.append(h)
-        parts.append(new_rings)
-    if not parts:
-        return None
-    return Shape("MultiPolygon" if len(parts) > 1 else "Polygon", parts)
+def meets_shrunk(a: Shape, b: Shape, tol: float) -> bool:
+    """``a`` shares a point with the points of ``b`` at least ``tol`` from its boundary."""
+    if len(deep_points(edges(a), b, tol)):
+        return True
+    rest = deep_outline(b, tol) if is_areal(a) else ()
+    return len(rest) > 0 and bool(points_in_areal(rest, a).any())
 
 
-def meets_shrunk(a: Shape, b: Shape, tol: float) -> bool:
-    """``a`` shares a point with ``b`` shrunk by ``tol``."""
-    sb = shrink(b, tol)
-    if sb is None:
+def shrunk_within(a: Shape, b: Shape, tol: float) -> bool:
+    """All points of ``a`` at least ``tol`` from its boundary lie in the areal ``b``."""
+    if len(deep_points(edges(b), a, tol)):
         return False
-    return intersects(a, sb)
+    rest = deep_outline(a, tol)
+    return not len(rest) or bool(points_in_areal(rest, b).all())
+
+
+def crosses_itself(shape: Shape) -> bool:
+    """A ring, read as closed, has fewer than three corners or crosses or touches itself."""
+    for ring in (ring for rings in shape.parts for ring in rings):
+        corners = open_ring(ring)
+        corners = corners[(corners != np.roll(corners, 1, axis=0)).any(1)]
+        if len(corners) < 3 or ring_problems(np.vstack([corners, corners[:1]])):
+            return True
+    return False
 
 
 # ---------------------------------------------------------------------------

@@ -164,11 +164,25 @@ def shrunk_within(a: pd.Series, b: pd.Series, tol: pd.Series) -> pd.Series:
         if sa is None or sb is None or not g.is_areal(sa) or not g.is_areal(sb):
             out.append(None)
             continue
-        s = g.shrink(sa, float(t))
-        out.append(True if s is None else g.covered_by(s, sb))
+        out.append(g.shrunk_within(sa, sb, float(t)))
     return pd.Series(out, dtype=object)
 
 
+@F.pandas_udf(T.StructType([T.StructField("sound", T.BooleanType()), T.StructField("perimeter", T.DoubleType())]))
+def ground(wkb: pd.Series) -> pd.DataFrame:
+    """Whether a shape is a polygon or multipolygon whose rings neither cross
+    nor touch themselves, and the length of its rings, holes included."""
+    rows = []
+    for b in wkb:
+        sh = g.decode(b)
+        if sh is None or not g.is_areal(sh) or g.crosses_itself(sh):
+            rows.append((False, 0.0))
+        else:
+            e = g.edges(sh)
+            rows.append((True, float(np.hypot(e[:, 2] - e[:, 0], e[:, 3] - e[:, 1]).sum())))
+    return pd.DataFrame(rows, columns=["sound", "perimeter"])
+
+
 @F.pandas_udf(T.BooleanType())
 def contains_point(a: pd.Series, x: pd.Series, y: pd.Series) -> pd.Series:
     """The areal shape holds the point (boundary counts as inside)."""

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.operators.versioning import assign_numbers, snapshot_as_of, value_changes
+from cadastra.operators.versioning import assign_numbers, rank_within, snapshot_as_of, value_changes
 from cadastra.session import scratch_dir
 from cadastra.sources.registry import current_sql, open_registry
 
@@ -67,6 +67,34 @@ def assign_application_numbers(spark: SparkSession, base, start: int = 9990) ->
     return out.select("id", "new_nr", "repeated")
 
 
+# Kind of record: table, format of the date, first counter, highest counter and its digits.
+NUMBERED = {"right": ("rrr", "yyMMdd", 9990, 9999, 4), "document": ("source_doc", "yyMMdd", 999_999_990, 999_999_999, 9),
+            "title": ("ba_unit", "yyMM", 9990, 9999, 4)}
+
+
+def assign_registry_numbers(spark: SparkSession, base) -> DataFrame:
+    """New numbers for all rights, documents and titles in order of change, each
+    kind with its own format and counter, which starts again at 1 after its
+    highest value.  Numbers given more than once are flagged."""
+    reg = open_registry(spark, base)
+    records = None
+    for kind, (table, *_) in NUMBERED.items():
+        rows = reg.table(table).select(F.lit(kind).alias("kind"), "id", "change_time")
+        records = records.unionByName(rows) if records else rows
+    ranked = rank_within(records, ["kind"], [F.col("change_time"), F.col("id")], "k", base=0)
+    number = None
+    for kind, (_, date, start, most, digits) in NUMBERED.items():
+        counter = F.lpad(((F.col("k") + start - 1) % most + 1).cast("string"), digits, "0")
+        day = F.date_format("change_time", date)
+        text = F.concat(day, counter, F.lit("/"), counter) if kind == "title" else F.concat(day, F.lit("-"), counter)
+        number = F.when(F.col("kind") == kind, text) if number is None else number.when(F.col("kind") == kind, text)
+    numbered = ranked.select("kind", "id", number.alias("new_nr"))
+    given = numbered.groupBy(F.col("kind").alias("of"), F.col("new_nr").alias("nr")).agg(
+        (F.count("*") > 1).alias("repeated"))
+    return (numbered.join(given, (F.col("kind") == F.col("of")) & F.col("new_nr").eqNullSafe(F.col("nr")))
+            .select("kind", "id", "new_nr", "repeated"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the registry tables as views).
 
@@ -99,3 +127,15 @@ n AS (SELECT id, strftime(lodging_datetime, '%y%m') || lpad(CAST(((9990 - 1 + k)
              AS new_nr FROM k)
 SELECT id, new_nr, count(*) OVER (PARTITION BY new_nr) > 1 AS repeated FROM n
 """
+
+ASSIGN_REGISTRY_NUMBERS_SQL = """
+WITH r AS (SELECT 'right' AS kind, id, change_time, 9990 AS start, 9999 AS most, 4 AS digits FROM rrr
+           UNION ALL SELECT 'document', id, change_time, 999999990, 999999999, 9 FROM source_doc
+           UNION ALL SELECT 'title', id, change_time, 9990, 9999, 4 FROM ba_unit),
+k AS (SELECT *, row_number() OVER (PARTITION BY kind ORDER BY change_time NULLS FIRST, id NULLS FIRST) - 1 AS k FROM r),
+c AS (SELECT *, lpad(CAST((start - 1 + k) % most + 1 AS VARCHAR), digits, '0') AS c FROM k),
+n AS (SELECT kind, id, CASE kind WHEN 'title' THEN strftime(change_time, '%y%m') || c || '/' || c
+                      ELSE strftime(change_time, '%y%m%d') || '-' || c END AS new_nr
+      FROM c)
+SELECT kind, id, new_nr, count(*) OVER (PARTITION BY kind, new_nr) > 1 AS repeated FROM n
+"""

@@ -712,7 +712,7 @@ def rule_application_public_display_over(spark: SparkSession, base, as_of: dt.da
 
 
 def _implemented():
-    from cadastra.plans import change_rules, spatial
+    from cadastra.plans import change_rules, ground_rules, spatial
     return {
         "application-br8-check-has-services": ("application", rule_application_has_services),
         "application-br7-check-sources-have-documents": ("application", rule_application_documents_scanned),
@@ -792,6 +792,12 @@ def _implemented():
         "power-of-attorney-owner-check": ("service", change_rules.rule_service_attorney_grantor_is_owner),
         "required-sources-are-present": ("service", change_rules.rule_service_required_documents),
         "application-baunit-check-area": ("service", change_rules.rule_service_title_area_equals_parcels),
+        "cadastre-redefinition-union-old-new-the-same":
+            ("cadastre_object", ground_rules.rule_transaction_redefinition_keeps_ground),
+        "cadastre-redefinition-target-geometries-dont-overlap":
+            ("cadastre_object", ground_rules.rule_transaction_proposed_shapes_do_not_overlap),
+        "target-parcels-check-isapolygon": ("cadastre_object", ground_rules.rule_transaction_targets_form_one_polygon),
+        "target-and-new-union-the-same": ("cadastre_object", ground_rules.rule_transaction_new_parcels_cover_targets),
         "public-display-check-baunit-has-co": ("public_display", change_rules.rule_block_titles_have_parcels),
     }
 

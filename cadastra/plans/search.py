@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.operators.matching import token_match_join, top_k_per_group
+from cadastra.session import scratch_dir
 from cadastra.sources.registry import open_registry
 
 # Most parcels returned per search term.
@@ -114,6 +115,39 @@ def successor_parcels(spark: SparkSession, base) -> DataFrame:
     return title_txn.join(untitled, "transaction_id").select("ba_unit_id", "parcel_id", "label").distinct()
 
 
+def trace_title_lineage(spark: SparkSession, base) -> DataFrame:
+    """Every prior title of each title, however far back, with the fewest steps to
+    it and whether lineage ends there.
+
+    Each round goes back one generation from the pairs found last and keeps
+    those not met before, so titles that descend from each other end too.
+    Rounds are written to the checkpoint folder."""
+    reg = open_registry(spark, base)
+    work = scratch_dir(spark, "lineage")
+    (reg.ba_unit.select(F.col("id").alias("child"), F.explode("parents.from_ba_unit_id").alias("parent"))
+     .filter("child is not null and parent is not null").distinct().write.parquet(f"{work}/parents"))
+    parents = spark.read.parquet(f"{work}/parents")
+    pairs = parents.filter("child <> parent").select(
+        F.col("child").alias("ba_unit_id"), F.col("parent").alias("ancestor_id"))
+    known, generation = None, 0
+    while True:
+        generation += 1
+        path = f"{work}/generations/n={generation}"
+        pairs.write.parquet(path)
+        last = spark.read.parquet(path)
+        if last.isEmpty():
+            break
+        found = last.withColumn("generations", F.lit(generation))
+        known = known.unionByName(found) if known else found
+        pairs = (last.join(parents, F.col("ancestor_id") == F.col("child")).filter("ba_unit_id <> parent")
+                 .select("ba_unit_id", F.col("parent").alias("ancestor_id")).distinct()
+                 .join(known, ["ba_unit_id", "ancestor_id"], "left_anti"))
+    known = known if known else last.withColumn("generations", F.lit(0))
+    with_parents = parents.select(F.col("child").alias("ancestor_id"), F.lit(False).alias("is_root")).distinct()
+    return known.join(with_parents, "ancestor_id", "left").select(
+        "ba_unit_id", "ancestor_id", "generations", F.coalesce("is_root", F.lit(True)).alias("is_root"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the registry tables as views): the matcher as a
 # list predicate over every (term, text) pair.
@@ -171,3 +205,14 @@ SELECT DISTINCT bt.ba_unit_id, p.id AS parcel_id, p.name_firstpart || '/ ' || p.
 FROM bt JOIN parcel p ON p.transaction_id = bt.transaction_id
 WHERE p.status_code = 'current' AND p.id NOT IN (SELECT parcel_id FROM tp WHERE parcel_id IS NOT NULL)
 """
+
+# Follows lineage for up to 30 generations.
+TRACE_TITLE_LINEAGE_SQL = """
+WITH RECURSIVE p AS (SELECT DISTINCT id AS child, p.from_ba_unit_id AS parent
+                     FROM (SELECT id, unnest(parents) AS p FROM ba_unit)
+                     WHERE id IS NOT NULL AND p.from_ba_unit_id IS NOT NULL),
+a AS (SELECT child AS ba_unit_id, parent AS ancestor_id, 1 AS g FROM p
+      UNION SELECT a.ba_unit_id, p.parent, a.g + 1 FROM a JOIN p ON p.child = a.ancestor_id WHERE a.g < 30)
+SELECT ba_unit_id, ancestor_id, min(g) AS generations, ancestor_id NOT IN (SELECT child FROM p) AS is_root
+FROM a WHERE ba_unit_id <> ancestor_id GROUP BY ba_unit_id, ancestor_id
+"""

@@ -251,6 +251,37 @@ def name_area_groups(spark: SparkSession, base, cell: float = 2000.0) -> DataFra
     return grp.select("id", "hierarchy_level").join(out, "id", "left")
 
 
+def area_group_totals(spark: SparkSession, base, out_dir: str | None = None, cell: float = 2000.0) -> DataFrame:
+    """Per area group of any level: the current parcels whose centroid it holds,
+    their official area, and the current titles that list one of them.
+
+    Which group holds which parcel is written to ``out_dir``/members (by
+    default in a fresh folder under the checkpoint folder)."""
+    reg = open_registry(spark, base)
+    out_dir = out_dir or scratch_dir(spark, "group-members")
+    official = F.aggregate(F.filter("areas", lambda a: a["type_code"] == "officialArea"), F.lit(0).cast("decimal(38,2)"),
+                           lambda total, a: (total + F.coalesce(a["size"], F.lit(0))).cast("decimal(38,2)"))
+    parcels = with_shape(current_parcels(reg).select("id", official.alias("official_area"), "geom_wkb"), "geom_wkb", "s_")
+    centres = parcels.filter(F.col("s_kind").isin("Polygon", "MultiPolygon") & (F.col("s_area") > 0)).select(
+        F.col("id").alias("a_id"), F.coalesce("official_area", F.lit(0)).alias("official_area"),
+        F.col("s_centroid_x").alias("a_xmin"), F.col("s_centroid_y").alias("a_ymin"),
+        F.col("s_centroid_x").alias("a_xmax"), F.col("s_centroid_y").alias("a_ymax"))
+    groups = area_groups(reg).select("id", "hierarchy_level", "geom_wkb")
+    (grid_join(centres, _areal_side(groups, "b_", ["id"]), BOX_A, BOX_B, cell)
+     .filter(contains_point(F.col("b_geom"), F.col("a_xmin"), F.col("a_ymin")))
+     .select(F.col("b_id").alias("id"), F.col("a_id").alias("parcel_id"), "official_area")
+     .write.mode("overwrite").parquet(f"{out_dir}/members"))
+    members = spark.read.parquet(f"{out_dir}/members")
+    current = reg.ba_unit.filter(F.col("status_code") == "current").select(F.col("id").alias("ba_unit_id"))
+    titles = (reg.title_parcels().join(current, "ba_unit_id", "left_semi").join(members, "parcel_id")
+              .select("id", "ba_unit_id").distinct().groupBy("id").agg(F.count("*").alias("titles")))
+    totals = members.groupBy("id").agg(F.count("*").alias("parcels"), F.sum("official_area").alias("official_area"))
+    return (groups.join(totals, "id", "left").join(titles, "id", "left")
+            .select("id", "hierarchy_level", F.coalesce("parcels", F.lit(0)).cast("long").alias("parcels"),
+                    F.coalesce("official_area", F.lit(0)).cast("decimal(38,2)").alias("official_area"),
+                    F.coalesce("titles", F.lit(0)).cast("long").alias("titles")))
+
+
 # ---------------------------------------------------------------------------
 # dissolve
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -23,7 +24,6 @@ def _rows(spark, data_dir, table):
 def _near(shapes, pad=0.0):
     """All index pairs (i, j) whose boxes, grown by ``pad``, overlap: every pair
     of shapes that can meet or lie within ``pad`` (the box test is necessary)."""
-    import numpy as np
     boxes = np.array([g.bbox(s) or (np.inf, np.inf, -np.inf, -np.inf) for s in shapes])
     out = []
     for i, (x0, y0, x1, y1) in enumerate(boxes):
@@ -82,6 +82,19 @@ def test_parcel_overlaps_brute_force(spark, ddir):
     assert got == want
 
 
+def test_area_group_totals_brute_force(spark, ddir):
+    groups = [(r.id, g.decode(r.geom_wkb)) for r in _rows(spark, ddir, "map_feature").itertuples() if r.kind == "group"]
+    centres = {i: g.measures(sh) for i, _, sh in _current_parcels(spark, ddir) if g.is_areal(sh)}
+    held = {i: {p for p, (area, x, y) in centres.items() if area and sh is not None
+                and g.points_in_areal(np.array([[x, y]]), sh)[0]} for i, sh in groups}
+    titles = [set(r.parcel_ids) for r in _rows(spark, ddir, "ba_unit").itertuples()
+              if r.status_code == "current" and r.parcel_ids is not None]
+    got = {r.id: r for r in spatial.area_group_totals(spark, ddir).collect()}
+    assert got.keys() == held.keys()
+    for i, parcels in held.items():
+        assert (got[i].parcels, got[i].titles) == (len(parcels), sum(not parcels.isdisjoint(t) for t in titles))
+
+
 def test_window_parcels_brute_force(spark, ddir):
     windows = maps.map_windows(__import__("cadastra").open_registry(spark, ddir)).toPandas()
     ps = _current_parcels(spark, ddir)
