@@ -39,13 +39,16 @@ ENTITIES = re.compile(
     r"(?P<email>[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d))"
     r"|(?P<phone>(?<!\w)(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)"
-    r"|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)|(?<![\w-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-]))"
+    r"|(?<!\w)\+\d{1,3}[ .-]?\(\d{1,4}\)(?:[ .-]?\d){6,12}(?!\w)"
+    r"|(?<!\w)\+\d(?:[ .-]?\d){6,14}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)"
+    r"|(?<![\w-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-]))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
     r"|(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))"
     rf"|(?P<person>(?<!\w)(?:{'|'.join(TITLES)})\.? (?=[^\W\d_a-zà-ÿа-я]){NAME}(?: (?=[^\W\d_a-zà-ÿа-я]){NAME})?)")
-# Every text with an entity matches this, which Spark tests without Python.
-MAY_HOLD = r"@|[0-9]{3}|[0-9]\.[0-9]|(?:" + "|".join(TITLES) + r")\.? "
+# Every text with an entity matches this, which Spark tests without Python: all numbers have three digits with at most
+# one separator between neighbours, but for account numbers that are mostly letters.
+MAY_HOLD = r"@|\p{Nd}[ .-]?\p{Nd}[ .-]?\p{Nd}|[A-Z]{2}\p{Nd}{2}|(?:" + "|".join(TITLES) + r")\.? "
 
 
 def script_of(word: str) -> str:
@@ -59,7 +62,8 @@ def parts_of(kind: str, text: str) -> list[tuple[int, int, str, str]]:
         at = text.index("@")
         return [(0, at, "mailbox", text[:at].lower()), (at + 1, len(text), "domain", text[at + 1:].lower())]
     if kind != "person":
-        return [(0, len(text), kind, text if kind == "ip" else re.sub(r"[^0-9A-Z]", "", text))]
+        digits = re.sub(r"\d", lambda d: str(int(d[0])), text)  # those of other scripts too
+        return [(0, len(text), kind, digits if kind == "ip" else re.sub(r"[^0-9A-Z]", "", digits))]
     title, *names = re.finditer(r"\S+", text)
     gender = TITLES[title[0].rstrip(".")]
     kinds = [f"given_{gender}", "family"] if len(names) == 2 else ["family"]

@@ -253,6 +253,18 @@ def test_surrogates(spark):
     assert len(set(drawn)) == len(drawn) == 400
 
 
+def test_every_form_of_entity_is_replaced_when_alone(spark):
+    # made-up people and numbers
+    forms = ["a@b.example", "1.2.3.4", "(743) 555-3824", "+1 (743) 555-3824", "+45 12 34 56 78", "+33 6 12 34 56 78",
+             "+44 (0)20 7946 0000", "+4 5 1 2 3 4 5 6", "743-555-3824", "123-45-6789", "GB12 ABCD EFGH IJKL",
+             "4111 1111 1111 1111", "41 11-11 11-11 11-11 11", "+٤٥ ١٢ ٣٤ ٥٦ ٧٨", *(f"{t} Kovacs" for t in surrogates.TITLES)]
+    docs = spark.createDataFrame([(i, f"so {form} it is", 0, "") for i, form in enumerate(forms)], DOCS)
+    out = {r["doc_id"]: r for r in surrogates.replace_personal_data(docs, "key").collect()}
+    for i, form in enumerate(forms):
+        assert out[i]["n_replaced"] > 0 and form not in out[i]["text"], form
+        assert re.fullmatch(r"so .{5,} it is", out[i]["text"])
+
+
 def test_empty_tables(spark, docs, tokenizers):
     none = docs.limit(0)
     assert quality.measure(none).count() == 0
