@@ -34,7 +34,29 @@ GIVEN = {
 SYLLABLES = {"latin": ["ba", "del", "far", "ga", "hol", "ka", "lin", "mer", "no", "ral", "sen", "tor", "va", "wen"],
              "cyrillic": ["ба", "вел", "гор", "ди", "кар", "ле", "мир", "но", "рад", "сов", "тар", "чен"]}
 
-NAME = r"[^\W\d_][\w'’-]*"
+ALPHABET = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя"}
+# Initials and particles are too few to have surrogates that no other shares.
+SHARED = "^(initial|particle)_"
+
+# Words between or before family names.
+PARTICLES = ["af", "al", "av", "bin", "da", "das", "de", "del", "della", "dem", "den", "der", "di", "do", "dos", "du",
+             "e", "el", "ibn", "la", "las", "le", "los", "ten", "ter", "van", "vom", "von", "y", "zu", "zum", "zur"]
+# What may follow a name without being a part of it.
+SUFFIXES = {"Jr", "II", "III", "IV"}
+
+GAP = r"[ \xa0]+"
+CAPITAL = "[^\\W\\d_" + "".join(c for c in map(chr, range(128, 0x2000)) if c.islower()) + "a-z]"
+LETTER = r"[\w\u0300-\u036f]"
+# A title, or an abbreviation between titles such as "med."
+TITLE = rf"(?:{'|'.join(TITLES)})(?!\w)\.?"
+TITLES_BEFORE = rf"{TITLE}(?:{GAP}(?:{TITLE}|(?:[a-z]{{1,6}}\. ?)+(?<! )))*"
+PARTICLE = rf"(?:(?:{'|'.join(PARTICLES)})(?:{GAP}|-)|[dl]['’])"
+INITIAL = rf"{CAPITAL}(?=\.)"
+NAME = rf"{CAPITAL}{LETTER}*(?:['’](?!s(?!\w)){LETTER}+)*"
+# One name word with the particles before it, which isn't the title of the next person.
+NAME_PART = rf"{PARTICLE}*(?!{TITLE}{GAP}{PARTICLE}*{CAPITAL})(?:{INITIAL}\.|{NAME})"
+PERSON = rf"(?P<titles>{TITLES_BEFORE}{GAP}){NAME_PART}(?:(?:{GAP}|-|(?<=\.)){NAME_PART})*"
+WORDS = re.compile(rf"(?P<initial>{INITIAL})|(?P<name>{NAME})|(?P<particle>(?:{'|'.join(PARTICLES)})(?!\w))")
 ENTITIES = re.compile(
     r"(?P<email>[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d))"
@@ -45,17 +67,17 @@ ENTITIES = re.compile(
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
     r"|(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))"
-    rf"|(?P<person>(?<!\w)(?:{'|'.join(TITLES)})\.? (?=[^\W\d_a-zà-ÿа-я]){NAME}(?: (?=[^\W\d_a-zà-ÿа-я]){NAME})?)")
+    rf"|(?P<person>(?<!\w){PERSON})")
 # Every text with an entity matches this, which Spark tests without Python: all numbers have three digits with at most
 # one separator between neighbours, but for account numbers that are mostly letters.
-MAY_HOLD = r"@|\p{Nd}[ .-]?\p{Nd}[ .-]?\p{Nd}|[A-Z]{2}\p{Nd}{2}|(?:" + "|".join(TITLES) + r")\.? "
+MAY_HOLD = r"@|\p{Nd}[ .-]?\p{Nd}[ .-]?\p{Nd}|[A-Z]{2}\p{Nd}{2}|(?:" + "|".join(TITLES) + r")\.?[ \xa0]"
 
 
 def script_of(word: str) -> str:
     return "cyrillic" if "а" <= word[:1].lower() <= "ё" else "latin"
 
 
-def parts_of(kind: str, text: str) -> list[tuple[int, int, str, str]]:
+def parts_of(kind: str, text: str, titles: str | None = None) -> list[tuple[int, int, str, str]]:
     """The parts of an entity that get surrogates: start, end, kind and normal
     form.  Ways of writing one number, address or name have one normal form."""
     if kind == "email":
@@ -64,16 +86,21 @@ def parts_of(kind: str, text: str) -> list[tuple[int, int, str, str]]:
     if kind != "person":
         digits = re.sub(r"\d", lambda d: str(int(d[0])), text)  # those of other scripts too
         return [(0, len(text), kind, digits if kind == "ip" else re.sub(r"[^0-9A-Z]", "", digits))]
-    title, *names = re.finditer(r"\S+", text)
-    gender = TITLES[title[0].rstrip(".")]
-    kinds = [f"given_{gender}", "family"] if len(names) == 2 else ["family"]
-    return [(m.start(), m.end(), f"{k}_{script_of(m[0])}", m[0].lower()) for k, m in zip(kinds, names)]
+    genders = [TITLES.get(title, "u") for title in re.findall(r"\w+", titles)]
+    gender = next((g for g in genders if g != "u"), "u")
+    words = list(WORDS.finditer(text, len(titles)))
+    words = [w for w in words if w[0] not in SUFFIXES] or words
+    # the last word, with what a hyphen joins to it, is the family name
+    before_last = max(text.rfind(blank, 0, words[-1].start()) for blank in " \xa0")
+    kinds = [w.lastgroup if w.lastgroup != "name" else "family" if w.start() > before_last else f"given_{gender}"
+             for w in words]
+    return [(w.start(), w.end(), f"{k}_{script_of(w[0])}", w[0].lower().replace("’", "'")) for k, w in zip(kinds, words)]
 
 
 def entities_of(text: str) -> Iterator[tuple[int, int, str, str]]:
     """Start, end, kind and normal form of every part to replace in a text."""
     for found in ENTITIES.finditer(text):
-        for start, end, kind, normal in parts_of(found.lastgroup, found[0]):
+        for start, end, kind, normal in parts_of(found.lastgroup, found[0], found["titles"]):
             yield found.start() + start, found.start() + end, kind, normal
 
 
@@ -88,6 +115,10 @@ def draw(key: str, kind: str, normal: str, attempt: int) -> str:
         random, i = divmod(random, len(choices))
         return choices[i]
 
+    if kind.startswith("initial"):
+        return pick([c for c in ALPHABET[kind.split("_")[1]] if c != normal])
+    if kind.startswith("particle"):
+        return pick([p for p in PARTICLES if p != normal])
     if kind.startswith("given"):
         _, gender, script = kind.split("_")
         names = GIVEN[script][gender] if gender in "fm" else GIVEN[script]["f"] + GIVEN[script]["m"]
@@ -165,8 +196,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     held = (suspects.select("__text_key", F.explode(detect("text")).alias("e")).select("__text_key", "e.*")
             .distinct().checkpoint())
-    surrogates = assign_surrogates(held.select("kind", "normal").distinct(), key)
-    by_text = held.join(surrogates, ["kind", "normal"]).groupBy("__text_key").agg(
+    surrogates = assign_surrogates(held.filter(~F.col("kind").rlike(SHARED)).select("kind", "normal").distinct(), key)
+    by_text = held.join(surrogates, ["kind", "normal"], "left").groupBy("__text_key").agg(
         F.collect_list(F.struct("kind", "normal", "surrogate")).alias("__surrogates"))
 
     @F.pandas_udf("text string, n long")
@@ -177,7 +208,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
             if found is not None:
                 of = {(f["kind"], f["normal"]): f["surrogate"] for f in found}
                 for start, end, kind, normal in entities_of(text):
-                    pieces += [text[done:start], written_like(text[start:end], of[kind, normal])]
+                    surrogate = of[kind, normal] or draw(key, kind, normal, 0)
+                    pieces += [text[done:start], written_like(text[start:end], surrogate)]
                     done, n = end, n + 1
             out.append(("".join(pieces) + text[done:], n))
         return pd.DataFrame(out, columns=["text", "n"])

@@ -265,6 +265,17 @@ def test_every_form_of_entity_is_replaced_when_alone(spark):
         assert re.fullmatch(r"so .{5,} it is", out[i]["text"])
 
 
+@pytest.mark.parametrize("text, names", [
+    # made-up people
+    ("Mr John Michael Smith said", "John Michael Smith"), ("Señora Ana García López.", "Ana García López"),
+    ("Mr. John F. Kennedy's car", "John F Kennedy"), ("Prof. Dr. Anna Schmidt", "Anna Schmidt"),
+    ("Herr Dr. Schmidt ist", "Schmidt"), ("Dr. med. Eva Müller-Klein ist", "Eva Müller Klein"),
+    ("Herr von der Leyen kam", "von der Leyen"), ("Señor García y Señora López", "García López"),
+    ("Mr. J.R.R. Tolkien. Then", "J R R Tolkien"), ("господин Иван Петров сказал", "Иван Петров")])
+def test_whole_names_are_found(text, names):
+    assert [text[start:end] for start, end, *_ in surrogates.entities_of(text)] == names.split()
+
+
 def test_empty_tables(spark, docs, tokenizers):
     none = docs.limit(0)
     assert quality.measure(none).count() == 0
