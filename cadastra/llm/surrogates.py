@@ -5,7 +5,9 @@ letters for letters, and for names others of the same gender and script.  An
 entity has one surrogate throughout the corpus, however it is written, and two
 entities never share one: surrogates are drawn for all distinct entities
 together, and whoever collides with another, or with an entity that exists,
-draws again.
+draws again.  A name is known by a title before it, and is then replaced in the
+same text wherever it stands as a capitalised word, so a word that is both a
+name and something else may be replaced too.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Titles before a name, and the gender that the given name after it has (u: unknown).
@@ -38,6 +40,9 @@ ALPHABET = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежз
 # Initials and particles are too few to have surrogates that no other shares.
 SHARED = "^(initial|particle)_"
 
+# Kinds of names; all names of a script share one group, in which no two have the same surrogate.
+OF_NAMES = "^(given_.|family)_"
+
 # Words between or before family names.
 PARTICLES = ["af", "al", "av", "bin", "da", "das", "de", "del", "della", "dem", "den", "der", "di", "do", "dos", "du",
              "e", "el", "ibn", "la", "las", "le", "los", "ten", "ter", "van", "vom", "von", "y", "zu", "zum", "zur"]
@@ -56,6 +61,7 @@ NAME = rf"{CAPITAL}{LETTER}*(?:['’](?!s(?!\w)){LETTER}+)*"
 # One name word with the particles before it, which isn't the title of the next person.
 NAME_PART = rf"{PARTICLE}*(?!{TITLE}{GAP}{PARTICLE}*{CAPITAL})(?:{INITIAL}\.|{NAME})"
 PERSON = rf"(?P<titles>{TITLES_BEFORE}{GAP}){NAME_PART}(?:(?:{GAP}|-|(?<=\.)){NAME_PART})*"
+MENTION = re.compile(rf"(?<!\w){NAME}")
 WORDS = re.compile(rf"(?P<initial>{INITIAL})|(?P<name>{NAME})|(?P<particle>(?:{'|'.join(PARTICLES)})(?!\w))")
 ENTITIES = re.compile(
     r"(?P<email>[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
@@ -98,10 +104,22 @@ def parts_of(kind: str, text: str, titles: str | None = None) -> list[tuple[int,
 
 
 def entities_of(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """Start, end, kind and normal form of every part to replace in a text."""
-    for found in ENTITIES.finditer(text):
-        for start, end, kind, normal in parts_of(found.lastgroup, found[0], found["titles"]):
-            yield found.start() + start, found.start() + end, kind, normal
+    """Start, end, kind and normal form of every part to replace in a text, in
+    order.  Names found after a title are also replaced without one."""
+    found = [(e.start(), e.end(), [(e.start() + start, e.start() + end, kind, normal) for start, end, kind, normal in
+                                   parts_of(e.lastgroup, e[0], e["titles"])]) for e in ENTITIES.finditer(text)]
+    names = {normal: kind for *_, parts in found for *_, kind, normal in parts if re.match(OF_NAMES, kind)}
+    done = 0
+    for start, end, parts in [*found, (len(text), len(text), [])]:
+        for mention in MENTION.finditer(text, done, start) if names else ():
+            normal = mention[0].lower().replace("’", "'")
+            # "Webers" is of Weber, and "the Smiths" are Smith
+            ending = normal not in names and normal.endswith("s")
+            normal = normal[:-1] if ending else normal
+            if normal in names:
+                yield mention.start(), mention.end() - ending, names[normal], normal
+        yield from parts
+        done = end
 
 
 def draw(key: str, kind: str, normal: str, attempt: int) -> str:
@@ -155,24 +173,45 @@ def written_like(text: str, surrogate: str) -> str:
     return surrogate[:1].upper() + surrogate[1:] if text[:1].isupper() else surrogate
 
 
+def group_of(kind: Column) -> Column:
+    """The group of a kind, within which surrogates differ."""
+    return F.regexp_replace(kind, OF_NAMES, "name_")
+
+
+def settle_kinds(held: DataFrame) -> DataFrame:
+    """The distinct entities of ``held`` (``kind``, ``normal``), each name with
+    one kind: given or family name, and gender, as most of its rows have it.
+    Titles that don't tell the gender don't count for it."""
+    def n(kind: str) -> Column:
+        return F.count_if(F.col("kind").startswith(kind))
+
+    role = (F.when(n("family") > n("given"), "family").when(n("given_f") > n("given_m"), "given_f")
+            .when(n("given_m") > n("given_f"), "given_m").otherwise("given_u"))
+    return held.groupBy(group_of(F.col("kind")).alias("group"), "normal").agg(
+        role.alias("role"), F.min("kind").alias("kind")).select("normal", F.when(
+            F.col("group").startswith("name_"), F.concat("role", F.regexp_extract("group", "_.*", 0))).otherwise(
+            F.col("kind")).alias("kind"))
+
+
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """A ``surrogate`` for each distinct (``kind``, ``normal``), all different
-    within a kind and none equal to an existing entity.  Whoever loses a
-    surrogate to another draws again; each round is written to the checkpoint
-    folder."""
+    within a ``group`` of kinds and none equal to an existing entity.  Whoever
+    loses a surrogate to another draws again; each round is written to the
+    checkpoint folder."""
     @F.pandas_udf("string")
     def drawn(kind: pd.Series, normal: pd.Series, attempt: pd.Series) -> pd.Series:
         return pd.Series([draw(key, *x) for x in zip(kind, normal, attempt)], dtype=object)
 
-    taken = entities.select("kind", F.col("normal").alias("surrogate"))
+    group = group_of(F.col("kind")).alias("group")
+    taken = entities.select(group, F.col("normal").alias("surrogate"))
     waiting, settled, attempt = entities.select("kind", "normal"), None, 0
     while True:
         candidates = waiting.withColumn("surrogate", drawn("kind", "normal", F.lit(attempt))).checkpoint()
         # one aggregate finds who gets a surrogate, however many have drawn it
-        won = (candidates.groupBy("kind", "surrogate").agg(F.min("normal").alias("normal"))
-               .join(taken, ["kind", "surrogate"], "left_anti").select("kind", "normal", "surrogate").checkpoint())
+        won = (candidates.groupBy(group, "surrogate").agg(F.min(F.struct("normal", "kind")).alias("first"))
+               .join(taken, ["group", "surrogate"], "left_anti").select("group", "first.*", "surrogate").checkpoint())
         settled = settled.unionByName(won) if attempt else won
-        taken = taken.unionByName(won.select("kind", "surrogate"))
+        taken = taken.unionByName(won.select("group", "surrogate"))
         waiting = candidates.select("kind", "normal").join(won, ["kind", "normal"], "left_anti")
         if waiting.isEmpty():
             return settled
@@ -196,9 +235,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     held = (suspects.select("__text_key", F.explode(detect("text")).alias("e")).select("__text_key", "e.*")
             .distinct().checkpoint())
-    surrogates = assign_surrogates(held.filter(~F.col("kind").rlike(SHARED)).select("kind", "normal").distinct(), key)
-    by_text = held.join(surrogates, ["kind", "normal"], "left").groupBy("__text_key").agg(
-        F.collect_list(F.struct("kind", "normal", "surrogate")).alias("__surrogates"))
+    entities = settle_kinds(held.filter(~F.col("kind").rlike(SHARED))).checkpoint()
+    surrogates = assign_surrogates(entities, key).select("group", "normal", "surrogate")
+    by_text = (held.withColumn("group", group_of(F.col("kind"))).join(surrogates, ["group", "normal"], "left")
+               .groupBy("__text_key").agg(F.collect_list(F.struct("kind", "normal", "surrogate")).alias("__surrogates")))
 
     @F.pandas_udf("text string, n long")
     def replaced(texts: pd.Series, known: pd.Series) -> pd.DataFrame:

@@ -276,6 +276,27 @@ def test_whole_names_are_found(text, names):
     assert [text[start:end] for start, end, *_ in surrogates.entities_of(text)] == names.split()
 
 
+def test_a_name_has_one_surrogate_under_every_title(spark):
+    # made-up people
+    rows = [(1, "Dr Anna Weber met Mrs Anna Weber. Weber said: Anna, WEBER's and Webers, no weber.", 0, ""),
+            (2, " ".join(f"{title} N{c} Kovacs," for title in ("Dr", "Mr", "Mrs") for c in "abcdefghijklmnop"), 0, "")]
+    out = {r["doc_id"]: r["text"] for r in surrogates.replace_personal_data(
+        spark.createDataFrame(rows, DOCS), "key").collect()}
+    given, family = re.match(r"Dr (\w+) (\w+) ", out[1]).groups()
+    assert given in surrogates.GIVEN["latin"]["f"] and family != "Weber"
+    assert out[1] == (f"Dr {given} {family} met Mrs {given} {family}. {family} said: {given}, {family.upper()}'s and "
+                      f"{family}s, no weber.")
+    drawn = re.findall(r"(?:Dr|Mr|Mrs) (\w+) \w+,", out[2])
+    assert len(drawn) == 48 and len(set(drawn)) == 16 and drawn[:16] == drawn[16:32] == drawn[32:]
+
+
+def test_names_of_both_genders_differ(spark):
+    many = spark.range(60).select(F.concat(F.lit("given_"), F.element_at(F.array(*map(F.lit, "fmu")), (
+        F.col("id") % 3 + 1).cast("int")), F.lit("_latin")).alias("kind"), F.concat(F.lit("n"), "id").alias("normal"))
+    drawn = [r["surrogate"] for r in surrogates.assign_surrogates(many, "key").collect()]
+    assert len(set(drawn)) == len(drawn) == 60
+
+
 def test_empty_tables(spark, docs, tokenizers):
     none = docs.limit(0)
     assert quality.measure(none).count() == 0
