@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 # send to every task.  They are a sample of the vectors; every vector is indexed.
 PIVOTS_PER_ROOT = 2
 MOST_PIVOTS = 20_000
-ORDER_LENGTH = 40
-POSTED_IN = 12
-VISITED = 40
+POSTED_IN = 4
+# Share of the inverted files that a query visits, and so many at least; orders are as long.  Vectors without clusters
+# lie near a share of the pivots, not near a number of them, so a fixed number would find less the more vectors there are.
+VISITED_SHARE = 0.2
+LEAST_VISITED = 40
 # Of each inverted file, the share with the smallest footrule distance gets exact products, and so many at least.
 RERANKED_SHARE = 0.5
 LEAST_RERANKED = 300
@@ -37,8 +39,8 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, visited: int = VISITED,
-            reranked_share: float = RERANKED_SHARE) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, visited_share: float = VISITED_SHARE,
+            reranked_share: float = RERANKED_SHARE, least_reranked: int = LEAST_RERANKED) -> DataFrame:
     """Per query and rank from 1: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` chooses the
@@ -56,21 +58,23 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, visited: int = VI
     n, longest = posted.agg(F.count("*"), F.max(squares)).first()
     n_pivots = min(MOST_PIVOTS, max(1, round(PIVOTS_PER_ROOT * math.sqrt(n))))
     sample = posted.filter("n = 1").orderBy(F.xxhash64("key")).limit(n_pivots).select("embedding").collect()
-    order = _order_of(np.array([r[0] for r in sample], np.float64).reshape(len(sample), size or 0), longest or 0.0)
+    visited = max(LEAST_VISITED, math.ceil(visited_share * len(sample)))
+    order = _order_of(np.array([r[0] for r in sample], np.float64).reshape(len(sample), size or 0), longest or 0.0,
+                      visited)
 
     index = (posted.select("vec_id", "embedding", order(F.col("embedding"), F.lit(False)).alias("pivots"))
              .withColumn("file", F.explode(F.slice("pivots", 1, POSTED_IN))))
     queries = rows.filter("is_query")
     asked = (queries.dropDuplicates(["key"])
              .select("key", F.col("embedding").alias("query"), order(F.col("embedding"), F.lit(True)).alias("pivots"))
-             .withColumn("file", F.explode(F.slice("pivots", 1, visited))))
+             .withColumn("file", F.explode("pivots")))
     # a long file is dealt to several parts, each of which gets the file's queries
     parts = index.groupBy("file").agg(F.ceil(F.count("*") / FILE_ROWS).cast("int").alias("parts"))
     index = index.join(parts, "file").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
     asked = asked.join(parts, "file").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     found = (index.select("file", "part", "vec_id", "embedding", "pivots").groupBy("file", "part")
              .cogroup(asked.select("file", "part", "key", "query", "pivots").groupBy("file", "part"))
-             .applyInPandas(_search(k + 1, reranked_share), "key string, vec_id long, score double").distinct())
+             .applyInPandas(_search(k + 1, reranked_share, least_reranked), "key string, vec_id long, score double").distinct())
     best = Window.partitionBy("key").orderBy(F.desc("score"), "vec_id")
     found = found.withColumn("n", F.row_number().over(best)).filter(F.col("n") <= k + 1)
     # a query's own row is dropped, and what follows it moves up
@@ -81,24 +85,24 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, visited: int = VI
             .select("query_id", (F.col("i") + 1).alias("rank"), "f.vec_id", "f.score"))
 
 
-def _order_of(pivots: np.ndarray, longest: float):
+def _order_of(pivots: np.ndarray, longest: float, most: int):
     """A function giving the numbers of a vector's nearest pivots, nearest first."""
     lift = np.sqrt(np.maximum(longest - (pivots ** 2).sum(1), 0))
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("array<smallint>")
     def order(vectors: pd.Series, is_query: pd.Series) -> pd.Series:
         x = np.stack(vectors.to_numpy()).astype(np.float64)
         own = np.where(is_query, 0, np.sqrt(np.maximum(longest - (x ** 2).sum(1), 0)))
         # all lifted pivots are equally long, so the nearest has the largest product
         products = x @ pivots.T + own[:, None] * lift
-        length = min(ORDER_LENGTH, len(pivots))
+        length = min(most, len(pivots))
         near = np.argpartition(-products, length - 1, axis=1)[:, :length]
         ranks = np.argsort(-np.take_along_axis(products, near, 1), axis=1, kind="stable")
-        return pd.Series(list(np.take_along_axis(near, ranks, 1).astype(np.int32)))
+        return pd.Series(list(np.take_along_axis(near, ranks, 1).astype(np.int16)))
     return order
 
 
-def _search(k: int, reranked_share: float):
+def _search(k: int, reranked_share: float, least_reranked: int):
     def search(posted: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(posted) or not len(asked):
             return pd.DataFrame({"key": [], "vec_id": [], "score": []}).astype({"vec_id": "int64", "score": "float64"})
@@ -111,7 +115,7 @@ def _search(k: int, reranked_share: float):
         rank = np.full((len(ids), len(known)), length, np.int16)
         row, place = np.nonzero(known[places] == orders)
         rank[row, places[row, place]] = place
-        reranked = max(LEAST_RERANKED, math.ceil(reranked_share * len(ids)))
+        reranked = max(least_reranked, math.ceil(reranked_share * len(ids)))
         near, scored = [], []
         for query, order in zip(asked["query"], np.searchsorted(known, wanted)):
             best = np.arange(len(ids))

@@ -196,6 +196,22 @@ def test_neighbours_recall(spark):
     assert hits / (20 * len(answers)) >= 0.9
 
 
+@pytest.mark.parametrize("n", [4_000, 24_000])
+def test_neighbours_recall_holds_as_vectors_grow(spark, n):
+    matrix = np.random.default_rng(7).normal(size=(n, 32)).astype(np.float32)
+    every = n // 100
+    # few exact products, so that the order of pivots decides in most files
+    found = neighbours.nearest(spark.createDataFrame(list(enumerate(matrix.tolist())), "vec_id long, embedding array<float>"),
+                               F.col("vec_id") % every == 0, least_reranked=40).collect()
+    queries = np.arange(0, n, every)
+    scores = matrix[queries] @ matrix.T
+    scores[np.arange(len(queries)), queries] = -np.inf
+    best = {(int(q), int(i)) for q, row in zip(queries, np.argsort(-scores, 1)[:, :20]) for i in row}
+    recall = len(best & {(r["query_id"], r["vec_id"]) for r in found}) / len(best)
+    print(f"recall of {n} vectors: {recall:.3f}")
+    assert recall >= 0.9
+
+
 def test_secrets_are_scanned_once(spark):
     key = "AKIA" + "ABCD1234" * 2  # made up
     rows = [(1, f"é token = 'abcdef12' {key}", 0, ""), (2, "secret: token: abcdefgh", 0, ""), (3, None, 0, ""),
