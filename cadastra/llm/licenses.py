@@ -50,6 +50,44 @@ TEMPLATES = [
     Template("cc-by-sa-4.0", "licensed under cc by sa 4 0", ("cc by sa 4 0",)),
     Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", ("cc by nc 4 0",)),
     Template("cc-by-nd-4.0", "licensed under cc by nd 4 0", ("cc by nd 4 0",)),
+    # the notices that the GNU licences ask for, with "or later" and without
+    *(Template(f"{label}-{version}.0" if "." not in version else f"{label}-{version}",
+               f"under the terms of the gnu {name} as published by the free software foundation {words}",
+               (f"gnu {name} as published by the free software foundation {words}",))
+      for label, name, versions in (("gpl", "general public license", "123"),
+                                    ("lgpl", "lesser general public license", ("2.1", "3")),
+                                    ("lgpl", "library general public license", "2"),
+                                    ("agpl", "affero general public license", "3"))
+      for version in versions
+      for words in (f"either version {version.replace('.', ' ')}", f"version {version.replace('.', ' ')}")),
+    # the openings of their texts
+    *(Template(label, f"gnu {name} version {version} {date}", (f"{name} version {version} {date}",))
+      for label, name, version, date in (
+          ("gpl-1.0", "general public license", "1", "february 1989"),
+          ("gpl-2.0", "general public license", "2", "june 1991"),
+          ("gpl-3.0", "general public license", "3", "29 june 2007"),
+          ("lgpl-2.0", "library general public license", "2", "june 1991"),
+          ("lgpl-2.1", "lesser general public license", "2 1", "february 1999"),
+          ("lgpl-3.0", "lesser general public license", "3", "29 june 2007"),
+          ("agpl-3.0", "affero general public license", "3", "19 november 2007"))),
+    Template("epl-2.0", "made available under the terms of the eclipse public license 2 0",
+             ("eclipse public license 2 0",)),
+    Template("epl-2.0", "made available under the terms of the eclipse public license v 2 0",
+             ("eclipse public license v 2 0",)),
+    Template("epl-2.0", "eclipse public license v 2 0 the accompanying program is provided under the terms of this "
+                        "eclipse public license", ("eclipse public license v 2 0",)),
+    Template("epl-1.0", "made available under the terms of the eclipse public license v1 0",
+             ("eclipse public license v1 0",)),
+    Template("epl-1.0", "eclipse public license v 1 0 the accompanying program is provided under the terms of this "
+                        "eclipse public license", ("eclipse public license v 1 0",)),
+    Template("unlicense", "this is free and unencumbered software released into the public domain",
+             ("free and unencumbered software",)),
+    Template("cc0-1.0", "creative commons legal code cc0 1 0 universal", ("cc0 1 0 universal",)),
+    Template("cc0-1.0", "has waived all copyright and related or neighboring rights to",
+             ("waived all copyright and related or neighboring rights",)),
+    Template("zlib", "this software is provided as is without any express or implied warranty in no event will the "
+                     "authors be held liable for any damages arising from the use of this software",
+             ("without any express or implied warranty", "in no event will the authors be held liable")),
 ]
 ANCHORS = 5
 # Share of the anchors' weight that must agree on a place.

@@ -239,6 +239,39 @@ def test_licenses(spark):
     assert found[3]["n_words"] == 0 and found[4]["labels"] == [] and len(found[5]["places"]) == 2
 
 
+GNU_NOTICE = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as "
+              "published by the Free Software Foundation, {}.")
+
+
+@pytest.mark.parametrize("notice, label", [
+    (GNU_NOTICE.format("General Public License", "either version 3 of the License, or (at your option) any later version"),
+     "gpl-3.0"),
+    (GNU_NOTICE.format("General Public License", "either version 2 of the License, or (at your option) any later version"),
+     "gpl-2.0"),
+    (GNU_NOTICE.format("General Public License", "version 2"), "gpl-2.0"),
+    (GNU_NOTICE.format("Lesser General Public License", "either version 2.1 of the License"), "lgpl-2.1"),
+    (GNU_NOTICE.format("Lesser General Public License", "either version 3 of the License"), "lgpl-3.0"),
+    (GNU_NOTICE.format("Affero General Public License", "either version 3 of the License"), "agpl-3.0"),
+    ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007", "gpl-3.0"),
+    ("GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007", "agpl-3.0"),
+    ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+     "which is available at https://www.eclipse.org/legal/epl-2.0/", "epl-2.0"),
+    ("All rights reserved. This program and the accompanying materials are made available under the terms of the Eclipse "
+     "Public License v1.0 which accompanies this distribution", "epl-1.0"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense"),
+    ("Creative Commons Legal Code\n\nCC0 1.0 Universal", "cc0-1.0"),
+    ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this "
+     "work.", "cc0-1.0"),
+    ("This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+     "liable for any damages arising from the use of this software.", "zlib")])
+def test_published_license_notices(notice, label):
+    words = licenses.words_of(notice)
+    # a corpus without other texts, and one of a thousand texts, where every second has the notice
+    for frequencies in ({b"": 1, **dict.fromkeys(words, 1)}, {b"": 1000, **dict.fromkeys(words, 500)}):
+        found = licenses.Index(frequencies).templates_in(words)
+        assert list(found) == [label] and found[label] >= licenses.LEAST_SHARE
+
+
 def test_languages_held_out(spark, root):
     docs = spark.read.parquet(f"{root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
     profiles = language.learn_profiles(docs.filter("doc_id % 5 <> 0"))
