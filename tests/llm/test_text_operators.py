@@ -284,6 +284,20 @@ def test_languages_held_out(spark, root):
     assert language.learn_profiles(docs.limit(0)) == []
 
 
+def test_rare_languages_are_known_too(spark):
+    # made-up languages of forty words each; the last ones have the fewest documents
+    random = np.random.default_rng(11)
+    tongues = [["".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), 7)) for _ in range(40)] for _ in range(205)]
+    rows = [(1000 * n + i, " ".join(random.permutation(tongue)), f"l{i:03}") for i, tongue in enumerate(tongues)
+            for n in range(2 if i < 200 else 1)]
+    profiles = language.learn_profiles(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert len(profiles) == 205
+    asked = [(i, " ".join(random.permutation(tongues[i])[:30])) for i in (0, 199, 200, 204)]
+    found = spark.createDataFrame(asked, "i int, text string").select(
+        "i", language.identify_language(F.col("text"), profiles).alias("f")).collect()
+    assert {r["i"]: (r["f"]["lang"], r["f"]["accepted"]) for r in found} == {i: (f"l{i:03}", True) for i, _ in asked}
+
+
 def test_surrogates(spark):
     # made-up people and numbers
     rows = [(1, "Mrs Anna Kovacs (anna.k@mail.example.com) met Mr KOVACS at 10.20.30.40.", 0, ""),
