@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.llm import (bpe, language, licenses, neighbours, packing, quality, secrets, simhash, surrogates,
+from cadastra.llm import (bpe, divergence, language, licenses, neighbours, packing, quality, secrets, simhash, surrogates,
                           warc)
 from cadastra.session import scratch_dir, ship_package
 
@@ -120,3 +120,8 @@ def find_licenses(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", "f.n_words", F.size("f.places").cast("long").alias("n_base"),
                         F.array_min(words).alias("first_word"), F.array_max(words).alias("last_word"),
                         labels.alias("base_labels"), F.array_join("f.labels", ",").alias("labels"), "f.score")
+
+
+def audit_sources(spark: SparkSession, base: str) -> DataFrame:
+    """Per source and language: how far its wording is from that of each other source, and its most typical terms."""
+    return divergence.audit_sources(read_table(spark, base, "documents"))
