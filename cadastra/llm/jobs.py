@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.llm import (bpe, divergence, language, licenses, neighbours, packing, quality, secrets, simhash, surrogates,
-                          warc)
+from cadastra.llm import (bpe, divergence, language, licenses, neighbours, packing, quality, repeats, secrets, simhash,
+                          surrogates, warc)
 from cadastra.session import scratch_dir, ship_package
 
 
@@ -125,3 +125,9 @@ def find_licenses(spark: SparkSession, base: str) -> DataFrame:
 def audit_sources(spark: SparkSession, base: str) -> DataFrame:
     """Per source and language: how far its wording is from that of each other source, and its most typical terms."""
     return divergence.audit_sources(read_table(spark, base, "documents"))
+
+
+def remove_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: how many of its words stand in passages of earlier documents, and a digest of the others."""
+    found = repeats.remove_repeated_passages(read_table(spark, base, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", digest(F.col("kept")).alias("kept_sha256"))
