@@ -4,6 +4,7 @@
 rules, ``simhash`` groups near-duplicates, ``surrogates`` replaces personal
 data, ``packing`` fills training sequences, ``bpe`` encodes and decodes,
 ``warc`` writes and reads web archives, ``neighbours`` searches vectors,
-``secrets`` and ``licenses`` scan texts.  ``jobs`` applies each to the tables
-of a folder.
+``secrets`` and ``licenses`` scan texts, ``divergence`` compares the wording of
+sources, ``repeats`` removes repeated passages and ``phrases`` finds collocations.
+``jobs`` applies each to the tables of a folder.
 """

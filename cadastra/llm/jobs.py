@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.llm import (bpe, divergence, language, licenses, neighbours, packing, quality, repeats, secrets, simhash,
-                          surrogates, warc)
+from cadastra.llm import (bpe, divergence, language, licenses, neighbours, packing, phrases, quality, repeats, secrets,
+                          simhash, surrogates, warc)
 from cadastra.session import scratch_dir, ship_package
 
 
@@ -131,3 +131,8 @@ def remove_repeats(spark: SparkSession, base: str) -> DataFrame:
     """Per document: how many of its words stand in passages of earlier documents, and a digest of the others."""
     found = repeats.remove_repeated_passages(read_table(spark, base, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_words", "n_removed", digest(F.col("kept")).alias("kept_sha256"))
+
+
+def mine_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of each language that stand out most from the words they are made of."""
+    return phrases.mine_phrases(read_table(spark, base, "documents"))

@@ -12,5 +12,5 @@ def write_down(rows: DataFrame, name: str) -> DataFrame:
     from there.  Later steps read only the columns they need, and a lost
     executor costs no recomputation of what came before."""
     path = scratch_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.parquet(path)
