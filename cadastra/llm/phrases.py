@@ -1,10 +1,10 @@
 """Phrases of two to five words that occur more often than their parts suggest.
 
-Text is numbered once, in blocks.  Frequent words get ids by frequency, so most
-pairs of neighbours fall into a few tiles of the table of all pairs.  Full tiles
-are counted as dense arrays with one cell per pair, the others as sorted pairs.
-Frequent pairs then get ids by frequency themselves, and two of them that
-overlap by all but one word make a phrase that is one word longer.  A phrase can
+Text is numbered once, in blocks.  Frequent words are numbered by frequency, so
+most pairs of neighbours fall into a few tiles of the table of all pairs.  Full
+tiles are counted as dense arrays with one cell per pair, the others as sorted
+pairs.  Frequent pairs are then numbered by frequency themselves, and two of them
+that overlap by all but one word make a phrase that is one word longer.  A phrase can
 only be frequent if both of these are, so nothing is missed.
 """
 
@@ -15,12 +15,12 @@ from functools import reduce
 from itertools import chain, count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadastra.llm.tables import write_down
-from cadastra.operators.versioning import rank_within
 
 # Words of one language that are numbered and counted together.
 BLOCK_WORDS = 4_000_000
@@ -45,21 +45,22 @@ def mine_phrases(docs: DataFrame, most_words: int = 5, least_count: int = 100, a
     numbered = write_down(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
                           .mapInArrow(_numberer(block_words), "lang string, block long, codes binary, words array<string>, counts array<long>"),
                           "blocks")
-    words = (numbered.select("lang", "block", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "w"))
-             .select("lang", "block", F.col("code").cast("long").alias("code"), "w.words", F.col("w.counts").alias("n")))
+    words = (numbered.select("lang", "block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w"))
+             .select("lang", "block", (F.col("at") + 1).cast("long").alias("code"), "w.words", F.col("w.counts").alias("n")))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    placed, level = _frequent(words, ["lang", "words"], least_count)
-    known = placed.select("block", F.lit(1).alias("size"), "id", F.col("code").alias("left"), F.lit(0).cast("long").alias("right"))
-    phrases = level.select("id", "lang", F.col("words").alias("phrase"), F.col("words").alias("last_word"), "a",
-                           F.array("a").alias("starts"), F.array("a").alias("ends"))
+    often = _frequent(words, ["lang", "words"], least_count)
+    known = often.select("block", F.lit(1).alias("size"), "id", "a", F.col("code").alias("left"), F.lit(0).cast("long").alias("right"))
+    phrases = often.select("id", "lang", F.col("words").alias("phrase"), "a").distinct().select(
+        "*", F.col("phrase").alias("last_word"), F.array("a").alias("starts"), F.array("a").alias("ends"))
 
     blocks, levels, described = numbered.select("block", "codes"), {}, {1: phrases}
     for size in range(2, most_words + 1):
         pairs = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
             _longer_counter(size), "block long, left long, right long, n long")
-        placed, levels[size] = _frequent(pairs, ["left", "right"], least_count)
+        often = _frequent(pairs, ["left", "right"], least_count)
+        levels[size] = often.drop("block").distinct()
         described[size] = write_down(_describe(levels[size], described[size - 1]), "phrases")
-        known = known.unionByName(placed.select("block", F.lit(size).alias("size"), "id", "left", "right"))
+        known = known.unionByName(often.withColumn("size", F.lit(size)))
 
     found = [_score(_without_absorbed(described[size], levels.get(size + 1), absorbed_percent), size, totals)
              for size in levels]
@@ -68,14 +69,14 @@ def mine_phrases(docs: DataFrame, most_words: int = 5, least_count: int = 100, a
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 
 
-def _frequent(counts: DataFrame, key: list[str], least_count: int) -> tuple[DataFrame, DataFrame]:
-    """What occurs at least ``least_count`` times over all blocks, with an ``id``
-    by frequency: once per block that has it, and once altogether with its
-    count ``a``.  ``counts`` has one row per block and key."""
-    total = F.sum("n").over(Window.partitionBy(*key))
-    often = write_down(counts.withColumn("a", total).filter(F.col("a") >= least_count), "frequent")
-    ranked = write_down(rank_within(often.select(*key, "a").distinct(), [], [F.desc("a"), *key], "id", base=0), "ranked")
-    return often.join(ranked.drop("a"), key), ranked
+def _frequent(counts: DataFrame, key: list[str], least_count: int) -> DataFrame:
+    """Rows of ``counts`` (one per block and key) whose key occurs at least
+    ``least_count`` times over all blocks, with that count ``a`` and an ``id``
+    that no other key has."""
+    same = Window.partitionBy(*key)
+    often = counts.withColumn("a", F.sum("n").over(same)).filter(F.col("a") >= least_count)
+    return write_down(often.withColumn("row_no", F.monotonically_increasing_id())
+                      .withColumn("id", F.min("row_no").over(same)).drop("row_no", "n"), "frequent")
 
 
 def _describe(level: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def _score(phrases: DataFrame, size: int, totals: DataFrame) -> DataFrame:
 
 
 def _numberer(block_words: int):
-    """Text in blocks of one language: a code per word, -1 between pieces, and the words by code."""
+    """Text in blocks of one language: a code per word, from 1 by frequency, 0 between pieces, and the words by code."""
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         blocks = count(TaskContext.get().partitionId() << 32)
@@ -122,11 +123,14 @@ def _numberer(block_words: int):
 
         def block(lang: str) -> pa.RecordBatch:
             codes_of, parts = held.pop(lang)
-            codes = np.concatenate(parts) - 1  # code 0 was the end of a piece
-            words = list(codes_of)[1:]
-            times = np.bincount(codes[codes >= 0], minlength=len(words))
+            codes = np.concatenate(parts)
+            times = np.bincount(codes, minlength=len(codes_of))[1:]  # without the ends of pieces, which were numbered 0
+            order = np.argsort(-times, kind="stable")
+            by_frequency = np.zeros(len(codes_of), np.int32)
+            by_frequency[order + 1] = np.arange(1, len(codes_of))
+            words, times = np.array(list(codes_of), object)[1:][order], times[order]
             return pa.RecordBatch.from_arrays(
-                [pa.array([lang], pa.string()), pa.array([next(blocks)], pa.int64()), pa.array([codes.tobytes()], pa.binary()),
+                [pa.array([lang], pa.string()), pa.array([next(blocks)], pa.int64()), pa.array([pack(by_frequency[codes])], pa.binary()),
                  pa.array([[w.decode() for w in words]], pa.list_(pa.string())), pa.array([times], pa.list_(pa.int64()))],
                 ["lang", "block", "codes", "words", "counts"])
 
@@ -146,6 +150,17 @@ def _numberer(block_words: int):
     return number
 
 
+def pack(codes: np.ndarray) -> bytes:
+    """Codes compressed; their high bytes, which are mostly zero, stand together."""
+    import zstandard
+    return zstandard.compress(codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    import zstandard
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
 class Codes(dict):
     """Numbers words in the order in which they are met."""
     seen = 0
@@ -175,24 +190,24 @@ def count_pairs(left: np.ndarray, right: np.ndarray, tile: int = TILE, dense: in
 def _longer_counter(size: int):
     """Counts the phrases of ``size`` words in a block that two frequent ones make, which overlap in all but one word."""
     def count_longer(block: pa.Table, known: pa.Table) -> pa.Table:
-        levels = dict(iter(known.to_pandas().sort_values(["size", "id"]).groupby("size")))
+        levels = dict(iter(known.to_pandas().sort_values(["size", "a", "id"], ascending=[True, False, True]).groupby("size")))
         if len(levels) < size - 1:  # the block has no frequent phrase of one word less
             return pa.table({c: pa.array([], pa.int64()) for c in ("block", "left", "right", "n")})
-        # Words and phrases are numbered within the block in the order of their ids, which is by frequency.  ``at`` has
-        # the number of the one that starts at each place, or -1.
+        # Words and phrases are numbered within the block by frequency.  ``at`` has the number of the one that starts at
+        # each place, or -1.
         words = levels[1]
-        at = np.frombuffer(block["codes"][0].as_py(), np.int32)
-        number_of = np.full(at.max() + 2, -1)  # the last one is for the end of a piece, which is -1
+        at = unpack(block["codes"][0].as_py())
+        number_of = np.full(at.max() + 1, -1)
         number_of[words["left"]] = np.arange(len(words))
-        at, ids = number_of[at], words["id"].to_numpy()
+        at, ids = number_of[at], pd.Index(words["id"])
         for phrases in (levels[s] for s in range(2, size)):
-            pairs = np.searchsorted(ids, phrases["left"]) * len(ids) + np.searchsorted(ids, phrases["right"])
+            pairs = ids.get_indexer(phrases["left"]) * len(ids) + ids.get_indexer(phrases["right"])
             order = np.argsort(pairs)
             here = np.where((at[:-1] >= 0) & (at[1:] >= 0), at[:-1] * len(ids) + at[1:], -1)
             place = order[np.searchsorted(pairs, here, sorter=order).clip(max=len(pairs) - 1)]
-            at, ids = np.where(pairs[place] == here, place, -1), phrases["id"].to_numpy()
+            at, ids = np.where(pairs[place] == here, place, -1), pd.Index(phrases["id"])
         both = (at[:-1] >= 0) & (at[1:] >= 0)
         left, right, times = count_pairs(at[:-1][both], at[1:][both])
-        return pa.table({"block": np.full(len(left), block["block"][0].as_py()), "left": ids[left], "right": ids[right],
-                         "n": times})
+        return pa.table({"block": np.full(len(left), block["block"][0].as_py()), "left": ids.to_numpy()[left],
+                         "right": ids.to_numpy()[right], "n": times})
     return count_longer
