@@ -26,22 +26,24 @@ from cadastra.llm.tokens import BYTE_CHARS, WORD_GAP, load_tokenizer, read_defin
 
 # Characters of an unsplit stretch that one task encodes.
 LEAF_CHARS = 16_384
+ENCODED = "ids array<int>, decoded string"
 LINE_GAP = re.compile(r"\n(?=\S)(?<=\S\n)")
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
-    """``docs`` with the token ids of column ``text`` in column ``ids``.
+    """``docs`` with the token ids of column ``text`` in column ``ids``, and the
+    text that they decode to in ``decoded``, made in the same pass.
 
     A null text has no ids, as an empty one.  Repeated rows stay repeated;
-    other columns pass through, but for ``ids``, which is replaced.  Strings
+    other columns pass through, but for these two, which are replaced.  Strings
     of special tokens within a text become their ids, as the tokenizers
     library does by default."""
     definition = read_definition(tokenizer_file)
-    docs = docs.drop("ids")
-    encode = F.arrow_udf(_encoder(definition), "array<int>").asNondeterministic()
+    docs = docs.drop("ids", "decoded")
+    encode = F.arrow_udf(_encoder(definition), f"struct<{ENCODED}>").asNondeterministic()
     unsplit = F.coalesce((F.length("text") > leaf_chars) & F.exists(
         F.split("text", " "), lambda run: F.length(run) > leaf_chars), F.lit(False))
-    plain = docs.filter(~unsplit).withColumn("ids", encode("text"))
+    plain = docs.filter(~unsplit).withColumn("__encoded", encode("text")).select(*docs.columns, "__encoded.*")
 
     key = F.sha2(F.col("text"), 256)
     long = docs.filter(unsplit).withColumn("__text_key", key)
@@ -49,9 +51,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LEA
     leaves = (texts.mapInPandas(_cutter(definition, leaf_chars),
                                 "__text_key string, seq int, run int, text string")
               .repartition("__text_key", "seq")
-              .withColumn("ids", encode("text")))
+              .withColumn("ids", encode("text")["ids"]))
     whole = (leaves.select("__text_key", "seq", "run", "ids").groupBy("__text_key")
-             .applyInPandas(_joiner(definition), "__text_key string, ids array<int>"))
+             .applyInPandas(_joiner(definition), f"__text_key string, {ENCODED}"))
     return plain.unionByName(long.join(whole, "__text_key").drop("__text_key"))
 
 
@@ -74,8 +76,10 @@ def _encoder(definition: str):
     def encode(texts: pa.Array) -> pa.Array:
         packed = [encode_text(definition, t) if t else b"" for t in texts.to_pylist()]
         offsets = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                        pa.array(np.frombuffer(b"".join(packed), "<i4")))
+        ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+        return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+    decode = _decoder(definition)
     return encode
 
 
@@ -167,5 +171,6 @@ def _joiner(definition: str):
                 parts = [concatenate(definition, *parts[i:i + 2]) if i + 1 < len(parts) else parts[i]
                          for i in range(0, len(parts), 2)]
             out += parts[0]
-        return pd.DataFrame({"__text_key": [key[0]], "ids": [out]})
+        return pd.DataFrame({"__text_key": [key[0]], "ids": [out],
+                             "decoded": _decoder(definition)(pa.array([out], pa.list_(pa.int32()))).to_pylist()})
     return join

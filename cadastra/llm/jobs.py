@@ -47,11 +47,11 @@ def pack_sequences(spark: SparkSession, base: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, base: str) -> DataFrame:
     """Per document: number and digest of its token ids, and digest of the text decoded from them."""
-    file = tokenizer_path("byte_bpe_50k.json")
-    encoded = bpe.encode_documents(read_table(spark, base, "documents").select("doc_id", "text"), file)
+    encoded = bpe.encode_documents(read_table(spark, base, "documents").select("doc_id", "text"),
+                                   tokenizer_path("byte_bpe_50k.json"))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           digest(F.concat_ws(",", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
-                          digest(bpe.decode_ids(F.col("ids"), file)).alias("decoded_sha256"))
+                          digest(F.col("decoded")).alias("decoded_sha256"))
 
 
 def find_secrets(spark: SparkSession, base: str, ledger: str | None = None) -> DataFrame:

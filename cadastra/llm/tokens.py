@@ -12,9 +12,11 @@ import re
 
 import numpy as np
 
-# Words kept per Python worker, and the longest word kept: about 100 MB at most.
-KEPT_WORDS = 500_000
+# Memory for the words kept per Python worker, and the longest word kept.
+KEPT_BYTES = 128_000_000
 KEPT_LENGTH = 48
+# What a kept word takes besides its characters and ids: the heads of two objects and its place in the dictionary.
+ENTRY_BYTES = 200
 
 # A single blank between two characters that no tokenizer takes for white space.
 WORD_GAP = re.compile(r" (?=\S)(?<=\S )")
@@ -49,12 +51,17 @@ BYTE_CHARS = {b: b for b in SHOWN} | {b: 0x100 + i for i, b in enumerate(sorted(
 
 
 class WordIds(dict):
-    """Word to the little-endian 32-bit ids of ``prefix + word``."""
+    """Word to the little-endian 32-bit ids of ``prefix + word``.  All of a
+    worker's dictionaries share its memory and are emptied together."""
+
+    every: list[WordIds] = []
+    kept_bytes = 0
 
     def __init__(self, tokenizer, prefix: str):
         super().__init__()
         self.tokenizer = tokenizer
         self.prefix = prefix
+        self.every.append(self)
         self.folds_case = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
 
     def __missing__(self, word: str) -> bytes:
@@ -68,8 +75,11 @@ class WordIds(dict):
             found = self.tokenizer.encode(self.prefix + word, add_special_tokens=False).ids
         ids = np.array(found, "<u4").tobytes()
         if len(word) <= KEPT_LENGTH:
-            if len(self) >= KEPT_WORDS:
-                self.clear()
+            WordIds.kept_bytes += ENTRY_BYTES + len(word) + len(ids)
+            if WordIds.kept_bytes > KEPT_BYTES:
+                for kept in self.every:
+                    kept.clear()
+                WordIds.kept_bytes = 0
             self[word] = ids
         return ids
 

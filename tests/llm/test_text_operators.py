@@ -152,11 +152,11 @@ def test_encoding_equals_the_library(spark, docs, tokenizers):
             (12, "x" * 800 + "<|endoftext|>" + "y" * 800 + " end", 0, ""), (13, "語" * 900 + "\n\n" + " " * 700 + "z", 0, "")]
     every = docs.unionByName(spark.createDataFrame(long + long[:1], DOCS))
     rows = bpe.encode_documents(every, file, leaf_chars=256).withColumn(
-        "decoded", bpe.decode_ids(F.col("ids"), file)).collect()
+        "again", bpe.decode_ids(F.col("ids"), file)).collect()
     assert len(rows) == every.count()
     for row in rows:
         assert row["ids"] == tokenizer.encode(row["text"] or "", add_special_tokens=False).ids
-        assert row["decoded"] == (row["text"] or "")
+        assert row["decoded"] == row["again"] == (row["text"] or "")
 
 
 def test_archive_rejects_records_within_payloads(spark):
