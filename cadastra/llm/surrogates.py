@@ -5,7 +5,8 @@ letters for letters, and for names others of the same gender and script.  An
 entity has one surrogate throughout the corpus, however it is written, and two
 entities never share one: surrogates are drawn for all distinct entities
 together, and whoever collides with another, or with an entity that exists,
-draws again.  A name is known by a title before it, and is then replaced in the
+draws again.  A name is known by a title or an introduction ("my name is")
+before it, and is then replaced in the
 same text wherever it stands as a capitalised word, so a word that is both a
 name and something else may be replaced too.
 """
@@ -25,6 +26,9 @@ from pyspark.sql import functions as F
 TITLES = {"Mr": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Dr": "u", "Prof": "u", "Herr": "m", "Frau": "f",
           "Monsieur": "m", "Madame": "f", "Mme": "f", "Señor": "m", "Señora": "f", "Sr": "m", "Sra": "f",
           "господин": "m", "госпожа": "f"}
+# What introduces a name without a title.
+INTRODUCTIONS = ["[Mm]y name is", "[Mm]ein Name ist", "[Ii]ch heiße", "[Jj]e m['’]appelle", "[Mm]i nombre es", "[Mm]e llamo",
+                 "[Мм]еня зовут"]
 # Given names by script and gender.
 GIVEN = {
     "latin": {"f": ["Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Maria", "Nora", "Paula", "Sofia"],
@@ -55,28 +59,29 @@ LETTER = r"[\w\u0300-\u036f]"
 # A title, or an abbreviation between titles such as "med."
 TITLE = rf"(?:{'|'.join(TITLES)})(?!\w)\.?"
 TITLES_BEFORE = rf"{TITLE}(?:{GAP}(?:{TITLE}|(?:[a-z]{{1,6}}\. ?)+(?<! )))*"
+INTRODUCTION = rf"(?:{'|'.join(INTRODUCTIONS)})"
 PARTICLE = rf"(?:(?:{'|'.join(PARTICLES)})(?:{GAP}|-)|[dl]['’])"
 INITIAL = rf"{CAPITAL}(?=\.)"
 NAME = rf"{CAPITAL}{LETTER}*(?:['’](?!s(?!\w)){LETTER}+)*"
 # One name word with the particles before it, which isn't the title of the next person.
 NAME_PART = rf"{PARTICLE}*(?!{TITLE}{GAP}{PARTICLE}*{CAPITAL})(?:{INITIAL}\.|{NAME})"
-PERSON = rf"(?P<titles>{TITLES_BEFORE}{GAP}){NAME_PART}(?:(?:{GAP}|-|(?<=\.)){NAME_PART})*"
+PERSON = rf"(?P<titles>(?:{INTRODUCTION}{GAP}(?:{TITLES_BEFORE}{GAP})?|{TITLES_BEFORE}{GAP})){NAME_PART}(?:(?:{GAP}|-|(?<=\.)){NAME_PART})*"
 MENTION = re.compile(rf"(?<!\w){NAME}")
 WORDS = re.compile(rf"(?P<initial>{INITIAL})|(?P<name>{NAME})|(?P<particle>(?:{'|'.join(PARTICLES)})(?!\w))")
 ENTITIES = re.compile(
-    r"(?P<email>[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
+    r"(?P<email>(?<![\w.%+-])[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d))"
     r"|(?P<phone>(?<!\w)(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)"
     r"|(?<!\w)\+\d{1,3}[ .-]?\(\d{1,4}\)(?:[ .-]?\d){6,12}(?!\w)"
     r"|(?<!\w)\+\d(?:[ .-]?\d){6,14}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)"
-    r"|(?<![\w-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-]))"
+    r"|(?<![\w-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])|(?<![\w.-])0\d{1,4}[ /-]\d{3,4}[ -]?\d{3,5}(?![\w-]))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
     r"|(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))"
     rf"|(?P<person>(?<!\w){PERSON})")
 # Every text with an entity matches this, which Spark tests without Python: all numbers have three digits with at most
 # one separator between neighbours, but for account numbers that are mostly letters.
-MAY_HOLD = r"@|\p{Nd}[ .-]?\p{Nd}[ .-]?\p{Nd}|[A-Z]{2}\p{Nd}{2}|(?:" + "|".join(TITLES) + r")\.?[ \xa0]"
+MAY_HOLD = r"@|\p{Nd}[ .-]?\p{Nd}[ .-]?\p{Nd}|[A-Z]{2}\p{Nd}{2}|(?:" + "|".join([*TITLES, *INTRODUCTIONS]) + r")\.?[ \xa0]"
 
 
 def script_of(word: str) -> str:

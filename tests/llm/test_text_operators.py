@@ -9,6 +9,7 @@ import base64
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -320,7 +321,8 @@ def test_every_form_of_entity_is_replaced_when_alone(spark):
     # made-up people and numbers
     forms = ["a@b.example", "1.2.3.4", "(743) 555-3824", "+1 (743) 555-3824", "+45 12 34 56 78", "+33 6 12 34 56 78",
              "+44 (0)20 7946 0000", "+4 5 1 2 3 4 5 6", "743-555-3824", "123-45-6789", "GB12 ABCD EFGH IJKL",
-             "4111 1111 1111 1111", "41 11-11 11-11 11-11 11", "+٤٥ ١٢ ٣٤ ٥٦ ٧٨", *(f"{t} Kovacs" for t in surrogates.TITLES)]
+             "4111 1111 1111 1111", "41 11-11 11-11 11-11 11", "+٤٥ ١٢ ٣٤ ٥٦ ٧٨", "020 7946 0000", "0171/555 1234", "555 123 4567", "My name is Jon Kovacs", "je m'appelle Kovacs", "меня зовут Иван",
+             *(f"{t} Kovacs" for t in surrogates.TITLES)]
     docs = spark.createDataFrame([(i, f"so {form} it is", 0, "") for i, form in enumerate(forms)], DOCS)
     out = {r["doc_id"]: r for r in surrogates.replace_personal_data(docs, "key").collect()}
     for i, form in enumerate(forms):
@@ -339,6 +341,14 @@ def test_whole_names_are_found(text, names):
     assert [text[start:end] for start, end, *_ in surrogates.entities_of(text)] == names.split()
 
 
+@pytest.mark.parametrize("unit", ["iVBORw0KGgo", "a.b-", "7", "A1", "é"])
+def test_long_unbroken_text_takes_no_time(unit):
+    text = unit * (1_000_000 // len(unit))
+    start = time.process_time()
+    assert list(surrogates.entities_of(text)) == []
+    assert time.process_time() - start < 1
+
+
 def test_a_name_has_one_surrogate_under_every_title(spark):
     # made-up people
     rows = [(1, "Dr Anna Weber met Mrs Anna Weber. Weber said: Anna, WEBER's and Webers, no weber.", 0, ""),
