@@ -7,10 +7,11 @@ micro-batch is merged into the live table in ``foreachBatch``:
 * per service id the row with the highest ``rowversion`` wins, so late,
   repeated and replayed rows change nothing and the result does not depend
   on arrival order;
-* the images a batch replaces are appended to a history table;
-* each batch writes its output under its own batch id and the stream keeps
-  a checkpoint, so a batch replayed after a failure overwrites its own
-  output and a restart resumes where the last committed batch ended.
+* the live table lies in buckets by id, and a batch rewrites only those that it
+  changes; replaced images are added to a history log at the same moment;
+* a batch is committed under its own id and the stream keeps a checkpoint, so a
+  batch that is replayed after a failure changes nothing twice, and a restart
+  resumes where the last committed batch ended.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadastra.operators.live_tables import LiveTables, path_exists
 from cadastra.session import scratch_dir
 from cadastra.sources import schemas
 from cadastra.sources.registry import open_registry
@@ -25,55 +27,33 @@ from cadastra.sources.registry import open_registry
 LIVE_COLUMNS = ("id", "application_id", "request_type_code", "status_code", "rowversion", "change_time")
 
 
-def _jvm_fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
-def committed_batches(spark: SparkSession, live_dir: str) -> list[int]:
-    """Batch ids whose live snapshot was written completely."""
-    fs, root = _jvm_fs(spark, live_dir)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def latest_live(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame | None:
-    done = [b for b in committed_batches(spark, f"{state_dir}/live") if before is None or b < before]
-    if not done:
-        return None
-    return spark.read.parquet(f"{state_dir}/live/batch={done[-1]}")
+def live_tables(spark: SparkSession, state_dir: str) -> LiveTables:
+    """Table ``services`` (the newest version of each) and log ``replaced``."""
+    return LiveTables(spark, f"{state_dir}/tables")
 
 
 def merge_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: int) -> None:
     """Merges one micro-batch of change rows into the live table."""
-    newest = (batch.dropDuplicates(["id", "rowversion"])
-              .groupBy("id").agg(F.max_by(F.struct(*batch.columns), "rowversion").alias("r")).select("r.*"))
-    prev = latest_live(spark, state_dir, before=batch_id)
-    if prev is None:
-        merged = newest
-        replaced = batch.dropDuplicates(["id", "rowversion"]).join(
-            newest.select("id", "rowversion"), ["id", "rowversion"], "left_anti")
+    tables, version = live_tables(spark, state_dir), ["id", "rowversion"]
+    batch = batch.dropDuplicates(version)
+    newest = batch.groupBy("id").agg(F.max_by(F.struct(*batch.columns), "rowversion").alias("r")).select("r.*")
+    stored = tables.read("services", tables.touched(batch))
+    if stored is None:
+        changed, seen = newest, batch
     else:
-        both = prev.unionByName(newest)
-        merged = both.groupBy("id").agg(F.max_by(F.struct(*prev.columns), "rowversion").alias("r")).select("r.*")
-        replaced = (both.unionByName(batch.dropDuplicates(["id", "rowversion"]))
-                    .dropDuplicates(["id", "rowversion"])
-                    .join(merged.select("id", "rowversion"), ["id", "rowversion"], "left_anti"))
-    replaced.write.mode("overwrite").parquet(f"{state_dir}/history/batch={batch_id}")
-    merged.write.mode("overwrite").parquet(f"{state_dir}/live/batch={batch_id}")
+        before = stored.select("id", F.col("rowversion").alias("stored"))
+        changed = (newest.join(before, "id", "left").filter("stored is null or rowversion > stored").drop("stored"))
+        seen = (stored.join(changed.select("id"), "id", "left_semi").unionByName(batch.join(
+            before.withColumnRenamed("stored", "rowversion"), version, "left_anti")))
+    changed.write.mode("overwrite").parquet(f"{state_dir}/changed/batch={batch_id}")
+    changed = spark.read.schema(changed.schema).parquet(f"{state_dir}/changed/batch={batch_id}")
+    replaced = seen.join(changed.select(version), version, "left_anti")
+    tables.commit({"services": changed}, {"replaced": replaced}, version=batch_id)
 
 
 def replaced_services(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every version that a newer one replaced; one delivered again later counts once."""
-    batches = committed_batches(spark, f"{state_dir}/history")
-    paths = [f"{state_dir}/history/batch={b}" for b in batches]
-    return spark.read.schema(schemas.DDL["service_log"]).parquet(*paths).dropDuplicates(["id", "rowversion"])
+    return live_tables(spark, state_dir).read_log("replaced").dropDuplicates(["id", "rowversion"])
 
 
 def stage_arrivals(log: DataFrame, landing_dir: str, slices: int = 8) -> None:
@@ -98,7 +78,7 @@ def run_service_stream(spark: SparkSession, landing_dir: str, state_dir: str,
 
 def live_services(spark: SparkSession, state_dir: str) -> DataFrame:
     """The live table: services whose newest row has no end of validity."""
-    live = latest_live(spark, state_dir)
+    live = live_tables(spark, state_dir).read("services")
     if live is None:
         return spark.createDataFrame([], "id string, application_id string, request_type_code string, "
                                          "status_code string, rowversion int, change_time timestamp_ntz")
@@ -112,8 +92,7 @@ def stream_service_changes(spark: SparkSession, base, state_dir: str | None = No
     reg = open_registry(spark, base)
     state_dir = state_dir or scratch_dir(spark, "service-stream")
     landing = f"{state_dir}/landing"
-    fs, p = _jvm_fs(spark, landing)
-    if not fs.exists(p):
+    if not path_exists(spark, landing):
         stage_arrivals(spark.read.schema(schemas.DDL["service_log"]).parquet(f"{reg.base}/service_log.parquet"),
                        landing, slices)
     run_service_stream(spark, landing, state_dir)

@@ -114,13 +114,30 @@ def test_stream_keeps_every_version(spark, small_dir):
     state = _fresh("stream-history")
     service_changes.stream_service_changes(spark, small_dir, state_dir=state)
     key = ["id", "rowversion"]
-    kept = (service_changes.latest_live(spark, state).select(key)
+    kept = (service_changes.live_tables(spark, state).read("services").select(key)
             .union(service_changes.replaced_services(spark, state).select(key)))
     log = spark.read.parquet(f"{small_dir}/service_log.parquet").select(key).distinct()
     assert kept.count() == log.count()
     assert log.exceptAll(kept).isEmpty()
 
 
+def test_stream_batch_rewrites_only_its_buckets(spark, small_dir):
+    state = _fresh("stream-buckets")
+    log = spark.read.parquet(f"{small_dir}/service_log.parquet")
+    service_changes.merge_batch(spark, state, log, 0)
+    tables = service_changes.live_tables(spark, state)
+    before = tables.paths("services")
+    live = tables.read("services")
+    one = live.limit(1).withColumn("rowversion", F.col("rowversion") + 1).withColumn("status_code", F.lit("changed")).checkpoint()
+    for _ in range(2):  # the second time the batch is replayed
+        service_changes.merge_batch(spark, state, one, 1)
+        tables = service_changes.live_tables(spark, state)
+        after = tables.paths("services")
+        assert {b for b in after if after[b] != before.get(b)} == tables.touched(one) and len(before) > 10
+        assert tables.read("services").filter("status_code = 'changed'").count() == 1
+        assert tables.read("services").count() == live.count()
+
+
 def test_history_rerun_adds_nothing(spark, small_dir):
     out = _fresh("history")
     first = history.split_application_history(spark, small_dir, out).count()
