@@ -11,15 +11,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.functions.spatial import shape_info, shape_problems, shape_vertices
-from cadastra.operators.versioning import apply_changes, rank_within
+from cadastra.operators.live_tables import LiveTables
+from cadastra.operators.versioning import apply_changes, next_version, rank_within
 from cadastra.session import scratch_dir
 from cadastra.sources import schemas
 from cadastra.sources.registry import open_registry
 
+# The registry's own map grid.
+GRID_SRID = 2193
+
 # ---------------------------------------------------------------------------
 # ingest
 
@@ -206,67 +210,118 @@ def bulk_survey_points(spark: SparkSession, base) -> DataFrame:
                     "x", "y"))
 
 
-def bulk_load_parcels(spark: SparkSession, base, overlap_tol: float = 0.01) -> DataFrame:
+def _name_steps(name: Column) -> Column:
+    """A name and what precedes each `` / `` in it: ``7 / 2`` counts as a ``7`` too."""
+    parts = F.split(name, " / ")
+    return F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), " / "))
+
+
+def name_staged(staged: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Adds ``new_first`` and ``clash`` to staged rows, in staging id order.
+
+    Where the transaction numbers its lots, a row gets the next number after the
+    highest in its block.  Otherwise it keeps its name; if that is taken by n
+    parcels, registered ones or rows before it, `` / n+1`` is added."""
+    parcels = parcels.select(F.trim("name_lastpart").alias("block"), "name_firstpart")
+    lot = F.regexp_extract("name_firstpart", r"^(Lot )?([0-9]+)$", 2)
+    top = parcels.filter(lot != "").groupBy("block").agg(F.max(lot.cast("long")).alias("top"))
+    numbered = (rank_within(staged.filter("generate"), ["block"], [F.col("staging_id")], "k").join(top, "block", "left")
+                .withColumn("wanted", (F.coalesce("top", F.lit(0)) + F.col("k")).cast("string")).drop("top", "k"))
+    every = numbered.unionByName(staged.filter("not generate").withColumn("wanted", F.col("name_firstpart")))
+
+    taken = (parcels.select("block", F.explode(_name_steps(F.col("name_firstpart"))).alias("wanted"))
+             .groupBy("block", "wanted").agg(F.count("*").alias("registered")))
+    steps = every.select("block", "staging_id", "wanted", F.explode(_name_steps(F.col("wanted"))).alias("step"))
+    before = (rank_within(steps, ["block", "step"], [F.col("staging_id")], "earlier", base=0).filter("wanted = step")
+              .select("staging_id", "earlier"))
+    n = F.coalesce("registered", F.lit(0)) + F.coalesce("earlier", F.lit(0))
+    named = (every.join(taken, ["block", "wanted"], "left").join(before, "staging_id", "left")
+             .withColumn("clash", ~F.col("generate") & (n > 0))
+             .withColumn("new_first", F.when(F.col("clash"), F.concat("wanted", F.lit(" / "), (n + 1).cast("string")))
+                         .otherwise(F.col("wanted"))).drop("wanted", "registered", "earlier").checkpoint())
+
+    # A name made here may be one that another row brought with it, so those with `` / `` are compared once more.
+    plain = named.filter(~F.coalesce(F.contains("new_first", F.lit(" / ")), F.lit(False)))
+    made = named.filter(F.contains("new_first", F.lit(" / ")))
+    others = parcels.filter(F.contains("name_firstpart", F.lit(" / "))).select(
+        "block", F.col("name_firstpart").alias("new_first"), F.lit(-1).cast("long").alias("staging_id"))
+    while True:
+        made = rank_within(made.unionByName(others, allowMissingColumns=True), ["block", "new_first"], [F.col("staging_id")],
+                           "same", base=0).filter("staging_id >= 0")
+        again = F.col("same") > 0
+        if made.filter(again).isEmpty():
+            return plain.unionByName(made.drop("same")).checkpoint()
+        made = made.withColumn("clash", F.col("clash") | again).withColumn(
+            "new_first", F.when(again, F.concat("new_first", F.lit(" / "), (F.col("same") + 1).cast("string")))
+            .otherwise(F.col("new_first"))).drop("same")
+
+
+def bulk_load_parcels(spark: SparkSession, base, tables_dir: str | None = None, overlap_tol: float = 0.01) -> DataFrame:
     """Loads the staged cadastre objects of each bulk transaction as parcels.
 
-    Only valid polygons load.  Naming: a transaction that generates first
-    parts numbers its rows after the block's highest numeric lot, in staging
-    id order; otherwise the staged name is kept, with `` / n`` added when it
-    clashes with a registered name (n counts the clashes in staging order).
-    A row is pending when its name clashed or its shape overlaps a current
-    parcel, else current.  The official area defaults to the calculated one.
-    A transaction is approved when none of its rows is pending.  Output: one
-    row per loaded object with its names, status, areas and the
-    transaction's resulting status."""
+    Only valid polygons are loaded.  For names see ``name_staged``; a row
+    without a plan gets that of its transaction.  A parcel is pending when its
+    name clashes or is missing, or when its shape overlaps a registered parcel or
+    one staged before it, else current.  The official area defaults to the
+    calculated one.  A transaction is approved when all its rows are loaded as
+    current parcels.
+
+    The parcels and the approved transactions become valid together in
+    ``tables_dir`` (by default a fresh folder).  Rows loaded there before are left
+    out, and numbers go on where that load ended.  Output: one row per staged
+    object with ``loaded``, its names, status, areas and the transaction's status."""
     from cadastra.operators.spatial_join import grid_join
     from cadastra.plans.spatial import _areal_side, meets_shrunk
-    reg = open_registry(spark, base)
-    st = (reg.parcel_staging.filter(F.col("type_code") == "cadastre_object").dropDuplicates(["staging_id"])
-          .withColumn("__pr", shape_problems(F.col("geom_wkb")))
-          .withColumn("__info", shape_info(F.col("geom_wkb"))))
-    valid = st.filter((F.col("__info.kind") == "Polygon") & (F.size("__pr") == 0))
-    txn = reg.registry_txn.select(F.col("id").alias("transaction_id"),
-                                  F.coalesce("bulk_generate_first_part", F.lit(False)).alias("generate"))
-    valid = valid.join(txn, "transaction_id", "left").withColumn("block", F.trim("name_lastpart"))
-    # highest numeric lot per block among registered parcels
-    lot_nr = F.regexp_extract(F.col("name_firstpart"), r"^(Lot )?([0-9]+)$", 2)
-    top = (reg.parcel.select(F.trim("name_lastpart").alias("block"),
-                             F.when(lot_nr != "", lot_nr.cast("long")).alias("n"))
-           .groupBy("block").agg(F.max("n").alias("__top")))
-    gen = rank_within(valid.filter(F.coalesce("generate", F.lit(False))), ["block"],
-                      [F.col("staging_id")], "__k", base=1)
-    gen = gen.join(top, "block", "left").withColumn(
-        "new_first", (F.coalesce("__top", F.lit(0)) + F.col("__k")).cast("string")).withColumn("clash", F.lit(False))
-    given = valid.filter(~F.coalesce("generate", F.lit(False)))
-    names = reg.parcel.select("name_firstpart", "name_lastpart").distinct().withColumn("__dup", F.lit(True))
-    given = given.join(names, ["name_firstpart", "name_lastpart"], "left")
-    clashing = rank_within(given.filter(F.col("__dup").isNotNull()), ["name_firstpart", "name_lastpart"],
-                           [F.col("staging_id")], "__k", base=1)
-    given = (given.filter(F.col("__dup").isNull()).withColumn("new_first", F.col("name_firstpart"))
-             .withColumn("clash", F.lit(False))
-             .unionByName(clashing.withColumn("new_first", F.concat("name_firstpart", F.lit(" / "),
-                                                                    F.col("__k").cast("string")))
-                          .withColumn("clash", F.lit(True)).drop("__k"), allowMissingColumns=True))
-    loaded = gen.drop("__k", "__top").unionByName(given.drop("__dup"), allowMissingColumns=True)
-    # overlap with the current register (shared borders and slivers ignored)
-    a = _areal_side(loaded, "a_", ["staging_id"])
-    b = _areal_side(reg.parcel.filter(F.col("status_code") == "current"), "b_", ["id"])
-    over = (grid_join(a, b, ("a_xmin", "a_ymin", "a_xmax", "a_ymax"), ("b_xmin", "b_ymin", "b_xmax", "b_ymax"))
-            .filter(meets_shrunk(F.col("a_geom"), F.col("b_geom"), F.lit(overlap_tol)))
+    tables = LiveTables(spark, tables_dir or scratch_dir(spark, "register"), open_registry(spark, base))
+    reg = tables.registry()
+    txn = reg.registry_txn.select(F.col("id").alias("transaction_id"), "bulk_generate_first_part")
+    new_id = F.sha2(F.concat_ws(":", F.lit("parcel"), F.col("staging_id").cast("string")), 256).substr(1, 36)
+    staged = (reg.parcel_staging.filter(F.col("type_code") == "cadastre_object").dropDuplicates(["staging_id"])
+              .withColumn("id", new_id).join(reg.parcel.select("id"), "id", "left_anti").join(txn, "transaction_id", "left")
+              .withColumn("generate", F.coalesce("bulk_generate_first_part", F.lit(False)))
+              .withColumn("shape", shape_info(F.col("geom_wkb"))).withColumn("problems", shape_problems(F.col("geom_wkb"))))
+    plans = staged.groupBy("transaction_id").agg(
+        F.min_by(F.trim("name_lastpart"), F.when(F.col("name_lastpart").isNotNull(), F.col("staging_id"))).alias("plan"))
+    path = scratch_dir(spark, "staged")
+    (staged.join(plans, "transaction_id", "left").withColumn("block", F.coalesce(F.trim("name_lastpart"), "plan"))
+     .withColumn("loaded", F.coalesce((F.col("shape.kind") == "Polygon") & (F.size("problems") == 0), F.lit(False)))
+     .drop("plan", "problems", "bulk_generate_first_part").write.parquet(path))
+    staged = spark.read.parquet(path)
+
+    valid = name_staged(staged.filter("loaded"), reg.parcel)
+    old = _areal_side(reg.parcel.withColumn("place", F.lit(-1).cast("long")), "b_", ["place"])
+    new = _areal_side(valid.withColumn("place", F.col("staging_id")), "b_", ["place"])
+    pairs = grid_join(_areal_side(valid, "a_", ["staging_id"]), old.unionByName(new), ("a_xmin", "a_ymin", "a_xmax", "a_ymax"),
+                      ("b_xmin", "b_ymin", "b_xmax", "b_ymax"), extra=F.col("b_place") < F.col("a_staging_id"))
+    over = (pairs.filter(meets_shrunk(F.col("a_geom"), F.col("b_geom"), F.lit(overlap_tol)))
             .select(F.col("a_staging_id").alias("staging_id")).distinct().withColumn("overlaps", F.lit(True)))
-    out = loaded.join(over, "staging_id", "left").withColumn("overlaps", F.coalesce("overlaps", F.lit(False)))
-    status = F.when(F.col("clash") | F.col("overlaps"), F.lit("pending")).otherwise(F.lit("current"))
-    out = out.withColumn("status_code", status)
-    txn_state = out.groupBy("transaction_id").agg(
-        F.when(F.bool_or(F.col("status_code") == "pending"), F.lit("pending")).otherwise(F.lit("approved"))
-        .alias("transaction_status"))
-    calc = F.round(F.col("__info.area"), 2).cast("decimal(29,2)")
-    return out.join(txn_state, "transaction_id").select(
-        "transaction_id", "staging_id",
-        F.sha2(F.concat_ws(":", F.lit("parcel"), F.col("staging_id").cast("string")), 256).substr(1, 36).alias("id"),
-        F.col("new_first").alias("name_firstpart"), F.col("block").alias("name_lastpart"),
-        "status_code", F.coalesce(F.col("official_area"), calc).alias("official_area"),
-        calc.alias("calculated_area"), "clash", "overlaps", "transaction_status")
+    good = F.col("loaded") & ~F.col("clash") & ~F.col("overlaps") & F.col("name_firstpart").isNotNull() & F.col("block").isNotNull()
+    calculated = F.round(F.col("shape.area"), 2).cast("decimal(29,2)")
+    path = scratch_dir(spark, "loaded")
+    (valid.unionByName(staged.filter("not loaded"), allowMissingColumns=True).join(over, "staging_id", "left")
+     .withColumn("clash", F.coalesce("clash", F.lit(False))).withColumn("overlaps", F.coalesce("overlaps", F.lit(False)))
+     .withColumn("name_lastpart", F.col("block")).withColumn("name_firstpart", F.col("new_first"))
+     .withColumn("status_code", F.when(good, "current").otherwise("pending"))
+     .withColumn("calculated_area", calculated).withColumn("official_area", F.coalesce("official_area", calculated))
+     .write.parquet(path))
+    out = spark.read.parquet(path)
+
+    state = out.groupBy("transaction_id").agg(
+        F.when(F.bool_and(F.col("status_code") == "current"), "approved").otherwise("pending").alias("transaction_status"))
+    area = F.struct(F.lit("officialArea").alias("type_code"), F.col("official_area").alias("size"))
+    calculated_area = F.struct(F.lit("calculatedArea").alias("type_code"), F.col("calculated_area").alias("size"))
+    made = {"type_code": F.coalesce("cadastre_object_type_code", F.lit("parcel")), "areas": F.array(area, calculated_area),
+            "srid": F.lit(GRID_SRID), "rowversion": F.lit(1), "change_action": F.lit("i"), "change_user": F.lit("db:bulk-load")}
+    parcels = out.filter("loaded").withColumns(made)
+    parcels = parcels.select([F.col(c) if c in parcels.columns else F.lit(None).cast(reg.parcel.schema[c].dataType).alias(c)
+                              for c in reg.parcel.columns])
+    approved = (reg.registry_txn.join(state.filter("transaction_status = 'approved'").select(F.col("transaction_id").alias("id")),
+                                      "id", "left_semi").select(reg.registry_txn.columns)
+                .withColumn("status_code", F.lit("approved")).withColumn("rowversion", next_version(F.col("rowversion"))))
+    tables.commit({"parcel": parcels, "registry_txn": approved})
+    return out.join(state, "transaction_id").select(
+        "transaction_id", "staging_id", "id", "loaded", "name_firstpart", "name_lastpart", "status_code", "official_area",
+        "calculated_area", "clash", "overlaps", "transaction_status")
 
 
 # ---------------------------------------------------------------------------

@@ -584,10 +584,10 @@ def _staged_overlaps(reg, tol: float):
 
 def rule_staged_shapes_clear_of_register(spark: SparkSession, base, tol: float = 0.01) -> DataFrame:
     """Per bulk transaction: true when none of its staged parcel shapes overlaps
-    a current registered parcel beyond ``tol`` (shared borders are fine)."""
+    a registered parcel of any status beyond ``tol`` (shared borders are fine)."""
     reg = open_registry(spark, base)
     a, grid_join, meets_shrunk, _areal_side = _staged_overlaps(reg, tol)
-    b = _areal_side(reg.parcel.filter(F.col("status_code") == "current"), "b_", ["id"])
+    b = _areal_side(reg.parcel, "b_", ["id"])
     hit = (grid_join(a, b, ("a_xmin", "a_ymin", "a_xmax", "a_ymax"), ("b_xmin", "b_ymin", "b_xmax", "b_ymax"))
            .filter(meets_shrunk(F.col("a_geom"), F.col("b_geom"), F.lit(tol)))
            .select(F.col("a_target_id").alias("target_id")).distinct().withColumn("hit", F.lit(True)))
