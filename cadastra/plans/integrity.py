@@ -196,69 +196,6 @@ def prune_unused_levels(spark: SparkSession, base, rolled_back: DataFrame | None
     return out.withColumn("action", F.when(keep, F.lit("kept")).otherwise(F.lit("dropped")))
 
 
-# ---------------------------------------------------------------------------
-# cascading deletes
-
-# What happens to a child row when its parent is deleted: (child table, child
-# column, parent table, rule).  ``cascade`` deletes the child too; ``restrict``
-# blocks the parent's delete while the child exists.
-DELETE_RULES = (
-    ("parcel", "transaction_id", "registry_txn", "cascade"),
-    ("ba_unit", "transaction_id", "registry_txn", "cascade"),
-    ("rrr", "transaction_id", "registry_txn", "cascade"),
-    ("rrr", "ba_unit_id", "ba_unit", "cascade"),
-    ("source_doc", "transaction_id", "registry_txn", "cascade"),
-)
-
-
-def cascade_deletes(reg, roots: DataFrame, root_table: str = "registry_txn") -> DataFrame:
-    """Carries the delete of ``roots`` (column ``id``) through ``DELETE_RULES``.
-
-    A root with a restricting child is blocked, and so is everything below
-    it; the children that block it are reported.  Output: table_name,
-    row_id, action (deleted, blocked), via (the reference that reached the
-    row)."""
-    roots = roots.select("id").distinct()
-    blockers = []
-    for child, col, parent, rule in DELETE_RULES:
-        if parent != root_table or rule != "restrict":
-            continue
-        hits = (reg.table(child).select(F.col("id").alias("row_id"), F.col(col).alias("root_id"))
-                .join(roots.withColumnRenamed("id", "root_id"), "root_id"))
-        blockers.append(hits.select("root_id", F.lit(child).alias("table_name"), "row_id",
-                                    F.lit(f"{child}.{col}").alias("via")))
-    blocking = reduce(DataFrame.unionByName, blockers) if blockers else None
-    deletable = roots.join(blocking.select(F.col("root_id").alias("id")).distinct(), "id", "left_anti") \
-        if blocking is not None else roots
-    out = [deletable.select(F.lit(root_table).alias("table_name"), F.col("id").alias("row_id"),
-                            F.lit("deleted").alias("action"), F.lit(None).cast("string").alias("via"))]
-    if blocking is not None:
-        out.append(blocking.select("table_name", "row_id", F.lit("blocked").alias("action"), "via"))
-        out.append(blocking.select(F.lit(root_table).alias("table_name"), F.col("root_id").alias("row_id"),
-                                   F.lit("blocked").alias("action"), "via"))
-    frontier = {root_table: deletable}
-    # one pass per level of the dependency order: transactions, then their
-    # titles, parcels and rights, then rights of deleted titles
-    for child, col, parent, rule in DELETE_RULES:
-        if rule != "cascade" or parent not in frontier:
-            continue
-        gone = reg.table(child).join(frontier[parent].select(F.col("id").alias(col)), col, "left_semi") \
-            .select("id").distinct()
-        frontier[child] = gone if child not in frontier else frontier[child].unionByName(gone).distinct()
-        out.append(gone.select(F.lit(child).alias("table_name"), F.col("id").alias("row_id"),
-                               F.lit("deleted").alias("action"), F.lit(f"{child}.{col}").alias("via")))
-    return reduce(DataFrame.unionByName, out).dropDuplicates(["table_name", "row_id", "action"])
-
-
-def cascade_registry_deletes(spark: SparkSession, base, roots: DataFrame | None = None) -> DataFrame:
-    """Rolls back transactions (by default every cancelled one) and reports what
-    the delete removes and what blocks it."""
-    reg = open_registry(spark, base)
-    if roots is None:
-        roots = reg.registry_txn.filter(F.col("status_code") == "cancelled").select("id")
-    return cascade_deletes(reg, roots)
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the registry tables as views).
 

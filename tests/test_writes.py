@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cadastra.operators.versioning import apply_changes, rank_within
-from cadastra.plans import history, integrity, loads
+from cadastra.plans import history, loads
 from cadastra.streaming import service_changes
 from tests.compare import assert_same
 
@@ -142,13 +142,3 @@ def test_history_rerun_adds_nothing(spark, small_dir):
     out = _fresh("history")
     first = history.split_application_history(spark, small_dir, out).count()
     assert history.split_application_history(spark, small_dir, out).count() == first
-
-
-def test_cascade_deletes_documents_of_a_transaction(spark, small_dir):
-    docs = spark.read.parquet(f"{small_dir}/source_doc.parquet").filter("transaction_id is not null")
-    root = docs.select(F.col("transaction_id").alias("id")).limit(1).checkpoint()
-    out = integrity.cascade_registry_deletes(spark, small_dir, root).collect()
-    deleted = {r.row_id for r in out if r.table_name == "source_doc" and r.action == "deleted"}
-    assert deleted == {r.id for r in docs.join(root.withColumnRenamed("id", "transaction_id"), "transaction_id",
-                                               "left_semi").collect()}
-    assert root.first().id in {r.row_id for r in out if r.table_name == "registry_txn" and r.action == "deleted"}
