@@ -5,10 +5,10 @@ every character outside a-z and 0-9 and accepts a text when each token is a
 substring of the lower-cased text.  Evaluating that for every term against
 every text is a Cartesian product, so candidates are found with an
 equi-join on short substrings (grams) instead: a text can only hold a token
-if it holds the token's leading gram.  The gram of a term is taken from its
-longest token (up to ``GRAM`` characters); texts are indexed by all their
-substrings of length 1 to ``GRAM``.  The exact test then runs on the
-candidates only.
+if it holds each of the token's grams.  Texts are indexed by all their
+substrings of length 1 to ``GRAM``, and it is counted how many texts hold each.
+A term is then joined on the one of its grams that the fewest texts hold, and
+the exact test runs on these candidates only.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cadastra.functions.text import name_tokens, tokens_match
 
-GRAM = 3
+GRAM = 4
 
 
 def _text_grams(col):
@@ -32,6 +32,12 @@ def _text_grams(col):
     return F.array_distinct(F.filter(F.flatten(F.array(*grams)), lambda s: F.length(s) > 0))
 
 
+def _term_grams(tokens):
+    """All substrings of ``GRAM`` characters of the tokens; a shorter token is one itself."""
+    return F.array_distinct(F.flatten(F.transform(tokens, lambda t: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(t) - GRAM + 1, F.lit(1))), lambda i: F.substring(t, i, F.lit(GRAM))))))
+
+
 def token_match_join(terms: DataFrame, term_col: str, texts: DataFrame, text_col: str,
                      on: list[str] | None = None) -> DataFrame:
     """All (term row, text row) pairs where the term matches the text, and the
@@ -39,17 +45,15 @@ def token_match_join(terms: DataFrame, term_col: str, texts: DataFrame, text_col
 
     Terms with no token and null texts never match.  Output: every column of
     both inputs (names must not clash, but for ``on``)."""
-    t = (terms
-         .withColumn("__tokens", name_tokens(F.col(term_col)))
-         .filter(F.size("__tokens") > 0)
-         .withColumn("__longest", F.element_at(
-             F.array_sort(F.transform("__tokens", lambda s: F.struct((-F.length(s)).alias("l"), s.alias("s")))),
-             1)["s"])
-         .withColumn("__gram", F.substring("__longest", 1, GRAM))
-         .drop("__longest"))
+    t = terms.withColumn("__tokens", name_tokens(F.col(term_col))).filter(F.size("__tokens") > 0)
     x = (texts.filter(F.col(text_col).isNotNull())
          .withColumn("__gram", F.explode(_text_grams(F.col(text_col)))))
-    return (t.join(x, [*(on or []), "__gram"])
+    held = x.groupBy("__gram").agg(F.count("*").alias("__n"))
+    # a gram that no text holds is not in the index, and neither is a match for its term
+    rarest = (t.select("__tokens").distinct().select("__tokens", F.explode(_term_grams(F.col("__tokens"))).alias("__gram"))
+              .join(held, "__gram", "left").groupBy("__tokens")
+              .agg(F.min(F.struct(F.coalesce("__n", F.lit(0)), "__gram"))["__gram"].alias("__gram")))
+    return (t.join(rarest, "__tokens").join(x, [*(on or []), "__gram"])
             .filter(tokens_match(F.col("__tokens"), F.col(text_col)))
             .drop("__gram", "__tokens"))
 
