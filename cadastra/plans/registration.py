@@ -62,6 +62,26 @@ def chain(reg) -> DataFrame:
     return reg.view("registration:chain", build)
 
 
+def systematic_applications(reg) -> DataFrame:
+    """One row per application with a systematic registration: its status and
+    times, ``service_done`` (such a service is completed), and how many of the
+    titles made for it have a registered parcel (``titled``) or none (``bare``)."""
+    def build():
+        services = reg.services.filter(F.col("request_type_code") == "systematicRegn").select(
+            F.col("id").alias("service_id"), "application_id", (F.col("status_code") == "completed").alias("done"))
+        parcels = reg.title_parcels().join(reg.parcel.select(F.col("id").alias("parcel_id")), "parcel_id", "left_semi")
+        titles = (reg.registry_txn.select(F.col("id").alias("transaction_id"), F.col("from_service_id").alias("service_id"))
+                  .join(reg.ba_unit.select(F.col("id").alias("ba_unit_id"), "transaction_id"), "transaction_id")
+                  .join(parcels.select("ba_unit_id").distinct().withColumn("has_parcel", F.lit(True)), "ba_unit_id", "left")
+                  .groupBy("service_id").agg(F.count("has_parcel").alias("titled"), F.count_if(F.col("has_parcel").isNull()).alias("bare")))
+        made = services.join(titles, "service_id", "left").groupBy("application_id").agg(
+            F.bool_or("done").alias("service_done"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("titled", "bare")])
+        return reg.applications.select(F.col("id").alias("application_id"), F.col("status_code").alias("app_status"),
+                                       F.col("lodging_datetime").alias("app_lodged"), F.col("change_time").alias("app_changed")
+                                       ).join(made, "application_id")
+    return reg.view("registration:applications", build)
+
+
 def notices(reg) -> DataFrame:
     """Public notices per block: recorded and expiry dates."""
     return reg.source_doc.filter(F.col("type_code") == "publicNotification").select(
@@ -110,7 +130,8 @@ def registration_status(spark: SparkSession, base, frm: dt.date = PERIOD[0], to:
                         block: str | None = None, as_of: dt.date = AS_OF) -> DataFrame:
     """Twelve counts per block for applications active in the period.
 
-    ``block`` filters blocks by the registry's name matcher style substring
+    An application counts as one with parcels when every title made for it has
+    one, else as one without.  ``block`` filters blocks by the registry's name matcher style substring
     test (case-insensitive); when no block matches, one row named ``none``
     with zero counts is returned."""
     reg = open_registry(spark, base)
@@ -125,7 +146,9 @@ def registration_status(spark: SparkSession, base, frm: dt.date = PERIOD[0], to:
                                    & (F.col("expiration_date") < F.lit(as_of)))
                .select("block").distinct().withColumn("notice_expired", F.lit(True)))
     owners = _owner_kinds(reg)
-    facts = (c.join(docs, "application_id", "left").join(expired, "block", "left").join(owners, "ba_unit_id", "left"))
+    bare = systematic_applications(reg).select("application_id", "bare")
+    facts = (c.join(docs, "application_id", "left").join(expired, "block", "left").join(owners, "ba_unit_id", "left")
+             .join(bare, "application_id"))
     untitled = (reg.parcel.filter(F.col("status_code") == "current")
                 .join(reg.title_parcels().select(F.col("parcel_id").alias("id")), "id", "left_anti")
                 .groupBy(F.trim("name_lastpart").alias("block")).agg(F.count("*").alias("parcels_without_title")))
@@ -136,7 +159,8 @@ def registration_status(spark: SparkSession, base, frm: dt.date = PERIOD[0], to:
     app = F.col("application_id")
     per = facts.groupBy("block").agg(
         F.countDistinct(app).alias("applications"),
-        F.countDistinct(F.when(F.col("parcel_id").isNotNull(), app)).alias("applications_with_parcel"),
+        F.countDistinct(F.when(F.col("bare") == 0, app)).alias("applications_with_parcel"),
+        F.countDistinct(F.when(F.col("bare") > 0, app)).alias("applications_without_parcel"),
         F.countDistinct(F.when(F.coalesce("n_sys_docs", F.lit(0)) == 0, app)).alias("applications_without_documents"),
         F.countDistinct(F.when(F.col("notice_expired"), app)).alias("notice_expired"),
         F.countDistinct(F.when(F.col("notice_expired") & ~F.coalesce("has_title_doc", F.lit(False)), app))
@@ -145,8 +169,7 @@ def registration_status(spark: SparkSession, base, frm: dt.date = PERIOD[0], to:
         .alias("expired_with_title_document"),
         F.countDistinct(F.when(F.col("private"), F.col("parcel_id"))).alias("private_land"),
         F.countDistinct(F.when(F.col("state"), F.col("parcel_id"))).alias("state_land"))
-    out = (per.join(untitled, "block", "left").join(obj, "block", "left").join(in_block, "block", "left")
-           .withColumn("applications_without_parcel", F.lit(0).cast("bigint")))
+    out = per.join(untitled, "block", "left").join(obj, "block", "left").join(in_block, "block", "left")
     cols = ["applications", "applications_with_parcel", "parcels_without_title", "objections",
             "applications_without_documents", "notice_expired", "expired_without_title_document",
             "expired_with_title_document", "private_land", "state_land", "parcels", "applications_without_parcel"]
@@ -246,42 +269,38 @@ def registration_management(spark: SparkSession, base, frm: dt.date = PERIOD[0],
     (9); parcels in approved applications (10) and their area (11); count and
     area per land use (12-19); distinct private owners per gender (20).
     Counters 21-33 repeat 8-20 per block.  Output: counter, block (null for
-    overall counters), descr, value, area."""
+    overall counters), descr, value (a number, or an area where descr says so)."""
     reg = open_registry(spark, base)
     start, end = _bounds(frm, to)
     c = chain(reg).filter(_within("app_lodged", start, end) | _within("app_changed", start, end))
-    app = F.col("application_id")
-    overall_apps = c.agg(
-        F.countDistinct(app).alias("c1"),
-        F.countDistinct(F.when(F.col("parcel_id").isNotNull(), app)).alias("c2"),
-        F.countDistinct(F.when(F.col("service_status") == "completed", app)).alias("c3"),
-        F.countDistinct(F.when(F.col("app_status") == "approved", app)).alias("c4"),
-        F.countDistinct(F.when(F.col("app_status") == "completed", app)).alias("c5"))
+    apps = systematic_applications(reg).filter(_within("app_lodged", start, end) | _within("app_changed", start, end))
+    overall_apps = apps.agg(
+        F.count("*").alias("c1"), F.count_if(F.col("titled") > 0).alias("c2"), F.count_if("service_done").alias("c3"),
+        F.count_if(F.col("app_status") == "approved").alias("c4"), F.count_if(F.col("app_status") == "completed").alias("c5"))
     obj = objections(reg).filter(_within("objection_lodged", start, end) | _within("objection_changed", start, end))
     overall_obj = obj.agg(
         F.countDistinct("objection_id").alias("c6"),
         F.countDistinct(F.when(F.col("objection_status") == "completed", F.col("objection_id"))).alias("c7"))
     # per-parcel facts for counters 8-20, computed once, grouped overall and per block
     nt = (notices(reg).groupBy("block").agg(F.max("expiration_date").alias("notice_until")))
-    parcels = (c.select("parcel_id", "block", "land_use", "official_area", "app_status", "ba_unit_id").distinct()
-               .join(nt, "block", "left"))
+    parcels = (c.groupBy("parcel_id", "block", "land_use", "official_area")
+               .agg(F.bool_or(F.col("app_status").isin("approved", "completed")).alias("approved")).join(nt, "block", "left"))
     owners = (reg.rrr_holders().filter(F.col("type_code").isin(*PRIVATE_OWNERSHIP))
               .join(reg.party.select(F.col("id").alias("party_id"), "gender_code"), "party_id")
               .select("ba_unit_id", "party_id", "gender_code"))
-    owned = parcels.select("ba_unit_id", "block").distinct().join(owners, "ba_unit_id")
+    owned = c.select("ba_unit_id", "block").distinct().join(owners, "ba_unit_id")
 
     def parcel_counters(df, offset):
         """Counters 8-19 overall and per block in one pass (rollup over block)."""
-        approved = F.col("app_status").isin("approved", "completed")
-        pid = F.col("parcel_id")
+        approved, pid = F.col("approved"), F.col("parcel_id")
         aggs = [F.countDistinct(F.when(F.col("notice_until") >= F.lit(as_of), pid)).alias(f"c{offset}"),
                 F.countDistinct(F.when(F.col("notice_until") < F.lit(as_of), pid)).alias(f"c{offset + 1}"),
                 F.countDistinct(F.when(approved, pid)).alias(f"c{offset + 2}"),
-                F.sum(F.when(approved, F.col("official_area"))).alias(f"a{offset + 3}")]
+                F.sum(F.when(approved, F.col("official_area"))).alias(f"c{offset + 3}")]
         for i, lu in enumerate(LAND_USES):
             aggs.append(F.countDistinct(F.when(F.col("land_use") == lu, pid)).alias(f"c{offset + 4 + 2 * i}"))
-            aggs.append(F.sum(F.when(F.col("land_use") == lu, F.col("official_area"))).alias(f"a{offset + 5 + 2 * i}"))
-        return df.dropDuplicates(["parcel_id", "block"]).rollup("block").agg(
+            aggs.append(F.sum(F.when(F.col("land_use") == lu, F.col("official_area"))).alias(f"c{offset + 5 + 2 * i}"))
+        return df.rollup("block").agg(
             *aggs, F.grouping("block").alias("__overall"))
 
     descr = {1: "applications", 2: "applications with a parcel", 3: "applications with the service completed",
@@ -294,27 +313,24 @@ def registration_management(spark: SparkSession, base, frm: dt.date = PERIOD[0],
     descr[20] = "private owners by gender"
 
     def long_rows(df, spec, blk, shift=F.lit(0)):
-        """Unpivots one aggregate row per key into (counter, block, descr, value, area) rows."""
+        """Unpivots one aggregate row per key into (counter, block, descr, value) rows."""
         items = F.array(*[F.struct(F.lit(k).alias("counter"), F.lit(descr[k]).alias("descr"),
-                                   F.col(v).cast("decimal(29,2)").alias("value"),
-                                   (F.col(a) if a else F.lit(None)).cast("decimal(38,2)").alias("area"))
-                          for k, v, a in spec])
+                                   F.coalesce(F.col(f"c{k}"), F.lit(0)).cast("decimal(29,2)").alias("value")) for k in spec])
         return df.select(blk.alias("block"), shift.alias("__shift"), F.explode(items).alias("r")).select(
-            (F.col("r.counter") + F.col("__shift")).alias("counter"), "block", "r.descr", "r.value", "r.area")
+            (F.col("r.counter") + F.col("__shift")).alias("counter"), "block", "r.descr", "r.value")
 
     # counters 21-33 repeat 8-20 per block: the per-block rows of the rollups
     per_block = F.col("__overall") == 0
     blk = F.when(per_block, F.col("block"))
     shift = F.when(per_block, F.lit(13)).otherwise(F.lit(0))
     head = _combine_rows(overall_apps, overall_obj)
-    out = long_rows(head, [(k, f"c{k}", None) for k in range(1, 8)], F.lit(None).cast("string"))
-    spec = [(k, f"c{k}", f"a{k + 1}" if k >= 10 else None) for k in range(8, 20) if k not in (11, 13, 15, 17, 19)]
-    out = out.unionByName(long_rows(parcel_counters(parcels, 8), spec, blk, shift))
+    out = long_rows(head, range(1, 8), F.lit(None).cast("string"))
+    out = out.unionByName(long_rows(parcel_counters(parcels, 8), range(8, 20), blk, shift))
     g = (owned.cube("block", "gender_code").agg(F.countDistinct("party_id").alias("n"),
                                                  F.grouping("block").alias("__overall"),
                                                  F.grouping("gender_code").alias("__g"))
          .filter((F.col("__g") == 0) & F.col("gender_code").isNotNull()))
     genders = g.select((F.lit(20) + shift).alias("counter"), blk.alias("block"),
                        F.concat(F.lit(descr[20] + ": "), F.col("gender_code")).alias("descr"),
-                       F.col("n").cast("decimal(29,2)").alias("value"), F.lit(None).cast("decimal(38,2)").alias("area"))
+                       F.col("n").cast("decimal(29,2)").alias("value"))
     return out.unionByName(genders)
