@@ -81,7 +81,9 @@ ENTITIES = re.compile(
     rf"|(?P<person>(?<!\w){PERSON})")
 # Every text with an entity matches this, which Spark tests without Python: all numbers have three digits with at most
 # one separator between neighbours, but for account numbers that are mostly letters.
-MAY_HOLD = r"@|\p{Nd}[ .-]?\p{Nd}[ .-]?\p{Nd}|[A-Z]{2}\p{Nd}{2}|(?:" + "|".join([*TITLES, *INTRODUCTIONS]) + r")\.?[ \xa0]"
+FIRST_LETTERS = ["".join(sorted({t[0] for t in TITLES})), "MmIiJjМм"]  # looked at first, as few places have them
+MAY_HOLD = (r"@|\p{Nd}[ .-]?\p{Nd}[ .-]?\p{Nd}|[A-Z]{2}\p{Nd}{2}"
+            rf"|(?=[{FIRST_LETTERS[0]}])(?:{'|'.join(TITLES)})\.?[ \xa0]|(?=[{FIRST_LETTERS[1]}]){INTRODUCTION}[ \xa0]")
 
 
 def script_of(word: str) -> str:
