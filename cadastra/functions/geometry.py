@@ -12,6 +12,7 @@ vertices.  Points and line strings use the same nesting (one ring per part).
 from __future__ import annotations
 
 import struct
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -295,10 +296,10 @@ def _on_seg(ax, ay, bx, by, px, py):
            (np.minimum(ay, by) <= py) & (py <= np.maximum(ay, by))
 
 
-def segments_touch(e1: np.ndarray, e2: np.ndarray) -> np.ndarray:
-    """Matrix (len(e1), len(e2)): closed segments share at least one point."""
-    ax, ay, bx, by = (e1[:, i][:, None] for i in range(4))
-    cx, cy, dx, dy = (e2[:, i][None, :] for i in range(4))
+def _touch(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Closed segments ``p`` and ``q`` (x1, y1, x2, y2 along the last axis) share at least one point."""
+    ax, ay, bx, by = (p[..., i] for i in range(4))
+    cx, cy, dx, dy = (q[..., i] for i in range(4))
     o1 = _orient(ax, ay, bx, by, cx, cy)
     o2 = _orient(ax, ay, bx, by, dx, dy)
     o3 = _orient(cx, cy, dx, dy, ax, ay)
@@ -311,6 +312,37 @@ def segments_touch(e1: np.ndarray, e2: np.ndarray) -> np.ndarray:
     return general | c1 | c2 | c3 | c4
 
 
+def segments_touch(e1: np.ndarray, e2: np.ndarray) -> np.ndarray:
+    """Matrix (len(e1), len(e2)): closed segments share at least one point."""
+    return _touch(e1[:, None], e2[None])
+
+
+def close_pairs(e: np.ndarray, block: int = 1 << 19) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (i, j) of segments or boxes ``e`` whose boxes meet, each pair once.
+
+    A sweep along the axis on which fewer of them overlap.  Pairs come in
+    blocks of about ``block`` candidates, so memory does not grow with their number."""
+    low, high = np.minimum(e[:, :2], e[:, 2:]), np.maximum(e[:, :2], e[:, 2:])
+    sweeps = []
+    for axis in (0, 1):
+        order = np.argsort(low[:, axis], kind="stable")
+        # those after i in this order that begin before i ends
+        after = np.searchsorted(low[order, axis], high[order, axis], side="right") - np.arange(len(e)) - 1
+        sweeps.append((int(after.sum()), axis, order, after))
+    _, axis, order, after = min(sweeps, key=lambda s: s[0])
+    before, other = np.concatenate([[0], np.cumsum(after)]), 1 - axis
+    first = 0
+    while first < len(e):
+        end = max(first + 1, int(np.searchsorted(before, before[first] + block, side="right")) - 1)
+        n = after[first:end]
+        i = np.repeat(np.arange(first, end), n)
+        j = i + 1 + np.arange(len(i)) - np.repeat(before[first:end] - before[first], n)
+        i, j = order[i], order[j]
+        meet = (low[i, other] <= high[j, other]) & (low[j, other] <= high[i, other])
+        yield i[meet], j[meet]
+        first = end
+
+
 def _point_seg_dist(px, py, ax, ay, bx, by):
     dx, dy = bx - ax, by - ay
     ll = dx * dx + dy * dy
@@ -514,15 +546,13 @@ def ring_problems(ring: np.ndarray) -> set[str]:
         out.add("short_ring")
         return out
     e = np.hstack([ring[:-1], ring[1:]])
-    m = len(e)
-    touch = segments_touch(e, e)
-    i, j = np.triu_indices(m, k=2)
-    bad = touch[i, j]
-    if closed:
-        # the first and the last edge meet at the closing vertex
-        bad &= ~((i == 0) & (j == m - 1))
-    if bad.any():
-        out.add("self_intersection")
+    for i, j in close_pairs(e):
+        apart = np.abs(i - j)
+        # neighbours meet at their common vertex, and so do the first and the last edge of a closed ring
+        distant = (apart > 1) & ~(closed & (apart == len(e) - 1))
+        if _touch(e[i[distant]], e[j[distant]]).any():
+            out.add("self_intersection")
+            break
     return out
 
 
@@ -547,64 +577,81 @@ def is_valid_polygon(shape: Shape | None) -> bool:
 # Union measures (slab sweep)
 
 
-def _x_events(edge_sets: list[np.ndarray]) -> np.ndarray:
-    e = np.concatenate(edge_sets) if edge_sets else np.zeros((0, 4))
+def _x_events(e: np.ndarray) -> np.ndarray:
+    """Every x at which an edge begins or ends or two edges cross."""
     xs = [e[:, 0], e[:, 2]]
-    if len(e) > 1:
-        # x of every proper crossing between edges of different rings
-        ax, ay, bx, by = (e[:, i][:, None] for i in range(4))
-        cx, cy, dx, dy = (e[:, i][None, :] for i in range(4))
+    for i, j in close_pairs(e):
+        (ax, ay, bx, by), (cx, cy, dx, dy) = e[i].T, e[j].T
         den = (bx - ax) * (dy - cy) - (by - ay) * (dx - cx)
-        with np.errstate(invalid="ignore", divide="ignore"):
-            t = ((cx - ax) * (dy - cy) - (cy - ay) * (dx - cx)) / den
-            u = ((cx - ax) * (by - ay) - (cy - ay) * (bx - ax)) / den
-        ok = (den != 0) & (t > 0) & (t < 1) & (u > 0) & (u < 1)
-        xi = (ax + t * (bx - ax))[ok]
-        xs.append(xi)
+        slanted = den != 0
+        den = np.where(slanted, den, 1.0)
+        t = ((cx - ax) * (dy - cy) - (cy - ay) * (dx - cx)) / den
+        u = ((cx - ax) * (by - ay) - (cy - ay) * (bx - ax)) / den
+        xs.append((ax + t * (bx - ax))[slanted & (t > 0) & (t < 1) & (u > 0) & (u < 1)])
     return np.unique(np.concatenate(xs))
 
 
 def union_area(shapes: list[Shape]) -> float:
     """Area of the union of areal shapes (each read with even-odd fill per polygon).
 
-    A slab sweep: between consecutive event x (vertices and edge crossings)
-    every polygon covers a set of y intervals at the slab's middle; the
-    union's length there times the slab width adds up to the area.  Each
-    slab is one vectorised pass over all edges."""
-    polys = [rings for s in shapes for rings in s.parts if rings]
+    A slab sweep: between consecutive event x (vertices and edge crossings) no
+    two edges cross, so the covered length at the slab's middle times its width
+    is its area.  A vertical line enters and leaves each polygon in turn; what
+    lies inside at least one polygon is covered."""
+    polys = [np.concatenate([_edges_of_ring(r) for r in rings]) for s in shapes for rings in s.parts if rings]
     if not polys:
         return 0.0
-    poly_edges = [np.concatenate([_edges_of_ring(r) for r in rings]) for rings in polys]
-    pidx = np.concatenate([np.full(len(e), i) for i, e in enumerate(poly_edges)])
-    e = np.concatenate(poly_edges)
-    ox, oy = float(e[:, [0, 2]].min()), float(e[:, [1, 3]].min())
-    e = e - np.array([ox, oy, ox, oy])
-    xs = _x_events([e])
-    x0, x1 = xs[:-1], xs[1:]
-    keep = x1 > x0
-    x0, x1 = x0[keep], x1[keep]
-    if len(x0) == 0:
-        return 0.0
-    xm = 0.5 * (x0 + x1)
-    ax, ay, bx, by = e[:, 0], e[:, 1], e[:, 2], e[:, 3]
-    lo, hi = np.minimum(ax, bx), np.maximum(ax, bx)
-    cross = (lo[None, :] < xm[:, None]) & (xm[:, None] < hi[None, :])
-    with np.errstate(invalid="ignore", divide="ignore"):
-        ys = ay[None, :] + (xm[:, None] - ax[None, :]) * (by - ay)[None, :] / (bx - ax)[None, :]
-    total = 0.0
-    for k in np.nonzero(cross.any(axis=1))[0]:
-        idx = np.nonzero(cross[k])[0]
-        y, pid = ys[k, idx], pidx[idx]
-        order = np.lexsort((y, pid))
-        y = y[order]
-        # a vertical line meets each closed polygon an even number of times,
-        # so consecutive crossings of one polygon pair up into intervals
-        starts, ends = y[0::2], y[1::2]
-        o = np.argsort(starts, kind="stable")
-        st, en = starts[o], ends[o]
-        prev = np.concatenate([[-np.inf], np.maximum.accumulate(en)[:-1]])
-        total += float(np.maximum(0.0, en - np.maximum(st, prev)).sum()) * float(x1[k] - x0[k])
-    return total
+    owner = np.repeat(np.arange(len(polys)), [len(e) for e in polys])
+    e = np.concatenate(polys)
+    e = e - np.tile([e[:, [0, 2]].min(), e[:, [1, 3]].min()], 2)
+    xs = _x_events(e)
+    ax, ay, bx, by = e.T
+    first = np.searchsorted(xs, np.minimum(ax, bx))
+    n = np.searchsorted(xs, np.maximum(ax, bx)) - first
+    edge = np.repeat(np.arange(len(e)), n)
+    slab = first[edge] + np.arange(len(edge)) - np.repeat(np.cumsum(n) - n, n)
+    middle = 0.5 * (xs[slab] + xs[slab + 1])
+    y = ay[edge] + (middle - ax[edge]) * (by - ay)[edge] / (bx - ax)[edge]
+    order = np.lexsort((y, owner[edge], slab))
+    y, slab = y[order], slab[order]
+    enters = np.where(np.arange(len(y)) % 2 == 0, 1, -1)
+    order = np.lexsort((y, slab))
+    y, slab, inside = y[order], slab[order], np.cumsum(enters[order]) > 0
+    covered = inside[:-1] & (slab[1:] == slab[:-1])
+    return float((np.diff(y) * (xs[slab + 1] - xs[slab])[:-1])[covered].sum())
+
+
+def crossed_areas(polygons: list[list[np.ndarray]]) -> dict[int, float]:
+    """Number of each polygon that crosses itself, so that its area by the
+    shoelace formula is not that of the ground it encloses, and that area."""
+    sides, owners, places, lengths = [], [], [], []
+    for i, rings in enumerate(polygons):
+        for ring in rings:
+            e = _edges_of_ring(ring)
+            e = e[(e[:, :2] != e[:, 2:]).any(1)]
+            sides.append(e)
+            owners.append(np.full(len(e), len(owners)))
+            places.append(np.arange(len(e)))
+            lengths += [(len(e), i)]
+    if not sides:
+        return {}
+    e, owner, place = map(np.concatenate, (sides, owners, places))
+    length, polygon = np.array(lengths).T
+    touching: set[int] = set()
+    for i, j in close_pairs(e):
+        same = owner[i] == owner[j]
+        i, j = i[same], j[same]
+        apart = np.abs(place[i] - place[j])
+        distant = (apart > 1) & (apart < length[owner[i]] - 1)
+        i, j = i[distant], j[distant]
+        touching.update(polygon[owner[i[_touch(e[i], e[j])]]].tolist())
+    out = {}
+    for i in touching:
+        shape = Shape("Polygon", [polygons[i]])
+        shoelace, enclosed = area(shape), union_area([shape])
+        if abs(shoelace - enclosed) > 1e-9 * enclosed:
+            out[i] = shoelace
+    return out
 
 
 def clip_to_box(rings: list[np.ndarray], xmin, ymin, xmax, ymax) -> list[np.ndarray]:
@@ -612,26 +659,49 @@ def clip_to_box(rings: list[np.ndarray], xmin, ymin, xmax, ymax) -> list[np.ndar
     out = []
     for ring in rings:
         v = open_ring(ring)
-        for axis, bound, keep_ge in ((0, xmin, True), (0, xmax, False), (1, ymin, True), (1, ymax, False)):
-            if len(v) == 0:
-                break
-            w = np.roll(v, -1, axis=0)
-            inside_v = v[:, axis] >= bound if keep_ge else v[:, axis] <= bound
-            inside_w = w[:, axis] >= bound if keep_ge else w[:, axis] <= bound
-            pts = []
-            for k in range(len(v)):
-                p, q = v[k], w[k]
-                if inside_v[k]:
-                    pts.append(p)
-                if inside_v[k] != inside_w[k]:
-                    t = (bound - p[axis]) / (q[axis] - p[axis])
-                    pts.append(p + t * (q - p))
-            v = np.array(pts) if pts else np.zeros((0, 2))
+        for axis, bound, side in ((0, xmin, 1), (0, xmax, -1), (1, ymin, 1), (1, ymax, -1)):
+            inside = side * v[:, axis] >= side * bound
+            if inside.all():
+                continue
+            w, leaves = np.roll(v, -1, axis=0), inside != np.roll(inside, -1)
+            along = (bound - v[:, axis]) / np.where(leaves, w[:, axis] - v[:, axis], 1.0)
+            # each corner inside, followed by the place where the edge from it crosses the bound
+            points = np.stack([v, v + along[:, None] * (w - v)], axis=1)
+            v = points[np.stack([inside, leaves], axis=1)]
         if len(v) >= 3:
             out.append(v)
     return out
 
 
+def connected_polygons(polygons: list[list[np.ndarray]]) -> list[int]:
+    """For each polygon (a list of rings) the number of the first one in its
+    connected piece.  Polygons that only share a corner are not connected."""
+    first = list(range(len(polygons)))
+
+    def find(i: int) -> int:
+        while first[i] != i:
+            first[i] = i = first[first[i]]
+        return i
+
+    def join(i: int, j: int) -> None:
+        i, j = find(i), find(j)
+        first[max(i, j)] = min(i, j)
+
+    sides: dict[tuple, int] = {}
+    boxes = np.zeros((len(polygons), 4))
+    for i, rings in enumerate(polygons):
+        boxes[i] = bbox(Shape("Polygon", [rings]))
+        for x1, y1, x2, y2 in np.concatenate([_edges_of_ring(r) for r in rings]).tolist():
+            if (x1, y1) != (x2, y2):
+                join(i, sides.setdefault((x1, y1, x2, y2) if (x1, y1) < (x2, y2) else (x2, y2, x1, y1), i))
+    for left, right in close_pairs(boxes):
+        common = np.minimum(boxes[left, 2:], boxes[right, 2:]) > np.maximum(boxes[left, :2], boxes[right, :2])
+        for i, j in zip(left[common.any(1)].tolist(), right[common.any(1)].tolist()):
+            if find(i) != find(j) and parts_connected(polygons[i], polygons[j]):
+                join(i, j)
+    return [find(i) for i in range(len(polygons))]
+
+
 def parts_connected(a_rings: list[np.ndarray], b_rings: list[np.ndarray]) -> bool:
     """Two polygons (lists of rings) meet in more than isolated points: their
     interiors overlap or their boundaries share a segment of positive length."""

@@ -201,9 +201,18 @@ def info(col: str | Column) -> Column:
     return shape_info(F.col(col) if isinstance(col, str) else col)
 
 
-@F.pandas_udf(T.ArrayType(T.BinaryType()))
+PARTS = T.ArrayType(T.StructType([
+    T.StructField("geom", T.BinaryType()),
+    *[T.StructField(c, T.DoubleType()) for c in ("xmin", "ymin", "xmax", "ymax", "area")],
+    T.StructField("first", T.LongType()),
+]))
+
+
+@F.pandas_udf(PARTS)
 def polygon_parts(wkb: pd.Series) -> pd.Series:
-    """Each polygon of an areal shape as its own WKB polygon (open rings closed)."""
+    """Each polygon of an areal shape as its own WKB polygon (open rings closed)
+    with its box.  The first one has the whole shape's ``area`` and 1 as
+    ``first``, the others 0; an empty shape gives that row without a polygon."""
     out = []
     for b in wkb:
         sh = g.decode(b)
@@ -212,47 +221,10 @@ def polygon_parts(wkb: pd.Series) -> pd.Series:
             continue
         parts = []
         for rings in sh.parts:
-            closed = []
-            for r in rings:
-                v = g.open_ring(r)
-                if len(v):
-                    closed.append(np.vstack([v, v[:1]]))
-            if closed:
-                parts.append(g.encode_wkb(g.Shape("Polygon", [closed])))
-        out.append(parts)
-    return pd.Series(out, dtype=object)
-
-
-@F.pandas_udf(T.BooleanType())
-def parts_connected(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Two polygons meet in more than isolated points (shared edge or overlap)."""
-    out = []
-    for x, y in zip(a, b):
-        sa, sb = g.decode(x), g.decode(y)
-        if sa is None or sb is None:
-            out.append(None)
-            continue
-        out.append(g.parts_connected(sa.parts[0], sb.parts[0]))
-    return pd.Series(out, dtype=object)
-
-
-EDGE = T.ArrayType(T.StructType([T.StructField(n, T.DoubleType()) for n in ("x1", "y1", "x2", "y2")]))
-
-
-@F.pandas_udf(EDGE)
-def shape_edges(wkb: pd.Series) -> pd.Series:
-    """Boundary edges of an areal shape (rings read as closed), each written
-    with its lexicographically smaller end first, so two shapes that share an
-    edge produce the same four numbers."""
-    out = []
-    for b in wkb:
-        sh = g.decode(b)
-        if sh is None or not g.is_areal(sh):
-            out.append(None)
-            continue
-        e = g.edges(sh)
-        swap = (e[:, 0] > e[:, 2]) | ((e[:, 0] == e[:, 2]) & (e[:, 1] > e[:, 3]))
-        e = np.where(swap[:, None], e[:, [2, 3, 0, 1]], e)
-        keep = (e[:, 0] != e[:, 2]) | (e[:, 1] != e[:, 3])
-        out.append([tuple(r) for r in e[keep].tolist()])
+            opened = [v for v in map(g.open_ring, rings) if len(v)]
+            if opened:
+                part = g.Shape("Polygon", [[np.vstack([v, v[:1]]) for v in opened]])
+                parts.append((g.encode_wkb(part), *g.bbox(part)))
+        parts = parts or [(None,) * 5]
+        out.append([(*parts[0], g.area(sh), 1), *[(*p, 0.0, 0) for p in parts[1:]]])
     return pd.Series(out, dtype=object)

@@ -11,14 +11,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cadastra.functions import geometry as g
-from cadastra.functions.spatial import (contains_point, meets_shrunk, parts_connected, polygon_parts,
-                                        shape_edges, shape_info, shape_problems, shape_vertices, shape_wkt,
-                                        shapes_distance, shapes_intersect, shrunk_within)
+from cadastra.functions.spatial import (contains_point, meets_shrunk, polygon_parts, shape_info, shape_problems,
+                                        shape_vertices, shape_wkt, shapes_distance, shapes_intersect, shrunk_within)
 from cadastra.operators.spatial_join import DEFAULT_CELL, grid_join, with_shape
 from cadastra.session import scratch_dir
 from cadastra.sources.registry import open_registry
@@ -286,22 +284,27 @@ def area_group_totals(spark: SparkSession, base, out_dir: str | None = None, cel
 # dissolve
 
 
-UNION_CELL = T.StructType([T.StructField("block", T.StringType()), T.StructField("union_area", T.DoubleType())])
+CELL_PARTS = "block string, union_area double, part_id long, piece long"
 
 
-def _cell_union(pdf: pd.DataFrame) -> pd.DataFrame:
-    block = pdf["block"].iloc[0]
-    gx, gy, cs = int(pdf["gx"].iloc[0]), int(pdf["gy"].iloc[0]), float(pdf["cell"].iloc[0])
-    x0, y0, x1, y1 = gx * cs, gy * cs, (gx + 1) * cs, (gy + 1) * cs
-    shapes = []
-    for b in pdf["geom"]:
-        sh = g.decode(b)
-        if sh is None:
-            continue
-        rings = g.clip_to_box(sh.parts[0], x0, y0, x1, y1)
-        if rings:
-            shapes.append(g.Shape("Polygon", [rings]))
-    return pd.DataFrame({"block": [block], "union_area": [g.union_area(shapes)]})
+def _dissolve_cell(pieces: bool, cell: float):
+    """What the parts of one block in one grid cell cover there, in the first
+    row, and the smallest part of the piece that each of them belongs to."""
+    def dissolve(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        block, gx, gy = key
+        box = gx * cell, gy * cell, (gx + 1) * cell, (gy + 1) * cell
+        pdf = pdf.sort_values("part_id")
+        ids, polygons = pdf["part_id"].to_numpy(), [g.decode(b).parts[0] for b in pdf["geom"]]
+        crossed = g.crossed_areas(polygons)
+        clipped = [g.clip_to_box(rings, *box) for i, rings in enumerate(polygons) if i not in crossed]
+        covered = g.union_area([g.Shape("Polygon", [rings]) for rings in clipped if rings])
+        # a polygon that crosses itself counts in the cell of its lower left corner
+        home = ((pdf["xmin"] // cell == gx) & (pdf["ymin"] // cell == gy)).to_numpy()
+        rows = pd.DataFrame({"block": block, "union_area": 0.0, "part_id": ids,
+                             "piece": ids[g.connected_polygons(polygons)] if pieces else ids})
+        rows.loc[0, "union_area"] = covered + sum(area for i, area in crossed.items() if home[i])
+        return rows if pieces else rows[:1]
+    return dissolve
 
 
 def block_dissolve_metrics(spark: SparkSession, base, cell: float = DEFAULT_CELL) -> DataFrame:
@@ -316,58 +319,48 @@ def dissolve_metrics(spark: SparkSession, p: DataFrame, cell: float = DEFAULT_CE
     union area, summed area, number of shapes and, with ``pieces``, the
     number of connected pieces of the union.
 
-    The union area is summed over grid cells: each (group, cell) clips its
-    polygons to the cell and sweeps them, so a group of any size is split
-    over many tasks.  Pieces are connected components of the graph whose
-    nodes are polygon parts and whose edges join parts that share an edge or
-    overlap: identical shared edges are found with an equi-join, other
-    candidates with the grid join and the exact test."""
-    parts = (p.select("id", "block", F.posexplode(polygon_parts(F.col("geom_wkb"))).alias("k", "geom"))
-             .withColumn("part_id", F.concat_ws("#", "id", F.col("k").cast("string"))))
-    measured = with_shape(parts, "geom", "s_")
-    sums = (with_shape(p, "geom_wkb", "s_").filter(F.col("s_ok") & F.col("s_kind").isin("Polygon", "MultiPolygon"))
-            .groupBy("block").agg(F.sum("s_area").alias("sum_area"), F.count("*").alias("n_parcels")))
-    # union area per cell
-    cells = (measured.select("block", "geom", "s_xmin", "s_ymin", "s_xmax", "s_ymax")
-             .withColumn("gx", F.explode(F.sequence(F.floor(F.col("s_xmin") / cell).cast("long"),
-                                                    F.floor(F.col("s_xmax") / cell).cast("long"))))
-             .withColumn("gy", F.explode(F.sequence(F.floor(F.col("s_ymin") / cell).cast("long"),
-                                                    F.floor(F.col("s_ymax") / cell).cast("long"))))
-             .withColumn("cell", F.lit(float(cell))))
-    unions = (cells.select("block", "gx", "gy", "cell", "geom")
-              .groupBy("block", "gx", "gy").applyInPandas(_cell_union, UNION_CELL)
-              .groupBy("block").agg(F.sum("union_area").alias("union_area")))
-    if not pieces:
-        return (sums.join(unions, "block", "left")
-                .select("block", F.coalesce("union_area", F.lit(0.0)).alias("union_area"), "sum_area", "n_parcels"))
-    # connected pieces
-    a = measured.select(*[F.col(c).alias("a_" + c.replace("s_", "")) for c in
-                          ("part_id", "block", "geom", "s_xmin", "s_ymin", "s_xmax", "s_ymax")])
-    b = measured.select(*[F.col(c).alias("b_" + c.replace("s_", "")) for c in
-                          ("part_id", "block", "geom", "s_xmin", "s_ymin", "s_xmax", "s_ymax")])
-    # parts sharing an identical edge are connected: an equi-join on the edge,
-    # no shape test
-    seg = (measured.select("part_id", "block", F.explode(shape_edges(F.col("geom"))).alias("e"))
-           .select("part_id", "block", "e.x1", "e.y1", "e.x2", "e.y2"))
-    shared = (seg.alias("p").join(seg.alias("q"), ["block", "x1", "y1", "x2", "y2"])
-              .filter(F.col("p.part_id") < F.col("q.part_id"))
-              .select(F.col("p.part_id").alias("u"), F.col("q.part_id").alias("v")).distinct())
-    # other pairs whose boxes meet in more than a corner get the exact test
-    candidates = grid_join(a, b, BOX_A, BOX_B, cell,
-                           extra=(F.col("a_block") == F.col("b_block")) & (F.col("a_part_id") < F.col("b_part_id")))
-    more_than_corner = ((F.least("a_xmax", "b_xmax") > F.greatest("a_xmin", "b_xmin"))
-                        | (F.least("a_ymax", "b_ymax") > F.greatest("a_ymin", "b_ymin")))
-    tested = (candidates.filter(more_than_corner)
-              .join(shared, (F.col("a_part_id") == F.col("u")) & (F.col("b_part_id") == F.col("v")), "left_anti")
-              .filter(parts_connected(F.col("a_geom"), F.col("b_geom")))
-              .select(F.col("a_part_id").alias("u"), F.col("b_part_id").alias("v")))
-    edges = shared.unionByName(tested)
-    nodes = measured.select(F.col("part_id").alias("node"), "block")
-    labels = connected_components(spark, nodes.select("node"), edges).join(nodes, "node")
-    pieces = (labels.groupBy("block").agg(F.countDistinct("label").cast("int").alias("n_pieces")))
-    return (sums.join(unions, "block", "left").join(pieces, "block", "left")
-            .select("block", F.coalesce("union_area", F.lit(0.0)).alias("union_area"), "sum_area",
-                    F.coalesce("n_pieces", F.lit(0)).alias("n_pieces"), "n_parcels"))
+    Shapes are cut into polygons, equal ones of a group are taken once, and
+    each (group, grid cell) is dissolved on its own, so a group of any size is
+    split over many tasks.  Only links between the pieces of different cells
+    are left to follow across the grid.  A polygon that crosses itself has no
+    plain inside: it is left out of the union and adds its area by the
+    shoelace formula."""
+    work = scratch_dir(spark, "dissolve")
+    box = ["xmin", "ymin", "xmax", "ymax"]
+    (p.select("block", F.explode(polygon_parts(F.col("geom_wkb"))).alias("part")).select("block", "part.*")
+     .groupBy("block", "geom").agg(*[F.any_value(c).alias(c) for c in box], F.sum("area").alias("sum_area"),
+                                   F.sum("first").alias("n_parcels"))
+     .withColumn("part_id", F.monotonically_increasing_id()).write.parquet(f"{work}/parts"))
+    parts = spark.read.parquet(f"{work}/parts")
+
+    def cells(low: str, high: str) -> Column:
+        return F.explode(F.sequence(F.floor(F.col(low) / cell), F.floor(F.col(high) / cell)))
+
+    # the rows are few for the work they make, so their number of tasks is not left to their size
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (parts.filter("geom is not null").withColumn("gx", cells("xmin", "xmax")).withColumn("gy", cells("ymin", "ymax"))
+     .select("block", "gx", "gy", "part_id", "geom", "xmin", "ymin").repartition(tasks, "block", "gx", "gy")
+     .groupBy("block", "gx", "gy").applyInPandas(_dissolve_cell(pieces, cell), CELL_PARTS)
+     .write.parquet(f"{work}/cells"))
+    dissolved = spark.read.parquet(f"{work}/cells")
+
+    measures = {"union_area": "double", "sum_area": "double", "n_pieces": "int", "n_parcels": "long"}
+
+    def measured(df: DataFrame, **values: Column) -> DataFrame:
+        return df.select("block", *[values.get(m, F.lit(0)).cast(t).alias(m) for m, t in measures.items()])
+
+    found = (measured(parts, sum_area=F.col("sum_area"), n_parcels=F.col("n_parcels"))
+             .unionByName(measured(dissolved.filter("union_area > 0"), union_area=F.col("union_area"))))
+    if pieces:
+        # a part that lies in several cells links the pieces it belongs to there
+        linked = dissolved.groupBy("part_id").agg(F.min("piece").alias("u"), F.collect_set("piece").alias("all"))
+        links = linked.select("u", F.explode("all").alias("v")).filter("u <> v")
+        nodes = dissolved.select("block", F.col("piece").alias("node")).distinct()
+        labels = connected_components(spark, nodes.select("node"), links).filter("node = label")
+        found = found.unionByName(measured(nodes.join(labels, "node"), n_pieces=F.lit(1)))
+    return found.groupBy("block").agg(
+        F.sum("union_area").alias("union_area"), F.sum("sum_area").alias("sum_area"),
+        *([F.sum("n_pieces").cast("int").alias("n_pieces")] if pieces else []), F.sum("n_parcels").alias("n_parcels"))
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:

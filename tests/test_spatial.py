@@ -167,10 +167,57 @@ def test_block_pieces_brute_force(spark, ddir):
             if x < y and g.parts_connected(parts[x][1], parts[y][1]):
                 parent[find(parts[y][0])] = find(parts[x][0])
         assert got[b].n_pieces == len({find(n) for n in parent}), b
-        whole = g.union_area([g.Shape("Polygon", [rings]) for _, rings in parts])
+        distinct = {g.encode_wkb(g.Shape("Polygon", [rings])): rings for _, rings in parts}
+        polygons = [g.Shape("Polygon", [rings]) for rings in distinct.values()]
+        plain = [math.isclose(g.area(s), g.union_area([s]), rel_tol=1e-9) for s in polygons]
+        whole = g.union_area([s for s, p in zip(polygons, plain) if p])
+        whole += sum(g.area(s) for s, p in zip(polygons, plain) if not p)
         assert math.isclose(got[b].union_area, whole, rel_tol=1e-6, abs_tol=1e-3), b
 
 
+def _wkb(*corners) -> bytes:
+    return bytes(g.encode_wkb(g.Shape("Polygon", [[np.array([*corners, corners[0]], float)]])))
+
+
+def test_dissolve_of_crossed_and_repeated_shapes(spark):
+    """A crossed shape adds its shoelace area once, however many cells it meets;
+    shapes that share only a corner are apart; an empty block name is a block."""
+    crossed = _wkb((0, 0), (10, 10), (10, 0), (0, 6))  # two triangles of opposite turn
+    square, corner = _wkb((20, 0), (24, 0), (24, 4), (20, 4)), _wkb((24, 4), (28, 4), (28, 8), (24, 8))
+    half = _wkb((22, 0), (26, 0), (26, 4), (22, 4))
+    rows = [("a", "1", crossed), ("a", "2", crossed), ("b", "3", square), ("b", "4", corner), ("b", "5", square),
+            (None, "6", square), (None, "7", half), ("c", "8", b"no shape"), ("d", "9", None)]
+    shapes = spark.createDataFrame(rows, "block string, id string, geom_wkb binary")
+    shoelace = g.area(g.decode(crossed))
+    assert 0 < shoelace < g.union_area([g.decode(crossed)])
+    for cell in (3.0, 250.0):
+        got = {r.block: r for r in spatial.dissolve_metrics(spark, shapes, cell).collect()}
+        assert {b: (r.n_pieces, r.n_parcels) for b, r in got.items()} == {"a": (1, 2), "b": (2, 3), None: (1, 2)}
+        for block, union, total in (("a", shoelace, 2 * shoelace), ("b", 32, 48), (None, 24, 32)):
+            assert math.isclose(got[block].union_area, union) and math.isclose(got[block].sum_area, total)
+
+
+def test_long_rings_are_checked_in_bounded_memory():
+    """A matrix of all pairs of 100,000 edges would need over 10 GB for each term."""
+    angle = np.linspace(0, 2 * np.pi, 100_001)
+    radius = 1000 + 50 * np.sin(40 * angle)
+    ring = np.column_stack([radius * np.cos(angle), radius * np.sin(angle)])
+    ring[-1] = ring[0]
+    assert g.ring_problems(ring) == set()
+    assert math.isclose(g.union_area([g.Shape("Polygon", [[ring]])]), abs(g.ring_signed_area(ring)), rel_tol=1e-9)
+    ring[[30_000, 30_010]] = ring[[30_010, 30_000]]
+    assert g.ring_problems(ring) == {"self_intersection"}
+
+
+def test_close_pairs_are_those_whose_boxes_meet():
+    e = np.random.default_rng(1).integers(0, 30, (200, 4)).astype(float)
+    low, high = np.minimum(e[:, :2], e[:, 2:]), np.maximum(e[:, :2], e[:, 2:])
+    want = {(i, j) for i in range(200) for j in range(i) if (low[i] <= high[j]).all() and (low[j] <= high[i]).all()}
+    for block in (1, 50, 1 << 19):
+        got = [(max(p), min(p)) for i, j in g.close_pairs(e, block) for p in zip(i.tolist(), j.tolist())]
+        assert len(got) == len(set(got)) and set(got) == want
+
+
 def test_reprojection_origin(spark):
     lon, lat = spatial.inverse_transverse_mercator(
         __import__("pyspark.sql.functions", fromlist=["lit"]).lit(1600000.0),
@@ -181,7 +228,6 @@ def test_reprojection_origin(spark):
 
 def test_wkt_round_trip():
     ring = pd.Series([[0.0, 0.0], [1.5, 0.0], [1.5, 2.25], [0.0, 0.0]]).tolist()
-    import numpy as np
     sh = g.Shape("Polygon", [[np.array(ring)]])
     back = g.decode(g.encode_wkb(sh))
     assert g.to_wkt(back) == "POLYGON((0.0 0.0,1.5 0.0,1.5 2.25,0.0 0.0))"
