@@ -42,14 +42,34 @@ TEMPLATES = [
                     "associated documentation files", ("permission is hereby granted", "obtaining a copy")),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee "
                     "is hereby granted", ("with or without fee is hereby granted",)),
+    Template("apache-2.0", "apache license version 2 0 january 2004", ("apache license version 2 0 january 2004",)),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted "
                     "provided that the following conditions are met", ("source and binary forms",)),
+    # what the longer BSD licences add to that
+    Template("bsd-3-clause", "nor the names of its contributors may be used to endorse or promote products derived from "
+                             "this software without specific prior written permission",
+             ("names of its contributors may be used to endorse or promote products",)),
+    Template("bsd-4-clause", "all advertising materials mentioning features or use of this software must display the "
+                             "following acknowledgement", ("all advertising materials mentioning features",)),
+    Template("bsl-1.0", "boost software license version 1 0", ("boost software license version 1 0",)),
     Template("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0",
              ("mozilla public license",)),
     Template("cc-by-4.0", "licensed under cc by 4 0", ("cc by 4 0",)),
     Template("cc-by-sa-4.0", "licensed under cc by sa 4 0", ("cc by sa 4 0",)),
     Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", ("cc by nc 4 0",)),
     Template("cc-by-nd-4.0", "licensed under cc by nd 4 0", ("cc by nd 4 0",)),
+    # full names of the same licences
+    *(Template(f"cc-by{label}-{version}.0", f"creative commons attribution{name} {version} 0 {scope}",
+               (f"creative commons attribution{name} {version} 0 {scope}",))
+      for label, name in (("", ""), ("-sa", " sharealike"), ("-nc", " noncommercial"), ("-nd", " noderivatives"),
+                          ("-nc-sa", " noncommercial sharealike"), ("-nc-nd", " noncommercial noderivatives"))
+      for version, scope in (("4", "international"), ("3", "unported"))),
+    # identifiers in the first lines of source files; "or later" and "only" follow some of them
+    *(Template(label, words, (words,))
+      for label in ("mit", "apache-2.0", "gpl-2.0", "gpl-3.0", "lgpl-2.1", "lgpl-3.0", "agpl-3.0", "mpl-2.0", "epl-2.0",
+                    "bsd-2-clause", "bsd-3-clause", "bsl-1.0", "isc", "zlib", "unlicense", "cc0-1.0", "cc-by-4.0",
+                    "cc-by-sa-4.0")
+      for words in ["spdx license identifier " + label.replace("-", " ").replace(".", " ")]),
     # the notices that the GNU licences ask for, with "or later" and without
     *(Template(f"{label}-{version}.0" if "." not in version else f"{label}-{version}",
                f"under the terms of the gnu {name} as published by the free software foundation {words}",

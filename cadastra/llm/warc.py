@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from cadastra.session import scratch_dir
 
-VERSION = "WARC/1.1\r\n"
+# A record's first line is this and 0 or 1, the versions in use.
+MARK = "WARC/1."
+LINE_END = "\r\n"
 RECORD_END = "\r\n\r\n"
 
 
@@ -30,8 +32,9 @@ def base32(digest: Column) -> Column:
     return F.arrow_udf(encode, "string")(digest)
 
 
-def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
+def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, captured: Column | None = None) -> None:
     """Writes a record per row of ``pages`` (``page_id``, ``url``, ``html``).
+    ``captured`` is the time at which a page was fetched, by default now.
 
     Among equal payloads of at least ``least_bytes`` bytes, the one with the
     largest ``page_id`` is a response and the others are revisits of it, which
@@ -39,7 +42,9 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     null html is an empty payload.  Rows without an id are responses, unless a
     page with an id has their payload."""
     spark = pages.sparkSession
-    rows = pages.select("page_id", F.coalesce(F.regexp_replace("url", r"[\r\n]", " "), F.lit("")).alias("url"),
+    captured = F.current_timestamp() if captured is None else F.coalesce(captured, F.current_timestamp())
+    date = F.date_format(F.to_utc_timestamp(captured, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    rows = pages.select("page_id", date.alias("date"), F.coalesce(F.regexp_replace("url", r"[\r\n]", " "), F.lit("")).alias("url"),
                         F.coalesce("html", F.lit("")).alias("html")).withColumn("sha1", F.sha1("html"))
     shared = (rows.filter(F.octet_length("html") >= least_bytes).groupBy("sha1")
               .agg(F.count("*").alias("n"), F.max("page_id").alias("refers_to")).filter("n > 1").drop("n"))
@@ -51,25 +56,31 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Length: "), F.octet_length("html"), F.lit("\r\n\r\n"))
     block = F.when(revisit, http).otherwise(F.concat(http, "html"))
     record = F.concat(
-        F.lit(VERSION + "WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
+        F.lit(f"{MARK}1{LINE_END}WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
-        F.lit(">\r\nWARC-Target-URI: "), "url",
+        F.lit(">\r\nWARC-Date: "), "date", F.lit("\r\nWARC-Target-URI: "), "url",
         F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("refers_to"), F.lit(">"))).otherwise(""),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), base32(F.col("sha1")),
-        F.lit("\r\nContent-Length: "), F.octet_length(block), F.lit("\r\n\r\n"), block)
+        F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length(block), F.lit("\r\n\r\n"), block)
     rows.select(record.alias("value")).write.option("lineSep", RECORD_END).text(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the archives in a folder: ``page_id``, ``url``,
-    ``record_type``, ``refers_to``, ``payload_bytes`` and ``payload_digest``.
-    Size and digest of a response are taken from its payload as read, those of
-    a revisit from its headers.  Per file, one task orders the places of its
-    records (not their texts), so files are best kept to a few gigabytes."""
+    """The records of the archives in a folder, of versions 1.0 and 1.1 and of
+    any type: ``record_id``, ``record_type``, ``date``, ``url``, and of records
+    that this library wrote ``page_id`` and ``refers_to``; ``payload_bytes`` and
+    ``payload_digest``.  Headers that a record lacks are null.
+
+    The payload is what follows the HTTP header, or the whole block of a record
+    without one.  Its size and digest are taken from the bytes as read, those of
+    a revisit from its headers.  Files that end in .gz are read too, each by one
+    task.  Per file, one task orders the places of its records (not their
+    texts), so files are best kept to a few gigabytes."""
     # a row is what lies between two candidates' first lines; the first row of a file precedes the first candidate
-    parts = spark.read.option("lineSep", VERSION).text(path).withColumn("part_id", F.md5("value"))
+    parts = spark.read.option("lineSep", MARK).text(path).withColumn("part_id", F.md5("value"))
     head = F.substring_index("value", RECORD_END, 1)
-    length = F.regexp_extract(head, r"(?:^|\r\n)Content-Length: (\d{1,18})(?:\r\n|$)", 1)
+    version = F.startswith("value", F.lit("0" + LINE_END)) | F.startswith("value", F.lit("1" + LINE_END))
+    length = F.when(version, F.regexp_extract(head, r"\r\n(?i:Content-Length):[ \t]*(\d{1,18})[ \t]*(?:\r\n|$)", 1))
     own = F.octet_length("value").cast("long")
     ends = F.octet_length(head) + len(RECORD_END) + F.expr("try_cast(nullif(length, '') as long)") + len(RECORD_END)
     candidates = (parts.withColumn("length", length).withColumn("ends", ends)
@@ -77,10 +88,10 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                   .select(F.col("_metadata.file_path").alias("file"),
                           F.struct(F.col("_metadata.file_block_start").alias("block"),
                                    F.monotonically_increasing_id().alias("n")).alias("place"), "part_id",
-                          (own + len(VERSION)).alias("bytes"), (F.col("ends") + len(VERSION)).alias("ends"), "whole",
+                          (own + len(MARK)).alias("bytes"), (F.col("ends") + len(MARK)).alias("ends"), "whole",
                           F.when(F.col("whole"), _record(F.col("value"))).alias("record")).checkpoint())
     in_file = Window.partitionBy("file").orderBy("place")
-    start = F.sum("bytes").over(in_file) - F.col("bytes") - len(VERSION)
+    start = F.sum("bytes").over(in_file) - F.col("bytes") - len(MARK)
     links = (candidates.withColumn("start", start).filter("start >= 0")
              .withColumn("next", F.col("start") + F.col("ends")))
 
@@ -104,7 +115,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         return records.withColumn("payload_digest", base32(F.col("payload_digest")))
     texts = parts.select("part_id", "value").join(pieces, "part_id", "left_semi").dropDuplicates(["part_id"])
     whole = pieces.join(texts, "part_id").groupBy("file", "owner").agg(F.array_join(F.transform(
-        F.sort_array(F.collect_list(F.struct("start", "value"))), lambda x: x["value"]), VERSION).alias("value"))
+        F.sort_array(F.collect_list(F.struct("start", "value"))), lambda x: x["value"]), MARK).alias("value"))
     return (records.unionByName(whole.select(_record(F.col("value")).alias("record")).select("record.*"))
             .withColumn("payload_digest", base32(F.col("payload_digest"))))
 
@@ -126,25 +137,31 @@ def reachable(links: DataFrame) -> DataFrame:
 
 
 def _record(value: Column) -> Column:
-    """What a record's text says, without its first line."""
+    """What a record's text says; its first line lacks the mark."""
     head = F.substring_index(value, RECORD_END, 1)
-    # the block is the HTTP header and the payload; what follows is the end of the record
-    block = F.substr(value, F.length(head) + len(RECORD_END) + 1)
-    http = F.substring_index(block, RECORD_END, 1)
-    payload = F.substr(block, F.length(http) + len(RECORD_END) + 1,
-                       F.length(block) - F.length(http) - F.lit(2 * len(RECORD_END)))
+    # payloads need not be text, so they are cut out by bytes
+    begin = F.octet_length(head) + len(RECORD_END)
+    block = F.substring(value.cast("binary"), begin + 1, F.octet_length(value) - begin - len(RECORD_END))
+    http = F.substring_index(block.cast("string"), RECORD_END, 1)
 
     def field(text: Column, name: str, pattern: str) -> Column:
-        found = F.regexp_extract(text, rf"(?:^|\r\n){name}: {pattern}(?:\r\n|$)", 1)
+        found = F.regexp_extract(text, rf"\r\n(?i:{name}):[ \t]*{pattern}[ \t]*(?:\r\n|$)", 1)
         return F.when(found != "", found)
 
-    revisit = field(head, "WARC-Type", "([a-z]+)") == "revisit"
+    kind = field(head, "WARC-Type", "([A-Za-z]+)")
+    revisit = kind == "revisit"
+    has_http = F.coalesce(field(head, "Content-Type", r"([^\r\n;]*)[^\r\n]*") == "application/http",
+                          kind.isin("response", "revisit", "request"))
+    payload = F.when(has_http, F.substring(block, F.octet_length(http) + len(RECORD_END) + 1, F.octet_length(block))
+                     ).otherwise(block)
     return F.struct(
         field(head, "WARC-Record-ID", r"<urn:page:(-?\d+)>").cast("long").alias("page_id"),
+        field(head, "WARC-Record-ID", r"<?([^\r\n>]*)>?").alias("record_id"),
+        field(head, "WARC-Date", r"([^\r\n]*)").alias("date"),
         field(head, "WARC-Target-URI", r"([^\r\n]*)").alias("url"),
-        F.when(revisit, "revisit").otherwise("response").alias("record_type"),
+        kind.alias("record_type"),
         field(head, "WARC-Refers-To", r"<urn:page:(-?\d+)>").cast("long").alias("refers_to"),
-        F.when(revisit, field(http, "Content-Length", r"(\d+)").cast("long"))
+        F.when(revisit, field(http, "Content-Length", r"(\d{1,18})").cast("long"))
         .otherwise(F.octet_length(payload).cast("long")).alias("payload_bytes"),
         F.when(revisit, field(head, "WARC-Payload-Digest", "sha1:([A-Z2-7]+)"))
         .otherwise(F.sha1(payload)).alias("payload_digest"))

@@ -6,6 +6,7 @@ All texts, names, numbers and credentials here are made up for the tests.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import os
 import re
@@ -176,6 +177,31 @@ def test_archive_rejects_records_within_payloads(spark):
     assert {i: r["refers_to"] for i, r in rows.items() if r["record_type"] == "revisit"} == {1: 5, 3: 8}
 
 
+def test_archives_of_other_writers(spark):
+    """Both versions, ids of any form, headers in any case, types without an HTTP header, payloads that are no text."""
+    def record(version, fields, block):
+        return b"WARC/%s\r\n%sContent-Length: %d\r\n\r\n%s\r\n\r\n" % (version, fields, len(block), block)
+
+    http, image = b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\n", bytes(range(256)) * 3 + b"WARC/1.0\r\n\xe2"
+    every = (record(b"1.0", b"WARC-Type: warcinfo\r\nWARC-Record-ID: <urn:uuid:1>\r\n"
+                            b"Content-Type: application/warc-fields\r\n", b"software: made up for this test\r\n\r\nx")
+             + record(b"1.0", b"WARC-Record-ID: <urn:uuid:2>\r\nwarc-type:response\r\nWARC-Date: 2020-02-03T04:05:06Z\r\n"
+                              b"Content-Type: application/http;msgtype=response\r\n", http + image)
+             + record(b"1.1", b"WARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:3>\r\nContent-Type: text/plain\r\n",
+                      b"about WARC/1.1 files"))
+    for name, data in (("a.warc", every), ("a.warc.gz", gzip.compress(every[:200]) + gzip.compress(every[200:]))):
+        folder = scratch_dir(spark, "others")
+        os.makedirs(folder)
+        with open(f"{folder}/{name}", "wb") as f:
+            f.write(data)
+        rows = {r["record_id"]: r for r in warc.read_archive(spark, folder).collect()}
+        payloads = {"urn:uuid:1": ("warcinfo", b"software: made up for this test\r\n\r\nx"),
+                    "urn:uuid:2": ("response", image), "urn:uuid:3": ("resource", b"about WARC/1.1 files")}
+        assert {i: (r["record_type"], r["payload_bytes"], r["payload_digest"]) for i, r in rows.items()} == {
+            i: (kind, len(p), base64.b32encode(hashlib.sha1(p).digest()).decode()) for i, (kind, p) in payloads.items()}
+        assert rows["urn:uuid:2"]["date"] == "2020-02-03T04:05:06Z" and rows["urn:uuid:2"]["page_id"] is None
+
+
 def test_neighbours_recall(spark):
     random = np.random.default_rng(5)
     vectors = random.normal(size=(1500, 16)).tolist()
@@ -264,7 +290,14 @@ GNU_NOTICE = ("This program is free software: you can redistribute it and/or mod
     ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this "
      "work.", "cc0-1.0"),
     ("This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
-     "liable for any damages arising from the use of this software.", "zlib")])
+     "liable for any damages arising from the use of this software.", "zlib"),
+    ("// SPDX-License-Identifier: MIT", "mit"), ("# SPDX-License-Identifier: GPL-2.0-or-later", "gpl-2.0"),
+    ("Boost Software License - Version 1.0 - August 17th, 2003", "bsl-1.0"),
+    ("Apache License\n    Version 2.0, January 2004\n http://www.apache.org/licenses/", "apache-2.0"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by-4.0"),
+    ("Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported", "cc-by-nc-sa-3.0"),
+    ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+     "derived from this software without specific prior written permission.", "bsd-3-clause")])
 def test_published_license_notices(notice, label):
     words = licenses.words_of(notice)
     # a corpus without other texts, and one of a thousand texts, where every second has the notice
