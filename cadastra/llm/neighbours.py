@@ -1,11 +1,10 @@
 """Approximate nearest neighbours by inner product, with a permutation index.
 
-A vector is described by its nearest pivots in order.  It is posted in the
-inverted files of its first few pivots; a query visits those of its own first
-pivots, ranks what it finds there by the footrule distance between the two
-orders, and computes exact products for the best.  To make the largest product
-the nearest point, vectors get one coordinate more that lifts them all to the
-same length, and queries a zero.
+A vector is described by its nearest pivots in order.  The vectors are dealt to
+blocks, and in each block a query ranks them by the footrule distance between
+their short orders and its own whole one, and computes exact products for the
+best.  To make the largest product the nearest point, vectors get one coordinate
+more that lifts them all to the same length, and queries a zero.
 """
 
 from __future__ import annotations
@@ -17,20 +16,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Pivots: this many times the square root of the number of vectors, up to a bound that keeps them small enough to
-# send to every task.  They are a sample of the vectors; every vector is indexed.
-PIVOTS_PER_ROOT = 2
-MOST_PIVOTS = 20_000
-POSTED_IN = 4
-# Share of the inverted files that a query visits, and so many at least; orders are as long.  Vectors without clusters
-# lie near a share of the pivots, not near a number of them, so a fixed number would find less the more vectors there are.
-VISITED_SHARE = 0.2
-LEAST_VISITED = 40
-# Of each inverted file, the share with the smallest footrule distance gets exact products, and so many at least.
-RERANKED_SHARE = 0.5
+# Pivots are a sample of the vectors, of this size however many there are; every vector is indexed.
+PIVOTS = 1024
+# Pivots in a vector's order.
+ORDER = 16
+# Of each block, the share with the smallest footrule distance gets exact products, and so many at least.
+RERANKED_SHARE = 0.1
 LEAST_RERANKED = 300
-# Postings that one task compares with its queries; longer files are dealt to several.
-FILE_ROWS = 20_000
+# Vectors and queries that one task compares, and queries that it ranks at a time.
+BLOCK_ROWS = 25_000
+BLOCK_QUERIES = 10_000
+BATCH = 64
 
 
 def usable(vector: Column) -> Column:
@@ -39,8 +35,8 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, visited_share: float = VISITED_SHARE,
-            reranked_share: float = RERANKED_SHARE, least_reranked: int = LEAST_RERANKED) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, reranked_share: float = RERANKED_SHARE,
+            least_reranked: int = LEAST_RERANKED) -> DataFrame:
     """Per query and rank from 1: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` chooses the
@@ -53,79 +49,82 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, visited_share: fl
         "key", F.sha2(F.col("embedding").cast("string"), 256))
     # copies of a vector score alike, so only those with the smallest ids can be among the nearest
     copies = Window.partitionBy("key").orderBy("vec_id")
-    posted = rows.withColumn("n", F.row_number().over(copies)).filter(F.col("n") <= k + 1)
+    indexed = rows.withColumn("n", F.row_number().over(copies)).filter(F.col("n") <= k + 1)
     squares = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
-    n, longest = posted.agg(F.count("*"), F.max(squares)).first()
-    n_pivots = min(MOST_PIVOTS, max(1, round(PIVOTS_PER_ROOT * math.sqrt(n))))
-    sample = posted.filter("n = 1").orderBy(F.xxhash64("key")).limit(n_pivots).select("embedding").collect()
-    visited = max(LEAST_VISITED, math.ceil(visited_share * len(sample)))
-    order = _order_of(np.array([r[0] for r in sample], np.float64).reshape(len(sample), size or 0), longest or 0.0,
-                      visited)
-
-    index = (posted.select("vec_id", "embedding", order(F.col("embedding"), F.lit(False)).alias("pivots"))
-             .withColumn("file", F.explode(F.slice("pivots", 1, POSTED_IN))))
     queries = rows.filter("is_query")
-    asked = (queries.dropDuplicates(["key"])
-             .select("key", F.col("embedding").alias("query"), order(F.col("embedding"), F.lit(True)).alias("pivots"))
-             .withColumn("file", F.explode("pivots")))
-    # a long file is dealt to several parts, each of which gets the file's queries
-    parts = index.groupBy("file").agg(F.ceil(F.count("*") / FILE_ROWS).cast("int").alias("parts"))
-    index = index.join(parts, "file").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
-    asked = asked.join(parts, "file").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    found = (index.select("file", "part", "vec_id", "embedding", "pivots").groupBy("file", "part")
-             .cogroup(asked.select("file", "part", "key", "query", "pivots").groupBy("file", "part"))
-             .applyInPandas(_search(k + 1, reranked_share, least_reranked), "key string, vec_id long, score double").distinct())
-    best = Window.partitionBy("key").orderBy(F.desc("score"), "vec_id")
-    found = found.withColumn("n", F.row_number().over(best)).filter(F.col("n") <= k + 1)
+    asked = queries.select("key", "embedding").dropDuplicates(["key"])
+    n, longest = indexed.agg(F.count("*"), F.max(squares)).first()
+    blocks, parts = math.ceil(n / BLOCK_ROWS) or 1, math.ceil(asked.count() / BLOCK_QUERIES) or 1
+    sample = indexed.filter("n = 1").orderBy(F.xxhash64("key")).limit(PIVOTS).select("embedding").collect()
+    pivots = np.array([r[0] for r in sample], np.float64).reshape(len(sample), size or 0)
+
+    def dealt(column: str, among: int) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(among)).cast("int")
+
+    def each(among: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(among - 1)))
+
+    index = (indexed.select("vec_id", "embedding", _order_of(pivots, longest or 0.0)(F.col("embedding")).alias("pivots"))
+             .withColumn("block", dealt("vec_id", blocks)).withColumn("part", each(parts)))
+    asked = asked.withColumn("part", dealt("key", parts)).withColumn("block", each(blocks))
+    found = (index.groupBy("block", "part").cogroup(asked.groupBy("block", "part"))
+             .applyInPandas(_search(pivots, k + 1, reranked_share, least_reranked),
+                            "key string, vec_ids array<long>, scores array<double>"))
+    best = F.transform(F.arrays_zip("scores", "vec_ids"), lambda f: F.struct(
+        (-f["scores"]).alias("below"), f["vec_ids"].alias("vec_id"), f["scores"].alias("score")))
+    found = found.groupBy("key").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list(best)))).alias("found"))
     # a query's own row is dropped, and what follows it moves up
-    answers = queries.select("key", F.col("vec_id").alias("query_id")).join(
-        found.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "vec_id", "score"))).alias("found")), "key")
-    others = F.slice(F.filter("found", lambda f: f["vec_id"] != F.col("query_id")), 1, k)
+    answers = queries.select("key", F.col("vec_id").alias("query_id")).join(found, "key")
+    others = F.slice(F.filter(F.slice("found", 1, k + 1), lambda f: f["vec_id"] != F.col("query_id")), 1, k)
     return (answers.select("query_id", F.posexplode(others).alias("i", "f"))
             .select("query_id", (F.col("i") + 1).alias("rank"), "f.vec_id", "f.score"))
 
 
-def _order_of(pivots: np.ndarray, longest: float, most: int):
+def _order_of(pivots: np.ndarray, longest: float):
     """A function giving the numbers of a vector's nearest pivots, nearest first."""
     lift = np.sqrt(np.maximum(longest - (pivots ** 2).sum(1), 0))
 
     @F.pandas_udf("array<smallint>")
-    def order(vectors: pd.Series, is_query: pd.Series) -> pd.Series:
+    def order(vectors: pd.Series) -> pd.Series:
         x = np.stack(vectors.to_numpy()).astype(np.float64)
-        own = np.where(is_query, 0, np.sqrt(np.maximum(longest - (x ** 2).sum(1), 0)))
+        own = np.sqrt(np.maximum(longest - (x ** 2).sum(1), 0))
         # all lifted pivots are equally long, so the nearest has the largest product
         products = x @ pivots.T + own[:, None] * lift
-        length = min(most, len(pivots))
+        length = min(ORDER, len(pivots))
         near = np.argpartition(-products, length - 1, axis=1)[:, :length]
         ranks = np.argsort(-np.take_along_axis(products, near, 1), axis=1, kind="stable")
         return pd.Series(list(np.take_along_axis(near, ranks, 1).astype(np.int16)))
     return order
 
 
-def _search(k: int, reranked_share: float, least_reranked: int):
-    def search(posted: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        if not len(posted) or not len(asked):
-            return pd.DataFrame({"key": [], "vec_id": [], "score": []}).astype({"vec_id": "int64", "score": "float64"})
-        ids, vectors = posted["vec_id"].to_numpy(), np.stack(posted["embedding"]).astype(np.float64)
-        orders, wanted = np.stack(posted["pivots"]), np.stack(asked["pivots"])
-        length = orders.shape[1]
-        known = np.unique(wanted)
-        places = np.searchsorted(known, orders).clip(max=len(known) - 1)
-        # place of each pivot in each order; pivots that an order lacks come after it
-        rank = np.full((len(ids), len(known)), length, np.int16)
-        row, place = np.nonzero(known[places] == orders)
-        rank[row, places[row, place]] = place
-        reranked = max(least_reranked, math.ceil(reranked_share * len(ids)))
+def _search(pivots: np.ndarray, k: int, reranked_share: float, least_reranked: int):
+    def footrules(orders: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """Per query and vector, how far the vector's pivots are from their places in the query's order."""
+        places = np.empty((len(pivots), len(queries)), np.int16)
+        np.put_along_axis(places, np.argsort(-(pivots @ queries.T), axis=0), np.arange(len(pivots), dtype=np.int16)[:, None], 0)
+        total = np.zeros((orders.shape[1], len(queries)), np.int16)
+        for place, pivot in enumerate(orders):
+            total += np.abs(places - np.int16(place)).take(pivot, axis=0)
+        return np.ascontiguousarray(total.T)
+
+    def search(indexed: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         near, scored = [], []
-        for query, order in zip(asked["query"], np.searchsorted(known, wanted)):
-            best = np.arange(len(ids))
-            if len(ids) > reranked:
-                footrule = np.abs(rank[:, order] - np.arange(length, dtype=np.int16)).sum(1)
-                best = np.argpartition(footrule, reranked)[:reranked]
-            scores = vectors[best] @ np.asarray(query, np.float64)
-            top = np.lexsort((ids[best], -scores))[:k]
-            near.append(ids[best][top])
-            scored.append(scores[top])
-        return pd.DataFrame({"key": np.repeat(asked["key"].to_numpy(), [*map(len, near)]),
-                             "vec_id": np.concatenate(near), "score": np.concatenate(scored)})
+        if len(indexed) and len(asked):
+            ids, vectors = indexed["vec_id"].to_numpy(), np.stack(indexed["embedding"]).astype(np.float64)
+            orders = np.ascontiguousarray(np.stack(indexed["pivots"]).T.astype(np.intp))
+            queries = np.stack(asked["embedding"]).astype(np.float64)
+            reranked = min(len(ids), max(least_reranked, math.ceil(reranked_share * len(ids))))
+            for start in range(0, len(queries), BATCH):
+                batch = queries[start:start + BATCH]
+                for query, footrule in zip(batch, footrules(orders, batch)):
+                    farthest = np.searchsorted(np.cumsum(np.bincount(footrule)), reranked)
+                    best = np.flatnonzero(footrule <= farthest)
+                    scores = vectors.take(best, axis=0) @ query
+                    if len(best) > k:
+                        some = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
+                        best, scores = best[some], scores[some]
+                    top = np.lexsort((ids[best], -scores))[:k]
+                    near.append(ids[best][top])
+                    scored.append(scores[top])
+        return pd.DataFrame({"key": asked["key"][:len(near)], "vec_ids": near, "scores": scored})
     return search

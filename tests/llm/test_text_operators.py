@@ -14,6 +14,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -239,6 +240,12 @@ def test_neighbours_recall_holds_as_vectors_grow(spark, n):
     assert recall >= 0.9
 
 
+def test_orders_stay_short_however_many_pivots():
+    pivots = np.random.default_rng(3).normal(size=(2000, 8))
+    order = neighbours._order_of(pivots, (pivots ** 2).sum(1).max()).func(pd.Series([pivots[3]]))[0]
+    assert len(order) == neighbours.ORDER == 16 and order[0] == 3
+
+
 def test_secrets_are_scanned_once(spark):
     key = "AKIA" + "ABCD1234" * 2  # made up
     rows = [(1, f"é token = 'abcdef12' {key}", 0, ""), (2, "secret: token: abcdefgh", 0, ""), (3, None, 0, ""),
