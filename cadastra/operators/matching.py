@@ -53,7 +53,10 @@ def token_match_join(terms: DataFrame, term_col: str, texts: DataFrame, text_col
     rarest = (t.select("__tokens").distinct().select("__tokens", F.explode(_term_grams(F.col("__tokens"))).alias("__gram"))
               .join(held, "__gram", "left").groupBy("__tokens")
               .agg(F.min(F.struct(F.coalesce("__n", F.lit(0)), "__gram"))["__gram"].alias("__gram")))
-    return (t.join(rarest, "__tokens").join(x, [*(on or []), "__gram"])
+    # Spark takes the index for as small as the texts it is made from and would send all of it to every task, so it is
+    # cut to the grams asked for and then merged
+    wanted = x.join(rarest.select("__gram").distinct(), "__gram", "left_semi")
+    return (t.join(rarest, "__tokens").join(wanted.hint("merge"), [*(on or []), "__gram"])
             .filter(tokens_match(F.col("__tokens"), F.col(text_col)))
             .drop("__gram", "__tokens"))
 
