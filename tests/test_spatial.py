@@ -280,3 +280,13 @@ def test_connected_components_of_a_long_chain(spark):
     nodes = spark.createDataFrame([(name(i),) for i in range(103)], "node string")
     got = {r["node"]: r["label"] for r in spatial.connected_components(spark, nodes, edges).collect()}
     assert got == {name(i): name(0) if i < 101 else name(i) for i in range(103)}
+
+
+def test_neighbours_along_a_slanted_boundary_are_told_apart():
+    turn = np.array([[0.8, 0.6], [-0.6, 0.8]])
+
+    def plot(x, y):
+        ring = np.array([[x, y], [x + 40, y], [x + 40, y + 20], [x, y + 20], [x, y]], float) @ turn + 1_700_000
+        return g.Shape("Polygon", [[ring]])
+    assert g.lies_beyond(plot(0, 0), plot(40, 5), 0.01) and not g.meets_shrunk(plot(0, 0), plot(40, 5), 0.01)
+    assert not g.lies_beyond(plot(0, 0), plot(39.9, 5), 0.01) and g.meets_shrunk(plot(0, 0), plot(39.9, 5), 0.01)
