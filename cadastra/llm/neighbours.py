@@ -49,7 +49,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, reranked_share: f
         "key", F.sha2(F.col("embedding").cast("string"), 256))
     # copies of a vector score alike, so only those with the smallest ids can be among the nearest
     copies = Window.partitionBy("key").orderBy("vec_id")
-    indexed = rows.withColumn("n", F.row_number().over(copies)).filter(F.col("n") <= k + 1)
+    indexed = (rows.withColumn("n", F.dense_rank().over(copies)).filter(F.col("n") <= k + 1)
+               .dropDuplicates(["key", "vec_id"]))
     squares = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
     queries = rows.filter("is_query")
     asked = queries.select("key", "embedding").dropDuplicates(["key"])
@@ -72,7 +73,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, reranked_share: f
                             "key string, vec_ids array<long>, scores array<double>"))
     best = F.transform(F.arrays_zip("scores", "vec_ids"), lambda f: F.struct(
         (-f["scores"]).alias("below"), f["vec_ids"].alias("vec_id"), f["scores"].alias("score")))
-    found = found.groupBy("key").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list(best)))).alias("found"))
+    found = found.groupBy("key").agg(F.sort_array(F.flatten(F.collect_list(best))).alias("found"))
     # a query's own row is dropped, and what follows it moves up
     answers = queries.select("key", F.col("vec_id").alias("query_id")).join(found, "key")
     others = F.slice(F.filter(F.slice("found", 1, k + 1), lambda f: f["vec_id"] != F.col("query_id")), 1, k)

@@ -240,6 +240,12 @@ def test_neighbours_recall_holds_as_vectors_grow(spark, n):
     assert recall >= 0.9
 
 
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(30)] * 2
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 0)
+    assert {r["vec_id"] for r in found.collect()} == set(range(1, 21))
+
+
 def test_orders_stay_short_however_many_pivots():
     pivots = np.random.default_rng(3).normal(size=(2000, 8))
     order = neighbours._order_of(pivots, (pivots ** 2).sum(1).max()).func(pd.Series([pivots[3]]))[0]
