@@ -9,6 +9,9 @@ block), objections (``lodgeObjection`` services on applications naming a
 title of the block) and ownership rights, and is one grouped aggregation
 over blocks rather than a loop that reruns each measure per block.
 
+All these tables grow with the register, so they are merged: many joins that
+each send a table that still seems small through the driver add up there.
+
 Periods are half-open, ``[from, to + 1 day)``.
 """
 
@@ -19,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.sources.registry import open_registry
+from cadastra.sources.registry import official_area_of, open_registry
 
 # The whole span of the extract: a systematic registration runs for years.
 PERIOD = (dt.date(2019, 1, 1), dt.date(2026, 6, 30))
@@ -40,6 +43,10 @@ def _within(col, start, end):
     return (c >= F.lit(start)) & (c < F.lit(end))
 
 
+def _join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    return left.join(right.hint("merge"), on, how)
+
+
 def chain(reg) -> DataFrame:
     """One row per (application, service, transaction, title, parcel) of a
     systematic registration, with the parcel's block, land use and official area."""
@@ -54,11 +61,9 @@ def chain(reg) -> DataFrame:
         parcels = reg.parcel.select(
             F.col("id").alias("parcel_id"), F.trim("name_lastpart").alias("block"),
             F.coalesce("land_use_code", F.lit("residential")).alias("land_use"),
-            F.col("status_code").alias("parcel_status"))
-        area = reg.parcel_official_area().select(F.col("id").alias("parcel_id"), "official_area")
-        return (svc.join(apps, "application_id").join(txn, "service_id").join(bu, "transaction_id")
-                .join(reg.title_parcels(), "ba_unit_id").join(parcels, "parcel_id")
-                .join(area, "parcel_id", "left"))
+            F.col("status_code").alias("parcel_status"), official_area_of("areas").alias("official_area"))
+        titles = _join(_join(_join(svc, apps, "application_id"), txn, "service_id"), bu, "transaction_id")
+        return _join(_join(titles, reg.title_parcels(), "ba_unit_id"), parcels, "parcel_id")
     return reg.view("registration:chain", build)
 
 
@@ -69,16 +74,17 @@ def systematic_applications(reg) -> DataFrame:
     def build():
         services = reg.services.filter(F.col("request_type_code") == "systematicRegn").select(
             F.col("id").alias("service_id"), "application_id", (F.col("status_code") == "completed").alias("done"))
-        parcels = reg.title_parcels().join(reg.parcel.select(F.col("id").alias("parcel_id")), "parcel_id", "left_semi")
-        titles = (reg.registry_txn.select(F.col("id").alias("transaction_id"), F.col("from_service_id").alias("service_id"))
-                  .join(reg.ba_unit.select(F.col("id").alias("ba_unit_id"), "transaction_id"), "transaction_id")
-                  .join(parcels.select("ba_unit_id").distinct().withColumn("has_parcel", F.lit(True)), "ba_unit_id", "left")
+        parcels = _join(reg.title_parcels(), reg.parcel.select(F.col("id").alias("parcel_id")), "parcel_id", "left_semi")
+        made = _join(reg.registry_txn.select(F.col("id").alias("transaction_id"), F.col("from_service_id").alias("service_id")),
+                     reg.ba_unit.select(F.col("id").alias("ba_unit_id"), "transaction_id"), "transaction_id")
+        titles = (_join(made, parcels.select("ba_unit_id").distinct().withColumn("has_parcel", F.lit(True)), "ba_unit_id", "left")
                   .groupBy("service_id").agg(F.count("has_parcel").alias("titled"), F.count_if(F.col("has_parcel").isNull()).alias("bare")))
-        made = services.join(titles, "service_id", "left").groupBy("application_id").agg(
+        per_application = _join(services, titles, "service_id", "left").groupBy("application_id").agg(
             F.bool_or("done").alias("service_done"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("titled", "bare")])
-        return reg.applications.select(F.col("id").alias("application_id"), F.col("status_code").alias("app_status"),
-                                       F.col("lodging_datetime").alias("app_lodged"), F.col("change_time").alias("app_changed")
-                                       ).join(made, "application_id")
+        applications = reg.applications.select(
+            F.col("id").alias("application_id"), F.col("status_code").alias("app_status"),
+            F.col("lodging_datetime").alias("app_lodged"), F.col("change_time").alias("app_changed"))
+        return _join(applications, per_application, "application_id")
     return reg.view("registration:applications", build)
 
 
@@ -98,13 +104,12 @@ def objections(reg) -> DataFrame:
         props = reg.application_properties()
         titles = reg.ba_unit.select(F.col("id").alias("ba_unit_id"), "name_firstpart", "name_lastpart")
         by_id = props.filter(F.col("ba_unit_id").isNotNull()).select("application_id", "ba_unit_id")
-        by_name = props.drop("ba_unit_id").join(titles, ["name_firstpart", "name_lastpart"]) \
+        by_name = _join(props.drop("ba_unit_id"), titles, ["name_firstpart", "name_lastpart"]) \
             .select("application_id", "ba_unit_id")
         named = by_id.unionByName(by_name).distinct()
-        blocks = (reg.title_parcels().join(reg.parcel.select(F.col("id").alias("parcel_id"),
-                                                             F.trim("name_lastpart").alias("block")), "parcel_id")
-                  .select("ba_unit_id", "block").distinct())
-        return obj.join(named, "application_id").join(blocks, "ba_unit_id").select(
+        plans = reg.parcel.select(F.col("id").alias("parcel_id"), F.trim("name_lastpart").alias("block"))
+        blocks = _join(reg.title_parcels(), plans, "parcel_id").select("ba_unit_id", "block").distinct()
+        return _join(_join(obj, named, "application_id"), blocks, "ba_unit_id").select(
             "objection_id", "objection_status", "objection_lodged", "objection_changed", "block").distinct()
     return reg.view("registration:objections", build)
 
@@ -117,9 +122,9 @@ def _owner_kinds(reg) -> DataFrame:
 
 
 def _attached_documents(reg) -> DataFrame:
-    return (reg.applications.select(F.col("id").alias("application_id"),
+    links = reg.applications.select(F.col("id").alias("application_id"),
                                     F.explode(F.array_distinct("source_ids")).alias("source_id"))
-            .join(reg.source_doc.select(F.col("id").alias("source_id"), "type_code"), "source_id"))
+    return _join(links, reg.source_doc.select(F.col("id").alias("source_id"), "type_code"), "source_id")
 
 
 # ---------------------------------------------------------------------------
@@ -147,10 +152,10 @@ def registration_status(spark: SparkSession, base, frm: dt.date = PERIOD[0], to:
                .select("block").distinct().withColumn("notice_expired", F.lit(True)))
     owners = _owner_kinds(reg)
     bare = systematic_applications(reg).select("application_id", "bare")
-    facts = (c.join(docs, "application_id", "left").join(expired, "block", "left").join(owners, "ba_unit_id", "left")
-             .join(bare, "application_id"))
-    untitled = (reg.parcel.filter(F.col("status_code") == "current")
-                .join(reg.title_parcels().select(F.col("parcel_id").alias("id")), "id", "left_anti")
+    facts = _join(_join(c, docs, "application_id", "left"), bare, "application_id")
+    facts = _join(_join(facts, expired, "block", "left"), owners, "ba_unit_id", "left")
+    untitled = (_join(reg.parcel.filter(F.col("status_code") == "current"),
+                      reg.title_parcels().select(F.col("parcel_id").alias("id")), "id", "left_anti")
                 .groupBy(F.trim("name_lastpart").alias("block")).agg(F.count("*").alias("parcels_without_title")))
     in_block = (reg.parcel.filter(F.col("status_code") == "current")
                 .groupBy(F.trim("name_lastpart").alias("block")).agg(F.count("*").alias("parcels")))
@@ -169,7 +174,7 @@ def registration_status(spark: SparkSession, base, frm: dt.date = PERIOD[0], to:
         .alias("expired_with_title_document"),
         F.countDistinct(F.when(F.col("private"), F.col("parcel_id"))).alias("private_land"),
         F.countDistinct(F.when(F.col("state"), F.col("parcel_id"))).alias("state_land"))
-    out = per.join(untitled, "block", "left").join(obj, "block", "left").join(in_block, "block", "left")
+    out = _join(_join(_join(per, untitled, "block", "left"), obj, "block", "left"), in_block, "block", "left")
     cols = ["applications", "applications_with_parcel", "parcels_without_title", "objections",
             "applications_without_documents", "notice_expired", "expired_without_title_document",
             "expired_with_title_document", "private_land", "state_land", "parcels", "applications_without_parcel"]

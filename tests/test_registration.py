@@ -67,3 +67,10 @@ def test_management_by_hand(spark, reg):
     genders = sorted((r.counter, r.block, r.descr.split()[-1], int(r.value)) for r in rows if r.counter == 33)
     assert genders == [(33, b, g, 1) for b in ("DP 1", "DP 2") for g in ("female", "male")]
     assert sorted((r.descr.split()[-1], int(r.value)) for r in rows if r.counter == 20) == [("female", 1), ("male", 1)]
+
+
+@pytest.mark.parametrize("report", [registration.registration_status])
+def test_register_tables_are_not_sent_through_the_driver(spark, reg, report, capsys):
+    report(spark, reg).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
