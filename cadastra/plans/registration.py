@@ -288,12 +288,12 @@ def registration_management(spark: SparkSession, base, frm: dt.date = PERIOD[0],
         F.countDistinct(F.when(F.col("objection_status") == "completed", F.col("objection_id"))).alias("c7"))
     # per-parcel facts for counters 8-20, computed once, grouped overall and per block
     nt = (notices(reg).groupBy("block").agg(F.max("expiration_date").alias("notice_until")))
-    parcels = (c.groupBy("parcel_id", "block", "land_use", "official_area")
-               .agg(F.bool_or(F.col("app_status").isin("approved", "completed")).alias("approved")).join(nt, "block", "left"))
-    owners = (reg.rrr_holders().filter(F.col("type_code").isin(*PRIVATE_OWNERSHIP))
-              .join(reg.party.select(F.col("id").alias("party_id"), "gender_code"), "party_id")
-              .select("ba_unit_id", "party_id", "gender_code"))
-    owned = c.select("ba_unit_id", "block").distinct().join(owners, "ba_unit_id")
+    parcels = _join(c.groupBy("parcel_id", "block", "land_use", "official_area")
+                    .agg(F.bool_or(F.col("app_status").isin("approved", "completed")).alias("approved")), nt, "block", "left")
+    owners = _join(reg.rrr_holders().filter(F.col("type_code").isin(*PRIVATE_OWNERSHIP)),
+                   reg.party.select(F.col("id").alias("party_id"), "gender_code"), "party_id").select(
+                       "ba_unit_id", "party_id", "gender_code")
+    owned = _join(c.select("ba_unit_id", "block").distinct(), owners, "ba_unit_id")
 
     def parcel_counters(df, offset):
         """Counters 8-19 overall and per block in one pass (rollup over block)."""

@@ -69,7 +69,7 @@ def test_management_by_hand(spark, reg):
     assert sorted((r.descr.split()[-1], int(r.value)) for r in rows if r.counter == 20) == [("female", 1), ("male", 1)]
 
 
-@pytest.mark.parametrize("report", [registration.registration_status])
+@pytest.mark.parametrize("report", [registration.registration_status, registration.registration_management])
 def test_register_tables_are_not_sent_through_the_driver(spark, reg, report, capsys):
     report(spark, reg).explain()
     plan = capsys.readouterr().out
