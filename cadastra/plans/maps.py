@@ -62,15 +62,12 @@ def probe_squares(reg, size: float = PROBE_SIZE) -> DataFrame:
     """Two probe squares per block-level group: at the centre of its box (``:c``)
     and at its lower-left corner (``:s``)."""
     h = size / 2.0
-    g = _block_groups(reg)
-    centre = g.select(F.concat("id", F.lit(":c")).alias("probe_id"),
-                      ((F.col("s_xmin") + F.col("s_xmax")) / 2).alias("cx"),
-                      ((F.col("s_ymin") + F.col("s_ymax")) / 2).alias("cy"))
-    corner = g.select(F.concat("id", F.lit(":s")).alias("probe_id"),
-                      F.col("s_xmin").alias("cx"), F.col("s_ymin").alias("cy"))
-    return centre.unionByName(corner).select(
-        "probe_id", (F.col("cx") - h).alias("w_xmin"), (F.col("cy") - h).alias("w_ymin"),
-        (F.col("cx") + h).alias("w_xmax"), (F.col("cy") + h).alias("w_ymax"))
+    x, y = F.col("s_xmin"), F.col("s_ymin")
+    places = F.array(F.struct(F.lit(":c").alias("name"), ((x + F.col("s_xmax")) / 2).alias("x"), ((y + F.col("s_ymax")) / 2).alias("y")),
+                     F.struct(F.lit(":s").alias("name"), x.alias("x"), y.alias("y")))
+    return _block_groups(reg).select("id", F.explode(places).alias("p")).select(
+        F.concat("id", "p.name").alias("probe_id"), (F.col("p.x") - h).alias("w_xmin"), (F.col("p.y") - h).alias("w_ymin"),
+        (F.col("p.x") + h).alias("w_xmax"), (F.col("p.y") + h).alias("w_ymax"))
 
 
 def layer(df: DataFrame, wkb: str, cols: list[str]) -> DataFrame:
@@ -83,18 +80,18 @@ def layer(df: DataFrame, wkb: str, cols: list[str]) -> DataFrame:
         *names, "l_geom", "l_kind", *LAYER_BOX, "l_area")
 
 
-def meeting(requests: DataFrame, lay: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
-    """(request, layer row) pairs whose shapes share a point, borders included.
-
-    Pairs whose layer box lies inside the request box are hits outright; the
-    rest of the box-overlapping pairs get the exact shape test."""
-    pairs = grid_join(requests, lay, REQ_BOX, LAYER_BOX, cell)
+def _touching(pairs: DataFrame) -> DataFrame:
+    """The (request, layer row) pairs, of those whose boxes meet, whose shapes share
+    a point.  A shape whose box lies inside the request box is not looked at."""
     inside = ((F.col("l_xmin") >= F.col("w_xmin")) & (F.col("l_xmax") <= F.col("w_xmax"))
               & (F.col("l_ymin") >= F.col("w_ymin")) & (F.col("l_ymax") <= F.col("w_ymax")))
-    sure = pairs.filter(inside)
-    crossing = pairs.filter(~inside).filter(
-        shape_meets_box(F.col("l_geom"), F.col("w_xmin"), F.col("w_ymin"), F.col("w_xmax"), F.col("w_ymax")))
-    return sure.unionByName(crossing)
+    crossing = F.when(~inside, F.col("l_geom"))
+    return pairs.filter(inside | shape_meets_box(crossing, *[F.col(c) for c in REQ_BOX]))
+
+
+def meeting(requests: DataFrame, lay: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
+    """(request, layer row) pairs whose shapes share a point, borders included."""
+    return _touching(grid_join(requests, lay, REQ_BOX, LAYER_BOX, cell))
 
 
 def _visible(df: DataFrame) -> DataFrame:
@@ -239,13 +236,9 @@ def display_block_parcels(spark: SparkSession, base, windows: DataFrame | None =
     p = layer(_current_parcels_with_block(reg), "geom_wkb",
               [F.col("id").alias("parcel_id"), F.col("name_firstpart").alias("label"), "pblock"])
     pairs = w.join(p, w["block"] == p["pblock"])
-    inside = ((F.col("l_xmin") >= F.col("w_xmin")) & (F.col("l_xmax") <= F.col("w_xmax"))
-              & (F.col("l_ymin") >= F.col("w_ymin")) & (F.col("l_ymax") <= F.col("w_ymax")))
     overlap = ((F.col("l_xmin") <= F.col("w_xmax")) & (F.col("w_xmin") <= F.col("l_xmax"))
                & (F.col("l_ymin") <= F.col("w_ymax")) & (F.col("w_ymin") <= F.col("l_ymax")))
-    hits = pairs.filter(inside).unionByName(
-        pairs.filter(overlap & ~inside).filter(
-            shape_meets_box(F.col("l_geom"), F.col("w_xmin"), F.col("w_ymin"), F.col("w_xmax"), F.col("w_ymax"))))
+    hits = _touching(pairs.filter(overlap))
     return hits.select("window_id", "parcel_id", "label", F.col("l_geom").alias("geom_wkb"))
 
 
@@ -274,13 +267,9 @@ def display_block_neighbours(spark: SparkSession, base, windows: DataFrame | Non
               [F.col("id").alias("parcel_id"), _label().alias("label")])
     cand = near.join(p, "parcel_id")
     pairs = w.join(cand, "block")
-    inside = ((F.col("l_xmin") >= F.col("w_xmin")) & (F.col("l_xmax") <= F.col("w_xmax"))
-              & (F.col("l_ymin") >= F.col("w_ymin")) & (F.col("l_ymax") <= F.col("w_ymax")))
     overlap = ((F.col("l_xmin") <= F.col("w_xmax")) & (F.col("w_xmin") <= F.col("l_xmax"))
                & (F.col("l_ymin") <= F.col("w_ymax")) & (F.col("w_ymin") <= F.col("l_ymax")))
-    hits = pairs.filter(inside).unionByName(
-        pairs.filter(overlap & ~inside).filter(
-            shape_meets_box(F.col("l_geom"), F.col("w_xmin"), F.col("w_ymin"), F.col("w_xmax"), F.col("w_ymax"))))
+    hits = _touching(pairs.filter(overlap))
     return hits.select("window_id", "parcel_id", "label", F.col("l_geom").alias("geom_wkb"))
 
 

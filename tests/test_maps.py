@@ -99,3 +99,8 @@ def test_block_displays(spark, register):
         hit[:2] for hit in own}
     assert {(r.window_id, r.parcel_id, r.label) for r in maps.display_block_neighbours(spark, reg, windows).collect()
             } == near
+
+
+def test_probes_decode_each_shape_once(spark, small_dir, capsys):
+    maps.probe_features(spark, small_dir).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 3  # the probes' groups, the features, the shape test
