@@ -8,8 +8,8 @@ vertices or edges of registered parcels before they are loaded.
 
 Candidate pairs come from the grid join with boxes grown by the tolerance,
 so only neighbours are compared; each neighbour (or staged shape) is then
-rebuilt in one grouped pandas call that sees only its own candidates, a set
-bounded by how many parcels touch it, not by the size of the register.
+rebuilt from its own candidates alone, a set bounded by how many parcels touch
+it, not by the size of the register.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadastra.functions import geometry as g
-from cadastra.functions.spatial import shape_vertices
 from cadastra.operators.spatial_join import DEFAULT_CELL, grid_join
 from cadastra.plans.maps import LAYER_BOX, layer
 from cadastra.sources.registry import open_registry
@@ -32,11 +31,10 @@ SNAP_TOLERANCE = 0.01
 TOPOLOGY_TYPES = ("parcel",)
 
 NODED = T.StructType([
-    T.StructField("parcel_id", T.StringType()),
     T.StructField("n_inserted", T.IntegerType()),
-    T.StructField("changed", T.BooleanType()),
     T.StructField("geom_wkb", T.BinaryType()),
 ])
+POINTS = T.ArrayType(T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())]))
 
 
 def _rebuild(sh: g.Shape, parts: list) -> bytes:
@@ -44,17 +42,32 @@ def _rebuild(sh: g.Shape, parts: list) -> bytes:
     return g.encode_wkb(g.Shape(kind, parts))
 
 
-def _node_one(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    tol = float(pdf["tol"].iloc[0])
-    sh = g.decode(pdf["n_geom"].iloc[0])
-    pts = np.column_stack([pdf["x"].to_numpy(float), pdf["y"].to_numpy(float)])
-    parts, total = [], 0
-    for rings in sh.parts:
-        new, n = g.insert_vertices(rings, pts, tol)
-        parts.append(new)
-        total += n
-    return pd.DataFrame({"parcel_id": [key[0]], "n_inserted": [total], "changed": [total > 0],
-                         "geom_wkb": [_rebuild(sh, parts) if total else bytes(pdf["n_geom"].iloc[0])]})
+def _strange_vertices(tol: float):
+    """The vertices of one shape that lie in another's box grown by ``tol``, but are none of its vertices."""
+    @F.pandas_udf(POINTS)
+    def strange(wkb: pd.Series, other: pd.Series) -> pd.Series:
+        out = []
+        for a, b in zip(wkb, other):
+            v, own = g.all_vertices(g.decode(a)), g.all_vertices(g.decode(b))
+            v = v[((v >= own.min(0) - tol) & (v <= own.max(0) + tol)).all(1)]
+            if len(v):
+                v = v[~np.isin(v @ [1, 1j], own @ [1, 1j])]
+            out.append([tuple(p) for p in v.tolist()])
+        return pd.Series(out, dtype=object)
+    return strange
+
+
+def _noded(tol: float):
+    """A shape with the given points inserted into the edges that they lie on."""
+    @F.pandas_udf(NODED)
+    def noded(wkb: pd.Series, xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
+        out = []
+        for b, x, y in zip(wkb, xs, ys):
+            sh, points = g.decode(b), np.column_stack([x, y])
+            parts, counts = zip(*(g.insert_vertices(rings, points, tol) for rings in sh.parts))
+            out.append((sum(counts), _rebuild(sh, list(parts)) if any(counts) else b))
+        return pd.DataFrame(out, columns=NODED.names)
+    return noded
 
 
 def node_neighbours(spark: SparkSession, base, changed: DataFrame | None = None, tol: float = SNAP_TOLERANCE,
@@ -76,22 +89,12 @@ def node_neighbours(spark: SparkSession, base, changed: DataFrame | None = None,
         .select("n_id", F.col("l_geom").alias("n_geom"), *[F.col(c).alias("n" + c[1:]) for c in LAYER_BOX])
     pairs = grid_join(a, b, ("c_xmin", "c_ymin", "c_xmax", "c_ymax"), ("n_xmin", "n_ymin", "n_xmax", "n_ymax"),
                       cell, pad=tol, extra=F.col("c_id") != F.col("n_id"))
-    pts = (pairs.select("n_id", "n_geom", "n_xmin", "n_ymin", "n_xmax", "n_ymax",
-                        shape_vertices(F.col("c_geom")).alias("v"))
-           .select("n_id", "n_geom", "n_xmin", "n_ymin", "n_xmax", "n_ymax",
-                   F.explode(F.arrays_zip(F.col("v.xs").alias("x"), F.col("v.ys").alias("y"))).alias("p"))
-           .select("n_id", "n_geom", "n_xmin", "n_ymin", "n_xmax", "n_ymax", "p.x", "p.y")
-           # only vertices that can lie within tol of the neighbour's boundary
-           .filter((F.col("x") >= F.col("n_xmin") - tol) & (F.col("x") <= F.col("n_xmax") + tol)
-                   & (F.col("y") >= F.col("n_ymin") - tol) & (F.col("y") <= F.col("n_ymax") + tol))
-           .select("n_id", "x", "y").dropDuplicates(["n_id", "x", "y"]))
-    # a vertex the neighbour already has (the usual shared corner) needs no work
-    own = (b.select("n_id", shape_vertices(F.col("n_geom")).alias("v"))
-           .select("n_id", F.explode(F.arrays_zip(F.col("v.xs").alias("x"), F.col("v.ys").alias("y"))).alias("p"))
-           .select("n_id", "p.x", "p.y"))
-    cand = pts.join(own, ["n_id", "x", "y"], "left_anti")
-    work = cand.join(b.select("n_id", "n_geom"), "n_id").withColumn("tol", F.lit(float(tol)))
-    return work.groupBy("n_id").applyInPandas(_node_one, NODED).filter(F.col("changed"))
+    # neighbours share most corners, so few vertices are left to gather per neighbour
+    near = (pairs.select("n_id", F.explode(_strange_vertices(tol)("c_geom", "n_geom")).alias("p"))
+            .groupBy("n_id").agg(F.sort_array(F.collect_set("p")).alias("points")))
+    return (near.join(b.select("n_id", "n_geom"), "n_id")
+            .select(F.col("n_id").alias("parcel_id"), _noded(tol)("n_geom", "points.x", "points.y").alias("r"))
+            .filter("r.n_inserted > 0").select("parcel_id", "r.n_inserted", F.lit(True).alias("changed"), "r.geom_wkb"))
 
 
 SNAPPED = T.StructType([

@@ -64,3 +64,10 @@ def test_far_staged_shape_is_untouched(spark):
     reg = Registry(spark, frames={"parcel": _parcels(spark, [("P", registered)]), "parcel_staging": stage})
     row = topology.snap_parcels(spark, reg).first()
     assert not row.snapped and bytes(row.geom_wkb) == staged
+
+
+def test_only_vertices_the_neighbour_lacks_are_gathered(spark):
+    left, right = _poly((0, 0), (10, 0), (10, 4), (10, 10), (0, 10)), _poly((10, 0), (20, 0), (20, 10), (10, 10))
+    pairs = spark.createDataFrame([(left, right), (right, left)], "a binary, b binary")
+    found = pairs.select(topology._strange_vertices(0.01)("a", "b").alias("v")).collect()
+    assert [[tuple(p) for p in r.v] for r in found] == [[(10.0, 4.0)], []]
