@@ -43,9 +43,14 @@ def token_match_join(terms: DataFrame, term_col: str, texts: DataFrame, text_col
     """All (term row, text row) pairs where the term matches the text, and the
     columns ``on`` are equal.
 
-    Terms with no token and null texts never match.  Output: every column of
-    both inputs (names must not clash, but for ``on``)."""
+    Terms with no token and null texts never match.  ``on`` is for groups of a
+    few texts, such as the owners of one title: those are compared as they are,
+    without an index.  Output: every column of both inputs (names must not
+    clash, but for ``on``)."""
     t = terms.withColumn("__tokens", name_tokens(F.col(term_col))).filter(F.size("__tokens") > 0)
+    if on:
+        return (t.join(texts.filter(F.col(text_col).isNotNull()), on)
+                .filter(tokens_match(F.col("__tokens"), F.col(text_col))).drop("__tokens"))
     x = (texts.filter(F.col(text_col).isNotNull())
          .withColumn("__gram", F.explode(_text_grams(F.col(text_col)))))
     held = x.groupBy("__gram").agg(F.count("*").alias("__n"))
@@ -56,7 +61,7 @@ def token_match_join(terms: DataFrame, term_col: str, texts: DataFrame, text_col
     # Spark takes the index for as small as the texts it is made from and would send all of it to every task, so it is
     # cut to the grams asked for and then merged
     wanted = x.join(rarest.select("__gram").distinct(), "__gram", "left_semi")
-    return (t.join(rarest, "__tokens").join(wanted.hint("merge"), [*(on or []), "__gram"])
+    return (t.join(rarest, "__tokens").join(wanted.hint("merge"), "__gram")
             .filter(tokens_match(F.col("__tokens"), F.col(text_col)))
             .drop("__gram", "__tokens"))
 
