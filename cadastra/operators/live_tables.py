@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadastra.sources.registry import REGISTER_TABLES, Registry
@@ -111,5 +111,38 @@ class LiveTables:
         del self._valid  # read anew when next needed
         return True
 
+    def merge_versions(self, name: str, rows: DataFrame, order: str, log: str, version: int | None = None) -> bool:
+        """Keeps of each id the row highest in ``order``, stored or new, and adds
+        the others to ``log``.  Rows equal in both count once, stored ones first.
+
+        Each row is shuffled once and written once: replaced rows land beside the
+        buckets, in the folder of those without one.  ``version`` is as in ``commit``."""
+        last = self._valid[0]
+        version = last + 1 if version is None else version
+        if version <= last:
+            return False
+        touched, columns, entries = self.touched(rows), rows.columns, []
+        if touched:
+            stored, rows = self.read(name, touched), rows.withColumn("__stored", F.lit(False))
+            if stored is not None:
+                rows = rows.unionByName(stored.withColumn("__stored", F.lit(True)))
+            # a bucket is shared by four tasks, each with ids of its own
+            part = F.pmod(F.xxhash64("id"), F.lit(4 * self.buckets))
+            newest_first = Window.partitionBy("id", "__part").orderBy(F.desc(order), F.desc("__stored"))
+            ranked = (rows.withColumn("__part", part).repartition("__part")
+                      .withColumn("__rank", F.row_number().over(newest_first))
+                      .withColumn("__newer", F.lag(order).over(newest_first))
+                      .filter((F.col("__rank") == 1) | ~F.col(order).eqNullSafe(F.col("__newer"))))
+            path = f"{self.folder}/{name}/{uuid.uuid4().hex}"
+            (ranked.select(*columns, F.when(F.col("__rank") == 1, self.bucket()).alias("__bucket"))
+             .write.partitionBy("__bucket").parquet(path))
+            entries = [(version, name, bucket, f"{path}/__bucket={bucket}") for bucket in touched]
+            replaced = f"{path}/__bucket=__HIVE_DEFAULT_PARTITION__"
+            if path_exists(self.spark, replaced):
+                entries.append((version, log, None, replaced))
+        self._publish(entries or [(version, "", None, "")])
+        del self._valid  # read anew when next needed
+        return True
+
     def _publish(self, entries: list[tuple]) -> None:
         self.spark.createDataFrame(entries, MANIFEST).coalesce(1).write.mode("append").parquet(f"{self.folder}/manifest")

@@ -7,8 +7,8 @@ micro-batch is merged into the live table in ``foreachBatch``:
 * per service id the row with the highest ``rowversion`` wins, so late,
   repeated and replayed rows change nothing and the result does not depend
   on arrival order;
-* the live table lies in buckets by id, and a batch rewrites only those that it
-  changes; replaced images are added to a history log at the same moment;
+* the live table lies in buckets by id, and a batch rewrites only those that hold
+  its ids; replaced images are added to a history log in the same pass;
 * a batch is committed under its own id and the stream keeps a checkpoint, so a
   batch that is replayed after a failure changes nothing twice, and a restart
   resumes where the last committed batch ended.
@@ -34,33 +34,24 @@ def live_tables(spark: SparkSession, state_dir: str) -> LiveTables:
 
 def merge_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: int) -> None:
     """Merges one micro-batch of change rows into the live table."""
-    tables, version = live_tables(spark, state_dir), ["id", "rowversion"]
-    batch = batch.dropDuplicates(version)
-    newest = batch.groupBy("id").agg(F.max_by(F.struct(*batch.columns), "rowversion").alias("r")).select("r.*")
-    stored = tables.read("services", tables.touched(batch))
-    if stored is None:
-        changed, seen = newest, batch
-    else:
-        before = stored.select("id", F.col("rowversion").alias("stored"))
-        changed = (newest.join(before, "id", "left").filter("stored is null or rowversion > stored").drop("stored"))
-        seen = (stored.join(changed.select("id"), "id", "left_semi").unionByName(batch.join(
-            before.withColumnRenamed("stored", "rowversion"), version, "left_anti")))
-    changed.write.mode("overwrite").parquet(f"{state_dir}/changed/batch={batch_id}")
-    changed = spark.read.schema(changed.schema).parquet(f"{state_dir}/changed/batch={batch_id}")
-    replaced = seen.join(changed.select(version), version, "left_anti")
-    tables.commit({"services": changed}, {"replaced": replaced}, version=batch_id)
+    live_tables(spark, state_dir).merge_versions("services", batch, "rowversion", "replaced", version=batch_id)
 
 
 def replaced_services(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every version that a newer one replaced; one delivered again later counts once."""
-    return live_tables(spark, state_dir).read_log("replaced").dropDuplicates(["id", "rowversion"])
+    tables = live_tables(spark, state_dir)
+    replaced = tables.read_log("replaced")
+    if replaced is None:  # no service has changed yet
+        replaced = tables.read("services").limit(0)
+    return replaced.dropDuplicates(["id", "rowversion"])
 
 
 def stage_arrivals(log: DataFrame, landing_dir: str, slices: int = 8) -> None:
     """Writes the change log as ``slices`` files cut by arrival time, the form in
-    which an extract lands batch after batch."""
+    which an extract lands batch after batch.  Small row groups let many tasks
+    share the reading of one file."""
     (log.repartitionByRange(slices, "received_at").sortWithinPartitions("received_at")
-     .write.mode("overwrite").parquet(landing_dir))
+     .write.mode("overwrite").option("parquet.block.size", 8 << 20).parquet(landing_dir))
 
 
 def run_service_stream(spark: SparkSession, landing_dir: str, state_dir: str,

@@ -138,6 +138,29 @@ def test_stream_batch_rewrites_only_its_buckets(spark, small_dir):
         assert tables.read("services").count() == live.count()
 
 
+def test_stream_batch_writes_each_version_once(spark):
+    state, columns = _fresh("stream-once"), "id string, rowversion int, status_code string"
+    key = ["id", "rowversion"]
+    # change rows made up for the test: repeated, late and replayed ones among them
+    batches = [[("a", 1, "lodged"), ("b", 2, "pending"), ("b", 2, "pending")],
+               [("a", 3, "completed"), ("a", 2, "pending"), ("b", 1, "lodged"), ("c", 1, "lodged")],
+               [("a", 2, "pending"), ("b", 2, "pending")]]
+    written = []
+    for number, rows in enumerate(batches):
+        service_changes.merge_batch(spark, state, spark.createDataFrame(rows, columns), number)
+        files = [os.path.join(d, f) for d, _, names in os.walk(state) for f in names
+                 if f.endswith(".parquet") and "manifest" not in d]
+        written.append(spark.read.schema(columns).parquet(*files).count())
+        if number == 0:
+            assert service_changes.replaced_services(spark, state).isEmpty()
+    assert written[0] == 2
+    live = service_changes.live_tables(spark, state).read("services")
+    assert sorted(map(tuple, live.collect())) == [("a", 3, "completed"), ("b", 2, "pending"), ("c", 1, "lodged")]
+    replaced = service_changes.replaced_services(spark, state).select(key)
+    assert sorted(map(tuple, replaced.collect())) == [("a", 1), ("a", 2), ("b", 1)]
+    assert written[1] == 2 + 6  # three live rows and three replaced ones
+
+
 def test_history_rerun_adds_nothing(spark, small_dir):
     out = _fresh("history")
     first = history.split_application_history(spark, small_dir, out).count()
