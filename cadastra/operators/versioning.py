apply_application_changes: check versions on narrow rows

Symptom: applying changes to 0.03 GB of application versions shuffled 619 MB and took 1523 CPU seconds a GB.
Evidence: whole rows went through every join of the version check, and the three results each worked the check out again (28, 19 and 9 hash exchanges in their plans).
Fix: the check uses keys, versions and times only; its outcome is written once and joined once to the whole change rows, from which live rows, old images and rejects are read.
Effect: at 1 GB of input CPU 843 -> 744 s, shuffle 6.63 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.18 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 214 -> 176 MB; at 6 GB of input CPU 3264 -> 2231 s, shuffle 40.21 -> 12.79 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 7.34 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 386 -> 537 MB; with hot keys, at 1 GB of input CPU 1113 -> 518 s, shuffle 6.58 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.17 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 252 -> 176 MB.

@@ -84,49 +84,57 @@ def apply_changes(live: DataFrame, changes: DataFrame, key: str, as_of: Column |
     version), and the rejected changes.
 
     Chains are checked with a ranking inside each key (``rank_within``), not
-    with a per-key loop, so a key with many changes is spread over tasks."""
+    with a per-key loop, so a key with many changes is spread over tasks.
+    Only keys, versions and times take part in the check.  Whole change rows
+    are joined to its outcome once and written to the checkpoint folder."""
     stamp = as_of if as_of is not None else F.current_timestamp().cast("timestamp_ntz")
     cols = live.columns
     ch = changes.dropDuplicates([key, "seq"])
     stored = live.select(F.col(key).alias("__k"), F.col("rowversion").alias("__stored"))
-    ch = ch.join(stored, F.col(key) == F.col("__k"), "left").drop("__k")
     is_insert = F.col("expected_version").isNull() & F.col("__stored").isNull()
-    # first change per (key, expected version) at or above the stored version
-    cand = ch.filter(is_insert | (F.col("expected_version") >= F.col("__stored")))
-    firsts = cand.groupBy(key, F.coalesce(F.col("expected_version"), F.lit(0)).alias("__e")).agg(
-        F.min("seq").alias("seq"))
-    cand = cand.join(firsts, [key, "seq"], "left_semi").withColumn(
-        "__e", F.coalesce(F.col("expected_version"), F.lit(0)))
+    firsts = (ch.groupBy(key, "expected_version")
+              .agg(F.min("seq").alias("seq"), F.min_by(F.coalesce(F.col("change_time"), stamp), "seq").alias("__time"))
+              .filter(F.col(key).isNotNull() & F.col("seq").isNotNull()))
+    # those at or above the stored version
+    cand = (firsts.join(stored, F.col(key) == F.col("__k"), "left").drop("__k")
+            .filter(is_insert | (F.col("expected_version") >= F.col("__stored")))
+            .withColumn("__e", F.coalesce(F.col("expected_version"), F.lit(0))))
     ranked = rank_within(cand, [key], [F.col("__e"), F.col("seq")], "__r", base=0)
     # consecutive from the stored version (an insert is step 0 of a new key)
-    acc = ranked.filter(is_insert | (F.col("__e") - F.col("__stored") == F.col("__r")))
-    acc = acc.filter(~(F.col("__stored").isNull() & ~F.col("expected_version").isNull()))
-    rejects = ch.join(acc.select(key, "seq"), [key, "seq"], "left_anti")
+    acc = _written(ranked.filter(is_insert | (F.col("__e") - F.col("__stored") == F.col("__r")))
+                   .select(F.col(key).alias("__k"), F.col("seq").alias("__seq"), "__e", "__r", "__time"), "accepted")
+    # an image is valid until the time of the change that replaced it
+    nxt = acc.select(F.col("__k").alias("__k2"), (F.col("__e") - 1).alias("__e2"), F.col("__time").alias("__until"))
+    outcome = (acc.join(nxt, (F.col("__k") == F.col("__k2")) & (F.col("__e") == F.col("__e2")), "left")
+               .select("__k", "__seq", "__time", "__until", F.col("__k2").isNotNull().alias("__replaced")))
+    ch = _written(ch.join(outcome, (F.col(key) == F.col("__k")) & (F.col("seq") == F.col("__seq")), "left"), "changes")
+    rejects = (ch.filter(F.col("__k").isNull())
+               .select(key, "seq", *[c for c in changes.columns if c not in (key, "seq")])
+               .join(stored, F.col(key) == F.col("__k"), "left").drop("__k"))
     new_version = F.when(F.col("expected_version").isNull(), F.lit(1)).otherwise(next_version(F.col("expected_version")))
-    images = acc.select(
+    images = ch.filter(F.col("__k").isNotNull()).select(
         *[c for c in cols if c not in ("rowversion", "change_action", "change_user", "change_time")],
-        "__e", "seq",
         new_version.alias("rowversion"),
         F.when(F.col("expected_version").isNull(), F.lit("i"))
         .when(F.col("change_action") == "d", F.lit("d")).otherwise(F.lit("u")).alias("change_action"),
         F.coalesce(F.col("change_user"), F.lit(user_default)).alias("change_user"),
-        F.coalesce(F.col("change_time"), stamp).alias("change_time"))
-    last = images.groupBy(key).agg(F.max("__e").alias("__e"))
-    final = images.join(last, [key, "__e"], "left_semi")
-    # replaced images: the old live row, and every accepted image but the last,
-    # each valid until the time of the change that replaced it
-    nxt = images.select(F.col(key).alias("__k2"), (F.col("__e") - 1).alias("__e2"),
-                        F.col("change_time").alias("change_time_valid_until"))
-    firsts_t = images.groupBy(key).agg(F.min_by("change_time", "__e").alias("change_time_valid_until"))
-    old_live = live.join(firsts_t, key)
-    inter = (images.join(nxt, (F.col(key) == F.col("__k2")) & (F.col("__e") == F.col("__e2")))
-             .select(*cols, "change_time_valid_until"))
-    archived = old_live.select(*cols, "change_time_valid_until").unionByName(inter)
-    untouched = live.join(final.select(key), key, "left_anti")
-    new_live = untouched.unionByName(final.select(*cols))
+        F.col("__time").alias("change_time"), "__replaced", F.col("__until").alias("change_time_valid_until"))
+    # the first accepted change of a key replaces its live row
+    changed = acc.filter(F.col("__r") == 0).select(F.col("__k").alias(key), F.col("__time").alias("change_time_valid_until"))
+    archived = (live.join(changed, key).select(*cols, "change_time_valid_until")
+                .unionByName(images.filter("__replaced").select(*cols, "change_time_valid_until")))
+    new_live = (live.join(changed.select(key), key, "left_anti")
+                .unionByName(images.filter(~F.col("__replaced")).select(*cols)))
     return new_live, archived, rejects
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, written once to the checkpoint folder; later steps read only the columns they need."""
+    path = scratch_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def assign_numbers(df: DataFrame, time_col: str, order_cols: list, start: int,
                    modulus: int = 9999, digits: int = 4, prefix_format: str = "yyMM") -> DataFrame:
     """Numbers ``<date prefix><counter>`` for rows in ``order_cols`` order.

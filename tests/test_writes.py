@@ -83,6 +83,42 @@ def test_apply_changes_chain_and_rejects(spark):
     assert sorted((r.id, r.rowversion) for r in archived.collect()) == [("a", 1), ("a", 2)]
 
 
+CHANGE_COLUMNS = "id string, v string, rowversion int, change_action string, change_user string, change_time timestamp_ntz"
+
+
+def test_apply_changes_with_odd_rows(spark):
+    # live rows and changes made up for the test: null keys, orders and versions, repeated rows, inserts of known keys
+    t1, t2, t3 = (dt.datetime(2020, month, 1) for month in (1, 2, 3))
+    live = [(None, "n", 1), ("a", "a", 1), ("d", "d", 1), ("d", "d", 1), ("k", "k", 5), ("q", "q", None), ("w", "w", 200_000_000)]
+    changes = [(None, "n2", t2, 1, 1), ("a", "a2", t2, 1, 1), ("a", "a2", t2, 1, 1), ("a", "gap", t3, 3, 2), ("a", "new", t3, None, 3),
+               ("c", "c", t2, None, 1), ("c", "c1", t2, None, 2), ("c", "c2", t3, 1, 3), ("d", "d2", t2, 1, 1),
+               ("k", "unordered", t2, 5, None), ("k", "k2", t3, 5, 2), ("q", "q2", t2, None, 1),
+               ("w", "w2", t2, 200_000_000, 1), ("w", "w3", t3, 200_000_001, 2)]
+    new_live, archived, rejects = apply_changes(
+        spark.createDataFrame([(*row, "i", "u", t1) for row in live], CHANGE_COLUMNS),
+        spark.createDataFrame([(id_, v, None, "u", "u", time, expected, seq) for id_, v, time, expected, seq in changes],
+                              f"{CHANGE_COLUMNS}, expected_version int, seq int"), "id")
+    assert {(r.id, r.v, r.rowversion) for r in new_live.collect()} == {
+        (None, "n", 1), ("a", "a2", 2), ("c", "c", 1), ("d", "d2", 2), ("k", "k2", 6), ("q", "q2", 1), ("w", "w3", 1)}
+    assert sorted((r.v, r.change_time_valid_until) for r in archived.collect()) == [
+        ("a", t2), ("d", t2), ("d", t2), ("k", t3), ("q", t2), ("w", t2), ("w2", t3)]
+    assert sorted((r.v, r["__stored"] or 0) for r in rejects.collect()) == [
+        ("c1", 0), ("c2", 0), ("gap", 1), ("n2", 0), ("new", 1), ("unordered", 5)]
+
+
+def test_apply_changes_shuffles_whole_rows_once(spark):
+    live = spark.createDataFrame([("a", "x", 1, "i", "u", dt.datetime(2020, 1, 1))], CHANGE_COLUMNS)
+    changes = live.withColumns({"expected_version": F.lit(1), "seq": F.lit(1)})
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in apply_changes(live, changes, "id")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    # one join of few columns each: the outcome of the changes is read, not worked out again
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [2, 2, 2]
+
+
 def test_rank_within_groups(spark):
     rows = [("t1", float(x), float(-x)) for x in range(500)] + [("t2", 1.0, 1.0), ("t2", 0.0, 5.0)]
     df = spark.createDataFrame(rows, "g string, x double, y double").repartition(7)
