@@ -77,7 +77,12 @@ class LiveTables:
                         (self.initial._frames if self.initial else {}) | frames)
 
     def touched(self, rows: DataFrame) -> set[int]:
-        """Buckets that hold or would hold the ids of ``rows``."""
+        """Buckets that hold or would hold the ids of ``rows``.  Reading stops when
+        some rows fill all buckets, as they do in any large change."""
+        some = 100 * self.buckets
+        first = [r[0] for r in rows.select(self.bucket()).limit(some).collect()]
+        if len(first) < some or len(set(first)) == self.buckets:
+            return set(first)
         return {r[0] for r in rows.select(self.bucket()).distinct().collect()}
 
     def commit(self, changed: dict[str, DataFrame], logged: dict[str, DataFrame] | None = None,

@@ -174,6 +174,27 @@ def test_stream_batch_rewrites_only_its_buckets(spark, small_dir):
         assert tables.read("services").count() == live.count()
 
 
+def test_touched_buckets_need_no_full_pass(spark):
+    tables, read = service_changes.live_tables(spark, _fresh("touched")), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    def touched(rows) -> set[int]:
+        return tables.touched(rows.select(F.col("id").cast("string")).mapInPandas(counted, "id string"))
+
+    assert touched(spark.range(400_000).repartition(8)) == set(range(tables.buckets))
+    assert read.value < 200_000
+    # a few ids, one id repeated often, one more id behind many repeats, null ids, no rows
+    one, other = (spark.range(k, k + 1) for k in (1, 2))
+    repeats = one.crossJoin(spark.range(5000).select(F.lit(1))).select("id")
+    for rows in (spark.range(5), repeats, repeats.union(other), repeats.select(F.lit(None).alias("id")), spark.range(0)):
+        of = rows.select(F.col("id").cast("string")).select(tables.bucket().alias("b"))
+        assert touched(rows) == {r.b for r in of.collect()}
+
+
 def test_stream_batch_writes_each_version_once(spark):
     state, columns = _fresh("stream-once"), "id string, rowversion int, status_code string"
     key = ["id", "rowversion"]
