@@ -49,18 +49,19 @@ def mine_phrases(docs: DataFrame, most_words: int = 5, least_count: int = 100, a
              .select("lang", "block", (F.col("at") + 1).cast("long").alias("code"), "w.words", F.col("w.counts").alias("n")))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     often = _frequent(words, ["lang", "words"], least_count)
-    known = often.select("block", F.lit(1).alias("size"), "id", "a", F.col("code").alias("left"), F.lit(0).cast("long").alias("right"))
+    known = often.select("block", "id", "a", F.col("code").alias("left"), F.lit(None).cast("long").alias("right"))
     phrases = often.select("id", "lang", F.col("words").alias("phrase"), "a").distinct().select(
         "*", F.col("phrase").alias("last_word"), F.array("a").alias("starts"), F.array("a").alias("ends"))
 
-    blocks, levels, described = numbered.select("block", "codes"), {}, {1: phrases}
+    blocks = numbered.select("block", "codes", F.lit(None).cast("array<long>").alias("ids"))
+    levels, described = {}, {1: phrases}
     for size in range(2, most_words + 1):
-        pairs = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-            _longer_counter(size), "block long, left long, right long, n long")
-        often = _frequent(pairs, ["left", "right"], least_count)
-        levels[size] = often.drop("block").distinct()
+        blocks = write_down(blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+            _find_places, "block long, codes binary, ids array<long>"), "places")
+        pairs = blocks.mapInArrow(_count_neighbours, "block long, left long, right long, n long")
+        known = _frequent(pairs, ["left", "right"], least_count)
+        levels[size] = known.drop("block").distinct()
         described[size] = write_down(_describe(levels[size], described[size - 1]), "phrases")
-        known = known.unionByName(often.withColumn("size", F.lit(size)))
 
     found = [_score(_without_absorbed(described[size], levels.get(size + 1), absorbed_percent), size, totals)
              for size in levels]
@@ -187,27 +188,37 @@ def count_pairs(left: np.ndarray, right: np.ndarray, tile: int = TILE, dense: in
     return tuple(map(np.concatenate, zip(*out, (pairs // span, pairs % span, times))))
 
 
-def _longer_counter(size: int):
-    """Counts the phrases of ``size`` words in a block that two frequent ones make, which overlap in all but one word."""
-    def count_longer(block: pa.Table, known: pa.Table) -> pa.Table:
-        levels = dict(iter(known.to_pandas().sort_values(["size", "a", "id"], ascending=[True, False, True]).groupby("size")))
-        if len(levels) < size - 1:  # the block has no frequent phrase of one word less
-            return pa.table({c: pa.array([], pa.int64()) for c in ("block", "left", "right", "n")})
-        # Words and phrases are numbered within the block by frequency.  ``at`` has the number of the one that starts at
-        # each place, or -1.
-        words = levels[1]
-        at = unpack(block["codes"][0].as_py())
-        number_of = np.full(at.max() + 1, -1)
-        number_of[words["left"]] = np.arange(len(words))
-        at, ids = number_of[at], pd.Index(words["id"])
-        for phrases in (levels[s] for s in range(2, size)):
-            pairs = ids.get_indexer(phrases["left"]) * len(ids) + ids.get_indexer(phrases["right"])
-            order = np.argsort(pairs)
-            here = np.where((at[:-1] >= 0) & (at[1:] >= 0), at[:-1] * len(ids) + at[1:], -1)
-            place = order[np.searchsorted(pairs, here, sorter=order).clip(max=len(pairs) - 1)]
-            at, ids = np.where(pairs[place] == here, place, -1), pd.Index(phrases["id"])
-        both = (at[:-1] >= 0) & (at[1:] >= 0)
-        left, right, times = count_pairs(at[:-1][both], at[1:][both])
-        return pa.table({"block": np.full(len(left), block["block"][0].as_py()), "left": ids.to_numpy()[left],
-                         "right": ids.to_numpy()[right], "n": times})
-    return count_longer
+def _find_places(block: pa.Table, known: pa.Table) -> pa.Table:
+    """Where the frequent phrases ``known`` start in a block.
+
+    A block has a code for each place, and from the second level on the ``ids``
+    of the phrases that codes from 1 stand for; 0 is none.  A known word is given
+    by its code (``left``), a longer phrase by the two that it is made of, which
+    start at neighbouring places.  New codes are given by frequency."""
+    if not known.num_rows or not block.num_rows:  # nothing longer can be frequent here
+        return pa.table({"block": pa.array([], pa.int64()), "codes": pa.array([], pa.binary()), "ids": pa.array([], pa.list_(pa.int64()))})
+    phrases = known.to_pandas().sort_values(["a", "id"], ascending=[False, True])
+    at = unpack(block["codes"][0].as_py())
+    if not block["ids"][0].is_valid:
+        code_of = np.zeros(at.max() + 1, np.int32)
+        code_of[phrases["left"]] = np.arange(1, len(phrases) + 1)
+        at = code_of[at]
+    else:
+        ids = pd.Index(block["ids"][0].values.to_numpy())
+        pairs = ids.get_indexer(phrases["left"]) * len(ids) + ids.get_indexer(phrases["right"])
+        order = np.argsort(pairs)
+        here = np.where((at[:-1] > 0) & (at[1:] > 0), (at[:-1] - 1).astype(np.int64) * len(ids) + at[1:] - 1, -1)
+        place = order[np.searchsorted(pairs, here, sorter=order).clip(max=len(pairs) - 1)]
+        at = np.where(pairs[place] == here, place + 1, 0)
+    return pa.table({"block": block["block"][:1], "codes": pa.array([pack(at)], pa.binary()),
+                     "ids": pa.array([phrases["id"].to_numpy()], pa.list_(pa.int64()))})
+
+
+def _count_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts in each block the pairs of phrases at neighbouring places: they overlap in all but one word."""
+    for batch in batches:
+        for block, codes, ids in zip(batch["block"], batch["codes"], batch["ids"]):
+            at, ids = unpack(codes.as_py()), ids.values.to_numpy()
+            both = (at[:-1] > 0) & (at[1:] > 0)
+            left, right, times = count_pairs(at[:-1][both] - 1, at[1:][both] - 1)
+            yield pa.RecordBatch.from_pydict({"block": np.full(len(left), block.as_py()), "left": ids[left], "right": ids[right], "n": times})

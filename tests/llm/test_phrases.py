@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cadastra.llm import phrases
@@ -55,5 +56,25 @@ def test_tiles_count_every_pair():
     assert [len(x) for x in phrases.count_pairs(left[:0], right[:0])] == [0, 0, 0]
 
 
+def test_each_level_starts_from_the_places_of_the_last():
+    def known(*rows: tuple) -> pa.Table:
+        return pa.table(dict(zip(("block", "id", "a", "left", "right"), zip(*rows))))
+
+    def found(block: pa.Table) -> list:
+        codes, ids = phrases.unpack(block["codes"][0].as_py()), block["ids"][0].as_py()
+        return [ids[c - 1] if c else None for c in codes]
+
+    # "x y z x y w" with an end before and after; w is rare
+    text = pa.table({"block": [7], "codes": [phrases.pack(np.array([0, 1, 2, 3, 1, 2, 4, 0]))], "ids": pa.array([None], pa.list_(pa.int64()))})
+    words = phrases._find_places(text, known((7, 10, 5, 1, None), (7, 20, 9, 2, None), (7, 30, 5, 3, None)))
+    assert found(words) == [None, 10, 20, 30, 10, 20, None, None]
+    assert words["ids"][0].as_py() == [20, 10, 30]
+    pairs = phrases._find_places(words, known((7, 11, 5, 10, 20), (7, 22, 5, 20, 30)))
+    assert found(pairs) == [None, 11, 22, None, 11, None, None]
+    counted = [b.to_pylist() for b in phrases._count_neighbours(iter(pairs.to_batches()))]
+    assert counted == [[{"block": 7, "left": 11, "right": 22, "n": 1}]]
+    assert phrases._find_places(pairs, known((7, 11, 5, 10, 20)).slice(0, 0)).num_rows == 0
+
+
 def test_no_documents(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0
